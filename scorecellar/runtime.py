@@ -22,12 +22,6 @@ MAX_CONCURRENT_ACTIONS = 8
 _SHIPPING = Lock()
 
 
-def build_session(app_name: str = "scorecellar") -> SparkSession:
-    """The session for command-line runs; master, memory and folders come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.getOrCreate()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, as ``--py-files`` would; once per application."""
     with _SHIPPING:

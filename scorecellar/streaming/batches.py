@@ -92,10 +92,14 @@ class RunningTable:
         initial: DataFrame | None = None,
     ) -> DataFrame:
         """Start from ``initial``, merge in the ``aggregate`` of each batch, and return the table."""
-        self._write(aggregate(no_rows(stream)) if initial is None else initial, version=0)
+        self.initialise(aggregate(no_rows(stream)) if initial is None else initial)
         run_available(stream, self.store, lambda batch, version: self.add(aggregate(batch), version))
         return self.read()
 
+    def initialise(self, rows: DataFrame) -> None:
+        """Write the first version, unless an earlier run did."""
+        self._write(rows, version=0)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._newest(self._revisions())
