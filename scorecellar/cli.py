@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True)
     for name, (job, inputs) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
-        command.add_argument("--output", required=True, help="reuse a folder to resume a stopped run")
+        command.add_argument("--output", required=True, help="reuse it to resume a stopped run")
         command.add_argument("--tables", help="folder that has the raw lines as Parquet tables")
         for lines in inputs:
             command.add_argument(_flag(lines), metavar="PATH", help="text file, folder or glob")

@@ -45,8 +45,13 @@ def sample_sd(value: Column | str) -> Column:
     return F.when(has_spread(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
+def decimal_text(text: Column) -> Column:
+    """The text if it is an ASCII decimal, with optional sign, fraction and exponent; else null."""
+    return F.when(text.rlike(_DECIMAL), text)
+
+
 def parse_decimal(text: Column) -> Column:
-    """A finite ASCII decimal, with optional sign, fraction and exponent; other text is null."""
+    """The value of a finite ASCII decimal; other text is null."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
@@ -61,7 +66,7 @@ def parse_truncated(text: Column) -> Column:
 
 
 def _whole_part(decimal: Column) -> Column:
-    """Move the point within the digit string, because a double would round 19-digit ids."""
+    """Move the point within the digit string, because a double cannot hold 19-digit ids."""
     mantissa = F.substring_index(F.lower(decimal), "e", 1)
     digits = F.regexp_replace(mantissa, r"\A[-+0.]+|\.", "")
     fraction = F.split_part(mantissa, F.lit("."), F.lit(2))

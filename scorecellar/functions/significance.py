@@ -1,4 +1,4 @@
-"""P-values and exact intervals as columns, for use on aggregated rows."""
+"""P-values and exact intervals, for use on aggregated rows."""
 
 from collections.abc import Callable
 
@@ -30,9 +30,12 @@ def _apply(formula: Callable[..., float], *arguments: Column, zero_below: float
     return tail(F.array(*doubles))
 
 
-def correlation_p(r: Column, n: Column) -> Column:
-    """Two-sided p-value of a correlation; null below three rows."""
-    return _apply(distributions.correlation_two_sided, r, F.when(n > 2, n), zero_below=NEGLIGIBLE_P)
+def correlation_p(r: float | None, n: int) -> float | None:
+    """Two-sided p-value of one correlation; None below three rows."""
+    if r is None or n < 3:
+        return None
+    p = distributions.correlation_two_sided(r, n)
+    return 0.0 if p < NEGLIGIBLE_P else p
 
 
 def binomial_p(successes: Column, trials: Column, rate: Column) -> Column:

@@ -4,7 +4,8 @@ from scorecellar.plans.ratings.study_sql import DIMENSIONS, PARSED_LINES, for_ea
 
 RATING_EXPLORATION_JOB = f"""
 WITH {PARSED_LINES},
-rated AS (SELECT * FROM parsed_ratings LEFT JOIN catalogue USING (movie_id) WHERE rating IS NOT NULL)
+rated AS (
+    SELECT * FROM parsed_ratings LEFT JOIN catalogue USING (movie_id) WHERE rating IS NOT NULL)
 """ + for_each(
     DIMENSIONS,
     """

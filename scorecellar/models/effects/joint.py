@@ -49,7 +49,7 @@ def fit_jointly(
     """Effects within ``tolerance`` of the ridge minimum. Name the key with fewer levels first.
 
     Each equation's diagonal exceeds the sum of its other entries by ``penalty``, so no effect is
-    further from the minimum than the largest residual divided by the penalty. That is the stop test.
+    further from the minimum than the largest residual over the penalty. That is the stop test.
     """
     first, second = keys
     rated = rows.where(is_finite(label))

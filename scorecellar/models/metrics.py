@@ -20,7 +20,7 @@ def root_mean_square(error: Column) -> Column:
 
 
 def error_summary(predicted: Column, actual: Column) -> list[Column]:
-    """Aggregates over labelled rows: ``rmse``, ``n_scored``, and ``n_dropped`` for no prediction."""
+    """Aggregates over labelled rows: ``rmse``, ``n_scored``, and the unpredicted ``n_dropped``."""
     error = predicted.cast("double") - actual
     return [
         root_mean_square(error).alias("rmse"),
@@ -190,6 +190,6 @@ class Confusion:
                 F.sum("n_correct").alias("n_correct"),
                 F.max("n_actual").alias("n_commonest"),
                 F.sum("squared_error").alias("squared_error"),
-                F.sum(F.col("n_predicted").cast("double") * F.col("n_actual")).alias("chance_pairs"),
+                F.sum(1.0 * F.col("n_predicted") * F.col("n_actual")).alias("chance_pairs"),
             )
         )

@@ -7,13 +7,16 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType
 
 from scorecellar.runtime import pin, pin_measured, shuffle_width
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
+# Up to this much per task, a hash join saves sorting the rows; beyond it, only a sort can spill.
+_HASH_TABLE_BYTES = 64 * 2**20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
@@ -22,12 +25,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def row_bytes(table: DataFrame) -> int:
+    """The size of a row in memory, apart from the contents of strings and arrays."""
+    return _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
+
+
 def table_bytes(table: DataFrame) -> Column:
     """Aggregate: the table's size in memory."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
+    size = F.lit(row_bytes(table))
     for field in table.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        kind, column = field.dataType, F.col(field.name)
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += F.coalesce(_FIELD_BYTES * (F.array_size(column) + 2), F.lit(0))
+        elif not isinstance(kind, NumericType | BooleanType):
+            size += F.coalesce(F.octet_length(column.cast("string")), F.lit(0))
     return F.coalesce(F.sum(size), F.lit(0))
 
 
@@ -90,7 +101,9 @@ class Lookup:
             *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
         )
         matches &= F.col("_salt") == F.col("_copy")
-        return salted.join(copies.hint("merge"), matches, how).drop("_key", "_salt", "_copy")
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if self.size_bytes <= partitions * _HASH_TABLE_BYTES else "merge"
+        return salted.join(copies.hint(strategy), matches, how).drop("_key", "_salt", "_copy")
 
     def join_for_reuse(self, rows: DataFrame) -> DataFrame:
         """A left join that will be read several times, and is therefore pinned if it shuffles."""

@@ -1,6 +1,6 @@
 """Long forms of wide tables, so that one aggregation can serve many columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,20 @@ def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return frame.select(*keep, *values).unpivot(list(keep), list(columns), "feature", "value")
 
 
+def long_pairs(
+    frame: DataFrame, values: str, slots: Iterable[tuple[int, int]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per row and ``pair`` of slots in the array ``values``, as ``a`` and ``b``.
+
+    Pairs are numbered from 0, and left out of a row that lacks either value. However many there
+    are, what follows is one narrow aggregate that stays in generated code.
+    """
+    listed = ", ".join(f"({number}, {i}, {j})" for number, (i, j) in enumerate(slots))
+    indexed = frame.select(*keep, values, F.expr(f"inline(array({listed})) AS (pair, _i, _j)"))
+    a, b = F.get(values, "_i").alias("a"), F.get(values, "_j").alias("b")
+    return indexed.select(*keep, "pair", a, b).where("a IS NOT NULL AND b IS NOT NULL")
+
+
 def long_levels(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and categorical column, keyed by ``LEVEL_KEY``.
 

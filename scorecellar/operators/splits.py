@@ -28,7 +28,8 @@ def stratified_draw(
     The share is exact, rounded up. Rows are neither sorted nor shuffled: each band's cut-off in a
     seeded order of the ids is found by counting, and the draw is then a comparison per row.
     """
-    stratum = sum(((F.col(label) > cut).cast("int") for cut in quartile_cuts(rows, label)), F.lit(1))
+    cuts_below = ((F.col(label) > cut).cast("int") for cut in quartile_cuts(rows, label))
+    stratum = sum(cuts_below, F.lit(1))
     banded = rows.withColumns({"stratum": stratum, "_draw": shuffle_key(row_id, seed)})
     cut_offs = order_statistics(banded, "_draw", ["stratum"], lambda n: [math.ceil(n * share) - 1])
 
@@ -43,7 +44,7 @@ def _one_sided_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Keys found in only one table, with that ``side``. They are usually the few, not the many."""
     both = union_tagged({"left": left.select(key), "right": right.select(key)}, "side")
     in_left = F.col("side") == "left"
-    sides = both.groupBy(key).agg(F.bool_and(in_left).alias("only"), F.bool_or(in_left).alias("any"))
+    sides = both.groupBy(key).agg(F.every(in_left).alias("only"), F.some(in_left).alias("any"))
     side = F.when(F.col("only"), "left").when(~F.col("any"), "right")
     return sides.select(key, side.alias("side")).where(F.col("side").isNotNull())
 

@@ -128,8 +128,12 @@ def effects_holdout_rmse(
     model, _ = _tuned(spark, data_dir, movies)
     model.save(Store.open(spark, output_dir).folder("model"))
     holdout = rated(spark, data_dir, "rating_feed").select("rating_id", *IDS, "rating").distinct()
-    errors = model.predict(holdout, movies).agg(*error_summary(F.col("prediction"), F.col("rating")))
-    penalties = [F.lit(s.penalty).alias(f"lambda_{s.key.removesuffix('_id')}") for s in model.stages]
+    scored = model.predict(holdout, movies)
+    errors = scored.agg(*error_summary(F.col("prediction"), F.col("rating")))
+    penalties = [
+        F.lit(stage.penalty).alias(f"lambda_{stage.key.removesuffix('_id')}")
+        for stage in model.stages
+    ]
     return errors.select(*penalties, "n_scored", "n_dropped", "rmse")
 
 
@@ -140,7 +144,7 @@ def effects_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.rpad(F.lit("1"), F.length(F.col(count).cast("string")), "0")
 
     model, movies = _fitted(spark, data_dir)
-    history = {"movie_history": power_of_ten("movie_id_n"), "user_history": power_of_ten("user_id_n")}
+    history = {f"{name}_history": power_of_ten(f"{name}_id_n") for name in ("movie", "user")}
     scored = (
         model.predict(_validation(spark, data_dir), movies)
         .where(F.col("prediction").isNotNull())
@@ -170,7 +174,9 @@ def movie_effects_upsert(
 ) -> DataFrame:
     """Keep the stored movie effects current by merging the feed in equal spans of logging time."""
     store = Store.open(spark, output_dir)
-    effects = IncrementalEffects(store, "rating", "movie_id", "rating_id", "logged_at", DEFAULT_PENALTY)
+    effects = IncrementalEffects(
+        store, "rating", "movie_id", "rating_id", "logged_at", DEFAULT_PENALTY
+    )
     effects.initialise(read_table(spark, data_dir, "ratings"))
 
     feed = read_table(spark, data_dir, "rating_feed")

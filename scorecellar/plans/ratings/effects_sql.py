@@ -11,6 +11,7 @@ from scorecellar.plans.ratings.study_sql import (
 
 _MODEL = f"WITH {effects_model()}"
 _FEED = "(SELECT DISTINCT * FROM rating_feed)"
+_OF_MOVIES = ("movie_id", "genre", "year")
 _ERRORS = """sqrt(avg(pow(prediction - rating, 2))) AS rmse, count(prediction) AS n_scored,
              count(*) - count(prediction) AS n_dropped"""
 
@@ -92,7 +93,7 @@ FROM rated GROUP BY movie_id
 USER_TOP_PREDICTIONS = f"""{_MODEL},
 listed AS (
     SELECT movie_id, movie_id_effect + genre_effect + year_effect AS appeal
-    FROM ({scored(described("(SELECT movie_id FROM movies)", "true"), ("movie_id", "genre", "year"))})
+    FROM ({scored(described("(SELECT movie_id FROM movies)", "true"), _OF_MOVIES)})
     WHERE movie_id_effect IS NOT NULL),
 unrated AS (
     SELECT * FROM (SELECT level AS user_id, effect, listed.* FROM user_id_effects, listed

@@ -59,8 +59,8 @@ def ratings_mid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating's rank in the whole table by user, movie and time, with ties averaged."""
     names = {"user_id": "user_rank", "movie_id": "movie_rank", "epoch_s": "time_rank"}
     ratings = read_table(spark, data_dir, "ratings").select("rating_id", *names)
-    ranks = {column: {name: F.lit(True)} for column, name in names.items()}
-    return with_mid_ranks(ratings, ranks).select("rating_id", *names.values())
+    ranks = [F.col(f"{column}_rank").alias(name) for column, name in names.items()]
+    return with_mid_ranks(ratings, list(names)).select("rating_id", *ranks)
 
 
 def ratings_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:

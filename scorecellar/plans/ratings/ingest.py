@@ -66,9 +66,10 @@ def rating_lines_quarantine(
     lines = [read_table(spark, data_dir, name) for name in ("rating_lines", "movie_lines")]
     is_faulty = F.col("fault").isNotNull()
     checked = pin(check_rating_lines(*lines).withColumn("line", F.when(is_faulty, F.col("line"))))
+    faulty = checked.where(is_faulty)
     tables = {
         "accepted": checked.where(~is_faulty).select("line_id", *RATING_FIELDS),
-        "quarantine": checked.where(is_faulty).select("line_id", "line", "fault"),
-        "fault_counts": checked.where(is_faulty).groupBy("fault").agg(F.count("*").alias("n_lines")),
+        "quarantine": faulty.select("line_id", "line", "fault"),
+        "fault_counts": faulty.groupBy("fault").agg(F.count("*").alias("n_lines")),
     }
     return Store.open(spark, output_dir).write_all(tables)["quarantine"]

@@ -26,7 +26,7 @@ def _with_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def ratings_stratified_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``train`` and ``validation``, the latter a fifth of each quartile band of the rating."""
+    """Write ``train`` and ``validation``, which has a fifth of each quartile band of ratings."""
     draw = stratified_draw(rated(spark, data_dir), "rating", "rating_id", VALIDATION_SHARE, SEED)
     subsets = {
         "train": draw.where(~F.col("drawn")).drop("drawn"),

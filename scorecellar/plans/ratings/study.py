@@ -41,7 +41,9 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def by_movie(spark: SparkSession, data_dir: str, columns: Sequence[str] = MOVIE_ATTRIBUTES) -> Lookup:
+def by_movie(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = MOVIE_ATTRIBUTES
+) -> Lookup:
     """Columns of the catalogue, ready to be joined to ratings."""
     return Lookup.of(catalogue(spark, data_dir).select("movie_id", *columns), "movie_id")
 

@@ -10,7 +10,7 @@ DIMENSIONS = ("movie_id", "user_id", "genre", "year")
 YEAR = r"CAST(nullif(regexp_extract(title, '\(([0-9]{4})\)\z', 1), '') AS INTEGER)"
 GENRE = "nullif(split_part(genres, '|', 1), '')"
 
-LOG_GRID = "SELECT i::INTEGER AS grid_index, pow(10, i / 10 - 2) AS lambda_value FROM range(41) t(i)"
+LOG_GRID = "SELECT i::INT AS grid_index, pow(10, i / 10 - 2) AS lambda_value FROM range(41) t(i)"
 
 DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -30,7 +30,8 @@ def for_each(keys: Sequence[str], template: str) -> str:
 def _number(field: str) -> str:
     text = f"trim({field}, ' ' || chr(9))"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{DECIMAL}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{DECIMAL}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def _whole(field: str) -> str:
@@ -43,7 +44,8 @@ def _whole(field: str) -> str:
 PARSED_LINES = f"""
     parsed_ratings AS (
         SELECT line_id, line, len(f) AS n_fields, {_whole("f[1]")} AS user_id,
-               {_whole("f[2]")} AS movie_id, {_number("f[3]")} AS rating, {_whole("f[4]")} AS epoch_s
+               {_whole("f[2]")} AS movie_id, {_number("f[3]")} AS rating,
+               {_whole("f[4]")} AS epoch_s
         FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines)),
     parsed_movies AS (
         SELECT line, {_whole("f[1]")} AS movie_id, nullif(f[2], '') AS title,
@@ -90,7 +92,8 @@ def effects_model(keys: Sequence[str] = DIMENSIONS, tuned_on: str | None = None)
         for rows in ("train", "probe"):
             parts.append(f"""{rows}_{step + 1} AS (
                 SELECT r.* REPLACE (prediction + effect AS prediction)
-                FROM {rows}_{step} r LEFT JOIN {key}_effects ON {key} IS NOT DISTINCT FROM level)""")
+                FROM {rows}_{step} r
+                LEFT JOIN {key}_effects ON {key} IS NOT DISTINCT FROM level)""")
     return ", ".join(parts)
 
 

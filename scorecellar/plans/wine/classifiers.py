@@ -31,12 +31,15 @@ def _evaluated(predicted: DataFrame, model: str, store: Store) -> DataFrame:
     """Write ``predictions``, and their ``confusion`` and ``accuracy`` over the test qualities."""
     predictions = store.write("predictions", predicted.select("sample_id", "quality", "prediction"))
     named = predictions.withColumn("model", F.lit(model))
-    confusion = Confusion.of(named, "model", "prediction", "quality", class_levels(named, "quality"))
+    classes = class_levels(predictions, "quality")
+    confusion = Confusion.of(named, "model", "prediction", "quality", classes)
     store.write_all({"confusion": confusion.cells(), "accuracy": confusion.overall()})
     return predictions
 
 
-def _store_and_apply(fitted: TreeClassifier, name: str, probes: DataFrame, store: Store) -> DataFrame:
+def _store_and_apply(
+    fitted: TreeClassifier, name: str, probes: DataFrame, store: Store
+) -> DataFrame:
     fitted.save(store.folder("model"))
     model = TreeClassifier.load(store.folder("model"))
     return _evaluated(model.predict(probes, "sample_id"), name, store)
@@ -49,14 +52,18 @@ def wine_tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return tree.rules().drop("tree")
 
 
-def wine_tree_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_tree_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Classify the test wines with the stored decision tree, and write how well it did."""
     tree = _problem(spark, data_dir).fit_tree(CHOSEN_COMPLEXITY)
     probes = read_table(spark, data_dir, "probe_wines")
     return _store_and_apply(tree, "tree", probes, Store.open(spark, output_dir))
 
 
-def wine_tree_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_tree_tuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Choose the tree's complexity by bootstrap accuracy; write the scores and the best tree."""
     search, leaves, tree = _problem(spark, data_dir).tune_tree(COMPLEXITY_GRID, RESAMPLES)
     store = Store.open(spark, output_dir)
@@ -91,7 +98,9 @@ def wine_forest_tuning(
     )
 
 
-def wine_svm_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_svm_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Classify the test wines with linear support vector machines, and write how well they did."""
     train = ALL_PREDICTORS.complete_rows(read_table(spark, data_dir, "wines"), "quality")
     probes = ALL_PREDICTORS.apply(read_table(spark, data_dir, "probe_wines"))

@@ -21,7 +21,8 @@ def _boxes(values: str, by: str) -> str:
     return f"""
     WITH v AS ({values}),
     fenced AS (
-        SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low, value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
+        SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low,
+               value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
         FROM v JOIN (SELECT {by}, {QUARTILES} FROM v GROUP BY ALL) USING ({by}))
     SELECT {by}, count(*) AS n, q1, median, q3,
            min(value) FILTER (NOT low) AS whisker_low, max(value) FILTER (NOT high) AS whisker_high,
@@ -98,7 +99,8 @@ FROM ({paired(_CELLS)}) WHERE feature_x < feature_y GROUP BY ALL
 """
 
 WINE_PEARSON_MATRIX = f"""
-SELECT feature_x, feature_y, count(a) AS n, {CORRELATION} AS r FROM ({paired(_LOGGED)}) GROUP BY 1, 2
+SELECT feature_x, feature_y, count(a) AS n, {CORRELATION} AS r
+FROM ({paired(_LOGGED)}) GROUP BY 1, 2
 """
 
 CORRELATIONS_BY_COLOR = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorecellar.sources.store import Store
 from scorecellar.sources.tables import read_table
-from scorecellar.sources.text_files import export_files, read_numbered_lines
+from scorecellar.sources.text_files import export_files, read_exported_files
 from scorecellar.sources.wine_files import parse_wine_lines, wine_line_problems
 
 
@@ -12,7 +12,7 @@ def wine_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Keep the raw files as text beside the output, and load them by header into ``wines``."""
     store = Store.open(spark, output_dir)
     folder = export_files(read_table(spark, data_dir, "wine_lines"), store.path("raw/wine_lines"))
-    wines = parse_wine_lines(read_numbered_lines(spark, folder, line_end="\n"))
+    wines = parse_wine_lines(read_exported_files(spark, folder))
     return store.write("wines", wines.drop("line_id"))
 
 

@@ -50,7 +50,9 @@ def wine_knn_cross_validation(
 ) -> DataFrame:
     """Choose the number of neighbours by ten-fold cross-validation, and write ``fold_scores``."""
     train, point = _training(spark, data_dir), ALL_PREDICTORS.vector()
-    search = cross_validate_knn(train, point, "quality", "sample_id", NEIGHBOR_GRID, KNN_FOLDS, SEED)
+    search = cross_validate_knn(
+        train, point, "quality", "sample_id", NEIGHBOR_GRID, KNN_FOLDS, SEED
+    )
     Store.open(spark, output_dir).write("fold_scores", search.details(spark, "k"))
     n_train = F.lit(train.count()).cast("bigint").alias("n_train")
     return search.summary(spark, "k").select("k", n_train, "accuracy", "chosen")
@@ -88,10 +90,15 @@ def wine_approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven training wines near each test wine, nearly all of them among its true nearest seven."""
     probes = ALL_PREDICTORS.complete_rows(read_table(spark, data_dir, "probe_wines"))
     sample_id, point = F.col("sample_id"), ALL_PREDICTORS.vector().alias("point")
-    neighbors = nearest_rows(
-        _training(spark, data_dir).select(sample_id.alias("neighbor_id"), point),
+    found = nearest_rows(
+        _training(spark, data_dir).select(sample_id.alias("tag"), point),
         probes.select(sample_id.alias("query_id"), point),
         CHOSEN_NEIGHBORS,
         APPROXIMATE_STRETCH,
     )
-    return neighbors.withColumnRenamed("query_id", "sample_id")
+    return found.select("query_id", F.posexplode("neighbors").alias("place", "neighbor")).select(
+        F.col("query_id").alias("sample_id"),
+        (F.col("place") + 1).alias("position"),
+        F.col("neighbor.tag").alias("neighbor_id"),
+        "neighbor.distance",
+    )

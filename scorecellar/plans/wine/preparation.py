@@ -28,7 +28,8 @@ def wine_fitted_scaler(
     scaler = Scaler.fit(LOGGED.apply(read_table(spark, data_dir, "wines")), MEASUREMENTS)
     scaler.save(Store.open(spark, output_dir))
     probes = LOGGED.apply(read_table(spark, data_dir, "probe_wines"))
-    return scaler.long_form(probes, "sample_id").select("sample_id", "feature", "centered", "scaled")
+    values = scaler.long_form(probes, "sample_id")
+    return values.select("sample_id", "feature", "centered", "scaled")
 
 
 def wine_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,11 @@ def wine_outlier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame
     models = problem.fit_subsets({"all": F.lit(True), "trimmed": farthest <= OUTLIER_LIMIT})
 
     probes = LINEAR_PREDICTORS.complete_rows(read_table(spark, data_dir, "probe_wines"), "quality")
-    errors = compare_errors(probes, {k: model.prediction() for k, model in models.items()}, "quality")
-    n_train = F.coalesce(*(F.when(F.col("model") == k, model.n_train) for k, model in models.items()))
+    predictions = {variant: model.prediction() for variant, model in models.items()}
+    errors = compare_errors(probes, predictions, "quality")
+    n_train = F.coalesce(
+        *(F.when(F.col("model") == variant, model.n_train) for variant, model in models.items())
+    )
     return errors.select(
         F.col("model").alias("variant"),
         n_train.cast("bigint").alias("n_train"),

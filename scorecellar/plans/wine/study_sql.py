@@ -54,7 +54,7 @@ def skews(values: str) -> str:
 
 
 def paired(values: str) -> str:
-    """For each wine and ordered pair of features, values ``a`` and ``b``; null unless it has both."""
+    """Per wine and ordered pair of features, values ``a`` and ``b``; null unless it has both."""
     return f"""
         WITH v AS ({values})
         SELECT x.color, x.feature AS feature_x, y.feature AS feature_y,
@@ -69,7 +69,7 @@ def decimal(text: str) -> str:
 
 
 def digits(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INT) END"
 
 
 def _field(name: str) -> str:
@@ -82,7 +82,8 @@ PARSED_LINES = rf"""
                    FOR f IN string_split(line, ';')] AS fields
         FROM wine_lines),
     headers AS (
-        SELECT file_name, line_id AS header_id, [replace(lower(f), ' ', '_') FOR f IN fields] AS names
+        SELECT file_name, line_id AS header_id,
+               [replace(lower(f), ' ', '_') FOR f IN fields] AS names
         FROM split_lines QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name)),
     data_lines AS (
         SELECT * FROM split_lines JOIN headers USING (file_name)

@@ -7,6 +7,7 @@ from functools import reduce
 from pathlib import Path
 from threading import Lock
 from typing import Any, TypeVar
+from uuid import uuid4
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -19,11 +20,17 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Write the success marker, and check sizes from the first row on, as a row may hold megabytes.
+_PARQUET_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "parquet.page.size.row.check.min": "1",
+}
+
 _SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, as ``--py-files`` would; once per application."""
+    """Make this package importable in Python tasks, as ``--py-files`` would."""
     with _SHIPPING:
         archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{__package__}-tasks.zip")
         if archive.exists():
@@ -52,13 +59,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    """Write to a folder that does not exist yet, mark it complete, and return the stored rows."""
+    frame.write.options(**_PARQUET_OPTIONS).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def pin(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the written table lets later scans skip columns, and tells the optimiser
+    its true size.
+    """
+    return write_parquet(frame, f"{shared_folder(frame.sparkSession)}/pinned-{uuid4().hex}")
+
+
+def pin_partitions(frame: DataFrame) -> DataFrame:
+    """Like :func:`pin`, for a frame whose partitions must stay as they are."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def pin_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def pin_measured(frame: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`pin`, and evaluate whole-table ``aggregates`` in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecellar.runtime import concurrently, shared_folder
+from scorecellar.runtime import concurrently, shared_folder, write_parquet
 
 
 @dataclass(frozen=True)
@@ -77,11 +77,9 @@ class Store:
         versions = self.versions(name)
         if version is None:
             version = max(versions, default=-1) + 1
-        if version not in versions:
-            versions[version] = f"{self.path(name)}/v{version:010d}-{uuid4().hex[:8]}"
-            writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(versions[version])
-        return self.spark.read.schema(frame.schema).parquet(versions[version])
+        if version in versions:
+            return self.spark.read.parquet(versions[version])
+        return write_parquet(frame, f"{self.path(name)}/v{version:010d}-{uuid4().hex[:8]}")
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read a table that an earlier run finished, or build and write it."""

@@ -33,8 +33,11 @@ def export_files(lines: DataFrame, parent: str, lines_per_part: int = LINES_PER_
     """
     folder = f"{parent}/{uuid4().hex}"
     stretch = F.floor(F.col("line_id") / lines_per_part)
-    ordered = lines.repartitionByRange("file_name", stretch).sortWithinPartitions(
-        "file_name", "line_id"
+    # The writer keeps this order only if it begins with the very column that names the folders.
+    ordered = (
+        lines.withColumn("file_name", F.url_encode("file_name"))
+        .repartitionByRange("file_name", stretch)
+        .sortWithinPartitions("file_name", "line_id")
     )
     writer = ordered.select("file_name", _checked_line()).write
     writer.partitionBy("file_name").text(folder, lineSep="\n")
@@ -46,23 +49,29 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return spark.read.schema("line string").text(path, lineSep=line_end)
 
 
-def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Text files as ``line_id``, ``file_name`` and ``line``, numbered from 1 in file order.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_id``, ``file_name`` and ``line``; the name is the file's whole path."""
+    return _numbered(read_lines(spark, path), F.col("_metadata.file_path"))
 
-    ``file_name`` is the file's path, or its name in the layout of :func:`export_files`. Large files
-    are read in parallel blocks; only the blocks' line counts are shuffled to number the lines.
+
+def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The output of :func:`export_files` as ``line_id``, ``file_name`` and ``line``."""
+    text = spark.read.schema("line string, file_name string").text(folder, lineSep="\n")
+    return _numbered(text, F.coalesce(F.url_decode("file_name"), F.lit("")))
+
+
+def _numbered(text: DataFrame, file_name: Column) -> DataFrame:
+    """Number lines from 1 in file order.
+
+    Large files are read in parallel blocks, and only the blocks' line counts are shuffled.
     """
-    exported = "file_name" in spark.read.text(path).columns
-    schema = "line string, file_name string" if exported else "line string"
     file_path = F.col("_metadata.file_path")
-    file_name = F.coalesce("file_name", F.lit("")) if exported else file_path
     block = F.struct(
         file_name.alias("file_name"),
         F.length(file_path).alias("path_length"),
         file_path.alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
     )
-    text = spark.read.schema(schema).text(path, lineSep=line_end)
     lines = pin(
         text.select("line", block.alias("block"), F.monotonically_increasing_id().alias("serial"))
     )

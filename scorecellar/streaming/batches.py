@@ -37,7 +37,9 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return local_frame(stream.sparkSession, [], stream.schema)
 
 
-def run_available(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]) -> None:
+def run_available(
+    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]
+) -> None:
     """Process all that has arrived, calling ``handle`` with each batch and its number from 1."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -91,9 +93,9 @@ class RunningTable:
         aggregate: Callable[[DataFrame], DataFrame],
         initial: DataFrame | None = None,
     ) -> DataFrame:
-        """Start from ``initial``, merge in the ``aggregate`` of each batch, and return the table."""
+        """Start from ``initial``, merge in each batch's ``aggregate``, and return the table."""
         self.initialise(aggregate(no_rows(stream)) if initial is None else initial)
-        run_available(stream, self.store, lambda batch, version: self.add(aggregate(batch), version))
+        run_available(stream, self.store, lambda batch, number: self.add(aggregate(batch), number))
         return self.read()
 
     def initialise(self, rows: DataFrame) -> None:
@@ -107,11 +109,12 @@ class RunningTable:
     def add(self, partials: DataFrame, version: int) -> None:
         """Update the rows of known keys and insert the others."""
         partials = pin(partials)
-        touched = join_groups(self._revisions(), partials.select(*self.keys), self.keys, "left_semi")
+        changed = partials.select(*self.keys)
+        touched = join_groups(self._revisions(), changed, self.keys, "left_semi")
         both = self._newest(touched).drop(*self.derived).unionByName(partials)
         rows = both.groupBy(*self.keys).agg(*(how.alias(name) for name, how in self.merge.items()))
         if version % self.snapshot_every == 0:
-            kept = join_groups(self.read(), partials.select(*self.keys), self.keys, "left_anti")
+            kept = join_groups(self.read(), changed, self.keys, "left_anti")
             rows = rows.unionByName(kept.drop(*self.derived))
         self._write(rows, version)
 

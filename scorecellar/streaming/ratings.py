@@ -79,7 +79,7 @@ def stream_rating_scoring(
 def stream_user_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``user_effects`` current, with mean and movie effects fixed; return the changed users."""
+    """Keep ``user_effects`` current under fixed movie effects, and return the changed users."""
     store = Store.open(spark, output_dir)
     model = _movie_and_user_model(spark, data_dir, store)
 
@@ -92,7 +92,10 @@ def stream_user_effects(
         )
 
     history = model.stage("user_id").levels.table.select(
-        "user_id", F.lit(0).cast("bigint").alias("n_new"), F.col("n").alias("n_total"), "residual_sum"
+        "user_id",
+        F.lit(0).cast("bigint").alias("n_new"),
+        F.col("n").alias("n_total"),
+        "residual_sum",
     )
     table = RunningTable(
         store,
@@ -124,7 +127,8 @@ def stream_daily_genre_profile(
     n, mean = F.col("n"), F.col("total") / F.col("n")
     # At most two rows are merged, so their minima and maxima give the term between them.
     between = F.pow(F.max(mean) - F.min(mean), 2) * F.min(n) * F.max(n) / F.sum(n)
-    variance = F.try_divide(F.when(F.col("low") < F.col("high"), F.col("squares")).otherwise(0), n - 1)
+    squares = F.when(F.col("low") < F.col("high"), F.col("squares")).otherwise(0)
+    variance = F.try_divide(squares, n - 1)
     table = RunningTable(
         Store.open(spark, output_dir),
         "daily_genres",
@@ -142,7 +146,9 @@ def stream_daily_genre_profile(
     return days.select("day", "genre", "n", "mean_rating", "sd_rating")
 
 
-def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_rmse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep ``daily_errors`` current: the model's RMSE per day, with unscored and late counts."""
     store = Store.open(spark, output_dir)
     model = _movie_and_user_model(spark, data_dir, store)

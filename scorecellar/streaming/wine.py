@@ -14,7 +14,7 @@ from scorecellar.streaming.batches import append_stream
 def stream_wine_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each arriving sample's predicted quality to ``predictions``; report errors by color."""
+    """Append arriving samples' predicted quality to ``predictions``; report errors by color."""
     store = Store.open(spark, output_dir)
     folder = store.folder("model")
     if not LinearModel.is_stored(folder):

@@ -19,7 +19,8 @@ from scorecellar.sources.tables import MEASUREMENTS, SCHEMAS
 NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
 TITLES = ("A (1995)", '"Open (2001)', "Space (1999) ", "Wide (２００９)", "(0000)", "None", "", None)
 GENRES = ("Caper|Farce", "caper", " Caper", "|Farce", "Épopée|Quest", "😀", "￮", "", None)
-ODD_NUMBERS = ("", "NA", "3,5", " 7\t", "7.9", "-0.5", "1e1", "+.5E1", "4.", "1e999", "0x7", "٣", "7d")
+UNREADABLE = ("", "NA", "3,5", "1e999", "0x7", "٣", "7d")
+ODD_NUMBERS = (*UNREADABLE, " 7\t", "7.9", "-0.5", "1e1", "+.5E1", "4.")
 HEADER = ";".join(f'"{name.replace("_", " ")}"' for name in (*MEASUREMENTS, "quality"))
 
 
@@ -74,7 +75,8 @@ def _wines(rng: random.Random, count: int) -> list[tuple]:
     for sample_id in rng.sample(range(-count, 5 * count), count):
         values = {name: float(round(rng.lognormvariate(0, 0.7))) for name in MEASUREMENTS}
         values["density"] = 9.0 - values["alcohol"] + rng.randrange(2)
-        values = _sometimes(rng, [dict.fromkeys(MEASUREMENTS, 1.0) | {"density": 8.0}], values, 0.35)
+        copied = dict.fromkeys(MEASUREMENTS, 1.0) | {"density": 8.0}
+        values = _sometimes(rng, [copied], values, 0.35)
         values["ph"] = 3.3
         odd = {name: (*NOT_NUMBERS, -1.0) for name in values} | {"ph": NOT_NUMBERS}
         rows.append(
@@ -91,7 +93,8 @@ def _wines(rng: random.Random, count: int) -> list[tuple]:
 def _rating_lines(rng: random.Random) -> list[tuple]:
     lines = ["", " \t", "::::::", "1:::7::4::9", "9223372036854775807.9::7::4::9223372036854775808"]
     for _ in range(400):
-        fields = [rng.randrange(25), rng.randrange(30), rng.randint(0, 11) / 2, rng.randrange(999), 1]
+        user, movie = rng.randrange(25), rng.randrange(30)
+        fields = [user, movie, rng.randint(0, 11) / 2, rng.randrange(999), 1]
         texts = [_sometimes(rng, ODD_NUMBERS, str(field), 0.05) for field in fields]
         lines.append("::".join(texts[: _sometimes(rng, [1, 3, 5], 4)]))
     return [(3 * number, line) for number, line in enumerate(lines + ["3::7::4::1\r"] * 200)]
@@ -108,9 +111,9 @@ def _movie_lines(rng: random.Random) -> list[tuple]:
 def _wine_lines(rng: random.Random) -> list[tuple]:
     headers = {
         "a-red.csv": HEADER,
-        "b dir/50%=white.csv": ";".join(reversed(HEADER.replace('"', " ").title().split(";"))),
+        "côte d'or/50%=white.csv": ";".join(reversed(HEADER.replace('"', " ").title().split(";"))),
         "007": "alcohol;Alcohol;quality;remark",
-        "RED.CSV": " ",
+        "": " ",
     }
     odd = (*ODD_NUMBERS, '"5"', ' "5" ', '" 5"', '"', '""', "<0.4", "5.5", "2147483648")
     body = [(name, line) for name in headers for line in ("", " \t", headers[name])]
@@ -128,8 +131,9 @@ def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(11)
     wines = _wines(rng, 300)
     samples = [None, 10**9, *(wine[0] for wine in wines)]
+    graders, titles = ["panel", "Panel", None], [*TITLES, "Feed (1980)\n"]
     grades = [
-        (rng.choice(samples), rng.choice(["panel", "Panel", None]), rng.choice([None, *range(3, 10)]))
+        (rng.choice(samples), rng.choice(graders), rng.choice([None, *range(3, 10)]))
         for _ in range(400)
     ]
     grades += [(rng.choice(samples), "always six", 6) for _ in range(50)]
@@ -140,7 +144,7 @@ def write_awkward_tables(folder: Path) -> str:
         ratings=_ratings(rng, 900, 60),
         probe_ratings=_ratings(rng, 300, 80),
         rating_feed=_feed(rng),
-        movies=[(i, rng.choice([*TITLES, "Feed (1980)\n"]), rng.choice(GENRES)) for i in range(5, 70)],
+        movies=[(i, rng.choice(titles), rng.choice(GENRES)) for i in range(5, 70)],
         rating_lines=_rating_lines(rng),
         movie_lines=_movie_lines(rng),
         wines=wines,

@@ -29,7 +29,9 @@ def strata(labels: pd.Series) -> np.ndarray:
     return np.array([1 + sum(cut < label for cut in cuts) for label in labels])
 
 
-def assert_stratified(labels: pd.Series, found: pd.Series, drawn: pd.Series, share: Fraction) -> None:
+def assert_stratified(
+    labels: pd.Series, found: pd.Series, drawn: pd.Series, share: Fraction
+) -> None:
     assert (found == strata(labels)).all()
     for _, flags in drawn.groupby(found):
         assert flags.sum() == math.ceil(len(flags) * share)

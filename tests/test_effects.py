@@ -25,7 +25,8 @@ TEST = [(3, 2, 2.5), (1, 1, 4.5), (2, 3, 4.0)]
 
 
 def ridge_effects(ratings: pd.DataFrame) -> pd.Series:
-    design = pd.get_dummies(ratings[["movie_id", "user_id"]].astype(str), prefix_sep="=", dtype=float)
+    ids = ratings[["movie_id", "user_id"]].astype(str)
+    design = pd.get_dummies(ids, prefix_sep="=", dtype=float)
     gram = design.T @ design + 5 * np.eye(design.shape[1])
     target = design.T @ (ratings.rating - ratings.rating.mean())
     return pd.Series(np.linalg.solve(gram, target), design.columns)
@@ -75,7 +76,10 @@ def test_cross_validation_equals_refitting_for_each_fold(spark, awkward_dir):
         return rmse(train.rating.mean() + test.movie_id.map(effect) - test.rating)
 
     curve = effects.movie_lambda_cross_validation(spark, awkward_dir).toPandas()
-    expected = [np.mean([fold_rmse(f, penalty) for f in range(1, 6)]) for penalty in curve.lambda_value]
+    expected = [
+        np.mean([fold_rmse(fold, penalty) for fold in range(1, 6)])
+        for penalty in curve.lambda_value
+    ]
     assert np.allclose(curve.mean_rmse, expected, rtol=1e-10)
     assert list(curve.grid_index[curve.chosen]) == [np.argmin(expected)]
     assert cross_validate_penalty(dealt.limit(1), "rating", "movie_id").first().mean_rmse is None
@@ -87,7 +91,8 @@ def test_joint_fit_reaches_the_ridge_minimum(spark, request, folder):
     ratings = rated(table(data_dir, "ratings"))
     rows = effects.effects_joint_fit(spark, data_dir).collect()
     found = {f"{row.dimension}={row.id}": row.adjusted_mean for row in rows}
-    assert found == pytest.approx((ratings.rating.mean() + ridge_effects(ratings)).to_dict(), abs=4e-4)
+    exact = ratings.rating.mean() + ridge_effects(ratings)
+    assert found == pytest.approx(exact.to_dict(), abs=4e-4)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -166,7 +171,8 @@ def test_the_rating_forest_beats_the_mean(spark, sample_dir, store):
     found = comparisons.rating_forest_predict(spark, sample_dir, store.root).toPandas()
     assert sorted(found.rating_id) == sorted(probes.rating_id)
     assert found.prediction.between(train.rating.min(), train.rating.max()).all()
-    assert (probes.merge(found, on="rating_id").groupby(list(study.IDS)).prediction.nunique() == 1).all()
+    alike = probes.merge(found, on="rating_id").groupby(list(study.IDS))
+    assert (alike.prediction.nunique() == 1).all()
     errors = {row.model: row.rmse for row in store.read("errors").collect()}
     assert errors["forest"] / errors["mean"] == pytest.approx(error_ratio(found, train))
     assert error_ratio(found, train) < 0.9

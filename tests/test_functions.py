@@ -80,7 +80,7 @@ def test_one_pair_of_quotes_is_removed(spark):
 
 def test_literal_arrays_keep_every_digit(spark):
     doubles, longs = [0.1 + 0.2, -1e-300, None, math.inf], [2**63 - 1, -(2**63)]
-    arrays = literal_array(doubles, "double"), literal_array(longs, "bigint"), literal_array([], "int")
+    arrays = map(literal_array, (doubles, longs, []), ("double", "bigint", "int"))
     assert tuple(spark.range(1).select(*arrays).first()) == (doubles, longs, [])
 
 
@@ -100,7 +100,8 @@ def test_tails_match_statistical_tables():
     assert distributions.chi_square_upper_tail(23.209251, 10) == pytest.approx(0.01, rel=1e-6)
     assert distributions.chi_square_upper_tail(32.670573, 21) == pytest.approx(0.05, rel=1e-6)
     t = 2.228139
-    assert distributions.correlation_two_sided(t / math.hypot(t, 10**0.5), 12) == pytest.approx(0.05)
+    r = t / math.hypot(t, 10**0.5)
+    assert distributions.correlation_two_sided(r, 12) == pytest.approx(0.05)
     assert distributions.beta_quantile(0.025, 6, 5) == pytest.approx(0.2623781, rel=1e-6)
     assert distributions.beta_quantile(0.975, 7, 4) == pytest.approx(0.8784477, rel=1e-6)
 
@@ -118,7 +119,6 @@ def test_correlation_p_is_continuous_where_its_formula_changes():
     assert below == pytest.approx(above, rel=1e-8)
 
 
-def test_correlation_p_at_the_edges(spark):
-    rows = [(1.0, 5), (0.9, 1000), (0.0, 5), (0.5, 2), (None, 9)]
-    found = local_frame(spark, rows, "r double, n bigint").select(correlation_p(F.col("r"), F.col("n")))
-    assert [row[0] for row in found.collect()] == [0.0, 0.0, 1.0, None, None]
+def test_correlation_p_at_the_edges():
+    cases = [(1.0, 5), (0.9, 1000), (0.0, 5), (0.5, 2), (None, 9)]
+    assert [correlation_p(r, n) for r, n in cases] == [0.0, 0.0, 1.0, None, None]

@@ -80,7 +80,8 @@ def test_wine_preparation(spark, request, folder, store):
     kept = wines.dropna()
     numbers = ["line_id", *MEASUREMENTS, "quality", "alcohol_density"]
     assert np.allclose(found[numbers], kept[numbers]) and list(found.color) == list(kept.color)
-    brute_force.assert_stratified(found.quality, found.stratum, found.subset == "test", Fraction(1, 5))
+    drawn = found.subset == "test"
+    brute_force.assert_stratified(found.quality, found.stratum, drawn, Fraction(1, 5))
     assert store.read("line_counts").first().n_left_out == len(wines) - len(kept)
     assert store.read("test").count() == (found.subset == "test").sum()
     dropped = set(store.read("train").columns) - set(store.read("train_selected").columns)

@@ -29,7 +29,8 @@ from tests.support import assert_rows, table
 def test_a_task_finds_every_neighbour(seed, n, dimensions, digits, offset, k):
     rng = np.random.default_rng(seed)
     points, queries = (offset + rng.standard_t(2, (m, dimensions)).round(digits) for m in (n, 40))
-    folds, query_folds, weights = rng.integers(3, size=n), rng.integers(3, size=40), rng.integers(1, 4, n)
+    folds, query_folds = rng.integers(3, size=n), rng.integers(3, size=40)
+    weights = rng.integers(1, 4, n)
     search = kdtree.search(points, folds, weights, queries, query_folds, np.full(40, np.inf), k)
     query, point, _ = map(np.concatenate, zip(*search))
     for index in range(40):
@@ -37,13 +38,14 @@ def test_a_task_finds_every_neighbour(seed, n, dimensions, digits, offset, k):
         away = np.linalg.norm(points[allowed] - queries[index], axis=1)
         reach = np.sort(away.repeat(weights[allowed]))[:k].max(initial=0)
         found = set(point[query == index])
-        assert set(allowed[away <= reach * (1 + 1e-9)]) <= found <= set(allowed[away <= reach * 1.00001])
+        assert found >= set(allowed[away <= reach * (1 + 1e-9)])
+        assert found <= set(allowed[away <= reach * 1.00001])
 
 
-@pytest.mark.parametrize("max_cells", [64, 3])
-@pytest.mark.usefixtures("as_if_large")
-def test_cells_shards_and_tiles_lose_no_neighbour(spark, monkeypatch, max_cells):
-    limits = {"MAX_CELL_POINTS": 100, "MAX_CELLS": max_cells, "TILE_QUERIES": 40}
+@pytest.mark.parametrize(("max_cells", "session"), [(64, "spark"), (3, "as_if_large")])
+def test_cells_shards_and_tiles_lose_no_neighbour(spark, request, monkeypatch, max_cells, session):
+    request.getfixturevalue(session)
+    limits = {"MAX_CELL_POINTS": 100, "MAX_CELLS": max_cells, "MIN_TILE_QUERIES": 40}
     for name, value in limits.items():
         monkeypatch.setattr(neighbors, name, value)
     rng = np.random.default_rng(5)
@@ -51,7 +53,7 @@ def test_cells_shards_and_tiles_lose_no_neighbour(spark, monkeypatch, max_cells)
     points[:600], queries[:100], queries[-1] = 1, 1, 1e6
 
     found = neighbors.nearest_rows(
-        local_frame(spark, enumerate(points.tolist()), "neighbor_id bigint, point array<double>"),
+        local_frame(spark, enumerate(points.tolist()), "tag bigint, point array<double>"),
         local_frame(spark, enumerate(queries.tolist()), "query_id bigint, point array<double>"),
         k=7,
     )
@@ -59,8 +61,9 @@ def test_cells_shards_and_tiles_lose_no_neighbour(spark, monkeypatch, max_cells)
     for query_id, query in enumerate(queries):
         away = np.linalg.norm(points - query, axis=1)
         nearest = away.argsort(kind="stable")[:7].tolist()
-        expected += [(query_id, place, i, float(away[i])) for place, i in enumerate(nearest, 1)]
-    assert_rows(found, expected)
+        expected += [(query_id, place, i, float(away[i])) for place, i in enumerate(nearest)]
+    listed = found.select("query_id", F.posexplode("neighbors"))
+    assert_rows(listed.select("query_id", "pos", "col.tag", "col.distance"), expected)
 
 
 def test_ties_all_vote_and_the_lowest_label_wins(spark):
@@ -95,10 +98,11 @@ def test_cross_validation_equals_searching_fold_by_fold(spark, request, folder,
 def test_approximate_neighbours_are_nearly_all_true(spark, sample_dir):
     train = prepared(table(sample_dir, "wines")).dropna(subset=[*TWELVE, "quality"])
     test = prepared(table(sample_dir, "probe_wines")).dropna(subset=TWELVE).sort_values("sample_id")
-    found = wine_approx_neighbors(spark, sample_dir).toPandas().sort_values(["sample_id", "position"])
+    found = wine_approx_neighbors(spark, sample_dir).orderBy("sample_id", "position").toPandas()
     away = distances(train, test)
     columns = train.set_index("sample_id").index.get_indexer(found.neighbor_id).reshape(-1, 7)
     reported = found.distance.to_numpy().reshape(-1, 7)
     assert np.allclose(reported, np.take_along_axis(away, columns, axis=1))
-    assert (np.diff(reported) >= 0).all() and not found.duplicated(["sample_id", "neighbor_id"]).any()
+    assert (np.diff(reported) >= 0).all()
+    assert not found.duplicated(["sample_id", "neighbor_id"]).any()
     assert (reported <= np.sort(away)[:, 6:7] * (1 + 1e-9)).mean() >= 0.95

@@ -13,7 +13,6 @@ from scorecellar.operators.correlation import pearson, spearman
 from scorecellar.operators.lookup import Lookup, broadcast_limit
 from scorecellar.operators.ordering import with_position, with_running_totals
 from scorecellar.operators.quantiles import order_statistics, quantiles
-from scorecellar.operators.ranks import coarsen
 from scorecellar.runtime import collect_at_most, local_frame
 from tests.support import assert_rows, settings
 
@@ -51,7 +50,8 @@ def test_collecting_too_much_fails_instead_of_truncating(spark):
 def test_positions_and_totals_run_on_across_ranges(spark):
     groups = {"large": range(500), "small": range(3), None: range(40)}
     rows = [(group, value, value % 7) for group, values in groups.items() for value in values]
-    frame = local_frame(spark, random.Random(1).sample(rows, len(rows)), "g string, v int, w bigint")
+    shuffled = random.Random(1).sample(rows, len(rows))
+    frame = local_frame(spark, shuffled, "g string, v int, w bigint")
 
     positions = with_position(frame, "place", [F.desc("v")], by=["g"])
     assert_rows(positions, [(g, v, w, len(groups[g]) - v) for g, v, w in rows])
@@ -100,22 +100,35 @@ def test_a_constant_column_has_no_correlation(spark):
     assert pearson(frame, [("x", "y")]).first().r is None
 
 
-def test_coarse_codes_keep_rank_correlation_despite_ties_and_extremes(spark):
+def test_sketched_ranks_keep_the_correlation_despite_ties_and_extremes(spark):
     rng = random.Random(3)
     xs = [2**62 + rng.randrange(900) if rng.random() < 0.3 else 2**62 + 450 for _ in range(20_000)]
     rows = [(x, x - 2**62 + rng.randrange(300)) for x in xs] + [(-(2**63), 2**63 - 1)]
     frame = local_frame(spark, rows, "x bigint, y bigint")
-    exact, coarse = (spearman(f, [("x", "y")]).first().r for f in (frame, coarsen(frame, ["x", "y"])))
-    assert coarse == pytest.approx(exact, abs=1e-3)
+    exact, sketched = (spearman(frame, [("x", "y")], exact).first().r for exact in (True, False))
+    assert sketched == pytest.approx(exact, abs=1e-3)
+
+
+def test_sketched_ranks_notice_a_few_rows_beside_a_huge_tie(spark):
+    def nearly_constant(ids: list[int]):
+        return F.when(F.col("id").isin(ids), F.col("id") - 2).otherwise(0)
+
+    frame = spark.range(50_000).withColumns(
+        {"x": nearly_constant([0, 3, 4]), "y": nearly_constant([0, 4, 5, 6])}
+    )
+    exact, sketched = (spearman(frame, [("x", "y")], exact).first().r for exact in (True, False))
+    assert sketched == pytest.approx(exact, abs=5e-3)
 
 
 def test_box_of_a_worked_example(spark):
-    frame = local_frame(spark, [("a", v) for v in (1, 2, 3, 4, 100, None)], "g string, value double")
+    rows = [("a", value) for value in (1, 2, 3, 4, 100, None)]
+    frame = local_frame(spark, rows, "g string, value double")
     assert_rows(box_stats(frame, ["g"]), [("a", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 0, 1)])
 
 
 def test_count_bins_close_on_the_right(spark):
-    counts = local_frame(spark, [("d", n) for n in (1, 50, 51, 150, 151)], "dimension string, n bigint")
+    rows = [("d", n) for n in (1, 50, 51, 150, 151)]
+    counts = local_frame(spark, rows, "dimension string, n bigint")
     bins = count_histogram(counts, {"d": 100}).select("bin_center", "n_groups")
     assert_rows(bins, [(0, 2), (100, 2), (200, 1)])
 

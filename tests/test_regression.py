@@ -39,7 +39,8 @@ def test_coefficients_are_those_of_least_squares(spark, data_dir, train, store):
 def test_the_stored_model_scores_raw_wines(spark, data_dir, train, probes, store):
     found = regression.wine_linear_predict(spark, data_dir, store.root).toPandas()
     expected = least_squares(train, probes)
-    assert np.allclose(found.sort_values("sample_id").prediction, expected, rtol=1e-9, equal_nan=True)
+    predictions = found.sort_values("sample_id").prediction
+    assert np.allclose(predictions, expected, rtol=1e-9, equal_nan=True)
     errors = expected - probes.quality
     unscored = probes.quality.count() - errors.count()
     assert store.read("errors").first() == pytest.approx((rmse(errors), errors.count(), unscored))
@@ -52,15 +53,18 @@ def test_each_bootstrap_fit_is_scored_on_its_left_out_wines(spark, data_dir, tra
     for row in found:
         wines = weighted[weighted.replicate == row.replicate]
         left_out = wines[wines.weight == 0]
-        errors = least_squares(wines.loc[wines.index.repeat(wines.weight)], left_out) - left_out.quality
-        assert row[1:] == pytest.approx((len(train), len(left_out), rmse(errors), errors.abs().mean()))
+        resample = wines.loc[wines.index.repeat(wines.weight)]
+        errors = least_squares(resample, left_out) - left_out.quality
+        assert (row.n_train, row.n_left_out) == (len(train), len(left_out))
+        assert (row.rmse, row.mae) == pytest.approx((rmse(errors), errors.abs().mean()))
 
 
 def test_trimming_drops_training_wines_only(spark, data_dir, train, probes):
     measured = train[TEN].drop(columns="white")
     measured = measured.loc[:, measured.nunique() > 1]
     inliers = (abs(measured - measured.mean()) <= 3 * measured.std()).all(axis=1)
-    found = {row[0]: row[1:] for row in regression.wine_outlier_removal_effect(spark, data_dir).collect()}
+    variants = regression.wine_outlier_removal_effect(spark, data_dir).collect()
+    found = {row.variant: row[1:] for row in variants}
     assert not inliers.all()
     for variant, rows in (("all", train), ("trimmed", train[inliers])):
         errors = least_squares(rows, probes) - probes.quality
@@ -77,5 +81,6 @@ def test_boosted_trees_beat_the_mean(spark, sample_dir, store):
         "boosted": rmse(tested.prediction - tested.quality),
         "mean": rmse(wines.quality.mean() - tested.quality),
     }
-    assert {row.model: row.rmse for row in store.read("errors").collect()} == pytest.approx(expected)
+    written = dict(store.read("errors").select("model", "rmse").collect())
+    assert written == pytest.approx(expected)
     assert expected["boosted"] < 0.72 * expected["mean"]

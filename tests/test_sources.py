@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from scorecellar.plans.ratings.ingest import movies_ingest, rating_lines_quarantine, ratings_ingest
 from scorecellar.runtime import local_frame
 from scorecellar.sources.tables import read_table
-from scorecellar.sources.text_files import export_files, export_lines, read_numbered_lines
+from scorecellar.sources.text_files import (
+    export_files,
+    export_lines,
+    read_exported_files,
+    read_numbered_lines,
+)
 from scorecellar.sources.wine_files import parse_wine_lines
 from tests.awkward_tables import write_tables
 from tests.support import assert_rows, settings, table
@@ -60,7 +65,7 @@ def test_a_huge_file_is_exported_in_parts_and_read_back_whole(spark, awkward_dir
     lines = read_table(spark, awkward_dir, "wine_lines")
     folder = export_files(lines, str(tmp_path), lines_per_part=20)
     assert len(list(Path(folder, "file_name=a-red.csv").glob("part-*"))) > 1
-    read_back = parse_wine_lines(read_numbered_lines(spark, folder, "\n")).drop("line_id")
+    read_back = parse_wine_lines(read_exported_files(spark, folder)).drop("line_id")
     assert_rows(read_back, parse_wine_lines(lines).drop("line_id").collect())
 
 
@@ -92,6 +97,7 @@ def test_a_second_ingest_replaces_the_table(spark, awkward_dir, store):
 def test_accepted_and_quarantined_lines_are_the_input(spark, awkward_dir, store):
     faulty = rating_lines_quarantine(spark, awkward_dir, store.root).toPandas()
     accepted = store.read("accepted").toPandas()
-    assert sorted([*faulty.line_id, *accepted.line_id]) == list(table(awkward_dir, "rating_lines").line_id)
+    lines = table(awkward_dir, "rating_lines")
+    assert sorted([*faulty.line_id, *accepted.line_id]) == list(lines.line_id)
     assert dict(store.read("fault_counts").collect()) == faulty.fault.value_counts().to_dict()
     assert faulty.fault.nunique() == 5

@@ -57,14 +57,16 @@ def test_holdout_has_only_known_users_and_movies(spark, request, folder):
     split = source.merge(ratings_warm_holdout(spark, data_dir).toPandas())
     assert len(split) == len(source)
     assert_stratified(split.rating, split.stratum, split.drawn, Fraction(1, 10))
-    assert ((split.subset == "holdout") == (split.drawn & is_warm(split, split[~split.drawn]))).all()
+    warm = is_warm(split, split[~split.drawn])
+    assert ((split.subset == "holdout") == (split.drawn & warm)).all()
 
 
 @both_inputs
 def test_folds_are_balanced_within_each_quality(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     folds = wine_stratified_folds(spark, data_dir).toPandas()
-    assert sorted(folds.sample_id) == sorted(table(data_dir, "wines").dropna(subset="quality").sample_id)
+    labelled = table(data_dir, "wines").dropna(subset="quality")
+    assert sorted(folds.sample_id) == sorted(labelled.sample_id)
     for column, count in (("fold_of_ten", 10), ("fold_of_five", 5)):
         sizes = pd.crosstab(folds.quality, folds[column])
         assert list(sizes.columns) == list(range(1, count + 1))

@@ -1,6 +1,7 @@
 """Queries with p-values or approximations, against exact SQL and numerical integration."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -22,6 +23,11 @@ def integral(function, low: float, high: float) -> float:
     return float(np.trapezoid(function(points), points))
 
 
+def chi_density(df: int, x: np.ndarray) -> np.ndarray:
+    """Proportional to the density of the square root of a chi-square variable."""
+    return x ** (df - 1) * np.exp(-x * x / 2)
+
+
 def assert_correlation_p(rows) -> None:
     """Without correlation, ``arcsin(r)`` has a density proportional to ``cos ** (n - 3)``."""
     for row in rows:
@@ -78,12 +84,14 @@ def test_sketched_summary_is_close(spark, data_dir):
         assert row.n_movies == pytest.approx(len(set(movies)), rel=0.03, abs=1)
         for p, value in ((0.25, row.time_q1), (0.5, row.time_median), (0.75, row.time_q3)):
             assert value in times
-            assert np.less(times, value).mean() - 0.005 <= p <= np.less_equal(times, value).mean() + 0.005
+            assert np.less(times, value).mean() <= p + 0.005
+            assert np.less_equal(times, value).mean() >= p - 0.005
 
 
 def test_densities_are_close(spark, data_dir):
     key = ["feature", "color", "grid_index"]
-    found = exploration.wine_density_by_color(spark, data_dir).toPandas().set_index(key).sort_index()
+    found = exploration.wine_density_by_color(spark, data_dir).toPandas()
+    found = found.set_index(key).sort_index()
     exact = sql_frame(exploration_sql.EXACT_DENSITIES, data_dir).set_index(key).sort_index()
     assert found.index.equals(exact.index)
     assert np.allclose(found[["x", "bandwidth"]], exact[["x", "bandwidth"]], rtol=1e-9, atol=1e-12)
@@ -109,7 +117,7 @@ def test_significance_of_graders(spark, data_dir):
         assert row.accuracy_p == pytest.approx(expected, abs=1e-12)
         if row.symmetry_df:
             tail, whole = (
-                integral(lambda x, df=row.symmetry_df: x ** (df - 1) * np.exp(-x * x / 2), start, 99)
+                integral(partial(chi_density, row.symmetry_df), start, 99)
                 for start in (math.sqrt(row.symmetry_stat), 0)
             )
             assert row.symmetry_p == pytest.approx(tail / whole, rel=1e-4, abs=1e-12)

@@ -20,7 +20,7 @@ from tests.support import assert_matches_sql, assert_rows, table
 
 @pytest.fixture
 def run_interrupted(spark, awkward_dir, tmp_path, monkeypatch):
-    """Runs a job over three deliveries, stopping it once just before a write and once just after."""
+    """Runs a job over three deliveries, stopping it once before a write and once after."""
     write = Store.write
 
     def stop_before(self, name, frame, version=None):
