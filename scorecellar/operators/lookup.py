@@ -48,9 +48,8 @@ def hot_keys(counts: DataFrame, key: str, count: str, total: int) -> DataFrame:
     There are fewer such keys than twice the number of tasks, so the result can be broadcast.
     """
     share = max(total / (2 * shuffle_width(counts.sparkSession)), 1)
-    return counts.where(F.col(count) > share).select(
-        F.col(key).alias("_hot_key"), F.ceil(F.col(count) / share).cast("int").alias("_salts")
-    )
+    salts = F.ceil(F.col(count) / share).cast("int").alias("_salts")
+    return counts.where(F.col(count) > share).select(key, salts)
 
 
 @dataclass(frozen=True)
@@ -86,34 +85,38 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
         """Join onto ``rows``. ``keys`` may name a cheaper frame that has the same key column."""
-        table = self.table.withColumnRenamed(self.key, "_key")
-        matches = F.col(self.key).eqNullSafe(F.col("_key"))
         if self.is_small:
-            return rows.join(F.broadcast(table), matches, how).drop("_key")
+            return join_groups(rows, F.broadcast(self.table), [self.key], how)
+        if self.known_hot_keys is None:
+            return self._fitted_to(rows if keys is None else keys).join(rows, how)
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            return join_groups(side, F.broadcast(self.known_hot_keys), [self.key], "left")
 
-        hot = F.broadcast(self._hot_keys(rows if keys is None else keys))
         salts = F.coalesce("_salts", F.lit(1))
         # A row is in the same partition when its task is retried, so it gets the same salt.
-        salted = rows.join(hot, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left").select(
-            *rows.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
-        )
-        copies = table.join(hot, F.col("_key").eqNullSafe(F.col("_hot_key")), "left").select(
-            *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy")
-        )
-        matches &= F.col("_salt") == F.col("_copy")
+        own_salt = F.pmod(F.spark_partition_id(), salts).alias("_salt")
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        salted = with_salts(rows).select(*rows.columns, own_salt)
+        copies = with_salts(self.table).select(*self.table.columns, each_salt)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         strategy = "shuffle_hash" if self.size_bytes <= partitions * _HASH_TABLE_BYTES else "merge"
-        return salted.join(copies.hint(strategy), matches, how).drop("_key", "_salt", "_copy")
+        return join_groups(salted, copies.hint(strategy), [self.key, "_salt"], how).drop("_salt")
 
     def join_for_reuse(self, rows: DataFrame) -> DataFrame:
         """A left join that will be read several times, and is therefore pinned if it shuffles."""
         return self.join(rows) if self.is_small else pin(self.join(rows))
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        if self.known_hot_keys is not None:
-            return self.known_hot_keys
-        counts, measured = pin_measured(rows.groupBy(self.key).count(), total=F.sum("count"))
-        return hot_keys(counts, self.key, "count", measured["total"] or 0)
+    def _fitted_to(self, rows: DataFrame) -> Self:
+        """Find the rows' hot keys. If they have few keys, like a micro-batch, keep only those."""
+        counts = rows.groupBy(self.key).count()
+        counts, measured = pin_measured(counts, total=F.sum("count"), size=table_bytes(counts))
+        needed = self
+        if measured["size"] <= broadcast_limit(rows.sparkSession):
+            asked = F.broadcast(counts.select(self.key))
+            needed = self.of(join_groups(self.table, asked, [self.key], "left_semi"), self.key)
+        hot = hot_keys(counts, self.key, "count", measured["total"] or 0)
+        return replace(needed, known_hot_keys=hot)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:

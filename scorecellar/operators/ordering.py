@@ -61,7 +61,10 @@ def with_running_totals(
         name: F.col(name) + F.sum(count).over(so_far) - F.col(count)
         for name, count in zip(names, counts)
     }
-    return _join_ranges(ranged, by, offsets, names).withColumns(totals).drop("_range")
+    # One task per range; hashing the ranges would give some tasks several.
+    n_ranges = 1 + max((offset[len(by)] for offset in offsets), default=0)
+    in_ranges = _join_ranges(ranged, by, offsets, names).repartitionById(n_ranges, "_range")
+    return in_ranges.withColumns(totals).drop("_range")
 
 
 def top_rows(

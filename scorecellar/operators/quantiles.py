@@ -53,7 +53,8 @@ def order_statistics(
 ) -> dict[Group, tuple[int, dict[int, float]]]:
     """For each of a few groups, its size ``n`` and the values at the zero-based ``ranks(n)``.
 
-    Values must be finite or null, and nulls are ignored. A row counts ``weight`` times.
+    ``by`` needs at least one column. Values must be finite or null, and nulls are ignored. A row
+    counts ``weight`` times.
     """
     rows = frame.where(F.col(value).isNotNull()).select(
         *by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_weight")

@@ -3,15 +3,17 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.functions.draws import poisson_count, shuffle_key, uniform
 from scorecellar.operators.lookup import Lookup, attach
 from scorecellar.operators.ordering import with_position
 from scorecellar.operators.quantiles import order_statistics, quantiles
-from scorecellar.operators.reshape import long_values, union_tagged
+from scorecellar.operators.reshape import long_values
+from scorecellar.runtime import concurrently
 
 
 def quartile_cuts(rows: DataFrame, label: str) -> list[float]:
@@ -40,44 +42,34 @@ def stratified_draw(
     return banded.withColumn("drawn", drawn).drop("_draw")
 
 
-def _one_sided_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Keys found in only one table, with that ``side``. They are usually the few, not the many."""
-    both = union_tagged({"left": left.select(key), "right": right.select(key)}, "side")
-    in_left = F.col("side") == "left"
-    sides = both.groupBy(key).agg(F.every(in_left).alias("only"), F.some(in_left).alias("any"))
-    side = F.when(F.col("only"), "left").when(~F.col("any"), "right")
-    return sides.select(key, side.alias("side")).where(F.col("side").isNotNull())
+def _keys_where(rows: DataFrame, key: str, condition: Column, flag: str) -> Lookup:
+    """The keys whose rows meet an aggregate condition. Ask for the few keys, not for the many."""
+    return Lookup.of(rows.groupBy(key).agg(condition.alias(flag)).where(flag), key)
 
 
-def mark_warm(candidates: DataFrame, training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``warm``: whether each of the row's keys occurs somewhere in ``training``."""
-    flags = [f"_unseen_{key}" for key in keys]
-    unseen = [
-        Lookup.of(
-            _one_sided_keys(candidates, training, key)
-            .where(F.col("side") == "left")
-            .select(key, F.lit(True).alias(flag)),
-            key,
-        )
-        for key, flag in zip(keys, flags)
-    ]
-    return attach(candidates, *unseen).withColumn("warm", F.coalesce(*flags).isNull()).drop(*flags)
+def hold_out_warm(rows: DataFrame, is_candidate: Column, keys: Sequence[str]) -> DataFrame:
+    """Add ``held_out``: true for a candidate all of whose keys occur among the other rows."""
+    flags = {key: f"_unseen_{key}" for key in keys}
+    unseen = concurrently(
+        rows.sparkSession,
+        [partial(_keys_where, rows, key, F.every(is_candidate), flags[key]) for key in keys],
+    )
+    candidates = attach(rows.where(is_candidate), *unseen).select(
+        *rows.columns, F.coalesce(*flags.values()).isNull().alias("held_out")
+    )
+    return candidates.unionByName(rows.where(~is_candidate).withColumn("held_out", F.lit(False)))
 
 
 def warm_holdout(
     rows: DataFrame, label: str, row_id: str, keys: Sequence[str], share: Fraction, seed: int
 ) -> DataFrame:
     """A stratified draw plus ``held_out``, true for drawn rows whose keys undrawn rows have too."""
-    draw = stratified_draw(rows, label, row_id, share, seed)
-    rest = draw.where(~F.col("drawn"))
-    candidates = mark_warm(draw.where("drawn"), rest, keys).withColumnRenamed("warm", "held_out")
-    return candidates.unionByName(rest.withColumn("held_out", F.lit(False)))
+    return hold_out_warm(stratified_draw(rows, label, row_id, share, seed), F.col("drawn"), keys)
 
 
-def mark_shared(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The rows of both tables, with ``shared``: whether the row's key occurs in both."""
-    one_sided = _one_sided_keys(left, right, key).select(key, F.lit(True).alias("_one_sided"))
-    marked = Lookup.of(one_sided, key).join(left.unionByName(right))
+def mark_shared(rows: DataFrame, side: Column, key: str) -> DataFrame:
+    """Add ``shared``: whether the row's key occurs both where ``side`` holds and where not."""
+    marked = _keys_where(rows, key, F.min(side) == F.max(side), "_one_sided").join(rows)
     return marked.withColumn("shared", F.col("_one_sided").isNull()).drop("_one_sided")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecellar.operators.reshape import union_tagged
-from scorecellar.operators.splits import mark_shared, mark_warm, stratified_draw, warm_holdout
+from scorecellar.operators.splits import hold_out_warm, mark_shared, stratified_draw, warm_holdout
 from scorecellar.plans.ratings.study import (
     HOLDOUT_SEED,
     HOLDOUT_SHARE,
@@ -19,8 +19,15 @@ from scorecellar.sources.tables import read_table
 _SOURCED = ("source", "rating_id", "user_id", "movie_id", "rating")
 
 
-def _with_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table).withColumn("source", F.lit(table))
+def _both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {name: read_table(spark, data_dir, name) for name in ("ratings", "probe_ratings")}
+    return union_tagged(tables, "source")
+
+
+def _write_subsets(rows: DataFrame, flag: str, flagged: str, rest: str, store: Store) -> DataFrame:
+    """Write the rows with and without ``flag`` as two tables, and return both, with ``subset``."""
+    subsets = {flagged: rows.where(flag).drop(flag), rest: rows.where(~F.col(flag)).drop(flag)}
+    return union_tagged(store.write_all(subsets), "subset")
 
 
 def ratings_stratified_split(
@@ -28,44 +35,30 @@ def ratings_stratified_split(
 ) -> DataFrame:
     """Write ``train`` and ``validation``, which has a fifth of each quartile band of ratings."""
     draw = stratified_draw(rated(spark, data_dir), "rating", "rating_id", VALIDATION_SHARE, SEED)
-    subsets = {
-        "train": draw.where(~F.col("drawn")).drop("drawn"),
-        "validation": draw.where("drawn").drop("drawn"),
-    }
-    stored = Store.open(spark, output_dir).write_all(subsets)
-    return union_tagged(stored, "subset").select("rating_id", "stratum", "subset")
+    stored = _write_subsets(draw, "drawn", "validation", "train", Store.open(spark, output_dir))
+    return stored.select("rating_id", "stratum", "subset")
 
 
 def ratings_warm_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write ``working`` and a ``holdout`` of about a tenth that has no user or movie of its own."""
-    draw = warm_holdout(
-        rated(spark, data_dir), "rating", "rating_id", IDS, HOLDOUT_SHARE, HOLDOUT_SEED
-    )
-    subsets = {
-        "working": draw.where(~F.col("held_out")).drop("held_out"),
-        "holdout": draw.where("held_out").drop("held_out"),
-    }
-    stored = Store.open(spark, output_dir).write_all(subsets)
-    return union_tagged(stored, "subset").select("rating_id", "stratum", "drawn", "subset")
+    ratings = rated(spark, data_dir)
+    draw = warm_holdout(ratings, "rating", "rating_id", IDS, HOLDOUT_SHARE, HOLDOUT_SEED)
+    stored = _write_subsets(draw, "held_out", "holdout", "working", Store.open(spark, output_dir))
+    return stored.select("rating_id", "stratum", "drawn", "subset")
 
 
 def holdout_cold_row_return(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep candidates with a known user and movie as ``holdout``, and add the rest to ``train``."""
-    train = _with_source(spark, data_dir, "ratings")
-    candidates = mark_warm(_with_source(spark, data_dir, "probe_ratings"), train, IDS)
-    subsets = {
-        "train": train.unionByName(candidates.where(~F.col("warm")).drop("warm")),
-        "holdout": candidates.where("warm").drop("warm"),
-    }
-    stored = Store.open(spark, output_dir).write_all(subsets)
-    return union_tagged(stored, "subset").select(*_SOURCED, "subset")
+    judged = hold_out_warm(_both_tables(spark, data_dir), F.col("source") == "probe_ratings", IDS)
+    stored = _write_subsets(judged, "held_out", "holdout", "train", Store.open(spark, output_dir))
+    return stored.select(*_SOURCED, "subset")
 
 
 def ratings_shared_user_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation rows of the users whom both tables have."""
-    tables = [_with_source(spark, data_dir, name) for name in ("ratings", "probe_ratings")]
-    return mark_shared(*tables, "user_id").where("shared").select(*_SOURCED)
+    marked = mark_shared(_both_tables(spark, data_dir), F.col("source") == "ratings", "user_id")
+    return marked.where("shared").select(*_SOURCED)

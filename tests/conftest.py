@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from scorecellar.sources.store import Store
-from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone far from UTC, so that any dependence on the zone shows."""
+    """A session that retries a failed task once, in a time zone where depending on it shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -59,8 +59,3 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -40,6 +40,16 @@ def test_only_a_table_measured_small_is_broadcast(spark):
         assert not lookup(1000).is_small
 
 
+def test_a_small_batch_does_not_shuffle_a_large_lookup(spark, capsys):
+    key = F.nullif(F.col("id"), F.lit(0)).alias("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB"}):
+        lookup = Lookup.of(spark.range(10_000).select(key, "id"), "key")
+        joined = lookup.join(spark.range(-1, 2).select(key))
+        joined.explain()
+        assert not lookup.is_small and "hashpartitioning" not in capsys.readouterr().out
+        assert_rows(joined, [(-1, None), (None, 0), (1, 1)])
+
+
 def test_collecting_too_much_fails_instead_of_truncating(spark):
     assert len(collect_at_most(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="at most 3 ids"):
@@ -47,7 +57,7 @@ def test_collecting_too_much_fails_instead_of_truncating(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_positions_and_totals_run_on_across_ranges(spark):
+def test_positions_and_totals_run_on_across_ranges(spark, capsys):
     groups = {"large": range(500), "small": range(3), None: range(40)}
     rows = [(group, value, value % 7) for group, values in groups.items() for value in values]
     shuffled = random.Random(1).sample(rows, len(rows))
@@ -58,6 +68,8 @@ def test_positions_and_totals_run_on_across_ranges(spark):
 
     before = list(accumulate((value % 7 for value in range(500)), initial=0))
     totals = with_running_totals(frame, ["w"], "v", by=["g"])
+    totals.explain()
+    assert capsys.readouterr().out.count("- Exchange") == 1
     assert_rows(totals, [(g, v, w, before[v]) for g, v, w in rows])
 
 

@@ -5,8 +5,15 @@ import pandas as pd
 import pytest
 
 from scorecellar.models.linear import LinearModel
+from scorecellar.operators.recipes import Recipe
+from scorecellar.operators.scaling import Scaler
 from scorecellar.plans.wine import regression
-from scorecellar.plans.wine.preparation import wine_bootstrap_resamples
+from scorecellar.plans.wine.preparation import (
+    wine_bootstrap_resamples,
+    wine_fitted_scaler,
+    wine_learned_deskew,
+)
+from scorecellar.plans.wine.study import LOGGED
 from tests.brute_force import TEN, TWELVE, least_squares, prepared, rmse
 from tests.support import table
 
@@ -84,3 +91,12 @@ def test_boosted_trees_beat_the_mean(spark, sample_dir, store):
     written = dict(store.read("errors").select("model", "rmse").collect())
     assert written == pytest.approx(expected)
     assert expected["boosted"] < 0.72 * expected["mean"]
+
+
+def test_learned_transforms_can_be_loaded_for_later_tables(spark, sample_dir, store):
+    wine_learned_deskew(spark, sample_dir, store.root)
+    assert Recipe.load(store) == LOGGED
+    wine_fitted_scaler(spark, sample_dir, store.root)
+    scaler, wines = Scaler.load(store), prepared(table(sample_dir, "wines"))[LOGGED.names]
+    assert scaler.means == pytest.approx(wines.mean().to_dict())
+    assert scaler.deviations == pytest.approx(wines.std().to_dict())
