@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.functions.draws import poisson_count, shuffle_key, uniform
+from scorecellar.functions.numbers import is_finite
 from scorecellar.operators.lookup import Lookup, attach
 from scorecellar.operators.ordering import with_position
 from scorecellar.operators.quantiles import order_statistics, quantiles
@@ -29,9 +30,11 @@ def stratified_draw(
 
     The share is exact, rounded up. Rows are neither sorted nor shuffled: each band's cut-off in a
     seeded order of the ids is found by counting, and the draw is then a comparison per row.
+    Rows without a finite label form a band of their own, number 0.
     """
     cuts_below = ((F.col(label) > cut).cast("int") for cut in quartile_cuts(rows, label))
-    stratum = sum(cuts_below, F.lit(1))
+    is_labelled = is_finite(F.col(label).cast("double"))
+    stratum = F.when(is_labelled, sum(cuts_below, F.lit(1))).otherwise(0)
     banded = rows.withColumns({"stratum": stratum, "_draw": shuffle_key(row_id, seed)})
     cut_offs = order_statistics(banded, "_draw", ["stratum"], lambda n: [math.ceil(n * share) - 1])
 

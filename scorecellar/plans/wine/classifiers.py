@@ -46,10 +46,11 @@ def _store_and_apply(
 
 
 def wine_tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Grow and prune the decision tree, store it as ``model``, and list its rules."""
+    """Grow and prune the decision tree, store it as ``model``, and write its ``rules``."""
     tree = _problem(spark, data_dir).fit_tree(CHOSEN_COMPLEXITY)
-    tree.save(Store.open(spark, output_dir).folder("model"))
-    return tree.rules().drop("tree")
+    store = Store.open(spark, output_dir)
+    tree.save(store.folder("model"))
+    return store.write("rules", tree.rules().drop("tree"))
 
 
 def wine_tree_predict(

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,19 @@ from scorecellar.sources.store import Store
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB rather than on the executors' heap."""
-    previous = spark.conf.get(_STATE_PROVIDER)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_PROVIDER, previous)
+    with _STARTING:
+        previous = spark.conf.get(_STATE_PROVIDER)
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.set(_STATE_PROVIDER, previous)
 
 
 def no_rows(stream: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Predictions do not change when the test rows' labels and order do."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from scorecellar.plans.ratings.comparisons import rating_forest_predict, rating_knn_predict
 from scorecellar.plans.wine.classifiers import wine_forest_predict, wine_svm_predict
 from scorecellar.plans.wine.regression import wine_boosted_predict
+from scorecellar.runtime import concurrently
 from tests.support import assert_rows
 
 
@@ -34,7 +36,9 @@ def unlabelled_dir(awkward_dir, tmp_path_factory) -> str:
         wine_boosted_predict,
     ],
 )
-def test_test_labels_do_not_influence_predictions(spark, awkward_dir, unlabelled_dir, query):
-    labelled = query(spark, awkward_dir).drop("rating", "quality").collect()
-    assert any(row.prediction is not None for row in labelled)
-    assert_rows(query(spark, unlabelled_dir).drop("rating", "quality"), labelled)
+def test_probe_labels_do_not_influence_predictions(spark, awkward_dir, unlabelled_dir, query):
+    runs = [partial(query, spark, folder) for folder in (awkward_dir, unlabelled_dir)]
+    labelled, unlabelled = (rows.drop("rating", "quality") for rows in concurrently(spark, runs))
+    expected = labelled.collect()
+    assert any(row.prediction is not None for row in expected)
+    assert_rows(unlabelled, expected)

@@ -19,10 +19,10 @@ both_inputs = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 
 
 def test_each_band_gives_its_share_rounded_up(spark):
-    rows = spark.range(1, 11).withColumn("label", F.col("id").cast("double"))
+    rows = spark.range(1, 17).withColumn("label", F.when(F.col("id") <= 10, F.col("id")))
     draw = stratified_draw(rows, "label", "id", Fraction(1, 5), seed=1)
     sizes = draw.groupBy("stratum").agg(F.count("*"), F.count_if("drawn"))
-    assert_rows(sizes, [(1, 3, 1), (2, 2, 1), (3, 2, 1), (4, 3, 1)])
+    assert_rows(sizes, [(0, 6, 2), (1, 3, 1), (2, 2, 1), (3, 2, 1), (4, 3, 1)])
 
 
 @pytest.mark.usefixtures("as_if_large")
