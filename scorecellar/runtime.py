@@ -74,17 +74,19 @@ def pin(frame: DataFrame) -> DataFrame:
     return write_parquet(frame, f"{shared_folder(frame.sparkSession)}/pinned-{uuid4().hex}")
 
 
-def pin_partitions(frame: DataFrame) -> DataFrame:
-    """Like :func:`pin`, for a frame whose partitions must stay as they are."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`pin`, but quicker for rows that are read whole, and it keeps the partitions."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def pin_measured(frame: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`pin`, and evaluate whole-table ``aggregates`` in the same pass."""
+def pin_measured(
+    frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin or checkpoint ``frame``, and evaluate whole-table ``aggregates`` in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return pin(frame.observe(observation, *named)), observation.get
+    return keep(frame.observe(observation, *named)), observation.get
 
 
 def shuffle_width(spark: SparkSession) -> int:
