@@ -57,6 +57,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
     """The output of :func:`export_files` as ``line_id``, ``file_name`` and ``line``."""
     text = spark.read.schema("line string, file_name string").text(folder, lineSep="\n")
+    if text.select("line").isEmpty():
+        # Without any file there is no folder name for Spark to take the column from.
+        return _numbered(text, F.lit(""))
     return _numbered(text, F.coalesce(F.url_decode("file_name"), F.lit("")))
 
 

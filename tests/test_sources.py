@@ -69,6 +69,12 @@ def test_a_huge_file_is_exported_in_parts_and_read_back_whole(spark, awkward_dir
     assert_rows(read_back, parse_wine_lines(lines).drop("line_id").collect())
 
 
+def test_exporting_no_lines_reads_back_as_none(spark, tmp_path):
+    lines = local_frame(spark, [], "line_id bigint, file_name string, line string")
+    read_back = read_exported_files(spark, export_files(lines, str(tmp_path)))
+    assert (read_back.dtypes, read_back.count()) == (lines.dtypes, 0)
+
+
 def test_a_line_feed_inside_a_line_is_refused(spark, tmp_path):
     lines = local_frame(spark, [(5, "a\nb")], "line_id bigint, line string")
     with pytest.raises(PySparkException, match="line 5 contains a line feed"):
