@@ -61,9 +61,11 @@ def with_running_totals(
         name: F.col(name) + F.sum(count).over(so_far) - F.col(count)
         for name, count in zip(names, counts)
     }
-    # One task per range; hashing the ranges would give some tasks several.
-    n_ranges = 1 + max((offset[len(by)] for offset in offsets), default=0)
-    in_ranges = _join_ranges(ranged, by, offsets, names).repartitionById(n_ranges, "_range")
+    in_ranges = _join_ranges(ranged, by, offsets, names)
+    last_range = max((offset[len(by)] for offset in offsets), default=0)
+    if last_range > 0:
+        # One task per range; hashing the ranges would give some tasks several.
+        in_ranges = in_ranges.repartitionById(last_range + 1, "_range")
     return in_ranges.withColumns(totals).drop("_range")
 
 
