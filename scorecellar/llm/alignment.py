@@ -19,8 +19,8 @@ _START_BITS = 32
 def align(needles: pa.Array, haystacks: pa.Array) -> np.ndarray:
     """The rows score, start and end of each needle's best local alignment within its haystack.
 
-    Both are Arrow lists of 32-bit word codes. Pairs of similar size are aligned together, one word of
-    the needle at a time, so memory is linear in the haystacks.
+    Both are Arrow lists of 32-bit word codes. Pairs of similar size are aligned together, one word
+    of the needle at a time, so memory is linear in the haystacks.
     """
     heights, widths = from_lists(needles)[1], from_lists(haystacks)[1]
     found = np.zeros((3, len(widths)), np.int64)
@@ -48,8 +48,8 @@ def _align_block(needles: np.ndarray, haystacks: np.ndarray) -> tuple[np.ndarray
     row = np.tile(fresh, (len(needles), 1))
     best = row.copy()
     for word in needles.T:
-        diagonal = row[:, :-1] + np.where(haystacks == word[:, None], MATCH * unit, -MISMATCH * unit)
-        row[:, 1:] = np.maximum(np.maximum(diagonal, row[:, 1:] - GAP * unit), fresh[1:])
+        gain = np.where(haystacks == word[:, None], MATCH * unit, -MISMATCH * unit)
+        row[:, 1:] = np.maximum(np.maximum(row[:, :-1] + gain, row[:, 1:] - GAP * unit), fresh[1:])
         # With a linear gap cost, the dependence on the cell to the left is a running maximum.
         row = np.maximum.accumulate(row + gaps, axis=1) - gaps
         np.maximum(best, row, out=best)

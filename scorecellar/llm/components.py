@@ -16,12 +16,12 @@ LINKS_PER_TASK = 500_000
 def connected_components(
     links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int = 0
 ) -> Lookup:
-    """For each ``node`` of the links (bigints ``a`` and ``b``), a node that names its ``component``.
+    """For each ``node`` of the links (bigints ``a``, ``b``), a node that names its ``component``.
 
     In each round every node merges into the neighbour with the lowest hash. That removes a constant
     share of the nodes whatever the graph's shape, so long chains need no more rounds than stars.
-    What remains once there are at most ``links_per_task`` links is finished by one task. Every round
-    is written to the shared folder, and nodes with very many links are salted.
+    What remains once there are at most ``links_per_task`` links is finished by one task. Every
+    round is written to the shared folder, and nodes with very many links are salted.
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     simple = links.where(F.col("a") != F.col("b")).select(*ends).distinct()

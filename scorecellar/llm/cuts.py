@@ -14,17 +14,20 @@ def find_cuts(rows: DataFrame, searches: Lookup, tolerance: float = 0) -> Lookup
     """For each search, the ``cut`` at which its rows with ``key <= cut`` weigh nearest its goal.
 
     ``rows`` have the key column of ``searches``, a ``key`` of at most ``KEY_BITS`` bits and a whole
-    ``weight``. A search has a ``goal`` from 0 to its group's weight, and bounds ``low`` and ``high``
-    on the keys. Its other columns tell several searches of one group apart, and are returned.
+    ``weight``. A search has a ``goal`` from 0 to its group's weight, and bounds ``low`` and
+    ``high`` on the keys. Its other columns tell several searches of one group apart, and are
+    returned.
 
     Each pass sums the weights between the bounds by bucket, and narrows the bounds to the bucket in
-    which the goal is reached. It ends when that bucket has one key, or weighs at most ``tolerance``.
-    Only the sums are shuffled, so a group may be of any size.
+    which the goal is reached. It ends when that bucket has one key, or weighs at most
+    ``tolerance``. Only the sums are shuffled, so a group may be of any size.
     """
     names = [name for name in searches.table.columns if name not in ("goal", "low", "high")]
     goal, low, high, weight = map(F.col, ("goal", "low", "high", "weight"))
     bucket = F.expr(f"(key - low) div ((high - low) div {BUCKETS} + 1)").alias("bucket")
-    earlier = Window.partitionBy(*names).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    contents = F.sum(weight).alias("weight"), F.min("key").alias("low"), F.max("key").alias("high")
+    in_order = Window.partitionBy(*names).orderBy("bucket")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce("before", F.lit(0))
     reaches_goal = (F.isnull("before") | (before < goal)) & (goal <= before + weight)
 
@@ -34,7 +37,7 @@ def find_cuts(rows: DataFrame, searches: Lookup, tolerance: float = 0) -> Lookup
         boundaries = (
             inside.where(F.col("key").between(low, high))
             .groupBy(*names, "goal", bucket)
-            .agg(F.sum(weight).alias("weight"), F.min("key").alias("low"), F.max("key").alias("high"))
+            .agg(*contents)
             .withColumn("before", F.sum(weight).over(earlier))
             .where(reaches_goal)
             .select(*names, (goal - before).alias("goal"), low, high, weight.alias("held"))

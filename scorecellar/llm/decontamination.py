@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, even when they were edited or paraphrased.
 
-A first pass counts the benchmark's words in the whole corpus, which tells which of an item's n-grams
-are too rare to occur by chance. Judged by their words, these seeds stay rare however often the item
-itself has leaked. A second pass cuts out the passages around possible seeds. The seeds join those
-passages to items, and Smith-Waterman alignment scores each such pair.
+A first pass counts the benchmark's words in the whole corpus, which tells which of an item's
+n-grams are too rare to occur by chance. Judged by their words, these seeds stay rare however often
+the item itself has leaked. A second pass cuts out the passages around possible seeds. The seeds
+join those passages to items, and Smith-Waterman alignment scores each such pair.
 
 Only Bloom filters of bounded size are broadcast, so the benchmark may be of any size, and documents
 without a seed are not shuffled.
@@ -28,6 +28,8 @@ from scorecellar.llm.words import Words
 from scorecellar.operators.lookup import Lookup
 from scorecellar.runtime import pin, pin_measured
 
+_PASSAGE = "row_key string, first long, codes array<int>, grams array<long>"
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -37,8 +39,8 @@ class LeakRules:
     times per word of the corpus. The rarest quarter of each item's n-grams are seeds regardless.
 
     An alignment is a leak if it is worth ``min_share`` of its item in equal words, but at least
-    ``min_words``; ``sure_words`` suffice for any item. Items shorter than ``min_words`` cannot be told
-    from chance, and never leak.
+    ``min_words``; ``sure_words`` suffice for any item. Items shorter than ``min_words`` cannot be
+    told from chance, and never leak.
     """
 
     seed_words: int = 3
@@ -79,28 +81,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     pairs = pin(seeds.join(seen, "inner").select("row_key", "first", "item").distinct())
     codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int")).alias("needle")
     needles = Lookup.of(items.select("item", "item_id", codes), "item")
-    aligned = needles.join(pairs.join(passages, ["row_key", "first"]), "inner", pairs).withColumn(
-        "best", F.arrow_udf(_align, "score long, start long, end long").asNondeterministic()("needle", "codes")
-    )
-
-    equal_words, length = F.col("best.score") / MATCH, F.size("needle")
-    needed = F.least(F.greatest(length * rules.min_share, F.lit(rules.min_words)), F.lit(rules.sure_words))
-    leak = F.struct(
-        (equal_words / length).alias("score"),
-        *((F.col("first") + F.col(f"best.{edge}")).alias(edge) for edge in ("start", "end")),
-    )
-    best = aligned.where(equal_words >= needed).groupBy("row_key", "item_id").agg(F.max(leak).alias("leak"))
-    return pin(best.select("row_key", "item_id", "leak.*"))
+    both = needles.join(pairs.join(passages, ["row_key", "first"]), "inner", keys=pairs)
+    return pin(_best_alignments(both, rules))
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated``, ``score``, ``n_items`` and its best leak.
 
-    A clean document has score 0, and null for ``item_id``, ``start`` and ``end``. Of equal scores the
-    higher ``item_id`` is shown.
+    A clean document has score 0, and null for ``item_id``, ``start`` and ``end``. Of equal scores
+    the higher ``item_id`` is shown.
     """
     worst = F.max(F.struct("score", "item_id", "start", "end")).alias("leak")
-    leaks = find_leaks(docs, benchmark, rules).groupBy("row_key").agg(worst, F.count("*").alias("n"))
+    by_document = find_leaks(docs, benchmark, rules).groupBy("row_key")
+    leaks = by_document.agg(worst, F.count("*").alias("n"))
     return (
         docs.select("doc_id", row_key().alias("row_key"))
         .join(leaks, "row_key", "left")
@@ -149,7 +142,19 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, n_words: int, rules: LeakRule
     return weighed.withColumn("rank", rank).where(rare).select("gram", "item").distinct()
 
 
-_PASSAGE = "row_key string, first long, codes array<int>, grams array<long>"
+def _best_alignments(pairs: DataFrame, rules: LeakRules) -> DataFrame:
+    """Align each item's ``needle`` with a passage's ``codes``, and keep the leaks."""
+    aligner = F.arrow_udf(_align, "score long, start long, end long").asNondeterministic()
+    equal_words, length = F.col("best.score") / MATCH, F.size("needle")
+    large_share = equal_words >= F.greatest(length * rules.min_share, F.lit(rules.min_words))
+    edges = ((F.col("first") + F.col(f"best.{edge}")).alias(edge) for edge in ("start", "end"))
+    return (
+        pairs.withColumn("best", aligner("needle", "codes"))
+        .where(large_share | (equal_words >= rules.sure_words))
+        .groupBy("row_key", "item_id")
+        .agg(F.max(F.struct((equal_words / length).alias("score"), *edges)).alias("leak"))
+        .select("row_key", "item_id", "leak.*")
+    )
 
 
 def _encode_items(seed_words: int, texts: pa.Array) -> list[pa.Array]:
@@ -170,7 +175,7 @@ def _count_words(vocabulary: Broadcast, chunk: pa.RecordBatch) -> list[np.ndarra
 
 
 def _cut_passages(sieve: Broadcast, seed_words: int, reach: int, chunk: pa.RecordBatch) -> list:
-    """A passage for each stretch of ``reach`` words that has seeds, extended by ``reach`` both ways."""
+    """A passage for each stretch of ``reach`` words that has seeds, extended as far both ways."""
     words = Words(chunk["text"])
     positions, grams = words.ngrams(seed_words)
     passed = sieve.value.may_hold(grams)

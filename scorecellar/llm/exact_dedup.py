@@ -30,8 +30,9 @@ def text_digest(text: Column | str) -> Column:
 def exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
-    Texts are equal if their :func:`text_digest` is. Exactly one row of each group is kept, that with
-    the smallest id, even if the row is repeated. A null id is kept only if its group has no other.
+    Texts are equal if their :func:`text_digest` is. Exactly one row of each group is kept, that
+    with the smallest id, even if the row is repeated. A null id is kept only if its group has no
+    other.
     """
     digests, winners = _split_off_heavy_hitters(docs, counters)
     group = Window.partitionBy("digest")

@@ -39,7 +39,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Training:
-    """In each of the ``rounds``, every shard takes ``steps`` of AdaGrad and the results are averaged."""
+    """In each round, every shard takes ``steps`` of AdaGrad, and the results are averaged."""
 
     rank: int = 8
     rounds: int = 3
@@ -54,7 +54,8 @@ class Training:
 class FactorizationMachine:
     """Column i of ``parameters`` is feature i's own weight, followed by its factors.
 
-    Two features interact by the dot product of their factors. A constant feature serves as the bias.
+    Two features interact by the dot product of their factors. A constant feature serves as the
+    bias.
     """
 
     parameters: np.ndarray
@@ -129,7 +130,8 @@ def fit_factorization_machine(
             return pa.table({"parameters": [model.parameters.tobytes()]})
 
         trained = sorted(by_shard.applyInArrow(train, "parameters binary").collect())
-        return np.mean([np.frombuffer(row.parameters, np.float32) for row in trained], 0).reshape(shape)
+        mean = np.mean([np.frombuffer(row.parameters, np.float32) for row in trained], axis=0)
+        return mean.reshape(shape)
 
     for number in range(training.rounds if n_rows else 0):
         parameters = train_round(number, parameters)

@@ -8,7 +8,7 @@ import numpy as np
 
 from scorecellar.llm.arrays import owners, ranges
 
-# An automaton's states are the bits of one 32-bit number; a match takes at most this many and a few.
+# An automaton's states are the bits of one 32-bit number, which limits the length of a term.
 MAX_TERM_LENGTH = 24
 _MAX_POSITION = 30
 
@@ -32,9 +32,9 @@ class _Node:
 class TermTrie:
     """A trie of terms, to be intersected with the Levenshtein automaton of each word.
 
-    The automata of all words walk the trie together. Each is a few bit sets, one per number of edits,
-    of the positions in its word that the path so far can reach. An automaton drops out of a branch as
-    soon as its sets are empty, so few words get beyond the first levels.
+    The automata of all words walk the trie together. Each is a few bit sets, one per number of
+    edits, of the positions in its word that the path so far can reach. An automaton drops out of a
+    branch as soon as its sets are empty, so few words get beyond the first levels.
     """
 
     def __init__(self, terms: Sequence[Term]):

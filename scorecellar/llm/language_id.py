@@ -33,6 +33,7 @@ SWITCH_PENALTY = 15.0
 MAX_WORD_EVIDENCE = 8.0
 
 SAMPLE_PER_LANGUAGE = 4_000
+MIN_SCORE = 0.6
 
 _LETTER_CLASSES = (r"\p{L}", *(rf"[\p{{L}}&&\p{{{script}}}]" for script in SCRIPTS))
 _SCRIPT_CODES = len(_LETTER_CLASSES) + 1
@@ -44,8 +45,8 @@ _IMPOSSIBLE = -1e4
 _MAX_BUCKETS = 2**17
 _MODEL_CELLS = 2**23
 
-_SPAN = ("start", "end", "lang")
-_IDENTIFIED = "lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>"
+_SPAN = "struct<start:long, end:long, lang:string>"
+_IDENTIFIED = f"lang_pred string, score double, spans array<{_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class LanguageModel:
         identify = text_function(docs.sparkSession, work, _IDENTIFIED, chunk_bytes)
         return with_fields(docs, identify("text"))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.65) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows, unchanged, that are clearly in one learned language."""
         identified = self.identify(pack(docs, text=F.col("text")))
         known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -105,7 +106,7 @@ class LanguageModel:
 
         origin = words.text_starts[text_of_span]
         bounds = words.starts[lettered[start]] - origin, words.ends[lettered[end - 1]] - origin
-        spans = pa.StructArray.from_arrays([*bounds, names.take(language)], _SPAN)
+        spans = pa.StructArray.from_arrays([*bounds, names.take(language)], ["start", "end", "lang"])
         return [
             names.take(np.where(all_letters > 0, shares.argmax(axis=1), len(self.languages))),
             shares.max(axis=1) / np.maximum(all_letters, 1),
@@ -125,13 +126,14 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``sample_per_language`` documents of each language.
 
-    Rows without a language are ignored. Counting is distributed; only the bounded model is collected.
+    Rows without a language are ignored. Counting is distributed; only the bounded model is
+    collected.
     """
     labelled = docs.where(F.isnotnull("lang"))
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = by_size.collect()
     buckets = max(1, min(_MAX_BUCKETS, _MODEL_CELLS // max(len(sizes), 1)))
-    rates = [(name, number, sample_per_language / rows) for number, (name, rows) in enumerate(sizes)]
+    rates = [(name, number, sample_per_language / n) for number, (name, n) in enumerate(sizes)]
     plan = local_frame(docs.sparkSession, rates, "lang string, language int, rate double")
 
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
@@ -142,12 +144,10 @@ def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAG
 
     counts = np.zeros((len(sizes), buckets + _SCRIPT_CODES))
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    grams, scripts = (
-        part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [buckets])
-    )
-    smoothed = (1 - _UNSEEN_SHARE) * grams + _UNSEEN_SHARE / buckets
-    languages = tuple(name for name, _ in sizes)
-    return LanguageModel(languages, scripts >= _MIN_SCRIPT_SHARE, np.log(smoothed).astype(np.float32))
+    parts = np.hsplit(counts, [buckets])
+    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
+    smoothed = np.log((1 - _UNSEEN_SHARE) * grams + _UNSEEN_SHARE / buckets).astype(np.float32)
+    return LanguageModel(tuple(name for name, _ in sizes), scripts >= _MIN_SCRIPT_SHARE, smoothed)
 
 
 class _Features:

@@ -75,8 +75,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Remove from ``text`` every line whose key is in at least ``min_documents`` documents.
 
-    Adds ``n_lines``, the number before, and ``n_dropped``. A null text becomes empty, as does one that
-    loses all lines. ``index`` may hold the counts of another corpus; by default they are of ``docs``.
+    Adds ``n_lines``, the number before, and ``n_dropped``. A null text becomes empty, as does one
+    that loses all lines. ``index`` may hold the counts of another corpus; by default they are of
+    ``docs``.
 
     An index of up to ``max_broadcast_bytes`` goes to every task, and no text moves. A larger one
     stays distributed, and the documents send their hashes to its shards. The result is the same.
@@ -86,9 +87,9 @@ def drop_repeated_lines(
         raise ValueError(f"min_documents must be at least {max(1, index.min_documents)}")
     spark = docs.sparkSession
     if index.size_bytes <= max_broadcast_bytes:
-        stored = index.shards.toArrow().to_pylist()
-        tables = spark.sparkContext.broadcast({s["shard"]: CountTable.from_bytes(s) for s in stored})
-        work = partial(_probe_and_clean, tables, index.n_shards, min_documents)
+        tables = {s["shard"]: CountTable.from_bytes(s) for s in index.shards.toArrow().to_pylist()}
+        shared = spark.sparkContext.broadcast(tables)
+        work = partial(_probe_and_clean, shared, index.n_shards, min_documents)
         cleaned = pack(docs, cleaned=text_function(spark, work, _CLEANED)("text"))
     else:
         found = _probe_where_the_shards_are(docs, index, min_documents)
@@ -167,7 +168,8 @@ def _clean_marked(texts: pa.Array, repeated: pa.Array) -> list:
 def _probe_where_the_shards_are(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     """By ``row_key``, the fingerprints of a document's ``repeated`` lines.
 
-    A shard is copied to as many tasks as its probes need, so a line that is everywhere is no burden.
+    A shard is copied to as many tasks as its probes need, so a line that is everywhere is no
+    burden.
     """
 
     def probe(keys: pa.Table, shard: pa.Table) -> pa.Table:

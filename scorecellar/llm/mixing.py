@@ -22,7 +22,7 @@ Weigh = Callable[[DataFrame], DataFrame]
 
 
 def sizes_in_words(docs: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id``, ``source`` and ``size``, the words between ASCII white space."""
+    """A stored table of ``doc_id``, ``source`` and ``size``: words between ASCII white space."""
     words = F.coalesce(F.regexp_count("text", F.lit(f"[^{BLANKS}]+")), F.lit(0))
     return pin(docs.select("doc_id", "source", words.cast("long").alias("size")))
 

@@ -16,9 +16,9 @@ _BITS_PER_KEY = 2
 class CountTable:
     """Maps n keys one to one onto n slots, each with the key's fingerprint and count.
 
-    The hash is a cascade of bit arrays (Limasset et al., 2017). A key sets the bit that it hashes to
-    if it is alone there, and otherwise moves on to the next level. Its slot is the number of set bits
-    before its own. A key comes as two unsigned halves, of which ``low`` is the fingerprint.
+    The hash is a cascade of bit arrays (Limasset et al., 2017). A key sets the bit that it hashes
+    to if it is alone there, and otherwise moves on to the next level. Its slot is the number of set
+    bits before its own. A key comes as two unsigned halves, of which ``low`` is the fingerprint.
     """
 
     level_starts: np.ndarray

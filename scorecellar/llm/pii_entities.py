@@ -12,8 +12,8 @@ GIVEN_NAMES = {
     "Emma Hannah Isabel Jennifer Jessica Julia Katharina Laura Linda Lucía Maria Marie Mary Monika "
     "Nathalie Olivia Patricia Sarah Sofía Sophie Susan Ursula",
     ("Latin", "male"): "Andreas Antoine Antonio Carlos Charles Daniel David Diego François Hans "
-    "Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Michael Miguel Nicolas Pablo Paul "
-    "Peter Pierre Richard Robert Stefan Thomas William",
+    "Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Michael Miguel Nicolas Pablo "
+    "Paul Peter Pierre Richard Robert Stefan Thomas William",
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
@@ -22,7 +22,9 @@ GIVEN_NAMES = {
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
 # Forms of address that announce a name: English, German, French, Spanish.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
+TITLES = (
+    "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra"
+).split()
 
 # Endings of Cyrillic and Greek family names that show the bearer's gender.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης η ας α".split()
@@ -60,8 +62,9 @@ def with_iban_check(number: Column) -> Column:
 class Kind:
     """A kind of entity: how it is recognised, and which parts of a mention identify it.
 
-    A ``head`` and ``tail`` identify nobody, and stay. In a ``grouped`` kind, separators do not change
-    the entity. ``with_check`` corrects a value's check digits, which cover ``fixed`` first characters.
+    A ``head`` and ``tail`` identify nobody, and stay. In a ``grouped`` kind, separators do not
+    change the entity. ``with_check`` corrects a value's check digits, which cover ``fixed`` first
+    characters.
     """
 
     pattern: str | None = None
@@ -72,6 +75,7 @@ class Kind:
     with_check: Callable[[Column], Column] | None = None
 
 
+_HEX = r"\p{XDigit}{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 KINDS = {
@@ -80,7 +84,7 @@ KINDS = {
         tail=r"\.\p{L}+",
     ),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    "ipv6": Kind(r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}|\p{XDigit}{4}:(?:\p{XDigit}{1,4}:){0,5}(?::\p{XDigit}{1,4}){1,6}"),
+    "ipv6": Kind(rf"(?:{_HEX}:){{7}}{_HEX}|\p{{XDigit}}{{4}}:(?:{_HEX}:){{0,5}}(?::{_HEX}){{1,6}}"),
     "card": Kind(
         r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
         grouped=True,
@@ -139,7 +143,8 @@ def name_words(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """A pattern for all mentions in one text. Its ``names`` also match alone, and in capitals."""
     spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_STRUCTURED}"), spellings), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit(_STRUCTURED), spellings)
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column, names: Column) -> Column:

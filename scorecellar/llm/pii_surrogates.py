@@ -1,12 +1,12 @@
 """Replacing personal data with believable stand-ins, in Spark SQL alone.
 
-An entity is known by the HMAC of its normalised value, so all its mentions, in any document, case or
-grouping, get the same surrogate. The surrogate is drawn from that HMAC to fit the entity's shape:
-digits for digits, letters of the same script, right check digits, a given name of the same gender.
-One that equals another entity's surrogate, or any real value in the corpus, is drawn again.
+An entity is known by the HMAC of its normalised value, so all its mentions, in any document, case
+or grouping, get the same surrogate. The surrogate is drawn from that HMAC to fit the entity's
+shape: digits for digits, letters of the same script, right check digits, a given name of the same
+gender. One that equals another entity's surrogate, or any real value in the corpus, is drawn again.
 
-Only HMACs and shapes are written to the shared folder, never the values. The key is part of the query
-plans, so protect event logs as you protect the key.
+Only HMACs and shapes are written to the shared folder, never the values. The key is part of the
+query plans, so protect event logs as you protect the key.
 """
 
 import hashlib
@@ -54,10 +54,10 @@ _SIGNIFICANT = r"[\p{L}\p{N}]"
 def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced`` and the ``kinds`` replaced.
 
-    Finds e-mail and IP addresses, phone, card, bank account and social security numbers, access keys,
-    assigned passwords, and names. Numbers with wrong check digits are left alone, as is all other
-    text; null stays null. Repeated rows and rows without an id are rewritten like any other. The same
-    corpus and ``key`` always give the same result.
+    Finds e-mail and IP addresses, phone, card, bank account and social security numbers, access
+    keys, assigned passwords, and names. Numbers with wrong check digits are left alone, as is all
+    other text; null stays null. Repeated rows and rows without an id are rewritten like any other.
+    The same corpus and ``key`` always give the same result.
 
     Documents without a mention are not shuffled.
     """
@@ -68,13 +68,13 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     suspects = packed.where(suspect).withColumn("names", name_words(F.col("text")))
 
     seen = suspects.select("row_key", "names", F.posexplode_outer(found).alias("place", "mention"))
-    mentions = pin(_describe(seen, key))
-    entities = mentions.where("valid").groupBy("entity").agg(F.min(F.struct("kind", "shape")).alias("as"))
-    surrogates = Lookup.of(_assign_surrogates(entities.select("entity", "as.*"), key), "entity")
+    mentions = pin(_describe(seen, key)).where("valid")
+    entities = mentions.groupBy("entity").agg(F.min(F.struct("kind", "shape")).alias("form"))
+    surrogates = Lookup.of(_assign_surrogates(entities.select("entity", "form.*"), key), "entity")
 
     replacement = F.struct("place", _render(F.col("surrogate")).alias("text"))
     replacements = (
-        surrogates.join(mentions.where("valid"), "inner")
+        surrogates.join(mentions, "inner")
         .groupBy("row_key")
         .agg(
             F.map_from_entries(F.collect_set(replacement)).alias("by_place"),
@@ -120,6 +120,7 @@ def _describe(seen: DataFrame, key: bytes) -> DataFrame:
     parts = _by_kind(lambda kind: f"^((?:{kind.head})?)(.+?)((?:{kind.tail})?)$")
     head, body, tail = (F.regexp_extract_all("mention", parts, group)[0] for group in (1, 2, 3))
     separators = _by_kind(lambda kind: r"[^\p{L}\p{N}]" if kind.grouped else "^")
+    without_small = F.regexp_replace("body", r"[\p{L}\p{N}&&\P{Lu}]", "a")
     value = F.col("value")
     return (
         seen.withColumn("kind", kind_of(F.col("mention"), F.col("names")))
@@ -131,7 +132,7 @@ def _describe(seen: DataFrame, key: bytes) -> DataFrame:
             "kind",
             "head",
             "tail",
-            F.regexp_replace(F.regexp_replace("body", r"[\p{L}\p{N}&&\P{Lu}]", "a"), r"\p{Lu}", "A").alias("layout"),
+            F.regexp_replace(without_small, r"\p{Lu}", "A").alias("layout"),
             (_with_check(value) == value).alias("valid"),
             keyed_digest(value, key).alias("entity"),
             _shape(value, key).alias("shape"),
@@ -148,7 +149,8 @@ def _shape(value: Column, key: bytes) -> Column:
         cases = (F.when(character.rlike(match), name) for name, match in classes.items())
         return F.coalesce(F.when(place < fixed, character), *cases, character)
 
-    octets = F.transform(F.split(value, r"\."), lambda o: F.lit(["", "N", "ND", "1DD"])[F.length(o)])
+    octet_shapes = F.lit(["N", "ND", "1DD"])
+    octets = F.transform(F.split(value, r"\."), lambda octet: octet_shapes[F.length(octet) - 1])
     kind, is_hex = F.col("kind"), value.rlike("^[0-9a-f:]+$") & value.rlike("[a-f:]")
     return (
         F.when(kind == "given_name", _other_given_name(key)[value])
@@ -189,7 +191,8 @@ def _assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     is_given = F.col("kind") == "given_name"
     settled = [entities.where(is_given).select("entity", F.col("shape").alias("surrogate"))]
     listed = F.explode(F.split(F.lit(" ".join(ALL_GIVEN_NAMES).lower()), " ")).alias("name")
-    reserved = entities.sparkSession.range(1).select(listed).select(keyed_digest(F.col("name"), key))
+    given_names = entities.sparkSession.range(1).select(listed)
+    reserved = given_names.select(keyed_digest(F.col("name"), key))
     taken = entities.select(F.col("entity").alias("digest")).union(reserved)
     waiting = entities.where(~is_given)
 
@@ -230,5 +233,5 @@ def _render(surrogate: Column) -> Column:
     """The surrogate with the capitals and separators of the mention's ``layout``."""
     characters = F.regexp_extract_all(surrogate, F.lit(_SIGNIFICANT), 0)
     cases = F.regexp_extract_all("layout", F.lit("[Aa]"), 0)
-    cased = F.zip_with(characters, cases, lambda c, case: F.when(case == "A", F.upper(c)).otherwise(c))
+    cased = F.zip_with(characters, cases, lambda c, to: F.when(to == "A", F.upper(c)).otherwise(c))
     return F.concat("head", _weave(F.split("layout", "[Aa]"), cased), "tail")

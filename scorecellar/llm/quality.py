@@ -50,6 +50,9 @@ STRUCTURE = (
 # A statistic is clipped this many standard deviations from its mean, and then counts as 1.
 _CLIP = 4
 
+_DESCRIPTION = {"buckets": "int", "values": "float", "structure": "float"}
+_FEATURES = 1 + len(STRUCTURE) + WORD_BUCKETS + METADATA_BUCKETS
+
 
 @dataclass(frozen=True)
 class _Encoder:
@@ -58,8 +61,6 @@ class _Encoder:
     means: np.ndarray
     deviations: np.ndarray
 
-    WIDTH = 1 + len(STRUCTURE) + WORD_BUCKETS + METADATA_BUCKETS
-
     def __call__(self, described: pa.RecordBatch) -> SparseRows:
         count, dense = described.num_rows, 1 + len(STRUCTURE)
         structure = from_lists(described["structure"])[0].reshape(count, -1)
@@ -103,8 +104,8 @@ def fit_quality(
 ) -> QualityModel:
     """Train on at most ``max_training_rows`` labelled documents.
 
-    The inputs are the text and the ``metadata`` columns: numbers by their order of magnitude, others
-    by value, and null as a value of its own. Without any label, every text scores 0.5.
+    The inputs are the text and the ``metadata`` columns: numbers by their order of magnitude,
+    others by value, and null as a value of its own. Without any label, every text scores 0.5.
     """
     inputs = docs.select("doc_id", "text", _metadata_buckets(docs, metadata).alias("metadata"))
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in _DESCRIPTION.items())
@@ -120,7 +121,7 @@ def fit_quality(
         deviations=F.array(*(F.greatest(F.stddev_pop(s), F.lit(0.01)) for s in statistics)),
     )
     encoder = _Encoder(*(np.array(measured[name], np.float32) for name in ("means", "deviations")))
-    machine = fit_factorization_machine(examples, measured["rows"], encoder.WIDTH, encoder, training)
+    machine = fit_factorization_machine(examples, measured["rows"], _FEATURES, encoder, training)
     return QualityModel(machine, encoder, tuple(metadata))
 
 
@@ -135,9 +136,6 @@ def _metadata_buckets(docs: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*(F.pmod(code, F.lit(METADATA_BUCKETS)) for code in hashes)).cast("array<int>")
 
 
-_DESCRIPTION = {"buckets": "int", "values": "float", "structure": "float"}
-
-
 def _describe(texts: pa.Array) -> list[pa.Array]:
     """For each text its word buckets, their values, which have length 1, and its ``STRUCTURE``."""
     words, count = Words(texts), len(texts)
@@ -150,7 +148,7 @@ def _describe(texts: pa.Array) -> list[pa.Array]:
 
     sizes, kinds = np.diff(words.text_starts), len(CHARACTER_KINDS) + 1
     kind = character_kinds(tuple(CHARACTER_KINDS.values())).take(words.points)
-    by_kind = np.bincount(owners(sizes) * kinds + kind, minlength=count * kinds).reshape(count, kinds)
+    by_kind = np.bincount(owners(sizes) * kinds + kind, minlength=count * kinds).reshape(count, -1)
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.bincount(words.owner, values, count) / n_words

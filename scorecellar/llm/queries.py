@@ -23,7 +23,7 @@ SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 MIN_TOXIC_SCORE = 0.5
 MIN_QUALITY_SCORE = 0.7
 
-# The session setting that holds the key of the surrogates. The default is public: use it only to try.
+# The session setting that holds the key of the surrogates. The default is only for trials.
 SURROGATE_KEY_SETTING = "spark.scorecellar.surrogates.secret"
 _TRIAL_KEY = "not a secret"
 
@@ -89,13 +89,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine others or more, and a digest of the rest."""
     cleaned = drop_repeated_lines(read_documents(spark, data_dir), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of nearly equal bytes, with equal texts kept together.
 
-    ``law`` says what is balanced. Another shard count redraws all borders, so ``grown_shard`` is null.
+    ``law`` says what is balanced. Another shard count redraws all borders, so ``grown_shard`` is
+    null.
     """
     text = F.coalesce("text", F.lit(""))
     described = read_documents(spark, data_dir).select(

@@ -23,9 +23,8 @@ RECORD_HEADER_BYTES = 16
 _COORDINATE_BITS = 22
 _TIE_BITS = KEY_BITS - _COORDINATE_BITS
 
-# As shares of a shard: how exactly a median is located, and the largest group that stays whole.
+# How exactly a median is located, as a share of one shard.
 MEDIAN_TOLERANCE = 0.002
-WHOLE_GROUP_SHARE = 0.1
 
 # Slots are numbered in blocks, so that no task has to sort a whole shard.
 _MIN_BLOCKS = 32
@@ -49,7 +48,8 @@ def assign_shards(
 
     Give either the number of ``shards`` or the ``target_bytes`` of one. Slots have no gaps, and put
     a shard's rows in a random but repeatable order. Rows that are equal in the column ``together``
-    share a shard, unless they outweigh both ``WHOLE_GROUP_SHARE`` of a shard and the largest row.
+    share a shard, unless they are too large for one. A cut misses its median by at most half a row
+    or such a group.
 
     Numeric dimensions are measured on a log scale, where null and NaN lie at 0; others, null
     included, are categories. A value that many rows share is divided by a hash of the id. Repeated
@@ -67,16 +67,12 @@ def assign_shards(
         node=F.lit(0),
     )
     axes = range(len(dimensions))
-    whole = placed.agg(
-        F.coalesce(F.sum("weight"), F.lit(0)).alias("bytes"),
-        F.coalesce(F.max("weight"), F.lit(0)).alias("largest"),
-        *_extents(axes),
-    ).first()
+    total = F.coalesce(F.sum("weight"), F.lit(0)).alias("bytes")
+    whole = placed.agg(total, *_extents(axes)).first()
     shards = shards or max(1, math.ceil(whole.bytes / target_bytes))
     shard_bytes = whole.bytes / shards
     if together is not None:
-        limit = max(WHOLE_GROUP_SHARE * shard_bytes, whole.largest)
-        placed = _gather_groups(placed, together, limit)
+        placed = _gather_groups(placed, together, shard_bytes)
     placed = placed.withColumn("point", _on_grid(whole.lows, whole.highs))
 
     points = pin(placed.drop("row"))
@@ -132,7 +128,7 @@ def _gather_groups(placed: DataFrame, together: str, max_bytes: float) -> DataFr
 
 
 def _leaves(shards: int, depth: int) -> Column:
-    """How many shards a ``node`` at this depth is to become; its lower half gets ``leaves // 2``."""
+    """How many shards a ``node`` at this depth becomes; its lower half gets ``leaves // 2``."""
 
     def halve(span: Column, _: Column) -> Column:
         middle = span[0] + F.shiftright(span[1] - span[0], 1)
@@ -149,7 +145,7 @@ def _key() -> Column:
 
 
 def _split_nodes(points: DataFrame, axes: range, leaves: Column, tolerance: float) -> Lookup:
-    """For each node that is no leaf yet: its widest ``axis``, the ``cut`` and its ``upper`` child."""
+    """For each inner node: its widest ``axis``, the ``cut`` and its ``upper`` child."""
     widths = F.zip_with("highs", "lows", lambda high, low: high - low)
     lower_leaves, axis = F.shiftright("leaves", 1), F.col("axis")
     searches = Lookup.of(

@@ -43,8 +43,8 @@ def simhash_groups(
     """One row per document: ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A bit of the fingerprint is
-    set if it is set in the XXH64 of more than half of the shingles. A text shorter than a shingle is
-    one shingle. Null, empty and blank texts have fingerprint 0, which links like any other.
+    set if it is set in the XXH64 of more than half of the shingles. A text shorter than a shingle
+    is one shingle. Null, empty and blank texts have fingerprint 0, which links like any other.
 
     Fingerprints link if at most ``max_distance`` bits differ. ``component_id`` is the smallest id
     that links reach, and null only if all those ids are. Repeated rows each get their row.
@@ -68,8 +68,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect what all pairs within ``max_distance`` would connect.
 
-    ``distinct`` holds each ``fingerprint`` once. ``segments``, two or more, and ``block_size`` affect
-    only the cost.
+    ``distinct`` holds each ``fingerprint`` once. ``segments``, two or more, and ``block_size``
+    affect only the cost.
     """
     ship_package(distinct.sparkSession)
     fingerprint, bucket = F.col("fingerprint"), F.col("bucket")
@@ -142,7 +142,7 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's ``fingerprint``, its ``own`` id and key, and those of its group's ``leader``."""
+    """Each document's ``fingerprint``, its ``own`` id and key, and those of its ``leader``."""
     simhash = text_function(
         docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "fingerprint long"
     )
@@ -157,7 +157,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     components = connected_components(link_fingerprints(distinct, max_distance, segments))
 
     # Documents that are alone lead themselves, and need no entry.
-    labelled = distinct.join(components.table.toDF("fingerprint", "component"), "fingerprint", "left")
+    labels = components.table.toDF("fingerprint", "component")
+    labelled = distinct.join(labels, "fingerprint", "left")
     in_groups = labelled.where(F.isnotnull("component") | (F.col("rows") > 1))
     in_groups = pin(in_groups.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = in_groups.groupBy("component").agg(F.min("first").alias("leader"))

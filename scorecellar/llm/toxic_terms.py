@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorecellar.llm.chunks import flat_map_texts
 from scorecellar.llm.fuzzy_trie import MAX_TERM_LENGTH, Term
 from scorecellar.llm.words import Words
-from scorecellar.runtime import pin_measured
+from scorecellar.runtime import pin, pin_measured
 
 MIN_TERM_LENGTH = 3
 MAX_STEM_LENGTH = 8
@@ -37,16 +37,17 @@ def usual_term(text: str, stem: bool = False) -> Term:
 
 
 def learn_terms(sample: DataFrame, max_terms: int) -> dict[Term, float]:
-    """The terms that mark toxic rows of ``sample`` (``text``, ``label``), with their log odds ratios.
+    """Terms that mark toxic rows of ``sample`` (``text``, ``label``), and their log odds ratios.
 
     Every word and stem is counted by label. Those too lopsided for chance are candidates; at most
     ``max_terms`` are collected, and admitted in order of their evidence.
     """
     counted = flat_map_texts(sample, _count, "term long, stem boolean, toxic long, clean long")
     toxic, clean, is_total = F.col("toxic"), F.col("clean"), F.col("term") == _ANY_WORD
+    sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     counts, total = pin_measured(
-        counted.groupBy("term", "stem").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")),
-        lambda table: pin_measured(table.where(toxic >= MIN_SUPPORT), rows=F.count("*"))[0],
+        counted.groupBy("term", "stem").agg(*sums),
+        lambda table: pin(table.where(toxic >= MIN_SUPPORT)),
         terms=F.count("*"),
         toxic=F.sum(F.when(is_total, toxic)),
         clean=F.sum(F.when(is_total, clean)),
@@ -54,9 +55,10 @@ def learn_terms(sample: DataFrame, max_terms: int) -> dict[Term, float]:
     if not (total["toxic"] and total["clean"]):
         return {}
     share = total["toxic"] / (total["toxic"] + total["clean"])
-    evidence = _surprise(toxic, (toxic + clean) * share) + _surprise(clean, (toxic + clean) * (1 - share))
+    uses = toxic + clean
+    evidence = _surprise(toxic, uses * share) + _surprise(clean, uses * (1 - share))
     candidates = (
-        counts.where(~is_total & (toxic >= max(MIN_PRECISION, share) * (toxic + clean)))
+        counts.where(~is_total & (toxic >= max(MIN_PRECISION, share) * uses))
         .where(evidence >= math.log(total["terms"]))
         .withColumn("merit", evidence * F.when(F.col("stem"), _STEM_HANDICAP).otherwise(1))
         .orderBy(F.desc("merit"), "term")
@@ -131,7 +133,7 @@ def _locate(chunk: pa.RecordBatch, wanted: np.ndarray) -> list:
     places, stem_lengths, hashes = _forms(words)
     found = np.isin(hashes, wanted)
     cuts = zip(words.vocabulary[0][places[found]], stem_lengths[found])
-    spellings = pa.array([words.spell(word)[: length or None] for word, length in cuts], pa.string())
+    spellings = pa.array([words.spell(word)[: end or None] for word, end in cuts], pa.string())
     forms = pa.table({"place": places[found], "term": hashes[found], "spelling": spellings})
     texts, used = words.once_per_text()
     uses = pa.table({"place": used, "doc": chunk["doc"].take(texts)})

@@ -1,8 +1,8 @@
 """Toxicity scores from a lexicon that tolerates misspellings and tells quotation from abuse.
 
-The distinct words of the texts are matched against a trie of terms by Levenshtein automata. Each hit
-weighs its term's strength, less for every edit, times a score for the words and marks around it. A
-logistic curve turns a document's hits into a probability.
+The distinct words of the texts are matched against a trie of terms by Levenshtein automata. Each
+hit weighs its term's strength, less for every edit, times a score for the words and marks around
+it. A logistic curve turns a document's hits into a probability.
 """
 
 import re
@@ -53,7 +53,7 @@ SEED_STRENGTH = 7.0
 # The share of clean documents that the misspellings of one term may hit by chance.
 _CHANCE_HITS = 2e-4
 
-_QUOTE_OPENED = re.compile(r"""(?:(?<!\w)["'“„‘](?=\S)|«)(?:[^"'“”‘’«»\n]|(?<=\w)['’](?=\w))*\0\Z""")
+_QUOTE_OPENED = re.compile(r"""((?<!\w)["'“„‘](?!\s)|«)([^"'“”‘’«»\n]|(?<=\w)['’](?=\w))*\Z""")
 _QUOTE_CLOSED = re.compile(r"""[^\n]*?(?:(?<!\s)["'”“’](?!\w)|»)""")
 
 _HIT = "struct<start:long, end:long, word:string, term:string, edits:int, context:double>"
@@ -78,7 +78,7 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: _fit_curve(np.empty((0, 2)), np.empty(0)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` from 0 to 1, the ``hits`` behind it and the ``evidence`` that they amount to.
+        """Add ``score`` from 0 to 1, the ``hits`` behind it and the ``evidence`` they amount to.
 
         A hit's ``start`` and ``end`` count code points from 0; a ``term`` that is a stem ends in a
         star. Null and empty texts have no hits, and get the score of any text without hits.
@@ -118,7 +118,7 @@ class ToxicityModel:
         return replace(self, strengths=strengths, harmless=frozenset(row.word for row in commonest))
 
     def _find_hits(self, words: Words) -> Iterator[tuple[int, _Hit, float]]:
-        """Each hit, with its text and its strength. A word takes its nearest, then strongest, term."""
+        """Each hit with its text and strength. A word takes its nearest, then strongest, term."""
         trie = TermTrie(sorted(self.strengths, key=self.strengths.get, reverse=True))
         examples, places = words.vocabulary
         matches = trie.matches(words.letters(examples), words.lengths[examples])
@@ -131,7 +131,8 @@ class ToxicityModel:
         for word in np.flatnonzero(np.isin(places, list(best))).tolist():
             spelling, term, edits = best[places[word]]
             text = words.owner[word]
-            start, end = (int(at[word] - words.text_starts[text]) for at in (words.starts, words.ends))
+            start = int(words.starts[word] - words.text_starts[text])
+            end = start + len(spelling)
             hit = _Hit(start, end, spelling, _written(term), edits, _context(words, word))
             yield text, hit, self.strengths[term] * PER_EDIT**edits
 
@@ -146,8 +147,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a lexicon of up to ``max_terms`` from at most ``max_training_rows`` labelled documents.
 
-    ``seed_terms`` are known to be abusive; one that ends in a star is a stem. Equal texts count once.
-    Without seeds and without both labels the lexicon is empty, and all texts score alike.
+    ``seed_terms`` are known to be abusive; one that ends in a star is a stem. Equal texts count
+    once. Without seeds and without both labels the lexicon is empty, and all texts score alike.
     """
     labelled = labelled_sample(docs.select("doc_id", "text"), labels, label, max_training_rows)
     sample = pin(labelled.select("text", "label").distinct())
@@ -170,10 +171,10 @@ def _context(words: Words, word: int) -> float:
     )
     cues = {words.spell(other) for other in window}
     start, end = words.starts[word], words.ends[word]
-    before = words.text[max(start - QUOTE_CHARACTERS, 0) : start] + "\0"
-    quoted = _QUOTE_OPENED.search(before) and _QUOTE_CLOSED.match(words.text, end, end + QUOTE_CHARACTERS)
+    opened = _QUOTE_OPENED.search(words.text, max(start - QUOTE_CHARACTERS, 0), start)
+    closed = opened and _QUOTE_CLOSED.match(words.text, end, end + QUOTE_CHARACTERS)
 
-    score = IF_QUOTED if quoted else 1.0
+    score = IF_QUOTED if closed else 1.0
     if cues & REPORTING_WORDS:
         return score * IF_REPORTED
     return score * IF_ADDRESSED if cues & ADDRESSING_WORDS else score

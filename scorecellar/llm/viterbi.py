@@ -35,7 +35,8 @@ def best_spans(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
 def _forward(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """How far the best path to each label and item is behind the best path to that item.
 
-    The items are laid out by position, longest sequence first, so that one step serves all sequences.
+    The items are laid out by position, longest sequence first, so that one step serves all
+    sequences.
     """
     position = ranges(0, lengths)
     steps = offsets(np.bincount(position))
