@@ -105,8 +105,8 @@ class LanguageModel:
         all_letters = np.bincount(owner, letters, n_texts)
 
         origin = words.text_starts[text_of_span]
-        bounds = words.starts[lettered[start]] - origin, words.ends[lettered[end - 1]] - origin
-        spans = pa.StructArray.from_arrays([*bounds, names.take(language)], ["start", "end", "lang"])
+        edges = words.starts[lettered[start]] - origin, words.ends[lettered[end - 1]] - origin
+        spans = pa.StructArray.from_arrays([*edges, names.take(language)], ["start", "end", "lang"])
         return [
             names.take(np.where(all_letters > 0, shares.argmax(axis=1), len(self.languages))),
             shares.max(axis=1) / np.maximum(all_letters, 1),
