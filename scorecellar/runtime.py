@@ -1,8 +1,10 @@
 """Session-level helpers: the shared folder, checkpoints, small frames and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from pathlib import Path
 from threading import Lock
@@ -11,6 +13,7 @@ from uuid import uuid4
 from zipfile import ZipFile
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +31,9 @@ _PARQUET_OPTIONS = {
 
 _SHIPPING = Lock()
 
+# The folders pinned within the innermost ``scratch`` block.
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, as ``--py-files`` would."""
@@ -59,6 +65,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a path in it."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Write to a folder that does not exist yet, mark it complete, and return the stored rows."""
     frame.write.options(**_PARQUET_OPTIONS).parquet(folder)
@@ -69,13 +82,37 @@ def pin(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the written table lets later scans skip columns, and tells the optimiser
-    its true size.
+    its true size. It is removed at the end of the enclosing :func:`scratch` block, or else of the
+    application.
     """
-    return write_parquet(frame, f"{shared_folder(frame.sparkSession)}/pinned-{uuid4().hex}")
+    folder = f"{shared_folder(frame.sparkSession)}/pinned-{uuid4().hex}"
+    pinned = write_parquet(frame, folder)
+    files, path = hadoop_path(frame.sparkSession, folder)
+    files.deleteOnExit(path)
+    _SCRATCH.get([]).append(folder)
+    return pinned
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables pinned inside when the block ends. Only stored results may leave it."""
+    pinned: list[str] = []
+    outer = _SCRATCH.set(pinned)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for folder in pinned:
+            files, path = hadoop_path(spark, folder)
+            files.cancelDeleteOnExit(path)
+            files.delete(path, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like :func:`pin`, but quicker for rows that are read whole, and it keeps the partitions."""
+    """Like :func:`pin`, but quicker for rows that are read whole, and it keeps the partitions.
+
+    Spark removes it after use if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -120,5 +157,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group and pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """Where intermediate tables go, and that retried tasks change no result."""
 
 from fractions import Fraction
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from scorecellar.models.effects.model import fit_effects
 from scorecellar.operators.splits import stratified_folds, warm_holdout
 from scorecellar.plans.ratings.study import IDS, rated
-from scorecellar.runtime import pin, pin_measured, shared_folder
+from scorecellar.runtime import concurrently, pin, pin_measured, scratch, shared_folder
 from tests.support import assert_rows
 
 
@@ -49,6 +50,15 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_a_scratch_block_removes_its_own_pins_only(spark, store):
+    earlier = pin(spark.range(5))
+    with scratch(spark):
+        (inner,) = concurrently(spark, [lambda: pin(earlier)])
+        stored = store.write("numbers", inner)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inner.inputFiles())
+    assert earlier.count() == stored.count() == 5
+
+
 def test_failed_attempts_are_not_measured(spark):
     _, measured = pin_measured(failing_once(spark.range(0, 1000, 1, 2)), n=F.count("*"))
     assert measured == {"n": 1000}
