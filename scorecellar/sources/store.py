@@ -1,6 +1,7 @@
 """Output folders whose tables are replaced atomically."""
 
 from collections.abc import Callable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -8,7 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecellar.runtime import concurrently, shared_folder, write_parquet
+from scorecellar.runtime import concurrently, hadoop_path, shared_folder, write_parquet
+
+POINTER = "_CURRENT"
 
 
 @dataclass(frozen=True)
@@ -17,7 +20,8 @@ class Store:
 
     Each write adds a numbered version, ``<root>/<name>/v<number>-<attempt>``, that counts only
     once Spark has marked it complete. A stopped job therefore leaves the previous version in
-    place, and nothing is ever deleted.
+    place, and no version is ever deleted. For readers without this class, the text file
+    ``<root>/<name>/_CURRENT`` names the folder of the newest version.
     """
 
     spark: SparkSession
@@ -78,8 +82,12 @@ class Store:
         if version is None:
             version = max(versions, default=-1) + 1
         if version in versions:
-            return self.spark.read.parquet(versions[version])
-        return write_parquet(frame, f"{self.path(name)}/v{version:010d}-{uuid4().hex[:8]}")
+            stored = self.spark.read.parquet(versions[version])
+        else:
+            versions[version] = f"{self.path(name)}/v{version:010d}-{uuid4().hex[:8]}"
+            stored = write_parquet(frame, versions[version])
+        self._publish(versions[max(versions)])
+        return stored
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read a table that an earlier run finished, or build and write it."""
@@ -97,9 +105,14 @@ class Store:
         stored = concurrently(self.spark, [partial(write_one, name) for name in tables])
         return dict(zip(tables, stored))
 
+    def _publish(self, folder: str) -> None:
+        table, _, version = folder.rpartition("/")
+        files, pointer = hadoop_path(self.spark, f"{table}/{POINTER}")
+        with closing(files.create(pointer, True)) as stream:
+            stream.write(f"{version}\n".encode())
+
     def _complete_folders(self, name_glob: str) -> list[list[str]]:
         """The path segments of each version folder that has a success marker."""
-        context = self.spark.sparkContext
-        glob = context._jvm.org.apache.hadoop.fs.Path(f"{self.path(name_glob)}/v[0-9]*-*/_SUCCESS")
-        markers = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
-        return sorted(marker.getPath().toString().split("/")[:-1] for marker in markers or ())
+        files, glob = hadoop_path(self.spark, f"{self.path(name_glob)}/v[0-9]*-*/_SUCCESS")
+        markers = files.globStatus(glob) or ()
+        return sorted(marker.getPath().toString().split("/")[:-1] for marker in markers)

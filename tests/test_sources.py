@@ -28,6 +28,8 @@ def test_a_failed_write_leaves_the_previous_version(spark, store):
     store.write("numbers", spark.range(5))
     assert store.read("numbers").count() == 5
     assert list(store.versions("numbers")) == [0, 1]
+    current = Path(store.path("numbers/_CURRENT")).read_text().strip()
+    assert spark.read.parquet(store.path(f"numbers/{current}")).count() == 5
 
 
 def test_finished_work_is_not_repeated(spark, store):
