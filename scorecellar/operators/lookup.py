@@ -54,7 +54,7 @@ def hot_keys(counts: DataFrame, key: str, count: str, total: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key and a measured size. A null key matches a null key.
+    """A table with one row, or a few, per key and a measured size. A null key matches a null key.
 
     Within the session's broadcast limit it is broadcast. Beyond that the join is shuffled, with the
     rows of each hot key salted over as many tasks as they need.
@@ -88,7 +88,8 @@ class Lookup:
         if self.is_small:
             return join_groups(rows, F.broadcast(self.table), [self.key], how)
         if self.known_hot_keys is None:
-            return self._fitted_to(rows if keys is None else keys).join(rows, how)
+            (fitted,) = _fit_to(rows if keys is None else keys, [self])
+            return fitted.join(rows, how)
 
         def with_salts(side: DataFrame) -> DataFrame:
             return join_groups(side, F.broadcast(self.known_hot_keys), [self.key], "left")
@@ -107,24 +108,43 @@ class Lookup:
         """A left join that will be read several times, and is therefore pinned if it shuffles."""
         return self.join(rows) if self.is_small else pin(self.join(rows))
 
-    def _fitted_to(self, rows: DataFrame) -> Self:
-        """Find the rows' hot keys. If they have few keys, like a micro-batch, keep only those."""
-        counts = rows.groupBy(self.key).count()
-        counts, measured = pin_measured(counts, total=F.sum("count"), size=table_bytes(counts))
-        needed = self
+
+def attach(rows: DataFrame, *lookups: Lookup, keys: DataFrame | None = None) -> DataFrame:
+    """Left-join the lookups in turn. A later one may be keyed by a column of an earlier one.
+
+    ``keys`` may name a cheaper frame that has all the keys of ``rows``, about as often.
+    """
+    for lookup in _fit_to(rows if keys is None else keys, lookups):
+        rows = lookup.join(rows)
+    return rows
+
+
+def _fit_to(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """Find the rows' hot keys for all large lookups in one scan.
+
+    If the rows have few keys, like a micro-batch, a lookup is also cut down to those.
+    """
+
+    def needs_counts(lookup: Lookup) -> bool:
+        return lookup.known_hot_keys is None and not lookup.is_small and lookup.key in rows.columns
+
+    keys = list(dict.fromkeys(lookup.key for lookup in lookups if needs_counts(lookup)))
+    if not keys:
+        return list(lookups)
+    counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("_key")
+    counts = rows.groupingSets([[key] for key in keys], *keys)
+    counts = counts.agg(counted_key, F.count("*").alias("_rows"))
+    counts, measured = pin_measured(counts, total=F.sum("_rows"), size=table_bytes(counts))
+
+    def fitted(lookup: Lookup) -> Lookup:
+        key, own = lookup.key, counts.where(F.col("_key") == lookup.key)
         if measured["size"] <= broadcast_limit(rows.sparkSession):
-            asked = F.broadcast(counts.select(self.key))
-            needed = self.of(join_groups(self.table, asked, [self.key], "left_semi"), self.key)
-        hot = hot_keys(counts, self.key, "count", measured["total"] or 0)
-        return replace(needed, known_hot_keys=hot)
-
-
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join the lookups in turn. A later one may be keyed by a column of an earlier one."""
-    joined = rows
-    for lookup in lookups:
-        joined = lookup.join(joined, keys=rows if lookup.key in rows.columns else None)
-    return joined
+            asked = F.broadcast(own.select(key))
+            lookup = Lookup.of(join_groups(lookup.table, asked, [key], "left_semi"), key)
+        hot = hot_keys(own, key, "_rows", (measured["total"] or 0) // len(keys))
+        return replace(lookup, known_hot_keys=hot)
+
+    return [fitted(lookup) if needs_counts(lookup) else lookup for lookup in lookups]
 
 
 def join_groups(
