@@ -1,6 +1,6 @@
 """Weighted quantiles of many groups at once, from histograms instead of a sort."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.operators.lookup import Lookup, table_bytes
@@ -10,41 +10,53 @@ KEY_BITS = 62
 BUCKETS = 2048
 
 
-def find_cuts(rows: DataFrame, searches: Lookup, tolerance: float = 0) -> Lookup:
+def find_cuts(rows: DataFrame, key: Column, searches: Lookup, tolerance: float = 0) -> Lookup:
     """For each search, the ``cut`` at which its rows with ``key <= cut`` weigh nearest its goal.
 
-    ``rows`` have the key column of ``searches``, a ``key`` of at most ``KEY_BITS`` bits and a whole
-    ``weight``. A search has a ``goal`` from 0 to its group's weight, and bounds ``low`` and
-    ``high`` on the keys. Its other columns tell several searches of one group apart, and are
-    returned.
+    ``rows`` have the column that ``searches`` are looked up by, and a whole ``weight``. ``key`` has
+    at most ``KEY_BITS`` bits, and may depend on the search. A search has a ``goal`` from 0 to its
+    group's weight, and bounds ``low`` and ``high`` on the keys. Its other columns tell several
+    searches of one group apart, and are returned.
 
     Each pass sums the weights between the bounds by bucket, and narrows the bounds to the bucket in
     which the goal is reached. It ends when that bucket has one key, or weighs at most
-    ``tolerance``. Only the sums are shuffled, so a group may be of any size.
+    ``tolerance``. Only the sums are shuffled, at most ``BUCKETS`` for a search, so a group may be
+    of any size.
     """
     names = [name for name in searches.table.columns if name not in ("goal", "low", "high")]
-    goal, low, high, weight = map(F.col, ("goal", "low", "high", "weight"))
-    bucket = F.expr(f"(key - low) div ((high - low) div {BUCKETS} + 1)").alias("bucket")
-    contents = F.sum(weight).alias("weight"), F.min("key").alias("low"), F.max("key").alias("high")
-    in_order = Window.partitionBy(*names).orderBy("bucket")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce("before", F.lit(0))
-    reaches_goal = (F.isnull("before") | (before < goal)) & (goal <= before + weight)
+    goal, low, high, held = map(F.col, ("goal", "low", "high", "held"))
+    bucket = F.expr(f"(key - low) div ((high - low) div {BUCKETS} + 1)")
+    contents = F.array(F.min("key"), F.max("key"), F.sum("weight")).alias("contents")
+    boundary = _boundary(F.sort_array(F.collect_list("contents")), goal).alias("boundary")
 
     unsettled = True
     while unsettled:
-        inside = searches.join(rows.select(searches.key, "key", "weight"), "inner")
         boundaries = (
-            inside.where(F.col("key").between(low, high))
-            .groupBy(*names, "goal", bucket)
-            .agg(*contents)
-            .withColumn("before", F.sum(weight).over(earlier))
-            .where(reaches_goal)
-            .select(*names, (goal - before).alias("goal"), low, high, weight.alias("held"))
+            searches.join(rows, "inner")
+            .withColumn("key", key)
+            .where(F.col("key").between(low, high))
+            .groupBy(*names, goal, bucket)
+            .agg(contents)
+            .groupBy(*names, goal)
+            .agg(boundary)
+            .select(*names, "boundary.*")
         )
-        too_wide = F.count_if((low < high) & (F.col("held") > tolerance))
+        too_wide = F.count_if((low < high) & (held > tolerance))
         pinned, measured = pin_measured(boundaries, size=table_bytes(boundaries), wide=too_wide)
         searches, unsettled = Lookup(pinned, searches.key, measured["size"]), measured["wide"] > 0
 
-    cut = F.when(2 * goal > F.col("held"), high).otherwise(low - 1)
+    cut = F.when(2 * goal > held, high).otherwise(low - 1)
     return searches.select(*(name for name in names if name != searches.key), cut.alias("cut"))
+
+
+def _boundary(histogram: Column, goal: Column) -> Column:
+    """The first bucket that reaches the goal: its bounds, weight ``held`` and the goal left."""
+
+    def state(left: Column, bucket: Column) -> Column:
+        fields = (bucket[at].alias(name) for at, name in enumerate(("low", "high", "held")))
+        return F.struct(left.alias("goal"), *fields)
+
+    def advance(at: Column, bucket: Column) -> Column:
+        return F.when(at.goal <= at.held, at).otherwise(state(at.goal - at.held, bucket))
+
+    return F.aggregate(F.slice(histogram, 2, BUCKETS), state(goal, histogram[0]), advance)

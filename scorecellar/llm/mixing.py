@@ -96,7 +96,7 @@ def plan_mixture(
     one source with the same id, or with none, are taken equally often.
     """
     size = F.coalesce("size", F.lit(0)).cast("long")
-    rows = sized.select("source", _draw(seed).alias("key"), size.alias("weight"))
+    rows = sized.select("doc_id", "source", size.alias("weight"))
     sizes = rows.groupBy("source").agg(F.sum("weight").alias("source_size"))
     sources, measured = pin_measured(weigh(sizes), total=F.sum("source_size"))
 
@@ -112,7 +112,7 @@ def plan_mixture(
         .withColumn("goal", F.col("target") - F.col("epochs") * source_size)
         .withColumns({"low": F.lit(0).cast("long"), "high": F.lit(2**KEY_BITS - 1)})
     )
-    return Mixture(find_cuts(rows, Lookup.of(searches, "source")), tuple(levels), seed)
+    return Mixture(find_cuts(rows, _draw(seed), Lookup.of(searches, "source")), tuple(levels), seed)
 
 
 def _draw(seed: int) -> Column:

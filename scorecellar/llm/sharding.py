@@ -78,7 +78,7 @@ def assign_shards(
     points = pin(placed.drop("row"))
     for depth in range((shards - 1).bit_length()):
         splits = _split_nodes(points, axes, _leaves(shards, depth), MEDIAN_TOLERANCE * shard_bytes)
-        points = _descend(splits.join_for_reuse(points))
+        points = pin(_descend(splits.join(points)))
         placed = _descend(splits.join(placed))
 
     blocks = max(_MIN_BLOCKS, math.ceil(shard_bytes / _BYTES_PER_BLOCK))
@@ -164,8 +164,7 @@ def _split_nodes(points: DataFrame, axes: range, leaves: Column, tolerance: floa
         ),
         "node",
     )
-    keyed = searches.select("axis").join(points, "inner").withColumn("key", _key())
-    return find_cuts(keyed, searches, tolerance)
+    return find_cuts(points, _key(), searches, tolerance)
 
 
 def _descend(with_splits: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorecellar.llm.cuts import find_cuts
 from scorecellar.llm.mixing import listed_weights, plan_mixture, repeating_weights, sizes_in_words
@@ -21,6 +22,7 @@ def test_cuts_match_a_sort(spark, as_if_large):
     schema = "name string, number int, goal double, low long, high long"
     found = find_cuts(
         local_frame(spark, rows, "key long, weight long, name string"),
+        F.col("key"),
         Lookup.of(local_frame(spark, searches, schema), "name"),
     ).table.collect()
     assert len(found) == len(searches)
