@@ -121,22 +121,27 @@ _SECRET = (
 )
 _STRUCTURED = "|".join([*(kind.pattern for kind in KINDS.values() if kind.pattern), _SECRET])
 
+# Each of those has one of these, which are far quicker to look for.
+_IN_ALL_STRUCTURED = r"[0-9:=@_A-](?:(?<!A)|[KS]IA)"
+
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME}))"
-    rf"({_NAME}(?: {_NAME}){{0,2}})"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
+    rf"(?:(?:{_TITLE}){{1,3}}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME}))"
+    rf"({_NAME}(?: {_NAME}){{0,2}}){_END}"
 )
 
 
 def may_have_entities(text: Column) -> Column:
     """Whether :func:`mention_pattern` matches anywhere; false for null."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_STRUCTURED}|{_PERSON}){_END}"), F.lit(False))
+    structured = text.rlike(_IN_ALL_STRUCTURED) & text.rlike(f"{_START}(?:{_STRUCTURED}){_END}")
+    return F.coalesce(structured | text.rlike(_PERSON), F.lit(False))
 
 
 def name_words(text: Column) -> Column:
     """The words of all names in a text that follow a title, or begin with a known given name."""
-    people = F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 1)
+    people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
     return F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(r"\p{L}{2,}"), 0))
 
 
