@@ -1,18 +1,20 @@
 """Positions and running totals over a whole table, without sorting it in one task.
 
-The table is cut into sorted ranges, and the prefix sums of the ranges' totals are broadcast as
-offsets. There are fewer offsets than ranges and groups together, so the groups named in ``by`` must
-be few, but each may be of any size.
+The table is cut into sorted ranges. Only each range's totals are collected, and their prefix sums
+go back as offsets. Being sorted, the rows make fewer totals than there are ranges and groups
+together. The groups named in ``by`` must therefore be few, but each may be of any size.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from scorecellar.functions.numbers import literal_array
 from scorecellar.operators.lookup import join_groups
-from scorecellar.runtime import local_frame, pin, pin_measured
+from scorecellar.runtime import local_frame, pin
 
 
 def with_position(
@@ -25,8 +27,12 @@ def with_position(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    shift = _of_earlier_ranges(F.count("*"), by) + 1 - F.min("_serial")
-    shifted = _with_range_totals(ranged, by, shift.alias("_shift"))
+    seen = defaultdict(int)
+    shifts = []
+    for *group, index, size, first in _range_totals(ranged, by, F.count("*"), F.min("_serial")):
+        shifts.append((*group, index, seen[tuple(group)] + 1 - first))
+        seen[tuple(group)] += size
+    shifted = _join_ranges(ranged, by, shifts, ["_shift"])
     return shifted.select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
@@ -37,25 +43,29 @@ def with_running_totals(
 
     ``order`` must not have ties within a group.
     """
-    ranged, measured = pin_measured(
-        frame.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()),
-        last_range=F.max("_range"),
-    )
-    offsets = (_of_earlier_ranges(F.sum(count), by).alias(f"{count}_before") for count in counts)
-    in_ranges = _with_range_totals(ranged, by, *offsets)
-    if measured["last_range"]:
-        # One task per range; hashing the ranges would give some tasks several.
-        in_ranges = in_ranges.repartitionById(measured["last_range"] + 1, "_range")
-
+    ranged = pin(frame.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+    seen = defaultdict(lambda: [0] * len(counts))
+    offsets = []
+    for row in _range_totals(ranged, by, *map(F.sum, counts)):
+        group, sums = row[: len(by)], row[len(by) + 1 :]
+        offsets.append((*group, row["_range"], *seen[group]))
+        seen[group] = [before + added for before, added in zip(seen[group], sums)]
+
+    names = [f"{count}_before" for count in counts]
     so_far = (
         Window.partitionBy("_range", *by)
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = {
-        f"{count}_before": F.col(f"{count}_before") + F.sum(count).over(so_far) - F.col(count)
-        for count in counts
+        name: F.col(name) + F.sum(count).over(so_far) - F.col(count)
+        for name, count in zip(names, counts)
     }
+    in_ranges = _join_ranges(ranged, by, offsets, names)
+    last_range = max((offset[len(by)] for offset in offsets), default=0)
+    if last_range > 0:
+        # One task per range; hashing the ranges would give some tasks several.
+        in_ranges = in_ranges.repartitionById(last_range + 1, "_range")
     return in_ranges.withColumns(totals).drop("_range")
 
 
@@ -70,17 +80,27 @@ def top_rows(
     return frame.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def first_rows(frame: DataFrame, row_id: str, limit: int = 6) -> DataFrame:
-    """A preview: the rows with the lowest ids, numbered in a leading ``position``."""
-    rows = frame.orderBy(row_id).take(limit)
+def first_rows(frame: DataFrame, *order: str, limit: int = 6) -> DataFrame:
+    """A preview: the first rows in ``order``, numbered in a leading ``position``."""
+    rows = frame.orderBy(*order).take(limit)
     schema = StructType([StructField("position", IntegerType()), *frame.schema])
     return local_frame(frame.sparkSession, [(i, *row) for i, row in enumerate(rows, 1)], schema)
 
 
-def _of_earlier_ranges(total: Column, by: Sequence[str]) -> Column:
-    return F.sum(total).over(Window.partitionBy(*by).orderBy("_range")) - total
+def _range_totals(ranged: DataFrame, by: Sequence[str], *aggregates: Column) -> list[Row]:
+    totals = ranged.groupBy(*by, "_range").agg(*aggregates)
+    return sorted(totals.collect(), key=lambda row: row["_range"])
 
 
-def _with_range_totals(ranged: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+def _join_ranges(
+    ranged: DataFrame, by: Sequence[str], rows: list[tuple], names: list[str]
+) -> DataFrame:
+    if not by:
+        by_range = {index: offsets for index, *offsets in rows}
+        listed = [by_range.get(i, [0] * len(names)) for i in range(max(by_range, default=0) + 1)]
+        arrays = (literal_array(offsets, "bigint") for offsets in zip(*listed))
+        return ranged.withColumns({name: F.get(own, "_range") for name, own in zip(names, arrays)})
     keys = [*by, "_range"]
-    return join_groups(ranged, F.broadcast(ranged.groupBy(*keys).agg(*totals)), keys)
+    fields = [ranged.schema[key] for key in keys] + [StructField(n, LongType()) for n in names]
+    offsets = local_frame(ranged.sparkSession, rows, StructType(fields))
+    return join_groups(ranged, F.broadcast(offsets), keys)
