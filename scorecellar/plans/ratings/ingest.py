@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecellar.runtime import concurrently, pin
+from scorecellar.sources.delimited import read_delimited
 from scorecellar.sources.rating_files import (
     RATING_FIELDS,
+    RATING_LAYOUT,
     check_rating_lines,
     movie_line_groups,
     movie_lookup,
@@ -13,13 +15,15 @@ from scorecellar.sources.rating_files import (
 )
 from scorecellar.sources.store import Store
 from scorecellar.sources.tables import read_table
-from scorecellar.sources.text_files import export_lines, read_lines
+from scorecellar.sources.text_files import export_lines, read_exported_lines
 
 
 def load_ratings(rating_lines: DataFrame, movie_lines: DataFrame, store: Store) -> DataFrame:
     """Write ``ratings``: each rating line's typed values, with its movie's title and genres."""
     ratings = parse_rating_lines(rating_lines).select(*RATING_FIELDS)
-    return store.write("ratings", movie_lookup(movie_lines, "title", "genres").join(ratings))
+    movie_ids = read_delimited(rating_lines, RATING_LAYOUT).rows.select("movie_id")
+    movies = movie_lookup(movie_lines, "title", "genres")
+    return store.write("ratings", movies.join(ratings, keys=movie_ids))
 
 
 def load_movies(movie_lines: DataFrame, store: Store) -> DataFrame:
@@ -37,7 +41,7 @@ def load_movies(movie_lines: DataFrame, store: Store) -> DataFrame:
 def _landed(spark: SparkSession, data_dir: str, table: str, store: Store) -> DataFrame:
     """Keep a table of raw lines as text files beside the output, and read those."""
     folder = export_lines(read_table(spark, data_dir, table), store.path(f"raw/{table}"))
-    return read_lines(spark, folder, line_end="\n")
+    return read_exported_lines(spark, folder)
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

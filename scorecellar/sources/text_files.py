@@ -1,49 +1,78 @@
-"""Conversion between text files and tables of numbered lines."""
+"""Conversion between text files and tables of numbered lines.
+
+Text files cannot give back every line: a line feed inside one would cut it in two, and Spark's
+reader drops a byte-order mark from the start of a file. An export therefore keeps such lines in the
+table ``odd_lines`` beside its folder ``text``, and reading it back restores them.
+"""
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorecellar.operators.lookup import Lookup
-from scorecellar.operators.ordering import with_running_totals
-from scorecellar.runtime import pin
-
-LINES_PER_PART = 1_000_000
+from scorecellar.operators.ordering import with_position, with_running_totals
+from scorecellar.runtime import hadoop_path, pin, write_parquet
 
-
-def _checked_line() -> Column:
-    line = F.col("line")
-    broken = F.raise_error(F.format_string("line %d contains a line feed", "line_id"))
-    return F.when(line.contains("\n"), broken).otherwise(line).alias("line")
+LINES_PER_PART = 10_000
 
 
 def export_lines(lines: DataFrame, parent: str) -> str:
     """Write lines, unchanged and in any order, to a new folder under ``parent``, and return it."""
-    folder = f"{parent}/{uuid4().hex}"
-    lines.select(_checked_line()).write.text(folder, lineSep="\n")
+    folder, seen = f"{parent}/{uuid4().hex}", Observation()
+    observed = lines.select("line").observe(seen, F.count_if(_is_odd()).alias("odd"))
+    observed.where(~_is_odd()).write.text(f"{folder}/text", lineSep="\n")
+    if seen.get["odd"]:
+        write_parquet(lines.select("line").where(_is_odd()), f"{folder}/odd_lines")
     return folder
 
 
+def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line`` column that :func:`export_lines` wrote."""
+    lines, odd = read_lines(spark, f"{folder}/text", "\n"), _odd_lines(spark, folder)
+    return lines if odd is None else lines.unionByName(odd)
+
+
 def export_files(lines: DataFrame, parent: str, lines_per_part: int = LINES_PER_PART) -> str:
-    """Write each ``file_name`` as a text file of its own, in line order, and return the folder.
+    """Write each ``file_name`` as one text file, in line order, and return the new folder.
 
-    A file is ``file_name=<name>/part-*.txt``. One whose line ids span several stretches of
-    ``lines_per_part`` may continue in further parts, so that no task writes a huge file alone.
+    A file lies in ``text/file_id=<id>``, and the table ``names`` says which name an id stands for,
+    so names may be of any length and script. Parts of ``lines_per_part`` are put together in
+    parallel; the task that writes a file only appends them.
     """
-    folder = f"{parent}/{uuid4().hex}"
-    stretch = F.floor(F.col("line_id") / lines_per_part)
+    folder, seen = f"{parent}/{uuid4().hex}", Observation()
+    named = lines.withColumn("file_id", F.md5("file_name"))
+    # An empty line keeps the place of one that has a line feed.
+    line = F.when(F.col("line").contains("\n"), "").otherwise(F.col("line")).alias("line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", line))).line
+    parts = named.groupBy("file_id", F.expr(f"line_id div {lines_per_part}").alias("part"))
+    files = parts.agg(F.array_join(in_order, "\n").alias("lines")).repartition("file_id")
     # The writer keeps this order only if it begins with the very column that names the folders.
-    ordered = (
-        lines.withColumn("file_name", F.url_encode("file_name"))
-        .repartitionByRange("file_name", stretch)
-        .sortWithinPartitions("file_name", "line_id")
-    )
-    writer = ordered.select("file_name", _checked_line()).write
-    writer.partitionBy("file_name").text(folder, lineSep="\n")
+    writer = files.sortWithinPartitions("file_id", "part").drop("part").write
+    writer.partitionBy("file_id").text(f"{folder}/text", lineSep="\n")
+
+    names = named.groupBy("file_id", "file_name").agg(F.count_if(_is_odd()).alias("n_odd"))
+    write_parquet(names.observe(seen, F.sum("n_odd").alias("odd")), f"{folder}/names")
+    if seen.get["odd"]:
+        placed = with_position(named, "place", ["file_id", "line_id"]).where(_is_odd())
+        write_parquet(placed.select("place", "line"), f"{folder}/odd_lines")
     return folder
 
 
+def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The output of :func:`export_files` as ``line_id``, ``file_name`` and ``line``."""
+    reader = spark.read.schema("line string")
+    text = reader.text(f"{folder}/text", lineSep="\n", recursiveFileLookup=True)
+    lines, blocks = _in_blocks(text)
+    file_id = F.regexp_extract("block.path", r"file_id=(\w+)/[^/]+$", 1)
+    names = spark.read.schema("file_id string, file_name string").parquet(f"{folder}/names")
+    numbered = _numbered(lines, blocks.withColumn("file_id", file_id).join(names, "file_id"))
+    if (odd := _odd_lines(spark, folder)) is None:
+        return numbered
+    restored = numbered.join(odd.toDF("line_id", "whole"), "line_id", "left")
+    return restored.select("line_id", "file_name", F.coalesce("whole", "line").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The ``line`` column of text files. By default any usual line end is recognised."""
     return spark.read.schema("line string").text(path, lineSep=line_end)
@@ -51,37 +80,33 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name`` and ``line``; the name is the file's whole path."""
-    return _numbered(read_lines(spark, path), F.col("_metadata.file_path"))
+    lines, blocks = _in_blocks(read_lines(spark, path))
+    return _numbered(lines, blocks.withColumn("file_name", F.col("block.path")))
 
 
-def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of :func:`export_files` as ``line_id``, ``file_name`` and ``line``."""
-    text = spark.read.schema("line string, file_name string").text(folder, lineSep="\n")
-    if text.select("line").isEmpty():
-        # Without any file there is no folder name for Spark to take the column from.
-        return _numbered(text, F.lit(""))
-    return _numbered(text, F.coalesce(F.url_decode("file_name"), F.lit("")))
+def _is_odd() -> Column:
+    return F.col("line").contains("\n") | F.col("line").startswith("\ufeff")
+
 
+def _odd_lines(spark: SparkSession, folder: str) -> DataFrame | None:
+    files, path = hadoop_path(spark, f"{folder}/odd_lines")
+    return spark.read.parquet(f"{folder}/odd_lines") if files.exists(path) else None
 
-def _numbered(text: DataFrame, file_name: Column) -> DataFrame:
-    """Number lines from 1 in file order.
+
+def _in_blocks(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines by ``block``, and for each block the ``shift`` that numbers them in file order.
 
     Large files are read in parallel blocks, and only the blocks' line counts are shuffled.
     """
-    file_path = F.col("_metadata.file_path")
-    block = F.struct(
-        file_name.alias("file_name"),
-        F.length(file_path).alias("path_length"),
-        file_path.alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    lines = pin(
-        text.select("line", block.alias("block"), F.monotonically_increasing_id().alias("serial"))
-    )
+    path = F.col("_metadata.file_path")
+    start = F.col("_metadata.file_block_start").alias("start")
+    block = F.struct(path.alias("path"), start).alias("block")
+    lines = pin(text.select("line", block, F.monotonically_increasing_id().alias("serial")))
     blocks = lines.groupBy("block").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
-    shifts = with_running_totals(blocks, ["n"], "block").select(
-        "block", (F.col("n_before") + 1 - F.col("first")).alias("shift")
-    )
-    numbered = Lookup.of(shifts, "block").join(lines)
-    line_id = (F.col("serial") + F.col("shift")).alias("line_id")
-    return numbered.select(line_id, "block.file_name", "line")
+    shift = (F.col("n_before") + 1 - F.col("first")).alias("shift")
+    return lines, with_running_totals(blocks, ["n"], "block").select("block", shift)
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    numbered = Lookup.of(blocks.select("block", "shift", "file_name"), "block").join(lines)
+    return numbered.select((F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "line")

@@ -81,3 +81,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, before adaptive execution changes it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the one scan beneath ``frame`` delivers, after Parquet's own skipping."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -1,20 +1,20 @@
 """Versioned outputs, text files and the ingest jobs."""
 
+from hashlib import md5
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from scorecellar.jobs.delimited_load import delimited_files_load
 from scorecellar.plans.ratings.ingest import movies_ingest, rating_lines_quarantine, ratings_ingest
+from scorecellar.plans.wine.ingest import wine_ingest
 from scorecellar.runtime import local_frame
+from scorecellar.sources.delimited import Layout, read_delimited
+from scorecellar.sources.rating_files import RATING_FIELDS, parse_rating_lines
 from scorecellar.sources.tables import read_table
-from scorecellar.sources.text_files import (
-    export_files,
-    export_lines,
-    read_exported_files,
-    read_numbered_lines,
-)
+from scorecellar.sources.text_files import export_files, read_exported_files, read_numbered_lines
 from scorecellar.sources.wine_files import parse_wine_lines
 from tests.awkward_tables import write_tables
 from tests.support import assert_rows, settings, table
@@ -55,18 +55,23 @@ def test_lines_are_numbered_in_order_across_blocks_and_files(spark, tmp_path):
     assert_rows(numbered.select("line_id", "line"), enumerate(lines, start=1))
 
 
+def exported_text(folder: str, name: str) -> str:
+    (part,) = Path(folder, f"text/file_id={md5(name.encode()).hexdigest()}").glob("part-*")
+    return part.read_bytes().decode()
+
+
 def test_each_file_name_is_exported_as_one_unchanged_file(spark, sample_dir, tmp_path):
     folder = export_files(read_table(spark, sample_dir, "wine_lines"), str(tmp_path))
     for name, lines in table(sample_dir, "wine_lines").sort_values("line_id").groupby("file_name"):
-        (part,) = Path(folder, f"file_name={name}").glob("part-*")
-        assert part.read_text() == "".join(lines.line + "\n")
+        assert exported_text(folder, name) == "".join(lines.line + "\n")
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_huge_file_is_exported_in_parts_and_read_back_whole(spark, awkward_dir, tmp_path):
+def test_ids_that_span_millions_still_make_one_file(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "wine_lines")
-    folder = export_files(lines, str(tmp_path), lines_per_part=20)
-    assert len(list(Path(folder, "file_name=a-red.csv").glob("part-*"))) > 1
+    folder = export_files(lines.withColumn("line_id", F.col("line_id") * 300_000), str(tmp_path))
+    red = lines.where("file_name = 'a-red.csv'").orderBy("line_id").collect()
+    assert exported_text(folder, "a-red.csv") == "".join(f"{row.line}\n" for row in red)
     read_back = parse_wine_lines(read_exported_files(spark, folder)).drop("line_id")
     assert_rows(read_back, parse_wine_lines(lines).drop("line_id").collect())
 
@@ -77,10 +82,71 @@ def test_exporting_no_lines_reads_back_as_none(spark, tmp_path):
     assert (read_back.dtypes, read_back.count()) == (lines.dtypes, 0)
 
 
-def test_a_line_feed_inside_a_line_is_refused(spark, tmp_path):
-    lines = local_frame(spark, [(5, "a\nb")], "line_id bigint, line string")
-    with pytest.raises(PySparkException, match="line 5 contains a line feed"):
-        export_lines(lines, str(tmp_path))
+@pytest.mark.parametrize("step", [1, -1])
+def test_marks_and_line_feeds_in_rating_files_survive_in_any_order(spark, tmp_path, step):
+    # Made-up lines, deliberately damaged.
+    ratings = ["﻿7::1::4::10", "8::1::5::11", "9::2::3\n::12"][::step]
+    movies = ["﻿2::Marked::X", "1::Two\nLines (1999)::Y"][::step]
+    tables = {"rating_lines": list(enumerate(ratings)), "movie_lines": list(enumerate(movies))}
+    expected = [
+        (None, 1, 4.0, 10, "Two\nLines (1999)", "Y"),
+        (8, 1, 5.0, 11, "Two\nLines (1999)", "Y"),
+        (9, 2, None, 12, None, None),
+    ]
+    assert_rows(ratings_ingest(spark, write_tables(tmp_path / "data", **tables)), expected)
+
+
+def test_wine_files_keep_marks_line_feeds_and_any_name(spark, tmp_path):
+    # Made-up files, deliberately damaged.
+    wide, long = "葡萄酒" * 30 + "-red.csv", "a/b=" * 100 + "white.csv"
+    lines = [
+        (1, wide, "﻿fixed acidity;quality"),
+        (2, long, "fixed acidity;quality;no\nte"),
+        (3, long, "7.1;6;two\nlines"),
+        (4, "", "quality"),
+        (5, "", "3"),
+        (6, long, "7.2\n;7"),
+        (1_000_001, wide, "7.4;5"),
+    ]
+    wines = wine_ingest(spark, write_tables(tmp_path / "data", wine_lines=lines))
+    expected = [(wide, None, 5), (long, 7.1, 6), (long, None, 7), ("", None, 3)]
+    assert_rows(wines.select("file_name", "fixed_acidity", "quality"), expected)
+
+
+def test_the_general_reader_takes_any_delimiter_names_and_types(spark):
+    lines = local_frame(spark, [(" 7.9 |.é😀|.1e2|.x",), ("",), ("x|.|.4",)], "line string")
+    layout = Layout("|.", ["id", "a.b", "n"], "bigint", {"a.b": "string", "n": "int"})
+    loaded = read_delimited(lines, layout)
+    assert_rows(loaded.rows, [(7, "é😀", None), (None, None, None), (None, None, 4)])
+    columns = [("id", 1, "bigint", 7.0), ("a.b", 2, "string", 2.0), ("n", 3, "int", 4.0)]
+    assert_rows(loaded.profile(), [(None, *column, 1, 2, x, x, x) for *column, x in columns])
+    with pytest.raises(ValueError, match="date"):
+        Layout(",", types={"day": "date"})
+
+
+def test_the_general_reader_follows_each_header(spark):
+    files = {"a": ['"Sugar G";;n;n', "1.5;9;2;3", " ", '"2.5"'], "b": ["n"], "c": ["", "1"]}
+    rows = [(at, name, line) for name, lines in files.items() for at, line in enumerate(lines)]
+    lines = local_frame(spark, rows, "line_id bigint, file_name string, line string")
+    loaded = read_delimited(lines, Layout(";", None, "double", {"n": "int"}, quoted=True))
+    expected = [
+        ("a", "sugar_g", 1, "double", 2, 0, 1.5, 2.0, 2.5),
+        ("a", "n", 3, "int", 1, 1, 2.0, 2.0, 2.0),
+        ("b", "n", 1, "int", 0, 0, None, None, None),
+    ]
+    assert_rows(loaded.profile(), expected)
+
+
+def test_the_general_reader_agrees_with_the_studies_own(spark, awkward_dir, store):
+    profile = delimited_files_load(spark, awkward_dir, store.root)
+    ratings = parse_rating_lines(read_table(spark, awkward_dir, "rating_lines"))
+    assert_rows(store.read("rating_lines"), ratings.select(*RATING_FIELDS).collect())
+    assert store.read("movie_lines").count() == len(table(awkward_dir, "movie_lines"))
+    wines = parse_wine_lines(read_table(spark, awkward_dir, "wine_lines")).groupBy("file_name")
+    for name in ("alcohol", "quality"):
+        found = profile.where((F.col("column_name") == name) & (F.col("n") > 0))
+        expected = wines.agg(F.count(name), F.count_if(F.isnull(name)), F.avg(name)).dropna()
+        assert_rows(found.select("file_name", "n", "n_missing", "mean"), expected.collect())
 
 
 def test_quotes_in_titles_are_plain_text(spark, tmp_path, store):
