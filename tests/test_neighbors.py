@@ -4,17 +4,19 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from scorecellar.models.knn import knn_votes
 from scorecellar.operators import kdtree, neighbors
 from scorecellar.operators.splits import stratified_folds
+from scorecellar.operators.tiles import TiledIndex
 from scorecellar.plans.wine.neighbors import wine_approx_neighbors, wine_knn_cross_validation
 from scorecellar.plans.wine.study import ALL_PREDICTORS, SEED
 from scorecellar.runtime import local_frame
 from scorecellar.sources.tables import read_table
 from tests.brute_force import TWELVE, distances, nearest_vote, prepared
-from tests.support import assert_rows, table
+from tests.support import assert_rows, plan_of, table
 
 
 @settings(deadline=None, max_examples=60)
@@ -95,7 +97,8 @@ def test_cross_validation_equals_searching_fold_by_fold(spark, request, folder,
     assert list(summary.index[summary.chosen]) == [best.max()]
 
 
-def test_approximate_neighbours_are_nearly_all_true(spark, sample_dir):
+def test_approximate_neighbours_are_nearly_all_true_on_any_cluster(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_CELL_POINTS", 60)
     train = prepared(table(sample_dir, "wines")).dropna(subset=[*TWELVE, "quality"])
     test = prepared(table(sample_dir, "probe_wines")).dropna(subset=TWELVE).sort_values("sample_id")
     found = wine_approx_neighbors(spark, sample_dir).orderBy("sample_id", "position").toPandas()
@@ -106,3 +109,16 @@ def test_approximate_neighbours_are_nearly_all_true(spark, sample_dir):
     assert (np.diff(reported) >= 0).all()
     assert not found.duplicated(["sample_id", "neighbor_id"]).any()
     assert (reported <= np.sort(away)[:, 6:7] * (1 + 1e-9)).mean() >= 0.95
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    assert_rows(wine_approx_neighbors(spark, sample_dir), found.itertuples(index=False))
+
+
+def test_a_held_index_is_not_shuffled_again_and_unreached_keys_are_skipped(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 10)
+    with TiledIndex.hold(rows, "key", 4) as index:
+        index.rows.count()
+        probes, schema = rows.where("id = 3"), rows.schema.toDDL()
+        met = index.cogroup(probes, lambda _, held: held, schema, spread_by="id", tile_rows=5)
+        assert plan_of(met).partition("InMemoryRelation")[0].count("Exchange hash") == 1
+        assert_rows(met, [(number, 3) for number in range(3, 100, 10)])
