@@ -12,6 +12,7 @@ from scorecellar.jobs import (
     wine_comparison,
     wine_exploration,
     wine_preparation,
+    wine_scoring,
 )
 from scorecellar.jobs.loading import lines_from_tables, lines_from_text
 from scorecellar.sources.store import Store
@@ -25,6 +26,7 @@ JOBS = {
     "wine-exploration": (wine_exploration, _WINE_INPUTS),
     "wine-preparation": (wine_preparation, _WINE_INPUTS),
     "wine-comparison": (wine_comparison, _WINE_INPUTS),
+    "wine-scoring": (wine_scoring, _WINE_INPUTS),
     "report-bundle": (report_bundle, _RATING_INPUTS + _WINE_INPUTS),
 }
 
@@ -42,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--tables", help="folder that has the raw lines as Parquet tables")
         for lines in inputs:
             command.add_argument(_flag(lines), metavar="PATH", help="text file, folder or glob")
+        if job is wine_scoring:
+            command.add_argument("--models", required=True, help="the output of wine-comparison")
     return parser
 
 
@@ -53,9 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if len(paths) != (0 if options.tables else len(inputs)):
         parser.error(f"give either --tables or {' and '.join(map(_flag, inputs))}")
 
-    spark = SparkSession.builder.appName(f"scorecellar {options.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"scorecellar {options.job}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     source = lines_from_text(spark, paths) if paths else lines_from_tables(spark, options.tables)
     store = Store(spark, options.output)
-    job.run(source, store)
+    models = [Store(spark, options.models)] if job is wine_scoring else []
+    job.run(source, store, *models)
     for name in store.table_names():
         print(store.versions(name)[store.latest_version(name)])

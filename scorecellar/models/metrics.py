@@ -1,6 +1,5 @@
 """Errors of numeric predictions, and everything that follows from a confusion matrix."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,10 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecellar.functions.significance import binomial_p, chi_square_p, exact_interval
-from scorecellar.operators.lookup import join_groups
-from scorecellar.runtime import collect_at_most, pin
-
-MAX_CLASSES = 10_000
+from scorecellar.operators.lookup import Lookup, attach, join_groups
+from scorecellar.runtime import pin
 
 
 def root_mean_square(error: Column) -> Column:
@@ -38,12 +35,6 @@ def compare_errors(frame: DataFrame, predictions: dict[str | int, Column], label
     return frame.agg(F.array(*summaries).alias("models")).select(F.inline("models"))
 
 
-def class_levels(frame: DataFrame, label: str, limit: int = MAX_CLASSES) -> list[int]:
-    """The distinct non-null labels, ascending."""
-    levels = frame.select(label).dropna().distinct()
-    return sorted(row[0] for row in collect_at_most(levels, limit, f"classes of {label}"))
-
-
 @dataclass(frozen=True)
 class Confusion:
     """Counts of predicted against actual integer classes, for each predictor named in ``by``.
@@ -54,23 +45,28 @@ class Confusion:
 
     counts: DataFrame
     by: str
-    classes: Sequence[int]
+    classes: DataFrame
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, by: str, predicted: str, actual: str, classes: Sequence[int]
-    ) -> Self:
-        scored = F.col(predicted).isin(*classes) & F.col(actual).isin(*classes)
-        cells = frame.groupBy(
-            by,
-            F.when(scored, F.col(predicted)).alias("predicted"),
-            F.when(scored, F.col(actual)).alias("actual"),
+    def of(cls, frame: DataFrame, by: str, predicted: str, actual: str, labels: DataFrame) -> Self:
+        """The classes are the distinct non-null values in the one column of ``labels``."""
+        classes = Lookup.of(labels.toDF("label").dropna().distinct(), "label")
+
+        def known(side: str) -> Lookup:
+            table = classes.table.toDF(side).withColumn(f"{side}_known", F.lit(True))
+            return Lookup(table, side, classes.size_bytes)
+
+        pairs = frame.groupBy(by, predicted, actual).count().toDF(by, "predicted", "actual", "n")
+        pairs = pairs if classes.is_small else pin(pairs)
+        scored = F.isnotnull("predicted_known") & F.isnotnull("actual_known")
+        cells = attach(pairs, known("predicted"), known("actual")).groupBy(
+            by, *(F.when(scored, F.col(side)).alias(side) for side in ("predicted", "actual"))
         )
-        return cls(pin(cells.agg(F.count("*").alias("n"))), by, classes)
+        return cls(pin(cells.agg(F.sum("n").alias("n"))), by, classes.table)
 
     def cells(self) -> DataFrame:
         """The full square of classes for each predictor with a scored row."""
-        square = self._each_class("predicted").withColumn("actual", F.explode(self._class_array()))
+        square = self._each_class("predicted", "actual")
         filled = self._scored().unionByName(square.withColumn("n", F.lit(0)))
         return filled.groupBy(self.by, "predicted", "actual").agg(F.sum("n").alias("n"))
 
@@ -152,12 +148,13 @@ class Confusion:
     def _scored(self) -> DataFrame:
         return self.counts.where(F.col("actual").isNotNull())
 
-    def _class_array(self) -> Column:
-        return F.lit(list(self.classes)).cast("array<int>")
-
-    def _each_class(self, name: str) -> DataFrame:
-        predictors = self._scored().select(self.by).distinct()
-        return predictors.withColumn(name, F.explode(self._class_array()))
+    def _each_class(self, *names: str) -> DataFrame:
+        """Each predictor that has a scored row, with every class in each of the named columns."""
+        listed = self.classes.agg(F.collect_list("label")).scalar()
+        rows = self._scored().select(self.by).distinct().withColumn("_classes", listed)
+        for name in names:
+            rows = rows.withColumn(name, F.explode("_classes"))
+        return rows.drop("_classes")
 
     def _margins(self) -> DataFrame:
         """Row and column sums per ``label``; the null label counts the unscored rows."""

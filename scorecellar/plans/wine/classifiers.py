@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecellar.models.metrics import Confusion, class_levels
+from scorecellar.models.metrics import Confusion
 from scorecellar.models.mllib import ordinal_svm
 from scorecellar.models.trees.classifier import TreeClassifier, TreeProblem
 from scorecellar.plans.wine.study import (
@@ -31,8 +31,7 @@ def _evaluated(predicted: DataFrame, model: str, store: Store) -> DataFrame:
     """Write ``predictions``, and their ``confusion`` and ``accuracy`` over the test qualities."""
     predictions = store.write("predictions", predicted.select("sample_id", "quality", "prediction"))
     named = predictions.withColumn("model", F.lit(model))
-    classes = class_levels(predictions, "quality")
-    confusion = Confusion.of(named, "model", "prediction", "quality", classes)
+    confusion = Confusion.of(named, "model", "prediction", "quality", named.select("quality"))
     store.write_all({"confusion": confusion.cells(), "accuracy": confusion.overall()})
     return predictions
 

@@ -6,7 +6,7 @@ grade is one of the classes.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecellar.models.metrics import Confusion, class_levels
+from scorecellar.models.metrics import Confusion
 from scorecellar.operators.lookup import Lookup
 from scorecellar.sources.tables import read_table
 
@@ -15,7 +15,7 @@ def _graded(spark: SparkSession, data_dir: str) -> Confusion:
     labelled = read_table(spark, data_dir, "wines").select("sample_id", "quality").dropna()
     qualities = Lookup.of(labelled, "sample_id")
     grades = qualities.join(read_table(spark, data_dir, "wine_grades"))
-    return Confusion.of(grades, "grader", "grade", "quality", class_levels(labelled, "quality"))
+    return Confusion.of(grades, "grader", "grade", "quality", labelled.select("quality"))
 
 
 def grade_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

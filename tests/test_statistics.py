@@ -10,6 +10,7 @@ from scorecellar.plans.ratings import profiles, profiles_sql
 from scorecellar.plans.ratings.study_sql import described
 from scorecellar.plans.wine import exploration, exploration_sql, grades, grades_sql
 from scorecellar.runtime import pin
+from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, run_sql, sql_frame
 
 
@@ -121,3 +122,11 @@ def test_significance_of_graders(spark, data_dir):
                 for start in (math.sqrt(row.symmetry_stat), 0)
             )
             assert row.symmetry_p == pytest.approx(tail / whole, rel=1e-4, abs=1e-12)
+
+
+def test_overall_metrics_take_any_number_of_classes(spark, tmp_path):
+    wines = [(number, *[None] * 11, number, "red") for number in range(20_000)]
+    entries = [(number, number, "panel", number + number % 2) for number in range(20_000)]
+    data_dir = write_tables(tmp_path / "data", wines=wines, wine_grades=entries)
+    row = grades.grade_overall_metrics(spark, data_dir).first()
+    assert (row.n_scored, row.n_dropped, row.accuracy) == (19_999, 1, 10_000 / 19_999)
