@@ -10,6 +10,9 @@ from scorecellar.models.effects.model import shrunken
 from scorecellar.runtime import pin_measured
 from scorecellar.sources.store import Store
 
+# Parquet keeps no minima and maxima of Spark's timestamps, so files are skipped by a number.
+_LOGGED = "logged_micros"
+
 
 @dataclass(frozen=True)
 class IncrementalEffects:
@@ -37,10 +40,11 @@ class IncrementalEffects:
     def merge(self, delivery: DataFrame) -> None:
         """Update known levels, insert new ones, and move every effect to the new mean."""
         self._catch_up()
-        rows = delivery.select(self.row_id, self.logged_at, self.key, self.label)
+        logged = F.unix_micros(self.logged_at).alias(_LOGGED)
+        rows = delivery.select(self.row_id, logged, self.key, self.label)
         fresh = self._not_yet_accepted(rows.dropDuplicates([self.row_id]))
         version = self.store.next_version("effects")
-        self.store.write("accepted", fresh.sortWithinPartitions(self.logged_at), version)
+        self.store.write("accepted", fresh.sortWithinPartitions(_LOGGED), version)
         self._catch_up()
 
     def table(self) -> DataFrame:
@@ -53,6 +57,11 @@ class IncrementalEffects:
         current = self.store.read("effects")
         return current.select(self.key, "n", self._sum, "effect", status.alias("status"))
 
+    def accepted_between(self, first_micros: int | None, last_micros: int | None) -> DataFrame:
+        """The accepted rows logged in a span of time. Files outside of it are not read."""
+        ends = (F.lit(end).cast("bigint") for end in (first_micros, last_micros))
+        return self.store.read_appended("accepted").where(F.col(_LOGGED).between(*ends))
+
     @property
     def _sum(self) -> str:
         return f"{self.label}_sum"
@@ -64,11 +73,8 @@ class IncrementalEffects:
     def _not_yet_accepted(self, rows: DataFrame) -> DataFrame:
         if not self.store.has("accepted"):
             return rows
-        micros = F.unix_micros(self.logged_at)
-        rows, span = pin_measured(rows, first=F.min(micros), last=F.max(micros))
-        ends = (F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("first", "last"))
-        earlier = self.store.read_appended("accepted").where(F.col(self.logged_at).between(*ends))
-        return rows.join(earlier, self.row_id, "left_anti")
+        rows, span = pin_measured(rows, first_micros=F.min(_LOGGED), last_micros=F.max(_LOGGED))
+        return rows.join(self.accepted_between(**span), self.row_id, "left_anti")
 
     def _catch_up(self) -> None:
         version = self.store.next_version("effects")

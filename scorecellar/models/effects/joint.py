@@ -17,8 +17,6 @@ from scorecellar.models.effects.model import EffectsModel, Stage, fit_effects
 from scorecellar.operators.lookup import Lookup, join_groups
 from scorecellar.runtime import pin, pin_measured
 
-MAX_STEPS = 500
-
 # The rounding error per row that a level's residual may keep.
 _ROUNDING = 1e-12
 
@@ -44,12 +42,18 @@ class _Incidence:
 
 
 def fit_jointly(
-    rows: DataFrame, label: str, keys: tuple[str, str], penalty: float, tolerance: float = 4e-4
+    rows: DataFrame,
+    label: str,
+    keys: tuple[str, str],
+    penalty: float,
+    tolerance: float = 4e-4,
+    max_steps: int = 500,
 ) -> EffectsModel:
     """Effects within ``tolerance`` of the ridge minimum. Name the key with fewer levels first.
 
     Each equation's diagonal exceeds the sum of its other entries by ``penalty``, so no effect is
     further from the minimum than the largest residual over the penalty. That is the stop test.
+    If ``max_steps`` do not meet it, the fit fails rather than return unsettled effects.
     """
     first, second = keys
     rated = rows.where(is_finite(label))
@@ -65,7 +69,7 @@ def fit_jointly(
         F.col("residual_sum").alias("residual"),
         F.col("effect").alias("direction"),
     )
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         if state.where(F.abs(residual) > penalty * tolerance + _ROUNDING * F.col("n")).isEmpty():
             break
         forth = incidence.push(state, first, direction)
@@ -89,7 +93,7 @@ def fit_jointly(
             ((residual - step * image) / diagonal + carry * direction).alias("direction"),
         )
     else:
-        raise ArithmeticError(f"the joint fit did not settle in {MAX_STEPS} steps")
+        raise ArithmeticError(f"the joint fit did not settle in {max_steps} steps")
 
     explained = incidence.push(state, first, F.col("effect")).drop("n")
     solved = join_groups(explained, start.stage(second).levels.table, [second]).withColumn(

@@ -63,11 +63,35 @@ class EffectsModel:
         mean = F.lit(self.mean).cast("double")
         return sum((stage.effect for stage in self.stages[:n_effects]), mean)
 
-    def predict(self, rows: DataFrame, attributes: Lookup | None = None) -> DataFrame:
-        """Attach every stage, and a ``prediction`` that is null if any level is unseen."""
-        lookups = [stage.lookup() for stage in self.stages]
-        attached = attach(rows, *([attributes] if attributes else []), *lookups)
-        return attached.withColumn("prediction", self.prediction())
+    def scorer(self, attributes: Lookup | None = None) -> Callable[..., DataFrame]:
+        """Prepare :meth:`predict` once for many tables, such as the batches of a stream.
+
+        Unless all of them can be broadcast, the attributes, their effects and the effect of the key
+        that they describe are first put in one table, so that rows are shuffled once per key.
+        """
+        lookups, unlisted = [stage.lookup() for stage in self.stages], {}
+        if attributes is not None:
+            columns = attributes.table.columns
+            related = [lookup for lookup in lookups if lookup.key in columns]
+            if not all(lookup.is_small for lookup in (attributes, *related)):
+                lookups = [lookup for lookup in lookups if lookup.key not in columns]
+                attributes, unlisted = _one_table(attributes, related)
+            lookups.insert(0, attributes)
+
+        def score(rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+            attached = attach(rows, *lookups, keys=keys).withColumns(unlisted).drop("_listed")
+            return attached.withColumn("prediction", self.prediction())
+
+        return score
+
+    def predict(
+        self, rows: DataFrame, attributes: Lookup | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Attach every stage, and a ``prediction`` that is null if any level is unseen.
+
+        ``keys`` may name a cheaper frame than ``rows`` in which to look for hot keys.
+        """
+        return self.scorer(attributes)(rows, keys)
 
     def to_frame(self) -> DataFrame:
         """All effects as ``stage``, ``level``, ``n`` and ``effect``; stage ``mu`` is the mean."""
@@ -153,6 +177,27 @@ def fit_effects(
     return replace(model, stages=tuple(stages))
 
 
+def _one_table(attributes: Lookup, stages: Sequence[Lookup]) -> tuple[Lookup, dict[str, Column]]:
+    """The attributes and the stages' columns by the described key, and how to fill in other keys.
+
+    Those have null attributes, and null is a level with an effect of its own.
+    """
+    key = attributes.key
+    (owner,) = (stage for stage in stages if stage.key == key)
+    described = [stage for stage in stages if stage is not owner]
+    both = attributes.table.unionByName(owner.table, allowMissingColumns=True)
+    values = (F.any_value(name, True).alias(name) for name in both.columns if name != key)
+    table = attach(both.groupBy(key).agg(*values), *described, keys=both)
+
+    unlisted = {}
+    for stage in described:
+        null_level = stage.table.where(F.isnull(stage.key)).drop(stage.key)
+        for name in null_level.columns:
+            fallback = null_level.select(name).scalar()
+            unlisted[name] = F.when(F.col("_listed"), F.col(name)).otherwise(fallback)
+    return Lookup.of(table.withColumn("_listed", F.lit(True)), key), unlisted
+
+
 def _net_totals(cells: DataFrame, by: list[str], stages: Sequence[Stage]) -> DataFrame:
     """Regroup ``n`` and the label's ``total``, taking the stages' effects out of the total."""
     explained = sum((stage.effect for stage in stages), F.lit(0.0))

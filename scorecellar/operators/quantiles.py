@@ -23,7 +23,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 BUCKETS_PER_DOUBLING = 32
 BUCKET_BITS = 11
-MAX_BUCKETS = 2_000_000
+
+# How many bucket counts a pass may collect, by default about a thousand groups' worth.
+MAX_BUCKETS_SETTING, MAX_BUCKETS = "spark.scorecellar.quantiles.maxBuckets", 2_000_000
 
 Group = tuple
 
@@ -113,7 +115,8 @@ def quartile_table(
 def _histograms(rows: DataFrame, by: Sequence[str], *bucket: Column) -> dict[Group, list[_Bucket]]:
     counts = rows.groupBy(*by, *bucket).agg(F.min("_value"), F.max("_value"), F.sum("_weight"))
     histograms = defaultdict(list)
-    for row in collect_at_most(counts, MAX_BUCKETS, "histogram buckets; use fewer groups"):
+    limit = int(rows.sparkSession.conf.get(MAX_BUCKETS_SETTING, str(MAX_BUCKETS)))
+    for row in collect_at_most(counts, limit, f"histogram buckets; raise {MAX_BUCKETS_SETTING}"):
         histograms[row[: len(by)]].append(_Bucket(*row[-3:]))
     return {group: sorted(buckets) for group, buckets in histograms.items()}
 

@@ -127,8 +127,8 @@ def effects_holdout_rmse(
     movies = by_movie(spark, data_dir)
     model, _ = _tuned(spark, data_dir, movies)
     model.save(Store.open(spark, output_dir).folder("model"))
-    holdout = rated(spark, data_dir, "rating_feed").select("rating_id", *IDS, "rating").distinct()
-    scored = model.predict(holdout, movies)
+    feed = rated(spark, data_dir, "rating_feed").select("rating_id", *IDS, "rating")
+    scored = model.predict(feed.distinct(), movies, keys=feed)
     errors = scored.agg(*error_summary(F.col("prediction"), F.col("rating")))
     penalties = [
         F.lit(stage.penalty).alias(f"lambda_{stage.key.removesuffix('_id')}")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecellar.operators.lookup import join_groups
-from scorecellar.runtime import concurrently, local_frame, pin
+from scorecellar.runtime import concurrently, local_frame, pin, pin_measured, scratch
 from scorecellar.sources.store import Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -42,13 +42,17 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 
 def run_available(
-    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], stateful: bool = True
 ) -> None:
-    """Process all that has arrived, calling ``handle`` with each batch and its number from 1."""
+    """Process all that has arrived, calling ``handle`` with each batch and its number from 1.
+
+    Whatever is pinned for a batch is removed once it is handled.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Stateful operators must run exactly once per batch, however often the rows are read.
-        handle(pin(batch), batch_id + 1)
+        with scratch(batch.sparkSession):
+            # Stateful operators must run exactly once per batch, however often the rows are read.
+            handle(pin(batch) if stateful else batch, batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(process).trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
@@ -60,7 +64,10 @@ def run_available(
 
 
 def append_stream(
-    stream: DataFrame, store: Store, tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    stream: DataFrame,
+    store: Store,
+    tables: Mapping[str, Callable[[DataFrame], DataFrame]],
+    stateful: bool = True,
 ) -> dict[str, DataFrame]:
     """Append to each table what its function makes of every batch, and return the whole tables."""
 
@@ -68,7 +75,7 @@ def append_stream(
         writes = [partial(store.write, name, rows(batch), version) for name, rows in tables.items()]
         concurrently(store.spark, writes)
 
-    run_available(stream, store, append)
+    run_available(stream, store, append, stateful)
     return {
         name: store.read_appended(name) if store.has(name) else rows(no_rows(stream))
         for name, rows in tables.items()
@@ -82,6 +89,8 @@ class RunningTable:
     ``merge`` gives the aggregate that combines a column of a stored row with that of a batch's row,
     and ``derived`` the columns computed from the result. A batch writes only the rows that it
     changes; every ``snapshot_every``-th version is a full copy, which bounds what a read merges.
+    Rows are stored in the order of a hash ``bucket`` of their key, so that a batch reads only the
+    Parquet pages of the buckets that it touches.
     """
 
     store: Store
@@ -90,6 +99,7 @@ class RunningTable:
     merge: Mapping[str, Column]
     derived: Mapping[str, Column]
     snapshot_every: int = 16
+    buckets: int = 4096
 
     def follow(
         self,
@@ -110,11 +120,16 @@ class RunningTable:
         """The current rows."""
         return self._newest(self._revisions())
 
+    def revisions_in(self, buckets: Sequence[int]) -> DataFrame:
+        """The stored rows of some buckets since the last full copy."""
+        return self._revisions().where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
     def add(self, partials: DataFrame, version: int) -> None:
         """Update the rows of known keys and insert the others."""
-        partials = pin(partials)
+        partials, measured = pin_measured(partials, buckets=F.collect_set(self._bucket()))
         changed = partials.select(*self.keys)
-        touched = join_groups(self._revisions(), changed, self.keys, "left_semi")
+        nearby = self.revisions_in(measured["buckets"])
+        touched = join_groups(nearby, changed, self.keys, "left_semi")
         both = self._newest(touched).drop(*self.derived).unionByName(partials)
         rows = both.groupBy(*self.keys).agg(*(how.alias(name) for name, how in self.merge.items()))
         if version % self.snapshot_every == 0:
@@ -124,7 +139,11 @@ class RunningTable:
 
     def _write(self, rows: DataFrame, version: int) -> None:
         finished = rows.withColumns({**self.derived, "revision": F.lit(version).cast("bigint")})
-        self.store.write(self.name, finished, version)
+        bucketed = finished.withColumn("bucket", self._bucket()).repartition("bucket")
+        self.store.write(self.name, bucketed.sortWithinPartitions("bucket"), version)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
 
     def _revisions(self) -> DataFrame:
         latest = self.store.latest_version(self.name)

@@ -59,7 +59,7 @@ def stream_ratings_ingest(
 
     lines = parse_rating_lines(stream_table(spark, data_dir, "rating_lines"))
     tables = {"ratings": typed, "quarantine": unreadable}
-    return append_stream(lines, Store.open(spark, output_dir), tables)["ratings"]
+    return append_stream(lines, Store.open(spark, output_dir), tables, stateful=False)["ratings"]
 
 
 def stream_rating_scoring(
@@ -68,10 +68,10 @@ def stream_rating_scoring(
     """Append each arriving rating to ``predictions``, scored by the stored four-effect model."""
     store, movies = Store.open(spark, output_dir), by_movie(spark, data_dir)
     model = _stored_model(store, lambda: fit_rating_model(rated(spark, data_dir), movies))
+    predict = model.scorer(movies)
 
     def scored(batch: DataFrame) -> DataFrame:
-        predicted = model.predict(batch, movies)
-        return predicted.select("rating_id", "user_id", "movie_id", "rating", "prediction")
+        return predict(batch).select("rating_id", "user_id", "movie_id", "rating", "prediction")
 
     return append_stream(_messages(spark, data_dir), store, {"predictions": scored})["predictions"]
 

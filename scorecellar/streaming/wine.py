@@ -25,7 +25,7 @@ def stream_wine_scoring(
         return model.predict(batch).select("sample_id", "color", "quality", "prediction")
 
     samples = stream_table(spark, data_dir, "probe_wines")
-    predictions = append_stream(samples, store, {"predictions": scored})["predictions"]
+    (predictions,) = append_stream(samples, store, {"predictions": scored}, stateful=False).values()
     error = F.col("prediction") - F.col("quality")
     return predictions.groupBy("color").agg(
         F.count("*").alias("n"),

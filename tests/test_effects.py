@@ -17,7 +17,7 @@ from scorecellar.runtime import local_frame
 from scorecellar.sources.store import Store
 from scorecellar.sources.tables import read_table
 from tests.brute_force import rated, rmse
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_scanned, table
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 TRAIN = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 2, 2.0), (3, 1, 3.5)]
@@ -133,6 +133,25 @@ def test_overlapping_deliveries_and_a_stop_give_the_fit_from_scratch(
     assert_matches_sql(restarted, effects_sql.MOVIE_EFFECTS_UPSERT, awkward_dir)
 
 
+def test_a_later_delivery_skips_the_files_of_earlier_ones(spark, store):
+    running = IncrementalEffects(store, "rating", "movie_id", "id", "logged_at", penalty=5)
+    feed = spark.range(1000).withColumns(
+        {"rating": F.lit(3.0), "movie_id": F.lit(1), "logged_at": F.timestamp_micros("id")}
+    )
+    running.initialise(feed)
+    for delivery in ("id < 900", "id >= 900"):
+        running.merge(feed.where(delivery))
+    assert rows_scanned(running.accepted_between(950, 2000)) <= 100
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_four_effects_cost_two_joins(spark, tiny_dir):
+    movies = study.by_movie(spark, tiny_dir)
+    model = study.fit_rating_model(study.rated(spark, tiny_dir), movies)
+    plan = plan_of(model.predict(read_table(spark, tiny_dir, "probe_ratings"), movies))
+    assert plan.count("ShuffledHashJoin") + plan.count("SortMergeJoin") == 2
+
+
 @pytest.mark.parametrize("limit", [3, 40])
 def test_best_unseen_items_skip_any_number_of_seen_ones(spark, limit):
     seen = {

@@ -15,7 +15,7 @@ from scorecellar.streaming import ratings, ratings_sql
 from scorecellar.streaming.batches import RunningTable
 from scorecellar.streaming.wine import stream_wine_scoring
 from tests.brute_force import TEN, least_squares, prepared, rmse
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, rows_scanned, table
 
 
 @pytest.fixture
@@ -88,3 +88,9 @@ def test_a_running_table_writes_changes_and_periodic_snapshots(spark, store):
         counts.add(local_frame(spark, [(key, 10)], schema), version)
     assert_rows(counts.read(), [("kept", 1), (None, 21), ("new", 10)])
     assert [store.read("counts", version).count() for version in range(4)] == [2, 1, 3, 1]
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, store):
+    counts = RunningTable(store, "counts", ["id"], {"n": F.sum("n")}, {})
+    counts.initialise(spark.range(500_000).withColumn("n", F.col("id")))
+    assert 0 < rows_scanned(counts.revisions_in([17])) < 50_000
