@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from scorecellar.functions.numbers import finite, has_spread, sample_sd
 from scorecellar.operators.ordering import top_rows, with_position
 from scorecellar.operators.quantiles import QUARTILES, quartile_table
-from scorecellar.operators.reshape import level_order, level_text, long_values, union_tagged
-from scorecellar.runtime import pin
+from scorecellar.operators.reshape import (
+    LEVEL_KEY,
+    level_order,
+    level_text,
+    long_levels,
+    long_values,
+    union_tagged,
+)
+from scorecellar.runtime import local_frame, pin
 
 # Sketch sizes: distinct counts have a standard error of 0.6%, and ranks err by about 0.1%.
 HLL_BITS = 15
@@ -38,6 +45,29 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def column_summary(
+    frame: DataFrame, numbers: Sequence[str], categories: Sequence[str], shown: int = 6
+) -> DataFrame:
+    """One row per ``column_name``: the :func:`numeric_summary`, or the commonest levels."""
+    levels = pin(long_levels(frame, categories).groupBy(*LEVEL_KEY).count())
+    rows, is_present = F.col("count"), level_text().isNotNull()
+    totals = levels.groupBy("dimension").agg(
+        F.sum(F.when(is_present, rows)).alias("n"),
+        F.sum(F.when(~is_present, rows)).alias("n_missing"),
+        F.nullifzero(F.count_if(is_present)).alias("n_levels"),
+    )
+    top = top_rows(levels.where(is_present), shown, [rows.desc(), *level_order()], ["dimension"])
+    listed = F.sort_array(F.collect_list(F.struct("position", level_text().alias("level"), rows)))
+    commonest = top.groupBy("dimension").agg(
+        listed["level"].alias("top_levels"), listed["count"].alias("top_counts")
+    )
+    names = local_frame(frame.sparkSession, zip(categories), "dimension string")
+    by_level = names.join(totals, "dimension", "left").join(commonest, "dimension", "left")
+    by_level = by_level.fillna(0, ["n", "n_missing"]).withColumnRenamed("dimension", "feature")
+    both = numeric_summary(frame, numbers).unionByName(by_level, allowMissingColumns=True)
+    return both.withColumnRenamed("feature", "column_name")
+
+
 def sketch_summary(
     frame: DataFrame, by: str, distinct: Mapping[str, str], ordered: str
 ) -> DataFrame:

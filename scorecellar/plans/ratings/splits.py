@@ -24,6 +24,11 @@ def _both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(tables, "source")
 
 
+def judge_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables by ``source``; a probe is ``held_out`` if the ratings know its user and movie."""
+    return hold_out_warm(_both_tables(spark, data_dir), F.col("source") == "probe_ratings", IDS)
+
+
 def _write_subsets(rows: DataFrame, flag: str, flagged: str, rest: str, store: Store) -> DataFrame:
     """Write the rows with and without ``flag`` as two tables, and return both, with ``subset``."""
     subsets = {flagged: rows.where(flag).drop(flag), rest: rows.where(~F.col(flag)).drop(flag)}
@@ -53,7 +58,7 @@ def holdout_cold_row_return(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep candidates with a known user and movie as ``holdout``, and add the rest to ``train``."""
-    judged = hold_out_warm(_both_tables(spark, data_dir), F.col("source") == "probe_ratings", IDS)
+    judged = judge_probes(spark, data_dir)
     stored = _write_subsets(judged, "held_out", "holdout", "train", Store.open(spark, output_dir))
     return stored.select(*_SOURCED, "subset")
 

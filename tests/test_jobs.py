@@ -10,8 +10,12 @@ import pytest
 from scorecellar import cli
 from scorecellar.jobs import rating_prediction, report_bundle, wine_comparison, wine_preparation
 from scorecellar.jobs.loading import lines_from_tables, load_rating_inputs, load_wine_inputs
+from scorecellar.jobs.rating_comparison import rating_model_comparison_job
 from scorecellar.jobs.wine_exploration_sql import WINE_EXPLORATION_JOB
+from scorecellar.jobs.wine_scoring import CLASSIFIERS, wine_scoring_job
+from scorecellar.jobs.working_set import rating_working_set_job
 from scorecellar.plans.ratings import study_sql as rating_sql
+from scorecellar.plans.ratings.effects_sql import EFFECTS_PREDICT
 from scorecellar.plans.ratings.study import DIMENSIONS
 from scorecellar.plans.wine import study_sql as wine_sql
 from scorecellar.sources.tables import MEASUREMENTS
@@ -115,11 +119,11 @@ def test_the_wine_study(spark, sample_dir, store):
     assert store.read("confusion").count() == 3 * test.quality.nunique() ** 2
 
 
-def test_the_bundle_resumes_from_loaded_inputs(spark, awkward_dir, store):
+def test_the_bundle_resumes_from_loaded_inputs(spark, awkward_dir, store, tmp_path):
     source = lines_from_tables(spark, awkward_dir)
     load_rating_inputs(source, store.folder("ratings"))
     load_wine_inputs(source, store.folder("wine"))
-    contents = report_bundle.run(unavailable, store).collect()
+    contents = report_bundle.study_report_bundle(spark, str(tmp_path), store.root).collect()
     written = {f"{row.study}/{row.table_name}" for row in contents if row.n_rows}
     assert written >= {
         "ratings/year_lists",
@@ -130,7 +134,76 @@ def test_the_bundle_resumes_from_loaded_inputs(spark, awkward_dir, store):
         "wine/train_selected",
         "wine/forest_model/trees",
         "wine/class_metrics",
+        "wine/knn_model/examples",
     }
+    split = store.read("ratings/split").select("line_id", "subset").toPandas()
+    working = rated_lines(awkward_dir).merge(split[split.subset != "holdout"])
+    summary = {row.column_name: row for row in store.read("ratings/working_summary").collect()}
+    assert summary["rating"][1:6] == (len(working), 0, *working.rating.quantile([0, 0.25, 0.5]))
+    assert summary["genre"].n_missing == (working.genre == "null").sum()
+    preview = store.read("ratings/working_preview").orderBy("position")
+    assert list(preview.select("line_id").toPandas().line_id) == sorted(working.line_id)[:6]
+    assert {"title", "genres", "rated_at"} <= set(preview.columns)
+    n_train = store.read("wine/train").count()
+    assert store.read("wine/color_counts").toPandas().n.sum() == n_train > 0
+
+
+def test_the_working_set(spark, awkward_dir, store):
+    result = rating_working_set_job(spark, awkward_dir, store.root)
+    summary = {row.column_name: row for row in result.collect()}
+    ratings, probes = table(awkward_dir, "ratings"), table(awkward_dir, "probe_ratings")
+    rows = pd.concat([ratings, probes[~brute_force.is_warm(probes, ratings)]])
+    rows = rows.merge(table(awkward_dir, "movies"), how="left")
+    assert len(summary) == 9 and {row.n + row.n_missing for row in summary.values()} == {len(rows)}
+
+    seconds = rows.epoch_s[rows.epoch_s.between(0, 253_402_300_799)]
+    low, q1, median, q3, high = seconds.quantile([0, 0.25, 0.5, 0.75, 1])
+    assert summary["rated_at"][3:9] == pytest.approx((low, q1, median, seconds.mean(), q3, high))
+    counts = sorted(rows.title.value_counts().items(), key=lambda p: (-p[1], p[0].encode()))
+    assert summary["title"][8:] == (None, len(counts), *map(list, zip(*counts[:6])))
+    preview = store.read("working_preview").orderBy("position").select("rating_id").toPandas()
+    assert list(preview.rating_id) == sorted(ratings.rating_id)[:6]
+
+
+def test_stored_models_score_raw_files(spark, sample_dir, store):
+    found = wine_scoring_job(spark, sample_dir, store.root).toPandas()
+    train = brute_force.prepared(table(sample_dir, "wines")).dropna(subset="quality")
+    wines = parsed_wines(sample_dir)
+    rows = wines.merge(found.drop(columns="quality"))
+    assert len(rows) == len(wines) == len(found)
+    linear = brute_force.least_squares(train.dropna(subset=brute_force.TEN), rows)
+    assert np.allclose(rows.linear_prediction, linear, equal_nan=True)
+
+    complete = rows.dropna(subset=brute_force.TWELVE)
+    assert {rows[f"{name}_prediction"].count() for name in CLASSIFIERS} == {len(complete)}
+    votes = brute_force.nearest_vote(train.dropna(subset=brute_force.TWELVE), complete, 7)
+    assert (complete.knn_prediction == votes).all()
+    labelled = complete.dropna(subset="quality")
+    accuracy = {row.model: row.accuracy for row in store.read("scores/accuracy").collect()}
+    for name in CLASSIFIERS:
+        assert accuracy[name] == (labelled[f"{name}_prediction"] == labelled.quality).mean()
+    guessing = (labelled.quality == train.quality.mode()[0]).mean()
+    assert min(accuracy["tree"], accuracy["forest"]) >= guessing + 0.07
+
+
+def test_the_rating_model_comparison(spark, tiny_dir, store):
+    found = rating_model_comparison_job(spark, tiny_dir, store.root).toPandas()
+    train = brute_force.rated(table(tiny_dir, "ratings")).set_index("rating_id").rating
+    rows = sql_frame(EFFECTS_PREDICT, tiny_dir).merge(found)
+    assert len(rows) == len(found) == len(table(tiny_dir, "probe_ratings"))
+    assert np.allclose(rows.effects_prediction, rows.prediction, equal_nan=True)
+    assert np.allclose(rows.knn_prediction, [train[ids].mean() for ids in rows.neighbor_ids])
+    assert (rows.neighbor_ids.map(len) == rows.best_k).all()
+    assert rows.forest_prediction.between(train.min(), train.max()).all()
+
+    errors = store.read("fold_errors").toPandas()
+    assert errors.rmse.count() == 5 * (11 + 3)
+    means = errors.groupby(["setting", "value"]).rmse.mean()
+    assert set(zip(rows.best_k, rows.best_mtry)) == {(means["k"].idxmin(), means["mtry"].idxmin())}
+    tested = store.read("test_errors").toPandas().set_index("model")
+    scored = brute_force.rated(found).dropna()
+    assert tested.rmse["knn"] == pytest.approx(rmse(scored.knn_prediction - scored.rating))
+    assert list(tested.index[tested.best]) == [tested.rmse.idxmin()] != ["mean"]
 
 
 def test_the_command_line_reads_text_files(spark, sample_dir, tmp_path, store, capsys):
