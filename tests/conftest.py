@@ -10,13 +10,18 @@ from scorecellar.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that retries a failed task once, in a time zone where depending on it shows."""
     session = (
         SparkSession.builder.master("local[*,2]")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "4g")
+        # Tests are thousands of tiny jobs, which never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
