@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +12,7 @@ from scorecellar.models.effects.model import fit_effects
 from scorecellar.operators.splits import stratified_folds, warm_holdout
 from scorecellar.plans.ratings.study import IDS, rated
 from scorecellar.runtime import concurrently, pin, pin_measured, scratch, shared_folder
-from tests.support import assert_rows
-
-
-def failing_once(frame: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt dies after delivering some of them."""
-
-    def deliver(batches):
-        for batch in batches:
-            yield batch.slice(0, 50)
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("executor lost")
-            yield batch.slice(50)
-
-    return frame.mapInArrow(deliver, frame.schema)
+from tests.support import assert_rows, failing_once
 
 
 def cluster_session(configured_folder: str | None) -> SimpleNamespace:
