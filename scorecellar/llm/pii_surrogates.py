@@ -68,26 +68,27 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     suspects = packed.where(suspect).withColumn("names", name_words(F.col("text")))
 
     seen = suspects.select("row_key", "names", F.posexplode_outer(found).alias("place", "mention"))
-    mentions = pin(_describe(seen, key)).where("valid")
-    entities = mentions.groupBy("entity").agg(F.min(F.struct("kind", "shape")).alias("form"))
-    surrogates = Lookup.of(_assign_surrogates(entities.select("entity", "form.*"), key), "entity")
+    mentions = pin(_describe(seen, key))
+    form = F.min(F.struct("kind", "shape")).alias("form")
+    entities = mentions.where("valid").groupBy("entity").agg(form).select("entity", "form.*")
+    surrogates = Lookup.of(_assign_surrogates(entities, key), "entity")
 
-    replacement = F.struct("place", _render(F.col("surrogate")).alias("text"))
+    text = F.when(F.col("valid"), _render(F.col("surrogate"))).alias("text")
     replacements = (
-        surrogates.join(mentions, "inner")
+        surrogates.join(mentions)
         .groupBy("row_key")
         .agg(
-            F.map_from_entries(F.collect_set(replacement)).alias("by_place"),
-            F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.sort_array(F.collect_set(F.struct("place", text))).text.alias("in_order"),
+            F.sort_array(F.collect_set(F.when(F.col("valid"), F.col("kind")))).alias("kinds"),
         )
     )
-    fillers = F.transform(found, lambda own, place: F.coalesce(F.col("by_place")[place], own))
+    fillers = F.zip_with(found, "in_order", lambda own, new: F.coalesce(new, own))
     no_kinds = F.array().cast("array<string>")
     rewritten = unpack(
-        suspects.join(replacements, "row_key", "left"),
+        suspects.join(replacements, "row_key"),
         text=_weave(F.split("text", pattern), fillers),
-        n_replaced=F.coalesce(F.array_size(F.map_keys("by_place")), F.lit(0)),
-        kinds=F.coalesce("kinds", no_kinds),
+        n_replaced=F.size(F.array_compact("in_order")),
+        kinds=F.col("kinds"),
     )
     return rewritten.union(unpack(packed.where(~suspect), n_replaced=F.lit(0), kinds=no_kinds))
 

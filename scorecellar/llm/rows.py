@@ -36,8 +36,10 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def first_of_each(packed: DataFrame, key: str) -> DataFrame:
     """Of the packed rows with one ``key``, that with the smallest id; null ids come last.
 
-    Spark drops all but one row of a key in every task before it shuffles them.
+    Of rows that also share their id, the other columns pick one repeatably. Spark drops all but one
+    row of a key in every task before it shuffles them.
     """
-    order = F.col("row.doc_id").asc_nulls_last()
-    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    order = F.col("row.doc_id").asc_nulls_last(), F.xxhash64(other_columns, "row.text")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return packed.withColumn("place", place).where(F.col("place") == 1).drop("place")
