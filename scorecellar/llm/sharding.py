@@ -64,8 +64,9 @@ def assign_shards(
         point=F.array(*(_coordinate(rows, name) for name in dimensions)),
         tie=F.xxhash64("doc_id", "size", *dimensions),
         weight=F.coalesce("size", F.lit(0)).cast("long"),
-        node=F.lit(0),
     )
+    # All rows start at node 0. A literal would turn the first join on it into a nested loop.
+    placed = placed.withColumn("node", F.col("tie").bitwiseAND(0).cast("int"))
     axes = range(len(dimensions))
     total = F.coalesce(F.sum("weight"), F.lit(0)).alias("bytes")
     whole = placed.agg(total, *_extents(axes)).first()
