@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -12,7 +13,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from scorecellar.plans.ratings.study import IDS
-from scorecellar.sources.tables import SCHEMAS
 
 
 @contextmanager
@@ -43,8 +43,9 @@ def failing_once(frame: DataFrame) -> DataFrame:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of DuckDB SQL over a folder of input tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
