@@ -21,10 +21,13 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
-# Forms of address that announce a name: English, German, French, Spanish.
-TITLES = (
-    "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra"
-).split()
+# Forms of address that announce a name: English, German, French, Spanish, Russian, Greek.
+FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Госпожа Κυρία".split()
+MALE_TITLES = "Mr Herr Herrn Monsieur Señor Sr Господин Κύριος".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
+
+# Words that end an English street address.
+STREET_TYPES = "Street Avenue Road Lane Boulevard St Ave Rd Blvd".split()
 
 # Endings of Cyrillic and Greek family names that show the bearer's gender.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης η ας α".split()
@@ -77,6 +80,8 @@ class Kind:
 
 _HEX = r"\p{XDigit}{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_STREET_TYPE = f" (?:{'|'.join(STREET_TYPES)})"
+_UNLISTED_NAME = Kind(tail=f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})")
 
 KINDS = {
     "email": Kind(
@@ -85,6 +90,8 @@ KINDS = {
     ),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     "ipv6": Kind(rf"(?:{_HEX}:){{7}}{_HEX}|\p{{XDigit}}{{4}}:(?:{_HEX}:){{0,5}}(?::{_HEX}){{1,6}}"),
+    "mac_address": Kind(r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
+    "street": Kind(rf"\d{{1,5}}+(?: \p{{Lu}}\p{{Ll}}++){{1,3}}{_STREET_TYPE}", tail=_STREET_TYPE),
     "card": Kind(
         r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
         grouped=True,
@@ -108,7 +115,9 @@ KINDS = {
     ),
     "secret": Kind(),
     "given_name": Kind(),
-    "family_name": Kind(tail=f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})"),
+    "female_name": _UNLISTED_NAME,
+    "male_name": _UNLISTED_NAME,
+    "family_name": _UNLISTED_NAME,
 }
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
@@ -141,23 +150,49 @@ def may_have_entities(text: Column) -> Column:
 
 def name_words(text: Column) -> Column:
     """The words of all names in a text that follow a title, or begin with a known given name."""
-    people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    return F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(r"\p{L}{2,}"), 0))
+    return _captured_words(text, _PERSON)
+
+
+def gendered_names(text: Column, names: Column) -> Column:
+    """The ``female`` and ``male`` given names that a title shows; null if there are no ``names``."""
+
+    def after(titles: list[str]) -> Column:
+        address = rf"{_START}(?:{'|'.join(titles)})\.? (?:{_TITLE}){{0,2}}+"
+        return _in_capitals(_captured_words(text, f"{address}({_NAME})(?= {_NAME})"))
+
+    found = F.struct(after(FEMALE_TITLES).alias("female"), after(MALE_TITLES).alias("male"))
+    return F.when(F.size(names) > 0, found)
 
 
 def mention_pattern(names: Column) -> Column:
-    """A pattern for all mentions in one text. Its ``names`` also match alone, and in capitals."""
-    spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    alternatives = F.concat_ws("|", F.lit(_STRUCTURED), spellings)
+    """A pattern for all mentions in one text. Its ``names`` also match alone, and in capitals.
+
+    In a text with names, so does every listed given name. Left in place, it could be mistaken for
+    the person who gets it as a surrogate.
+    """
+    listed = "|".join(f"{name}|{name.upper()}" for name in ALL_GIVEN_NAMES)
+    spellings = names, _in_capitals(names), F.when(F.size(names) > 0, listed)
+    alternatives = F.concat_ws("|", F.lit(_STRUCTURED), *spellings)
     return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column, names: Column) -> Column:
+def kind_of(mention: Column, names: Column, gendered: Column) -> Column:
     """The key in ``KINDS`` of something that :func:`mention_pattern` matched."""
     patterned = {name: kind.pattern for name, kind in KINDS.items() if kind.pattern}
     is_name = F.exists(names, lambda name: F.upper(name) == F.upper(mention))
     return F.coalesce(
         *(F.when(mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in patterned.items()),
         F.when(F.lower(mention).isin([name.lower() for name in ALL_GIVEN_NAMES]), "given_name"),
+        F.when(F.array_contains(gendered.female, F.upper(mention)), "female_name"),
+        F.when(F.array_contains(gendered.male, F.upper(mention)), "male_name"),
         F.when(is_name, "family_name").otherwise("secret"),
     )
+
+
+def _captured_words(text: Column, pattern: str) -> Column:
+    captured = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), " ")
+    return F.array_distinct(F.regexp_extract_all(captured, F.lit(r"\p{L}{2,}"), 0))
+
+
+def _in_capitals(words: Column) -> Column:
+    return F.transform(words, lambda word: F.upper(word))

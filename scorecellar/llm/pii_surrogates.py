@@ -22,6 +22,7 @@ from scorecellar.llm.pii_entities import (
     GIVEN_NAMES,
     KINDS,
     Kind,
+    gendered_names,
     kind_of,
     may_have_entities,
     mention_pattern,
@@ -45,6 +46,12 @@ PLACEHOLDERS = {
     "H": (None, "0123456789abcdef", "0123456789abcdef"),
 }
 
+# How an invented given name ends, by its kind and the placeholder of its script.
+NAME_ENDINGS = {
+    "female_name": {"L": "ia", "C": "ия", "G": "ια"},
+    "male_name": {"L": "on", "C": "ан", "G": "ος"},
+}
+
 # An entity whose shape has no free value after this many draws gets one more character.
 DRAWS_PER_LENGTH = 16
 
@@ -54,10 +61,11 @@ _SIGNIFICANT = r"[\p{L}\p{N}]"
 def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced`` and the ``kinds`` replaced.
 
-    Finds e-mail and IP addresses, phone, card, bank account and social security numbers, access
-    keys, assigned passwords, and names. Numbers with wrong check digits are left alone, as is all
-    other text; null stays null. Repeated rows and rows without an id are rewritten like any other.
-    The same corpus and ``key`` always give the same result.
+    Finds e-mail, IP, MAC and street addresses, phone, card, bank account and social security
+    numbers, access keys, assigned passwords, and names. A given name's gender is known from a list
+    or from its title. Numbers with wrong check digits are left alone, as is all other text; null
+    stays null. Repeated rows and rows without an id are rewritten like any other. The same corpus
+    and ``key`` always give the same result.
 
     Documents without a mention are not shuffled.
     """
@@ -67,10 +75,14 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     found = F.regexp_extract_all("text", pattern, 0)
     suspects = packed.where(suspect).withColumn("names", name_words(F.col("text")))
 
-    seen = suspects.select("row_key", "names", F.posexplode_outer(found).alias("place", "mention"))
+    seen = suspects.withColumn("gendered", gendered_names(F.col("text"), F.col("names"))).select(
+        "row_key", "names", "gendered", F.posexplode_outer(found).alias("place", "mention")
+    )
     mentions = pin(_describe(seen, key))
-    form = F.min(F.struct("kind", "shape")).alias("form")
-    entities = mentions.where("valid").groupBy("entity").agg(form).select("entity", "form.*")
+    # A name keeps the gender that any of its mentions shows.
+    form = F.min(F.struct(F.col("kind") == "family_name", "kind", "shape")).alias("form")
+    forms = mentions.where("valid").groupBy("entity").agg(form)
+    entities = forms.select("entity", "form.kind", "form.shape")
     surrogates = Lookup.of(_assign_surrogates(entities, key), "entity")
 
     text = F.when(F.col("valid"), _render(F.col("surrogate"))).alias("text")
@@ -124,7 +136,7 @@ def _describe(seen: DataFrame, key: bytes) -> DataFrame:
     without_small = F.regexp_replace("body", r"[\p{L}\p{N}&&\P{Lu}]", "a")
     value = F.col("value")
     return (
-        seen.withColumn("kind", kind_of(F.col("mention"), F.col("names")))
+        seen.withColumn("kind", kind_of(F.col("mention"), F.col("names"), F.col("gendered")))
         .withColumns({"head": head, "body": body, "tail": tail})
         .withColumn("value", F.lower(F.regexp_replace("body", separators, F.lit(""))))
         .select(
@@ -153,12 +165,27 @@ def _shape(value: Column, key: bytes) -> Column:
     octet_shapes = F.lit(["N", "ND", "1DD"])
     octets = F.transform(F.split(value, r"\."), lambda octet: octet_shapes[F.length(octet) - 1])
     kind, is_hex = F.col("kind"), value.rlike("^[0-9a-f:]+$") & value.rlike("[a-f:]")
+    plain = F.array_join(F.transform(F.split(value, ""), placeholder), "")
     return (
         F.when(kind == "given_name", _other_given_name(key)[value])
         .when(kind == "ipv4", F.array_join(octets, "."))
         .when(kind.isin("ipv6", "secret") & is_hex, F.regexp_replace(value, "[^:]", "H"))
-        .otherwise(F.array_join(F.transform(F.split(value, ""), placeholder), ""))
+        .when(kind == "mac_address", F.regexp_replace(value, "[^:]", "H"))
+        .when(kind == "street", F.regexp_replace(plain, "^D", "N"))
+        .when(kind.isin(*NAME_ENDINGS) & (F.col("tail") == ""), _with_name_ending(plain))
+        .otherwise(plain)
+    )
+
+
+def _with_name_ending(shape: Column) -> Column:
+    """The shape of a name of three letters or more, ending as the row's ``kind`` of name does."""
+    endings = ",".join(
+        f"{kind}{script * 3}:{ending}"
+        for kind, by_script in NAME_ENDINGS.items()
+        for script, ending in by_script.items()
     )
+    ending = F.str_to_map(F.lit(endings))[F.concat("kind", F.right(shape, F.lit(3)))]
+    return F.coalesce(F.regexp_replace(shape, F.lit("..$"), ending), shape)
 
 
 def _other_given_name(key: bytes) -> Column:
@@ -181,8 +208,8 @@ def _draw() -> Column:
         pick = F.pmod(F.xxhash64("entity", "attempt", place), F.length(alphabet)).cast("int")
         return F.coalesce(F.substr(alphabet, pick + 1, F.lit(1)), character)
 
-    last = F.regexp_extract("shape", "([A-Z])[^A-Z]*$", 1)
-    widened = F.concat("shape", F.repeat(last, (F.col("attempt") / DRAWS_PER_LENGTH).cast("int")))
+    repeated = F.repeat(F.lit("$0"), (F.col("attempt") / DRAWS_PER_LENGTH).cast("int") + 1)
+    widened = F.regexp_replace("shape", F.lit("[A-Z](?=[^A-Z]*+$)"), repeated)
     return F.array_join(F.transform(F.split(widened, ""), fill), "")
 
 
