@@ -6,7 +6,8 @@ the item itself has leaked. A second pass cuts out the passages around possible
 join those passages to items, and Smith-Waterman alignment scores each such pair.
 
 Only Bloom filters of bounded size are broadcast, so the benchmark may be of any size, and documents
-without a seed are not shuffled.
+without a seed are not shuffled. Long items are compared in overlapping parts, each only with the
+words around its own seeds, so no alignment grows with the length of an item or a document.
 """
 
 import math
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecellar.llm.alignment import MATCH, align
@@ -28,7 +29,10 @@ from scorecellar.llm.words import Words
 from scorecellar.operators.lookup import Lookup
 from scorecellar.runtime import pin, pin_measured
 
-_PASSAGE = "row_key string, first long, codes array<int>, grams array<long>"
+_PASSAGE = "row_key string, first long, codes array<int>, grams array<long>, places array<int>"
+
+# A copy with more than two added words for each of the item's would score below zero.
+_MAX_STRETCH = 3
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,9 @@ class LeakRules:
     An alignment is a leak if it is worth ``min_share`` of its item in equal words, but at least
     ``min_words``; ``sure_words`` suffice for any item. Items shorter than ``min_words`` cannot be
     told from chance, and never leak.
+
+    An item of more than ``part_words`` is covered by parts of that length, which overlap by half.
+    It leaks if one of them does.
     """
 
     seed_words: int = 3
@@ -48,41 +55,41 @@ class LeakRules:
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    part_words: int = 256
+
+    def __post_init__(self) -> None:
+        if self.part_words < 2 * max(self.seed_words, self.min_words):
+            raise ValueError("part_words must be at least twice seed_words and min_words")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The best alignment of each document with each item (``item_id``, ``text``) that it leaks.
 
     Returns the document's ``row_key``, ``item_id``, ``score`` (1 for a whole, exact copy), and the
-    words ``start`` to before ``end`` of the document, counted from 0. Case and punctuation are
-    ignored. Null and empty texts match nothing, and repeated rows of either table count once.
+    words ``start`` to before ``end`` of the document, counted from 0. A long item scores the mean
+    of its parts, those that do not leak counting 0, and spans all that do.
+
+    Case and punctuation are ignored. Null and empty texts match nothing, and repeated rows of
+    either table count once.
     """
-    spark = docs.sparkSession
-    encode = text_function(
-        spark, partial(_encode_items, rules.seed_words), "words array<long>, grams array<long>"
-    )
-    encoded = with_fields(benchmark.select("item_id", "text").distinct(), encode("text"))
-    items, measured = pin_measured(
-        encoded.where(F.size("words") >= max(rules.min_words, rules.seed_words)).select(
-            F.xxhash64("text", "item_id").alias("item"), "item_id", "words", "grams"
-        ),
+    parts, measured = pin_measured(
+        _item_parts(benchmark, rules),
         words=F.coalesce(F.sum(F.size("words")), F.lit(0)),
         longest=F.coalesce(F.max(F.size("words")), F.lit(1)),
     )
-    seeds = Lookup.of(_rare_seeds(docs, items, measured["words"], rules), "gram")
-    sieve = spark.sparkContext.broadcast(BloomFilter.of(seeds.table, "gram", measured["words"]))
+    seeds = Lookup.of(_rare_seeds(docs, parts, measured["words"], rules), "gram")
+    sieve = BloomFilter.of(seeds.table, "gram", measured["words"])
+    shared_sieve = docs.sparkSession.sparkContext.broadcast(sieve)
 
-    # A copy with more than two added words for each of the item's would score below zero.
-    cut = partial(_cut_passages, sieve, rules.seed_words, 3 * measured["longest"])
+    cut = partial(_cut_passages, shared_sieve, rules.seed_words, _MAX_STRETCH * measured["longest"])
     keyed = docs.select(row_key().alias("row_key"), "text")
     passages = pin(flat_map_texts(keyed, cut, _PASSAGE).dropDuplicates(["row_key", "first"]))
 
-    seen = passages.select("row_key", "first", F.explode(F.array_distinct("grams")).alias("gram"))
-    pairs = pin(seeds.join(seen, "inner").select("row_key", "first", "item").distinct())
-    codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int")).alias("needle")
-    needles = Lookup.of(items.select("item", "item_id", codes), "item")
-    both = needles.join(pairs.join(passages, ["row_key", "first"]), "inner", keys=pairs)
-    return pin(_best_alignments(both, rules))
+    pairs = pin(_seeded_pairs(passages, seeds))
+    codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))
+    needles = Lookup.of(parts.withColumn("needle", codes).drop("words", "grams"), "part")
+    both = needles.join(_around_seeds(pairs, passages), "inner", keys=pairs)
+    return pin(_by_item(_leaking_parts(both, rules)))
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -115,9 +122,37 @@ def drop_contaminated(
     return unpack(pack(docs, row_key=row_key()).join(leaks, "row_key", "left_anti"))
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, n_words: int, rules: LeakRules) -> DataFrame:
-    """Pairs of ``gram`` and ``item``. An n-gram with a word that the corpus lacks is no seed."""
-    vocabulary = BloomFilter.of(items.select(F.explode("words").alias("word")), "word", n_words)
+def _item_parts(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The ``words`` and ``grams`` of each distinct ``part`` of an ``item``.
+
+    It stands for ``copies`` of the item's ``n_parts``.
+    """
+    work = partial(_encode_items, rules.seed_words)
+    encode = text_function(benchmark.sparkSession, work, "words array<long>, grams array<long>")
+    items = with_fields(benchmark.select("item_id", "text").distinct(), encode("text"))
+
+    def part_at(start: Column) -> Column:
+        lengths = {"words": rules.part_words, "grams": rules.part_words - rules.seed_words + 1}
+        return F.struct(*(F.slice(name, start, n).alias(name) for name, n in lengths.items()))
+
+    last = F.greatest(F.size("words") - rules.part_words + 1, F.lit(1))
+    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(rules.part_words // 2)), F.array(last))
+    return (
+        items.where(F.size("words") >= max(rules.min_words, rules.seed_words))
+        .withColumns({"item": F.xxhash64("text", "item_id"), "n_parts": F.size(starts)})
+        .select("item", "item_id", "n_parts", F.inline(F.transform(starts, part_at)))
+        .groupBy("item", "item_id", "n_parts", "words", "grams")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("part", F.xxhash64("item", "words"))
+    )
+
+
+def _rare_seeds(docs: DataFrame, parts: DataFrame, n_words: int, rules: LeakRules) -> DataFrame:
+    """Each ``gram`` that seeds a ``part``, and how far a copy of that part can ``reach`` from it.
+
+    An n-gram with a word that the corpus lacks is no seed.
+    """
+    vocabulary = BloomFilter.of(parts.select(F.explode("words").alias("word")), "word", n_words)
     count = partial(_count_words, docs.sparkSession.sparkContext.broadcast(vocabulary))
     counted = flat_map_texts(docs.select("text"), count, "word long, count long")
     counts, corpus = pin_measured(
@@ -126,24 +161,48 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, n_words: int, rules: LeakRule
     frequency = (F.col("count") / (corpus["words"] or 1)).alias("frequency")
     frequencies = Lookup.of(counts.select("word", frequency), "word")
 
-    grams = items.select("item", "words", F.posexplode("grams").alias("at", "gram"))
+    reach = (_MAX_STRETCH * F.size("words")).alias("reach")
+    grams = parts.select("part", reach, "words", F.posexplode("grams").alias("at", "gram"))
     its_words = F.explode(F.slice("words", F.col("at") + 1, rules.seed_words)).alias("word")
     possible = (
-        frequencies.join(grams.select("item", "at", "gram", its_words), "inner")
-        .groupBy("item", "at", "gram")
+        frequencies.join(grams.select("part", "reach", "at", "gram", its_words), "inner")
+        .groupBy("part", "reach", "at", "gram")
         .agg(F.count("*").alias("known"), F.round(F.sum(F.log("frequency")), 6).alias("log_chance"))
         .where(F.col("known") == rules.seed_words)
     )
     shared = grams.groupBy("gram").count().where(F.col("count") > 1)
     weighed = Lookup.of(shared, "gram").join(possible, keys=grams)
     log_chance = F.col("log_chance") + F.log(F.coalesce("count", F.lit(1)))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy(log_chance))
+    rank = F.percent_rank().over(Window.partitionBy("part").orderBy(log_chance))
     rare = (log_chance <= math.log(rules.max_chance)) | (F.col("rank") <= 0.25)
-    return weighed.withColumn("rank", rank).where(rare).select("gram", "item").distinct()
+    return weighed.withColumn("rank", rank).where(rare).select("gram", "part", "reach").distinct()
+
+
+def _seeded_pairs(passages: DataFrame, seeds: Lookup) -> DataFrame:
+    """Passages and parts that share seeds. A copy lies from word ``low`` to before ``high``."""
+    seen = passages.select("row_key", "first", F.inline(F.arrays_zip("grams", "places")))
+    place, reach = F.col("place"), F.col("reach")
+    low = F.greatest(F.min(place - reach), F.lit(0))
+    return (
+        seeds.join(seen.toDF("row_key", "first", "gram", "place"), "inner")
+        .groupBy("row_key", "first", "part")
+        .agg(low.alias("low"), F.max(place + reach).alias("high"))
+    )
+
+
+def _around_seeds(pairs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each pair with only those ``codes`` of its passage in which a copy can lie."""
+    low, high = F.col("low"), F.col("high")
+    return pairs.join(passages, ["row_key", "first"]).select(
+        "row_key",
+        "part",
+        (F.col("first") + low).alias("first"),
+        F.slice("codes", low + 1, high - low).alias("codes"),
+    )
 
 
-def _best_alignments(pairs: DataFrame, rules: LeakRules) -> DataFrame:
-    """Align each item's ``needle`` with a passage's ``codes``, and keep the leaks."""
+def _leaking_parts(pairs: DataFrame, rules: LeakRules) -> DataFrame:
+    """Align each part's ``needle`` with a passage's ``codes``, and keep a document's best leak."""
     aligner = F.arrow_udf(_align, "score long, start long, end long").asNondeterministic()
     equal_words, length = F.col("best.score") / MATCH, F.size("needle")
     large_share = equal_words >= F.greatest(length * rules.min_share, F.lit(rules.min_words))
@@ -151,8 +210,20 @@ def _best_alignments(pairs: DataFrame, rules: LeakRules) -> DataFrame:
     return (
         pairs.withColumn("best", aligner("needle", "codes"))
         .where(large_share | (equal_words >= rules.sure_words))
-        .groupBy("row_key", "item_id")
+        .groupBy("row_key", "item_id", "item", "n_parts", "part", "copies")
         .agg(F.max(F.struct((equal_words / length).alias("score"), *edges)).alias("leak"))
+    )
+
+
+def _by_item(leaking_parts: DataFrame) -> DataFrame:
+    """Put the parts of each item together. Of items that share an id, the best is kept."""
+    score = F.sum(F.col("leak.score") * F.col("copies")) / F.max("n_parts")
+    edges = F.min("leak.start").alias("start"), F.max("leak.end").alias("end")
+    return (
+        leaking_parts.groupBy("row_key", "item_id", "item")
+        .agg(F.struct(score.alias("score"), *edges).alias("leak"))
+        .groupBy("row_key", "item_id")
+        .agg(F.max("leak").alias("leak"))
         .select("row_key", "item_id", "leak.*")
     )
 
@@ -192,6 +263,7 @@ def _cut_passages(sieve: Broadcast, seed_words: int, reach: int, chunk: pa.Recor
         start - words.first[text],
         to_lists(codes.astype(np.int32), end - start),
         to_lists(grams.view(np.int64), seeds),
+        to_lists((positions - np.repeat(start, seeds)).astype(np.int32), seeds),
     ]
 
 

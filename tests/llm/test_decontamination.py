@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorecellar.llm.alignment import GAP, MATCH, MISMATCH, align
-from scorecellar.llm.decontamination import drop_contaminated, leak_report
+from scorecellar.llm.decontamination import LeakRules, drop_contaminated, leak_report
 from scorecellar.runtime import local_frame
 from tests.llm.corpora import assert_carried, documents, prose
 
@@ -56,6 +56,27 @@ def test_copies_are_found_however_edited_or_widespread(spark, as_if_large):
     assert len(found) == len(rows) and found[3].score == 0
 
 
+def test_a_very_long_item_leaks_whole_or_by_any_excerpt(spark):
+    book, question, chant = prose(1002, 60_000).split(), prose(1003, 20), "hey ho hum " * 10_000
+    # The excerpts lie at both ends of the item, and across the borders of its parts.
+    excerpts = {start: " ".join(book[start : start + 16]) for start in (0, 120, 248, 59_984)}
+    inserts = excerpts | {1: " ".join(book), 2: question, 3: "", 4: chant}
+    rows = [(n, f"{prose(n, 900)} {insert} {prose(~n, 50)}") for n, insert in inserts.items()]
+    benchmark = local_frame(spark, [(7, " ".join(book)), (8, question), (9, chant)], ITEMS)
+    found = {row.doc_id: row for row in leak_report(documents(spark, rows), benchmark).collect()}
+
+    spans = {n: (row.item_id, row.start, row.end) for n, row in found.items() if row.contaminated}
+    assert spans.pop(4)[0] == 9
+    assert spans == dict.fromkeys(excerpts, (7, 900, 916)) | {1: (7, 900, 60_900), 2: (8, 900, 920)}
+    assert found[1].score == found[2].score == found[4].score == 1
+    assert all(0 < found[start].score < 0.001 for start in excerpts)
+
+
+def test_parts_must_be_long_enough_to_leak():
+    with pytest.raises(ValueError, match="part_words"):
+        LeakRules(part_words=10)
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     far_end = " ".join(prose(4, 250_000).split()[-20:])
     items = [(None, prose(1, 20)), (1, far_end), (1, far_end), (2, None), (3, ""), (4, "12 345")]
