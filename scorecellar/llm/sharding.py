@@ -52,8 +52,10 @@ def assign_shards(
     or such a group.
 
     Numeric dimensions are measured on a log scale, where null and NaN lie at 0; others, null
-    included, are categories. A value that many rows share is divided by a hash of the id. Repeated
-    rows share a shard and get a slot each. A null size is 0. With few rows, shards may stay empty.
+    included, are categories. A value that many rows share is divided by a hash of the id. Rows
+    equal in id, size and dimensions get a slot each, and share a shard unless they are too large
+    for one; then their places in the input divide them. A null size is 0. With few rows, shards may
+    stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -72,6 +74,7 @@ def assign_shards(
     whole = placed.agg(total, *_extents(axes)).first()
     shards = shards or max(1, math.ceil(whole.bytes / target_bytes))
     shard_bytes = whole.bytes / shards
+    placed = _tell_repeats_apart(placed, shard_bytes)
     if together is not None:
         placed = _gather_groups(placed, together, shard_bytes)
     placed = placed.withColumn("point", _on_grid(whole.lows, whole.highs))
@@ -113,6 +116,18 @@ def _on_grid(lows: list[float | None], highs: list[float | None]) -> Column:
     return F.array(*cells)
 
 
+def _tell_repeats_apart(placed: DataFrame, max_bytes: float) -> DataFrame:
+    """Give a ``tie`` of its own to each of the equal rows that together would overfill a shard."""
+    overfull = ((F.count("*") > 1) & (F.sum("weight") > max_bytes)).alias("overfull")
+    heavy = Lookup.of(placed.groupBy("tie").agg(overfull).where("overfull").select("tie"), "tie")
+    if not heavy.size_bytes:
+        return placed
+    # Stored, so that every later pass sees the same serial numbers.
+    own_tie = F.xxhash64("tie", F.monotonically_increasing_id())
+    repeats = pin(heavy.join(placed, "left_semi").withColumn("tie", own_tie))
+    return heavy.join(placed, "left_anti").unionByName(repeats)
+
+
 def _gather_groups(placed: DataFrame, together: str, max_bytes: float) -> DataFrame:
     """Move all rows of each light group onto one of them, so that no cut can part them."""
     grouped = placed.withColumn("group", F.xxhash64(F.col("row")[together]))

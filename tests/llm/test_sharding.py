@@ -29,6 +29,17 @@ def test_hot_values_and_heavy_groups_are_divided_but_light_groups_are_not(spark)
     assert_gapless(found.groupby("shard"))
 
 
+@pytest.mark.parametrize("doc_id", [None, 1])
+def test_one_row_repeated_over_a_third_of_the_table_is_divided(spark, doc_id):
+    rows = [(doc_id, 500, 50)] * 2000 + [(n, n % 997, 1 + n % 99) for n in range(4000)]
+    frame = local_frame(spark, rows, "doc_id long, n long, size long")
+    shards = assign_shards(frame, ["n"], shards=8).toPandas().groupby("shard")
+    sizes = shards["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.02 * sizes.min()
+    assert shards.size().sum() == len(rows)
+    assert_gapless(shards)
+
+
 def test_leaves_are_boxes_of_the_target_size(spark, as_if_large, tmp_path):
     rows = [(20 * x + y, 1000 + x, 1000.0 + y, 10) for x in range(20) for y in range(20)]
     frame = local_frame(spark, rows, "doc_id long, x long, y double, size long")
