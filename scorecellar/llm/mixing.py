@@ -22,9 +22,13 @@ Weigh = Callable[[DataFrame], DataFrame]
 
 
 def sizes_in_words(docs: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id``, ``source`` and ``size``: words between ASCII white space."""
+    """A stored table of ``doc_id``, ``source`` and ``size``: words between ASCII white space.
+
+    Its ``text_hash`` tells apart the rows that have no id.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(f"[^{BLANKS}]+")), F.lit(0))
-    return pin(docs.select("doc_id", "source", words.cast("long").alias("size")))
+    size, text_hash = words.cast("long").alias("size"), _text_hash(docs).alias("text_hash")
+    return pin(docs.select("doc_id", "source", size, text_hash))
 
 
 def listed_weights(weights: Mapping[str | None, float]) -> Weigh:
@@ -64,7 +68,7 @@ class Mixture:
             raise ValueError(f"the mixture was planned for the budgets {self.budgets}")
         planned = self.thresholds.table.where(F.col("budget") == budget)
         thresholds = Lookup(planned, "source", self.thresholds.size_bytes)
-        packed = pack(rows, source=F.col("source"), key=_draw(self.seed))
+        packed = pack(rows, source=F.col("source"), key=_draw(rows, self.seed))
         copies = F.col("epochs") + (F.col("key") <= F.col("cut")).cast("int")
         return unpack(
             thresholds.join(packed),
@@ -75,7 +79,8 @@ class Mixture:
 
     def take(self, rows: DataFrame, budget: float = 1.0) -> DataFrame:
         """The mixed corpus: each row, unchanged, as often as it is taken."""
-        assigned = self.assign(pack(rows, doc_id=F.col("doc_id"), source=F.col("source")), budget)
+        keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "text_hash": _text_hash(rows)}
+        assigned = self.assign(pack(rows, **keys), budget)
         return unpack(assigned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
@@ -93,10 +98,10 @@ def plan_mixture(
     then meets its target to within half a document.
 
     Null is a source like any other, and a null size is 0. A source of size 0 gives nothing. Rows of
-    one source with the same id, or with none, are taken equally often.
+    one source with the same id are taken equally often. Rows without an id are drawn by their text.
     """
     size = F.coalesce("size", F.lit(0)).cast("long")
-    rows = sized.select("doc_id", "source", size.alias("weight"))
+    rows = sized.select("source", size.alias("weight"), _draw(sized, seed).alias("draw"))
     sizes = rows.groupBy("source").agg(F.sum("weight").alias("source_size"))
     sources, measured = pin_measured(weigh(sizes), total=F.sum("source_size"))
 
@@ -112,11 +117,20 @@ def plan_mixture(
         .withColumn("goal", F.col("target") - F.col("epochs") * source_size)
         .withColumns({"low": F.lit(0).cast("long"), "high": F.lit(2**KEY_BITS - 1)})
     )
-    return Mixture(find_cuts(rows, _draw(seed), Lookup.of(searches, "source")), tuple(levels), seed)
+    thresholds = find_cuts(rows, F.col("draw"), Lookup.of(searches, "source"))
+    return Mixture(thresholds, tuple(levels), seed)
+
+
+def _text_hash(rows: DataFrame) -> Column:
+    """What stands in for a missing id, in documents and in their :func:`sizes_in_words` alike."""
+    if "text" in rows.columns:
+        return F.when(F.isnull("doc_id"), F.xxhash64("text"))
+    return F.col("text_hash") if "text_hash" in rows.columns else F.lit(None).cast("long")
 
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 64 - KEY_BITS)
+def _draw(rows: DataFrame, seed: int) -> Column:
+    hashed = F.xxhash64(F.lit(f"mix {seed}"), "doc_id", _text_hash(rows))
+    return F.shiftrightunsigned(hashed, 64 - KEY_BITS)
 
 
 def _fill_level(sources: DataFrame, cap: Column, budget: float) -> float:

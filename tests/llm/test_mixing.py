@@ -11,7 +11,7 @@ from scorecellar.llm.cuts import find_cuts
 from scorecellar.llm.mixing import listed_weights, plan_mixture, repeating_weights, sizes_in_words
 from scorecellar.operators.lookup import Lookup
 from scorecellar.runtime import local_frame
-from tests.llm.corpora import assert_carried
+from tests.llm.corpora import assert_carried, documents, prose
 
 
 def test_cuts_match_a_sort(spark, as_if_large):
@@ -56,6 +56,12 @@ def test_targets_are_capped_reshared_met_and_nested(spark):
     assert mixed == Counter({row.doc_id: row.copies for row in full})
 
 
+def test_documents_without_ids_still_meet_their_targets(spark):
+    docs = documents(spark, [(None, prose(n, 10), "en", "ab"[n % 2]) for n in range(400)])
+    mixture = plan_mixture(sizes_in_words(docs), listed_weights({"a": 1, "b": 3}))
+    assert Counter(row.source for row in mixture.take(docs).collect()) == {"a": 100, "b": 300}
+
+
 def test_odd_rows(odd_docs):
     mixture = plan_mixture(sizes_in_words(odd_docs), listed_weights({"web": 1, None: 2}))
     assigned = mixture.assign(odd_docs)
