@@ -4,7 +4,12 @@ import math
 from itertools import count
 
 _TINY = 1e-300
-_NEARLY_NORMAL_DF = 1e6
+
+# Places and relative weights of a double-exponential rule for integrals from 0 to infinity.
+_HALF_LINE = [
+    (place := math.exp(t - math.exp(-t)), place * (1 + math.exp(-t)))
+    for t in (step / 16 for step in range(-80, 81))
+]
 
 
 def _stirling_error(z: float) -> float:
@@ -77,10 +82,19 @@ def chi_square_upper_tail(statistic: float, df: float) -> float:
 
 
 def correlation_two_sided(r: float, n: float) -> float:
-    """Two-sided Student t probability of a correlation ``r`` among ``n`` rows."""
+    """Two-sided Student t probability of a correlation ``r`` among ``n`` rows.
+
+    By chance, ``z = atanh(r)`` has a density proportional to ``cosh(z) ** (2 - n)``. Integrating
+    that never forms ``1 - r * r``, which loses the digits that matter among very many rows.
+    """
     if abs(r) >= 1:
         return 0.0
     df = n - 2
-    if df > _NEARLY_NORMAL_DF:
-        return math.erfc(math.sqrt((0.5 - df) * math.log1p(-r * r) / 2))
-    return beta_cdf((1 - r) * (1 + r), df / 2, 0.5)
+
+    def density(z: float) -> float:
+        return math.exp(-df * math.log1p(2 * math.sinh(z / 2) ** 2))
+
+    def beyond(z: float) -> float:
+        return math.fsum(weight * density(z + place / df**0.5) for place, weight in _HALF_LINE)
+
+    return beyond(math.atanh(abs(r))) / beyond(0.0)

@@ -114,7 +114,14 @@ def test_tails_hold_for_a_trillion_rows():
     assert distributions.correlation_two_sided(z / n**0.5, n) == pytest.approx(0.05, rel=1e-6)
 
 
-def test_correlation_p_is_continuous_where_its_formula_changes():
+@pytest.mark.parametrize("n", [3, 4, 12, 500, 20_000])
+def test_correlation_p_equals_the_incomplete_beta_function(n):
+    for r in (0.001, -0.04, 0.3, 0.9, 0.999999):
+        expected = distributions.beta_cdf((1 - r) * (1 + r), (n - 2) / 2, 0.5)
+        assert distributions.correlation_two_sided(r, n) == pytest.approx(expected, 1e-9, 1e-250)
+
+
+def test_correlation_p_is_smooth_around_a_million_rows():
     below, above = (distributions.correlation_two_sided(0.005, 1_000_002 + d) for d in (0, 1e-6))
     assert below == pytest.approx(above, rel=1e-8)
 
