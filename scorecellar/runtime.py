@@ -126,6 +126,16 @@ def pin_measured(
     return keep(frame.observe(observation, *named)), observation.get
 
 
+def measure(frame: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """Evaluate whole-table ``aggregates`` in the last stage of ``frame``, without a shuffle."""
+
+    def compute(observed: DataFrame) -> DataFrame:
+        observed.write.format("noop").mode("append").save()
+        return observed
+
+    return pin_measured(frame, compute, **aggregates)[1]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a wide stage should have."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

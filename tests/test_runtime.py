@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorecellar.models.effects.model import fit_effects
 from scorecellar.operators.splits import stratified_folds, warm_holdout
 from scorecellar.plans.ratings.study import IDS, rated
-from scorecellar.runtime import concurrently, pin, pin_measured, scratch, shared_folder
+from scorecellar.runtime import concurrently, measure, pin, pin_measured, scratch, shared_folder
 from tests.support import assert_rows, failing_once
 
 
@@ -48,6 +48,7 @@ def test_a_scratch_block_removes_its_own_pins_only(spark, store):
 def test_failed_attempts_are_not_measured(spark):
     _, measured = pin_measured(failing_once(spark.range(0, 1000, 1, 2)), n=F.count("*"))
     assert measured == {"n": 1000}
+    assert measure(failing_once(spark.range(0, 1000, 1, 2)), n=F.count("*")) == {"n": 1000}
 
 
 @pytest.mark.usefixtures("as_if_large")
