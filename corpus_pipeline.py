@@ -5,6 +5,8 @@ tables. Null and empty texts have no language, so they go in the first stage; ev
 accepts them, and treats them as its operator describes. Extra columns are carried through.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,10 @@ from scorecellar.llm.decontamination import drop_contaminated
 from scorecellar.llm.language_id import fit_languages
 from scorecellar.llm.mixing import plan_mixture, repeating_weights, sizes_in_words
 from scorecellar.llm.queries import SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS
-from scorecellar.llm.sharding import assign_shards, stored_bytes
+from scorecellar.llm.sharding import assign_shards, stored_bytes, write_shards
 from scorecellar.llm.simhash import drop_near_copies
 from scorecellar.llm.tables import read_benchmark, read_documents
+from scorecellar.runtime import scratch
 from scorecellar.sources.store import Store
 
 
@@ -58,8 +61,31 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents of ``sf_dir``, writing each result as Parquet.
 
     Run again with the same ``output_dir``, the pipeline continues after its last finished stage.
+    A stage's intermediate tables are removed as soon as its result is written.
     """
     store, docs = Store.open(spark, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store.once(name, partial(stage, spark, docs, sf_dir))
+        with scratch(spark):
+            docs = store.once(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="reuse it to resume a stopped run")
+    parser.add_argument("--shards", help="new folder that gets a subfolder for each shard")
+    options = parser.parse_args(arguments)
+
+    spark = SparkSession.builder.appName("scorecellar corpus").getOrCreate()
+    sharded = run(spark, options.tables, options.output)
+    if options.shards:
+        write_shards(sharded, options.shards)
+    print("documents", read_documents(spark, options.tables).count())
+    for name, _ in STAGES:
+        print(name, Store(spark, options.output).read(name).count())
+
+
+if __name__ == "__main__":
+    main()

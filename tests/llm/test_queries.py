@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on the sample tables."""
 
 import zlib
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -11,6 +12,7 @@ import corpus_pipeline
 from scorecellar.llm import queries, queries_sql
 from scorecellar.llm.tables import read_benchmark, read_documents, read_labels
 from scorecellar.llm.training import in_fold
+from scorecellar.runtime import shared_folder
 from scorecellar.sources.store import Store
 from tests.llm.corpora import assert_carried, with_clashing_columns
 from tests.support import assert_rows
@@ -75,11 +77,14 @@ def test_every_verbatim_benchmark_item_is_reported(spark, sample_dir):
     assert set() < set(verbatim) <= set(leaks) and len(leaks) < 0.05 * len(docs)
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, odd_docs, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, odd_docs, tmp_path, capsys):
     docs = with_clashing_columns(read_documents(spark, sample_dir))
     docs = docs.unionByName(odd_docs.where("doc_id IS NULL OR doc_id < 7"))
     folder = write_tables(tmp_path, documents=docs, benchmark=read_benchmark(spark, sample_dir))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    pinned_before = set(shared.glob("pinned-*"))
     sharded = corpus_pipeline.run(spark, folder, f"{folder}/output")
+    assert set(shared.glob("pinned-*")) == pinned_before
     stages = [Store(spark, f"{folder}/output").read(name) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == docs.columns for stage in stages[:-1])
     assert_carried(sharded)
@@ -94,6 +99,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, odd_docs, tm
     rerun = corpus_pipeline.run(spark, folder, f"{folder}/output")
     assert sorted(rerun.inputFiles()) == sorted(sharded.inputFiles())
 
+    folders = ["--tables", folder, "--output", f"{folder}/output", "--shards", f"{folder}/shards"]
+    corpus_pipeline.main(folders)
+    assert capsys.readouterr().out.splitlines()[-1] == f"sharding {len(shards)}"
+    assert len(list(tmp_path.glob("shards/shard=*"))) == queries.SHARDS
+
 
 def test_pipeline_on_an_empty_table(spark, sample_dir, no_docs, tmp_path):
     folder = write_tables(tmp_path, documents=no_docs, benchmark=read_benchmark(spark, sample_dir))
