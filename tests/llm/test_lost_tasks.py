@@ -2,14 +2,49 @@
 
 import pytest
 
+from scorecellar.llm.decontamination import leak_report
 from scorecellar.llm.exact_dedup import exact_copies
+from scorecellar.llm.language_id import fit_languages
 from scorecellar.llm.line_dedup import drop_repeated_lines
+from scorecellar.llm.mixing import plan_mixture, repeating_weights, sizes_in_words
+from scorecellar.llm.pii_surrogates import replace_pii
+from scorecellar.llm.sharding import assign_shards, stored_bytes
 from scorecellar.llm.simhash import simhash_groups
-from scorecellar.llm.tables import read_documents
+from scorecellar.llm.tables import read_benchmark, read_documents
 from tests.support import assert_rows, failing_once
 
 
-@pytest.mark.parametrize("operator", [exact_copies, simhash_groups, drop_repeated_lines])
+def languages(docs):
+    return fit_languages(docs).identify(docs).select("doc_id", "lang_pred", "score")
+
+
+def mixture(docs):
+    return plan_mixture(sizes_in_words(docs), repeating_weights([1, 2, 3])).take(docs)
+
+
+def shards(docs):
+    sized = docs.withColumn("size", stored_bytes("text"))
+    return assign_shards(sized, ["lang", "n_chars"], shards=4)
+
+
+def surrogates(docs):
+    return replace_pii(docs, b"key made up for the test")
+
+
+@pytest.mark.parametrize("operator", [exact_copies, simhash_groups, drop_repeated_lines, languages])
 def test_retried_tasks_count_nothing_twice(spark, tiny_dir, operator):
     docs = read_documents(spark, tiny_dir)
     assert_rows(operator(failing_once(docs)), operator(docs).collect())
+
+
+@pytest.mark.parametrize("operator", [mixture, shards, surrogates])
+def test_retried_tasks_make_the_same_draws(spark, tiny_dir, operator):
+    docs = read_documents(spark, tiny_dir)
+    assert_rows(operator(failing_once(docs)), operator(docs).collect())
+
+
+def test_retried_tasks_find_the_same_leaks(spark, tiny_dir):
+    docs, benchmark = read_documents(spark, tiny_dir), read_benchmark(spark, tiny_dir)
+    expected = leak_report(docs, benchmark).collect()
+    assert any(row.contaminated for row in expected)
+    assert_rows(leak_report(failing_once(docs), failing_once(benchmark)), expected)
