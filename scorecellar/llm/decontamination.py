@@ -29,7 +29,10 @@ from scorecellar.llm.words import Words
 from scorecellar.operators.lookup import Lookup
 from scorecellar.runtime import pin, pin_measured
 
-_PASSAGE = "row_key string, first long, codes array<int>, grams array<long>, places array<int>"
+_PASSAGE = (
+    "row_key string, stretch long, first long,"
+    " codes array<int>, grams array<long>, places array<int>"
+)
 
 # A copy with more than two added words for each of the item's would score below zero.
 _MAX_STRETCH = 3
@@ -83,7 +86,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     cut = partial(_cut_passages, shared_sieve, rules.seed_words, _MAX_STRETCH * measured["longest"])
     keyed = docs.select(row_key().alias("row_key"), "text")
-    passages = pin(flat_map_texts(keyed, cut, _PASSAGE).dropDuplicates(["row_key", "first"]))
+    passages = pin(flat_map_texts(keyed, cut, _PASSAGE).dropDuplicates(["row_key", "stretch"]))
 
     pairs = pin(_seeded_pairs(passages, seeds))
     codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))
@@ -180,12 +183,12 @@ def _rare_seeds(docs: DataFrame, parts: DataFrame, n_words: int, rules: LeakRule
 
 def _seeded_pairs(passages: DataFrame, seeds: Lookup) -> DataFrame:
     """Passages and parts that share seeds. A copy lies from word ``low`` to before ``high``."""
-    seen = passages.select("row_key", "first", F.inline(F.arrays_zip("grams", "places")))
+    seen = passages.select("row_key", "stretch", F.inline(F.arrays_zip("grams", "places")))
     place, reach = F.col("place"), F.col("reach")
     low = F.greatest(F.min(place - reach), F.lit(0))
     return (
-        seeds.join(seen.toDF("row_key", "first", "gram", "place"), "inner")
-        .groupBy("row_key", "first", "part")
+        seeds.join(seen.toDF("row_key", "stretch", "gram", "place"), "inner")
+        .groupBy("row_key", "stretch", "part")
         .agg(low.alias("low"), F.max(place + reach).alias("high"))
     )
 
@@ -193,7 +196,7 @@ def _seeded_pairs(passages: DataFrame, seeds: Lookup) -> DataFrame:
 def _around_seeds(pairs: DataFrame, passages: DataFrame) -> DataFrame:
     """Each pair with only those ``codes`` of its passage in which a copy can lie."""
     low, high = F.col("low"), F.col("high")
-    return pairs.join(passages, ["row_key", "first"]).select(
+    return pairs.join(passages, ["row_key", "stretch"]).select(
         "row_key",
         "part",
         (F.col("first") + low).alias("first"),
@@ -246,7 +249,10 @@ def _count_words(vocabulary: Broadcast, chunk: pa.RecordBatch) -> list[np.ndarra
 
 
 def _cut_passages(sieve: Broadcast, seed_words: int, reach: int, chunk: pa.RecordBatch) -> list:
-    """A passage for each stretch of ``reach`` words that has seeds, extended as far both ways."""
+    """A passage for each stretch of ``reach`` words that has seeds, extended as far both ways.
+
+    The number of its stretch identifies a passage, since two may begin at a text's first word.
+    """
     words = Words(chunk["text"])
     positions, grams = words.ngrams(seed_words)
     passed = sieve.value.may_hold(grams)
@@ -260,6 +266,7 @@ def _cut_passages(sieve: Broadcast, seed_words: int, reach: int, chunk: pa.Recor
     codes = words.hashes[ranges(start, end - start)].view(np.int64) >> 32
     return [
         chunk["row_key"].take(text),
+        (positions[opening] - words.first[text]) // reach,
         start - words.first[text],
         to_lists(codes.astype(np.int32), end - start),
         to_lists(grams.view(np.int64), seeds),

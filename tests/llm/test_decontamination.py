@@ -72,6 +72,20 @@ def test_a_very_long_item_leaks_whole_or_by_any_excerpt(spark):
     assert all(0 < found[start].score < 0.001 for start in excerpts)
 
 
+def test_passages_that_begin_at_the_same_word_are_all_aligned(spark):
+    # Made-up items. Their last words are common, so each has one seed, at its first word.
+    item, other = "k0 k1 k2 k3 k4 k5 k6 k7", "m0 m1 m2 m3 m4 m5 m6 m7"
+    rules = LeakRules(seed_words=5, max_chance=1e-30)
+    both = f"{other} {prose(1, 16)} {item} {prose(2, 40)}"
+    after_a_seed = f"m0 m1 m2 m3 m4 {prose(3, 19)} {item} {prose(4, 40)}"
+    rows = [(1, both), (1, both), (2, after_a_seed), (3, "k5 k6 k7 m5 m6 m7 " * 20)]
+    benchmark = local_frame(spark, [(7, item), (8, other)], ITEMS)
+    report = leak_report(documents(spark, rows), benchmark, rules).where("contaminated")
+
+    found = report.select("doc_id", "n_items", "item_id", "start", "end").collect()
+    assert sorted(found) == [(1, 2, 8, 0, 8), (1, 2, 8, 0, 8), (2, 1, 7, 24, 32)]
+
+
 def test_parts_must_be_long_enough_to_leak():
     with pytest.raises(ValueError, match="part_words"):
         LeakRules(part_words=10)
