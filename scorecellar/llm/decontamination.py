@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecellar.llm.alignment import MATCH, align
+from scorecellar.llm.alignment import GAP, MATCH, MISMATCH, align
 from scorecellar.llm.arrays import ranges, to_lists
 from scorecellar.llm.bloom import BloomFilter
 from scorecellar.llm.chunks import flat_map_texts, text_function
@@ -37,6 +37,9 @@ _PASSAGE = (
 # A copy with more than two added words for each of the item's would score below zero.
 _MAX_STRETCH = 3
 
+# How many equal words a copy loses when one of its words is changed or missing.
+_ONE_EDIT = 1 + max(MISMATCH, GAP) / MATCH
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -46,8 +49,11 @@ class LeakRules:
     times per word of the corpus. The rarest quarter of each item's n-grams are seeds regardless.
 
     An alignment is a leak if it is worth ``min_share`` of its item in equal words, but at least
-    ``min_words``; ``sure_words`` suffice for any item. Items shorter than ``min_words`` cannot be
-    told from chance, and never leak.
+    ``min_words``; ``sure_words`` suffice for any item.
+
+    A copy of a whole item need not reach ``min_words`` if the frequencies of its words put its
+    chance at no more than ``max_copy_chance`` per word of the corpus. It may have one word edited
+    if the others are that rare, and the item has twice ``seed_words``, so that a seed survives.
 
     An item of more than ``part_words`` is covered by parts of that length, which overlap by half.
     It leaks if one of them does.
@@ -59,6 +65,7 @@ class LeakRules:
     min_words: int = 8
     sure_words: int = 13
     part_words: int = 256
+    max_copy_chance: float = 1e-12
 
     def __post_init__(self) -> None:
         if self.part_words < 2 * max(self.seed_words, self.min_words):
@@ -79,20 +86,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         _item_parts(benchmark, rules),
         words=F.coalesce(F.sum(F.size("words")), F.lit(0)),
         longest=F.coalesce(F.max(F.size("words")), F.lit(1)),
+        least_gram=F.coalesce(F.min("gram_size"), F.lit(rules.seed_words)),
     )
-    seeds = Lookup.of(_rare_seeds(docs, parts, measured["words"], rules), "gram")
+    frequencies = _word_frequencies(docs, parts, measured["words"])
+    parts = pin(_with_needed_words(parts, frequencies, rules))
+    seeds = Lookup.of(_rare_seeds(parts, frequencies, rules), "gram")
     sieve = BloomFilter.of(seeds.table, "gram", measured["words"])
     shared_sieve = docs.sparkSession.sparkContext.broadcast(sieve)
 
-    cut = partial(_cut_passages, shared_sieve, rules.seed_words, _MAX_STRETCH * measured["longest"])
+    gram_sizes = {measured["least_gram"], rules.seed_words}
+    cut = partial(_cut_passages, shared_sieve, gram_sizes, _MAX_STRETCH * measured["longest"])
     keyed = docs.select(row_key().alias("row_key"), "text")
     passages = pin(flat_map_texts(keyed, cut, _PASSAGE).dropDuplicates(["row_key", "stretch"]))
 
     pairs = pin(_seeded_pairs(passages, seeds))
     codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))
-    needles = Lookup.of(parts.withColumn("needle", codes).drop("words", "grams"), "part")
+    coded = parts.withColumn("needle", codes).drop("words", "grams", "gram_size")
+    needles = Lookup.of(coded, "part")
     both = needles.join(_around_seeds(pairs, passages), "inner", keys=pairs)
-    return pin(_by_item(_leaking_parts(both, rules)))
+    return pin(_by_item(_leaking_parts(both)))
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -128,7 +140,8 @@ def drop_contaminated(
 def _item_parts(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The ``words`` and ``grams`` of each distinct ``part`` of an ``item``.
 
-    It stands for ``copies`` of the item's ``n_parts``.
+    It stands for ``copies`` of the item's ``n_parts``. Its grams have ``gram_size`` words, which is
+    one if the item is shorter than ``seed_words``.
     """
     work = partial(_encode_items, rules.seed_words)
     encode = text_function(benchmark.sparkSession, work, "words array<long>, grams array<long>")
@@ -140,21 +153,21 @@ def _item_parts(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
     last = F.greatest(F.size("words") - rules.part_words + 1, F.lit(1))
     starts = F.array_union(F.sequence(F.lit(1), last, F.lit(rules.part_words // 2)), F.array(last))
+    has_grams = F.size("words") >= rules.seed_words
     return (
-        items.where(F.size("words") >= max(rules.min_words, rules.seed_words))
+        items.where(F.size("words") > 0)
         .withColumns({"item": F.xxhash64("text", "item_id"), "n_parts": F.size(starts)})
         .select("item", "item_id", "n_parts", F.inline(F.transform(starts, part_at)))
         .groupBy("item", "item_id", "n_parts", "words", "grams")
         .agg(F.count("*").alias("copies"))
         .withColumn("part", F.xxhash64("item", "words"))
+        .withColumn("grams", F.when(has_grams, F.col("grams")).otherwise(F.col("words")))
+        .withColumn("gram_size", F.when(has_grams, rules.seed_words).otherwise(1))
     )
 
 
-def _rare_seeds(docs: DataFrame, parts: DataFrame, n_words: int, rules: LeakRules) -> DataFrame:
-    """Each ``gram`` that seeds a ``part``, and how far a copy of that part can ``reach`` from it.
-
-    An n-gram with a word that the corpus lacks is no seed.
-    """
+def _word_frequencies(docs: DataFrame, parts: DataFrame, n_words: int) -> Lookup:
+    """The ``frequency`` of each ``word`` of the benchmark that the corpus has."""
     vocabulary = BloomFilter.of(parts.select(F.explode("words").alias("word")), "word", n_words)
     count = partial(_count_words, docs.sparkSession.sparkContext.broadcast(vocabulary))
     counted = flat_map_texts(docs.select("text"), count, "word long, count long")
@@ -162,23 +175,59 @@ def _rare_seeds(docs: DataFrame, parts: DataFrame, n_words: int, rules: LeakRule
         counted.groupBy("word").agg(F.sum("count").alias("count")), words=F.sum("count")
     )
     frequency = (F.col("count") / (corpus["words"] or 1)).alias("frequency")
-    frequencies = Lookup.of(counts.select("word", frequency), "word")
+    return Lookup.of(counts.select("word", frequency), "word")
+
+
+def _with_needed_words(parts: DataFrame, frequencies: Lookup, rules: LeakRules) -> DataFrame:
+    """The parts that can be told from chance, and the equal words ``needed`` for each to leak."""
+    length, log_frequency = F.size("words"), F.log("frequency")
+    short = parts.where(length - _ONE_EDIT < rules.min_words)
+    known = frequencies.join(short.select("part", F.explode("words").alias("word")), "inner")
+    chances = known.groupBy("part").agg(
+        F.count("*").alias("known"),
+        F.round(F.sum(log_frequency), 6).alias("log_chance"),
+        F.min(log_frequency).alias("rarest"),
+    )
 
+    unknown, limit = length - F.col("known"), math.log(rules.max_copy_chance)
+    # Any word may be the edited one, and chance does best when it is the rarest.
+    spared = F.when(unknown == 0, F.log(length) - F.col("rarest")).when(unknown == 1, 0)
+    edited = (length >= 2 * rules.seed_words) & (F.col("log_chance") + spared <= limit)
+    exact = (unknown == 0) & (F.col("log_chance") <= limit)
+    whole = F.when(edited, length - _ONE_EDIT).when(exact, length)
+    large_share = F.greatest(length * rules.min_share, F.least(whole, F.lit(rules.min_words)))
+    return (
+        parts.join(chances, "part", "left")
+        .select(*parts.columns, F.least(large_share, F.lit(rules.sure_words)).alias("needed"))
+        .where(F.col("needed") <= length)
+    )
+
+
+def _rare_seeds(parts: DataFrame, frequencies: Lookup, rules: LeakRules) -> DataFrame:
+    """Each ``gram`` that seeds a ``part``, and how far a copy of that part can ``reach`` from it.
+
+    An n-gram with a word that the corpus lacks is no seed. A short part that can leak with an
+    edited word gets one more seed than that word can spoil.
+    """
     reach = (_MAX_STRETCH * F.size("words")).alias("reach")
-    grams = parts.select("part", reach, "words", F.posexplode("grams").alias("at", "gram"))
-    its_words = F.explode(F.slice("words", F.col("at") + 1, rules.seed_words)).alias("word")
+    fragile = (F.col("needed") < F.least(F.size("words"), F.lit(rules.min_words))).alias("fragile")
+    grams = parts.select("*", reach, fragile, F.posexplode("grams").alias("at", "gram"))
+    its_words = F.explode(F.slice("words", F.col("at") + 1, F.col("gram_size"))).alias("word")
+    each_gram = "part", "reach", "fragile", "gram_size", "at", "gram"
     possible = (
-        frequencies.join(grams.select("part", "reach", "at", "gram", its_words), "inner")
-        .groupBy("part", "reach", "at", "gram")
+        frequencies.join(grams.select(*each_gram, its_words), "inner")
+        .groupBy(*each_gram)
         .agg(F.count("*").alias("known"), F.round(F.sum(F.log("frequency")), 6).alias("log_chance"))
-        .where(F.col("known") == rules.seed_words)
+        .where(F.col("known") == F.col("gram_size"))
     )
     shared = grams.groupBy("gram").count().where(F.col("count") > 1)
     weighed = Lookup.of(shared, "gram").join(possible, keys=grams)
     log_chance = F.col("log_chance") + F.log(F.coalesce("count", F.lit(1)))
-    rank = F.percent_rank().over(Window.partitionBy("part").orderBy(log_chance))
+    by_chance = Window.partitionBy("part").orderBy(log_chance)
+    ranks = {"rank": F.percent_rank().over(by_chance), "place": F.rank().over(by_chance)}
     rare = (log_chance <= math.log(rules.max_chance)) | (F.col("rank") <= 0.25)
-    return weighed.withColumn("rank", rank).where(rare).select("gram", "part", "reach").distinct()
+    spare = F.col("fragile") & (F.col("place") <= rules.seed_words + 1)
+    return weighed.withColumns(ranks).where(rare | spare).select("gram", "part", "reach").distinct()
 
 
 def _seeded_pairs(passages: DataFrame, seeds: Lookup) -> DataFrame:
@@ -204,15 +253,14 @@ def _around_seeds(pairs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _leaking_parts(pairs: DataFrame, rules: LeakRules) -> DataFrame:
+def _leaking_parts(pairs: DataFrame) -> DataFrame:
     """Align each part's ``needle`` with a passage's ``codes``, and keep a document's best leak."""
     aligner = F.arrow_udf(_align, "score long, start long, end long").asNondeterministic()
     equal_words, length = F.col("best.score") / MATCH, F.size("needle")
-    large_share = equal_words >= F.greatest(length * rules.min_share, F.lit(rules.min_words))
     edges = ((F.col("first") + F.col(f"best.{edge}")).alias(edge) for edge in ("start", "end"))
     return (
         pairs.withColumn("best", aligner("needle", "codes"))
-        .where(large_share | (equal_words >= rules.sure_words))
+        .where(equal_words >= F.col("needed"))
         .groupBy("row_key", "item_id", "item", "n_parts", "part", "copies")
         .agg(F.max(F.struct((equal_words / length).alias("score"), *edges)).alias("leak"))
     )
@@ -248,14 +296,15 @@ def _count_words(vocabulary: Broadcast, chunk: pa.RecordBatch) -> list[np.ndarra
     return [np.append(words, 0), np.append(counts, len(hashes) - len(wanted))]
 
 
-def _cut_passages(sieve: Broadcast, seed_words: int, reach: int, chunk: pa.RecordBatch) -> list:
+def _cut_passages(sieve: Broadcast, sizes: set[int], reach: int, chunk: pa.RecordBatch) -> list:
     """A passage for each stretch of ``reach`` words that has seeds, extended as far both ways.
 
     The number of its stretch identifies a passage, since two may begin at a text's first word.
     """
     words = Words(chunk["text"])
-    positions, grams = words.ngrams(seed_words)
+    positions, grams = map(np.concatenate, zip(*map(words.ngrams, sizes)))
     passed = sieve.value.may_hold(grams)
+    passed = passed[positions[passed].argsort(kind="stable")]
     positions, grams = positions[passed], grams[passed]
     stretch = positions - (positions - words.first[words.owner[positions]]) % reach
     _, opening, seeds = np.unique(stretch, return_index=True, return_counts=True)

@@ -86,6 +86,46 @@ def test_passages_that_begin_at_the_same_word_are_all_aligned(spark):
     assert sorted(found) == [(1, 2, 8, 0, 8), (1, 2, 8, 0, 8), (2, 1, 7, 24, 32)]
 
 
+def test_short_items_leak_whole_unless_chance_explains_them(spark):
+    def item(name: str, length: int) -> str:
+        return " ".join(f"{name}{n}" for n in range(length))
+
+    # Made-up items, by id. Document 0 makes all words of item 5 common, and those of item 6 fairly.
+    items = dict(enumerate(map(item, "abcdef", (7, 4, 8, 9, 7, 8)), 1))
+    inserts = {
+        0: "e6 e5 e4 e3 e2 e1 e0 " * 200 + "f7 f6 f5 f4 f3 f2 f1 f0 " * 50 + "f7 f6 f1 f0 " * 9,
+        1: items[1],
+        2: items[2],
+        3: items[3].replace("c3", "swapped"),
+        4: items[4].replace("d4 ", ""),
+        5: items[5],
+        6: items[6].replace("f3", "swapped"),
+        7: item("a", 5),
+        8: item("b", 3),
+    }
+    rows = [(n, f"{prose(n, 300)} {insert} {prose(~n, 200)}") for n, insert in inserts.items()]
+    report = leak_report(documents(spark, rows), local_frame(spark, list(items.items()), ITEMS))
+
+    found = report.where("contaminated").select("doc_id", "item_id", "score", "start", "end")
+    assert sorted(found.collect()) == [
+        (1, 1, 1, 300, 307),
+        (2, 2, 1, 300, 304),
+        (3, 3, 6.5 / 8, 300, 308),
+        (4, 4, 7.5 / 9, 300, 308),
+        (6, 6, 6.5 / 8, 300, 308),
+    ]
+
+
+def test_an_item_shorter_than_a_seed_can_leak(spark):
+    # The short item is made up of words that the prose lacks.
+    short, long = "k0 k1 k2 k3 k4", prose(1000, 20)
+    rows = [(1, f"{prose(1, 500)} {short}"), (2, f"{long} {prose(2, 500)} k4 k3 k2 k1 k0")]
+    benchmark = local_frame(spark, [(7, short), (8, long)], ITEMS)
+    report = leak_report(documents(spark, rows).coalesce(1), benchmark, LeakRules(seed_words=6))
+    found = report.select("doc_id", "n_items", "item_id", "start", "end").collect()
+    assert sorted(found) == [(1, 1, 7, 500, 505), (2, 1, 8, 0, 20)]
+
+
 def test_parts_must_be_long_enough_to_leak():
     with pytest.raises(ValueError, match="part_words"):
         LeakRules(part_words=10)
