@@ -1,4 +1,6 @@
-"""Each corpus operator applied to all documents of a folder, with one row per document."""
+"""The corpus operators applied to all documents of a folder, most with one row per document."""
+
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from scorecellar.llm.exact_dedup import exact_copies
 from scorecellar.llm.language_id import fit_languages
 from scorecellar.llm.line_dedup import drop_repeated_lines
 from scorecellar.llm.mixing import plan_mixture, repeating_weights, sizes_in_words
+from scorecellar.llm.packing import cut_examples, place_pieces
 from scorecellar.llm.pii_surrogates import replace_pii
 from scorecellar.llm.quality import fit_quality
 from scorecellar.llm.sharding import assign_shards, stored_bytes
@@ -22,6 +25,8 @@ SHARDS = 40
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 MIN_TOXIC_SCORE = 0.5
 MIN_QUALITY_SCORE = 0.7
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 # The session setting that holds the key of the surrogates. The default is only for trials.
 SURROGATE_KEY_SETTING = "spark.scorecellar.surrogates.secret"
@@ -112,6 +117,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' checksum.
+
+    The folder of the tokenizer defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_examples(read_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def _verdict(held_out: Column, min_score: float) -> list[Column | str]:
     predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
     return ["doc_id", held_out.alias("held_out"), "score", predicted]
