@@ -72,6 +72,16 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def rename_over(spark: SparkSession, source: JavaObject, target: JavaObject) -> None:
+    """Put one file in another's place, in one step on the file systems that can."""
+    context = spark.sparkContext
+    hadoop, settings = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    location = target.getFileSystem(settings).getUri()
+    hadoop.FileContext.getFileContext(location, settings).rename(source, target, options)
+
+
 def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Write to a folder that does not exist yet, mark it complete, and return the stored rows."""
     frame.write.options(**_PARQUET_OPTIONS).parquet(folder)

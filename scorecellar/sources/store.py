@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecellar.runtime import concurrently, hadoop_path, shared_folder, write_parquet
+from scorecellar.runtime import concurrently, hadoop_path, rename_over, shared_folder, write_parquet
 
 POINTER = "_CURRENT"
 
@@ -106,10 +106,14 @@ class Store:
         return dict(zip(tables, stored))
 
     def _publish(self, folder: str) -> None:
+        """Write the pointer beside the old one and rename it, so that it is never seen empty."""
         table, _, version = folder.rpartition("/")
         files, pointer = hadoop_path(self.spark, f"{table}/{POINTER}")
-        with closing(files.create(pointer, True)) as stream:
+        draft = pointer.suffix(f".{uuid4().hex}")
+        with closing(files.create(draft, False)) as stream:
             stream.write(f"{version}\n".encode())
+        if files.exists(pointer) or not files.rename(draft, pointer):
+            rename_over(self.spark, draft, pointer)
 
     def _complete_folders(self, name_glob: str) -> list[list[str]]:
         """The path segments of each version folder that has a success marker."""

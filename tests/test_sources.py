@@ -30,6 +30,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, store):
     assert list(store.versions("numbers")) == [0, 1]
     current = Path(store.path("numbers/_CURRENT")).read_text().strip()
     assert spark.read.parquet(store.path(f"numbers/{current}")).count() == 5
+    assert not list(Path(store.path("numbers")).glob("_CURRENT.*"))
 
 
 def test_finished_work_is_not_repeated(spark, store):
