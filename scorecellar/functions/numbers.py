@@ -32,6 +32,11 @@ def log_keeping_zero(value: Column) -> Column:
     return F.when(value == 0, 0.0).otherwise(F.log(finite(value)))
 
 
+def finite_mean(value: Column) -> Column:
+    """Aggregate: the mean of finite doubles, also where their sum would overflow."""
+    return F.coalesce(finite(F.avg(value)), F.avg(value / 2.0**64) * 2.0**64)
+
+
 def has_spread(value: Column | str) -> Column:
     """Aggregate: whether a group holds two distinct values.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecellar.functions.numbers import finite, has_spread, sample_sd
+from scorecellar.functions.numbers import finite, finite_mean, has_spread, sample_sd
 from scorecellar.operators.ordering import top_rows, with_position
 from scorecellar.operators.quantiles import QUARTILES, quartile_table
 from scorecellar.operators.reshape import (
@@ -34,7 +34,7 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.count(value).alias("n"),
                 F.count_if(value.isNull()).alias("n_missing"),
                 F.min(value).alias("min_value"),
-                F.avg(value).alias("mean"),
+                finite_mean(value).alias("mean"),
                 F.max(value).alias("max_value"),
             )
         )

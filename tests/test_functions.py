@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorecellar.functions import distributions
 from scorecellar.functions.numbers import (
+    finite_mean,
     literal_array,
     log_keeping_zero,
     parse_decimal,
@@ -129,3 +130,9 @@ def test_correlation_p_is_smooth_around_a_million_rows():
 def test_correlation_p_at_the_edges():
     cases = [(1.0, 5), (0.9, 1000), (0.0, 5), (0.5, 2), (None, 9)]
     assert [correlation_p(r, n) for r, n in cases] == [0.0, 0.0, 1.0, None, None]
+
+
+@pytest.mark.parametrize(("values", "mean"), [((1e308, 1.5e308), 1.25e308), ((1e-310,), 1e-310)])
+def test_a_mean_neither_overflows_nor_underflows(spark, values, mean):
+    rows = local_frame(spark, zip(values), "x double")
+    assert rows.agg(finite_mean(F.col("x"))).first()[0] == pytest.approx(mean, rel=1e-12, abs=0)
