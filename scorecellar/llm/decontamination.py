@@ -5,14 +5,19 @@ n-grams are too rare to occur by chance. Judged by their words, these seeds stay
 the item itself has leaked. A second pass cuts out the passages around possible seeds. The seeds
 join those passages to items, and Smith-Waterman alignment scores each such pair.
 
+A seed may skip words, in the item and in the document, and is known by its remaining words alone.
+So seeds survive even where every second or third word was changed, added or left out.
+
 Only Bloom filters of bounded size are broadcast, so the benchmark may be of any size, and documents
 without a seed are not shuffled. Long items are compared in overlapping parts, each only with the
 words around its own seeds, so no alignment grows with the length of an item or a document.
 """
 
+import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,7 @@ from scorecellar.llm.chunks import flat_map_texts, text_function
 from scorecellar.llm.rows import pack, row_key, unpack, with_fields
 from scorecellar.llm.words import Words
 from scorecellar.operators.lookup import Lookup
-from scorecellar.runtime import pin, pin_measured
+from scorecellar.runtime import pin, pin_measured, union_all
 
 _PASSAGE = (
     "row_key string, stretch long, first long,"
@@ -40,13 +45,22 @@ _MAX_STRETCH = 3
 # How many equal words a copy loses when one of its words is changed or missing.
 _ONE_EDIT = 1 + max(MISMATCH, GAP) / MATCH
 
+# The shape of the seeds of an item that is shorter than an n-gram.
+_ONE_WORD = (0,)
+
+# By how many bits an n-gram's hash is rotated before the next word is mixed in.
+_TURN = 21
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LeakRules:
     """What seeds a comparison, and what counts as a leak.
 
-    An n-gram of ``seed_words`` is a seed if chance would bring it to an item at most ``max_chance``
-    times per word of the corpus. The rarest quarter of each item's n-grams are seeds regardless.
+    An n-gram is ``seed_words`` words with up to ``skipped_words`` others among them. It is a seed
+    if chance would bring it to an item at most ``max_chance`` times per word of the corpus. Of each
+    shape, the rarest quarter of an item's n-grams are seeds regardless.
 
     An alignment is a leak if it is worth ``min_share`` of its item in equal words, but at least
     ``min_words``; ``sure_words`` suffice for any item.
@@ -66,11 +80,18 @@ class LeakRules:
     sure_words: int = 13
     part_words: int = 256
     max_copy_chance: float = 1e-12
+    skipped_words: int = 2
 
     def __post_init__(self) -> None:
         if self.part_words < 2 * max(self.seed_words, self.min_words):
             raise ValueError("part_words must be at least twice seed_words and min_words")
 
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
+        """The places of an n-gram's words after its first, beginning with the unbroken shape."""
+        places = range(1, self.seed_words + self.skipped_words)
+        return [(0, *later) for later in combinations(places, self.seed_words - 1)]
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The best alignment of each document with each item (``item_id``, ``text``) that it leaks.
@@ -86,22 +107,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         _item_parts(benchmark, rules),
         words=F.coalesce(F.sum(F.size("words")), F.lit(0)),
         longest=F.coalesce(F.max(F.size("words")), F.lit(1)),
-        least_gram=F.coalesce(F.min("gram_size"), F.lit(rules.seed_words)),
+        shortest=F.coalesce(F.min(F.size("words")), F.lit(rules.seed_words)),
     )
     frequencies = _word_frequencies(docs, parts, measured["words"])
-    parts = pin(_with_needed_words(parts, frequencies, rules))
+    parts = _with_needed_words(parts, frequencies, rules)
     seeds = Lookup.of(_rare_seeds(parts, frequencies, rules), "gram")
-    sieve = BloomFilter.of(seeds.table, "gram", measured["words"])
+    sieve = BloomFilter.of(seeds.table, "gram", measured["words"] * len(rules.shapes))
     shared_sieve = docs.sparkSession.sparkContext.broadcast(sieve)
 
-    gram_sizes = {measured["least_gram"], rules.seed_words}
-    cut = partial(_cut_passages, shared_sieve, gram_sizes, _MAX_STRETCH * measured["longest"])
+    shapes = rules.shapes + [_ONE_WORD] * (measured["shortest"] < rules.seed_words)
+    cut = partial(_cut_passages, shared_sieve, shapes, _MAX_STRETCH * measured["longest"])
     keyed = docs.select(row_key().alias("row_key"), "text")
     passages = pin(flat_map_texts(keyed, cut, _PASSAGE).dropDuplicates(["row_key", "stretch"]))
 
     pairs = pin(_seeded_pairs(passages, seeds))
     codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))
-    coded = parts.withColumn("needle", codes).drop("words", "grams", "gram_size")
+    coded = parts.withColumn("needle", codes).drop("words")
     needles = Lookup.of(coded, "part")
     both = needles.join(_around_seeds(pairs, passages), "inner", keys=pairs)
     return pin(_by_item(_leaking_parts(both)))
@@ -138,31 +159,19 @@ def drop_contaminated(
 
 
 def _item_parts(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The ``words`` and ``grams`` of each distinct ``part`` of an ``item``.
-
-    It stands for ``copies`` of the item's ``n_parts``. Its grams have ``gram_size`` words, which is
-    one if the item is shorter than ``seed_words``.
-    """
-    work = partial(_encode_items, rules.seed_words)
-    encode = text_function(benchmark.sparkSession, work, "words array<long>, grams array<long>")
+    """The ``words`` of each distinct ``part`` of an ``item``, for ``copies`` of its ``n_parts``."""
+    encode = text_function(benchmark.sparkSession, _encode_items, "words array<long>")
     items = with_fields(benchmark.select("item_id", "text").distinct(), encode("text"))
-
-    def part_at(start: Column) -> Column:
-        lengths = {"words": rules.part_words, "grams": rules.part_words - rules.seed_words + 1}
-        return F.struct(*(F.slice(name, start, n).alias(name) for name, n in lengths.items()))
-
     last = F.greatest(F.size("words") - rules.part_words + 1, F.lit(1))
     starts = F.array_union(F.sequence(F.lit(1), last, F.lit(rules.part_words // 2)), F.array(last))
-    has_grams = F.size("words") >= rules.seed_words
+    each_part = F.transform(starts, lambda start: F.slice("words", start, rules.part_words))
     return (
         items.where(F.size("words") > 0)
         .withColumns({"item": F.xxhash64("text", "item_id"), "n_parts": F.size(starts)})
-        .select("item", "item_id", "n_parts", F.inline(F.transform(starts, part_at)))
-        .groupBy("item", "item_id", "n_parts", "words", "grams")
+        .select("item", "item_id", "n_parts", F.explode(each_part).alias("words"))
+        .groupBy("item", "item_id", "n_parts", "words")
         .agg(F.count("*").alias("copies"))
         .withColumn("part", F.xxhash64("item", "words"))
-        .withColumn("grams", F.when(has_grams, F.col("grams")).otherwise(F.col("words")))
-        .withColumn("gram_size", F.when(has_grams, rules.seed_words).otherwise(1))
     )
 
 
@@ -196,11 +205,14 @@ def _with_needed_words(parts: DataFrame, frequencies: Lookup, rules: LeakRules)
     exact = (unknown == 0) & (F.col("log_chance") <= limit)
     whole = F.when(edited, length - _ONE_EDIT).when(exact, length)
     large_share = F.greatest(length * rules.min_share, F.least(whole, F.lit(rules.min_words)))
-    return (
-        parts.join(chances, "part", "left")
-        .select(*parts.columns, F.least(large_share, F.lit(rules.sure_words)).alias("needed"))
-        .where(F.col("needed") <= length)
+    needed = F.least(large_share, F.lit(rules.sure_words)).alias("needed")
+    judged, measured = pin_measured(
+        parts.join(chances, "part", "left").select(*parts.columns, needed),
+        skipped=F.count_if(F.col("needed") > length),
     )
+    if measured["skipped"]:
+        _log.warning("%d benchmark items are too short to tell from chance", measured["skipped"])
+    return judged.where(F.col("needed") <= length)
 
 
 def _rare_seeds(parts: DataFrame, frequencies: Lookup, rules: LeakRules) -> DataFrame:
@@ -209,25 +221,47 @@ def _rare_seeds(parts: DataFrame, frequencies: Lookup, rules: LeakRules) -> Data
     An n-gram with a word that the corpus lacks is no seed. A short part that can leak with an
     edited word gets one more seed than that word can spoil.
     """
-    reach = (_MAX_STRETCH * F.size("words")).alias("reach")
-    fragile = (F.col("needed") < F.least(F.size("words"), F.lit(rules.min_words))).alias("fragile")
-    grams = parts.select("*", reach, fragile, F.posexplode("grams").alias("at", "gram"))
-    its_words = F.explode(F.slice("words", F.col("at") + 1, F.col("gram_size"))).alias("word")
-    each_gram = "part", "reach", "fragile", "gram_size", "at", "gram"
-    possible = (
-        frequencies.join(grams.select(*each_gram, its_words), "inner")
-        .groupBy(*each_gram)
-        .agg(F.count("*").alias("known"), F.round(F.sum(F.log("frequency")), 6).alias("log_chance"))
-        .where(F.col("known") == F.col("gram_size"))
+    words = frequencies.join(parts.select("part", F.posexplode("words").alias("at", "word")))
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.log("frequency").alias("log")))).log
+    length = F.size("words")
+    weighed = parts.join(words.groupBy("part").agg(in_order.alias("logs")), "part").select(
+        "part",
+        "words",
+        "logs",
+        (_MAX_STRETCH * length).alias("reach"),
+        (F.col("needed") < F.least(length, F.lit(rules.min_words))).alias("fragile"),
     )
-    shared = grams.groupBy("gram").count().where(F.col("count") > 1)
-    weighed = Lookup.of(shared, "gram").join(possible, keys=grams)
-    log_chance = F.col("log_chance") + F.log(F.coalesce("count", F.lit(1)))
-    by_chance = Window.partitionBy("part").orderBy(log_chance)
+    short = weighed.where(length < rules.seed_words)
+    grams = pin(union_all([_grams(weighed, rules.shapes), _grams(short, [_ONE_WORD])]))
+
+    # A document offers each shape at every word, and an item's broken shapes share one allowance.
+    ways = F.when(F.col("shape") > 0, len(rules.shapes) ** 2).otherwise(len(rules.shapes))
+    shared = Lookup.of(grams.groupBy("gram").count().where(F.col("count") > 1), "gram")
+    log_chance = F.col("log_chance") + F.log(ways * F.coalesce("count", F.lit(1)))
+    by_chance = Window.partitionBy("part", "shape").orderBy(log_chance)
     ranks = {"rank": F.percent_rank().over(by_chance), "place": F.rank().over(by_chance)}
     rare = (log_chance <= math.log(rules.max_chance)) | (F.col("rank") <= 0.25)
-    spare = F.col("fragile") & (F.col("place") <= rules.seed_words + 1)
-    return weighed.withColumns(ranks).where(rare | spare).select("gram", "part", "reach").distinct()
+    spare = F.col("fragile") & (F.col("shape") == 0) & (F.col("place") <= rules.seed_words + 1)
+    seeds = shared.join(grams).withColumns(ranks).where(rare | spare)
+    return seeds.select("gram", "part", "reach").distinct()
+
+
+def _grams(parts: DataFrame, shapes: list[tuple[int, ...]]) -> DataFrame:
+    """Each ``gram`` of known ``words``, its ``shape`` by number, and the sum of their ``logs``."""
+
+    def mix(gram: Column, word: Column) -> Column:
+        turned = F.shiftleft(gram, _TURN).bitwiseOR(F.shiftrightunsigned(gram, 64 - _TURN))
+        return turned.bitwiseXOR(word)
+
+    places = [F.col("at") + F.col("places")[number] for number in range(len(shapes[0]))]
+    return (
+        parts.select("*", F.posexplode(F.lit(list(map(list, shapes)))).alias("shape", "places"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+        .withColumn("gram", reduce(mix, (F.get("words", place) for place in places)))
+        .withColumn("log_chance", F.round(sum(F.get("logs", place) for place in places), 6))
+        .where(F.isnotnull("log_chance"))
+        .drop("words", "logs", "at", "places")
+    )
 
 
 def _seeded_pairs(passages: DataFrame, seeds: Lookup) -> DataFrame:
@@ -279,13 +313,9 @@ def _by_item(leaking_parts: DataFrame) -> DataFrame:
     )
 
 
-def _encode_items(seed_words: int, texts: pa.Array) -> list[pa.Array]:
+def _encode_items(texts: pa.Array) -> list[pa.Array]:
     words = Words(texts)
-    grams = words.ngrams(seed_words)[1].view(np.int64)
-    return [
-        to_lists(words.hashes.view(np.int64), words.counts),
-        to_lists(grams, np.maximum(words.counts - seed_words + 1, 0)),
-    ]
+    return [to_lists(words.hashes.view(np.int64), words.counts)]
 
 
 def _count_words(vocabulary: Broadcast, chunk: pa.RecordBatch) -> list[np.ndarray]:
@@ -296,16 +326,26 @@ def _count_words(vocabulary: Broadcast, chunk: pa.RecordBatch) -> list[np.ndarra
     return [np.append(words, 0), np.append(counts, len(hashes) - len(wanted))]
 
 
-def _cut_passages(sieve: Broadcast, sizes: set[int], reach: int, chunk: pa.RecordBatch) -> list:
+def _possible_seeds(words: Words, shape: tuple[int, ...], sieve: BloomFilter) -> tuple:
+    """The first word and the hash, as in :func:`_grams`, of each n-gram that passes the sieve."""
+    count = max(len(words.starts) - shape[-1], 0)
+    own = (words.hashes[place : place + count] for place in shape)
+    grams = reduce(lambda gram, word: (gram << _TURN | gram >> 64 - _TURN) ^ word, own)
+    passed = sieve.may_hold(grams)
+    passed = passed[words.owner[passed] == words.owner[passed + shape[-1]]]
+    return passed, grams[passed]
+
+
+def _cut_passages(sieve: Broadcast, shapes: list, reach: int, chunk: pa.RecordBatch) -> list:
     """A passage for each stretch of ``reach`` words that has seeds, extended as far both ways.
 
     The number of its stretch identifies a passage, since two may begin at a text's first word.
     """
     words = Words(chunk["text"])
-    positions, grams = map(np.concatenate, zip(*map(words.ngrams, sizes)))
-    passed = sieve.value.may_hold(grams)
-    passed = passed[positions[passed].argsort(kind="stable")]
-    positions, grams = positions[passed], grams[passed]
+    found = (_possible_seeds(words, shape, sieve.value) for shape in shapes)
+    positions, grams = map(np.concatenate, zip(*found))
+    order = positions.argsort(kind="stable")
+    positions, grams = positions[order], grams[order]
     stretch = positions - (positions - words.first[words.owner[positions]]) % reach
     _, opening, seeds = np.unique(stretch, return_index=True, return_counts=True)
 

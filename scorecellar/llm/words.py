@@ -1,7 +1,10 @@
 """The words of a chunk of texts, as arrays of positions and hashes."""
 
 import sys
+from collections.abc import Iterator
+from copy import copy
 from functools import cache, cached_property, lru_cache
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,8 @@ from scorecellar.llm.arrays import offsets, owners, ranges, scramble
 from scorecellar.llm.chunks import CHUNK_BYTES, as_bytes
 
 _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
-_WRITTEN_WITHOUT_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+WRITTEN_WITHOUT_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_LAST_BORDER = regex.compile(rf"(?r)[^{_WORD_CHARACTERS}]|{WRITTEN_WITHOUT_SPACES}", regex.VERSION1)
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -30,12 +34,21 @@ class Words:
         self._folded = _folding().take(self.points)
 
         inside = self._folded != 0
-        joinable = inside & ~characters(_WRITTEN_WITHOUT_SPACES).take(self.points)
+        joinable = inside & ~characters(WRITTEN_WITHOUT_SPACES).take(self.points)
         continued = joinable & np.roll(joinable, -1)
-        self.starts = np.flatnonzero(inside & ~np.roll(continued, 1))
-        self.ends = np.flatnonzero(inside & ~continued) + 1
-        self.lengths = self.ends - self.starts
-
+        starts = np.flatnonzero(inside & ~np.roll(continued, 1))
+        self._set_spans(starts, np.flatnonzero(inside & ~continued) + 1)
+
+    def with_spans(self, starts: np.ndarray, ends: np.ndarray) -> Self:
+        """The same texts with other words, in order. They may overlap; separators count as 0."""
+        other = copy(self)
+        for name in ("hashes", "vocabulary"):
+            vars(other).pop(name, None)
+        other._set_spans(starts, ends)
+        return other
+
+    def _set_spans(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.starts, self.ends, self.lengths = starts, ends, ends - starts
         # Text t has the words first[t] to first[t + 1].
         self.first = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.first)
@@ -65,15 +78,6 @@ class Words:
         sums, inverse_powers = self._running_hash
         return scramble((sums[ends] - sums[starts]) * inverse_powers[starts])
 
-    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every run of ``length`` words within one text."""
-        count = max(len(self.starts) - length + 1, 0)
-        combined = self.hashes[:count]
-        for shift in range(1, length):
-            combined = combined * _HASH_BASE + self.hashes[shift : shift + count]
-        whole = np.flatnonzero(self.owner[:count] == self.owner[length - 1 :])
-        return whole, combined[whole]
-
     def letters(self, chosen: np.ndarray) -> np.ndarray:
         """The lower-case code points of the chosen words, end to end."""
         return self._folded[ranges(self.starts[chosen], self.lengths[chosen])]
@@ -91,6 +95,15 @@ class Words:
         return np.cumsum(sums, out=sums), inverse_powers
 
 
+def windows(text: str, size: int) -> Iterator[slice]:
+    """Cover a text by pieces of up to ``size`` code points. Only a longer word is cut."""
+    start = 0
+    while len(text) - start > size:
+        border = _LAST_BORDER.search(text, start, start + size)
+        yield slice(start, start := border.end() if border else start + size)
+    yield slice(start, len(text))
+
+
 @cache
 def characters(character_class: str) -> np.ndarray:
     """For every code point, whether it is in a class such as ``\\p{Lu}``."""

@@ -1,12 +1,25 @@
 """Finding benchmark items in documents."""
 
+import random
+from itertools import product
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorecellar.llm.alignment import GAP, MATCH, MISMATCH, align
-from scorecellar.llm.decontamination import LeakRules, drop_contaminated, leak_report
+from scorecellar.llm.bloom import BloomFilter
+from scorecellar.llm.decontamination import (
+    LeakRules,
+    _possible_seeds,
+    drop_contaminated,
+    find_leaks,
+    leak_report,
+)
+from scorecellar.llm.words import Words
 from scorecellar.runtime import local_frame
 from tests.llm.corpora import assert_carried, documents, prose
 
@@ -33,6 +46,16 @@ def test_alignment_matches_the_textbook(pairs):
         assert score == smith_waterman(needle, haystack[start:end])
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab ", max_size=24), min_size=1, max_size=4))
+def test_n_grams_of_any_shape_are_known_by_their_words_alone(texts):
+    words, passing_all, found = Words(pa.array(texts)), BloomFilter(np.full(2, -1), 63), set()
+    for shape in LeakRules().shapes:
+        listed = [own for text in texts for own in zip(*(text.split()[at:] for at in shape))]
+        found |= set(zip(listed, _possible_seeds(words, shape, passing_all)[1], strict=True))
+    assert len(found) == len(dict(found)) == len(set(dict(found).values()))
+
+
 def test_copies_are_found_however_edited_or_widespread(spark, as_if_large):
     item, other = prose(1000, 40).split(), prose(1001, 30).split()
     edited = ["swapped" if n % 5 == 0 else word for n, word in enumerate(item) if n != 17]
@@ -56,6 +79,47 @@ def test_copies_are_found_however_edited_or_widespread(spark, as_if_large):
     assert len(found) == len(rows) and found[3].score == 0
 
 
+def edited(words: list[str], kind: str, pattern: str, draws: random.Random) -> list[str]:
+    """Change, drop or add a word wherever the repeated pattern has an x, or else at random."""
+    edits = {"change": lambda _: ["zzz"], "drop": lambda _: [], "add": lambda word: [word, "zzz"]}
+    phase, result = draws.randrange(12), []
+    for place, word in enumerate(words):
+        mark = pattern[(place + phase) % len(pattern)] if pattern else draws.choice("..x")
+        edit = edits.get(kind) or draws.choice(list(edits.values()))
+        result += edit(word) if mark == "x" else [word]
+    return result
+
+
+def test_recall_against_aligning_all_pairs_for_every_kind_of_edit(spark, sample_dir):
+    def words_of(text: str) -> list[str]:
+        words = Words(pa.array([text]))
+        return list(map(words.spell, range(len(words.starts))))
+
+    benchmark = pd.read_parquet(f"{sample_dir}/benchmark.parquet")
+    background = pd.read_parquet(f"{sample_dir}/documents.parquet")["text"]
+    items, draws = dict(zip(benchmark.item_id, map(words_of, benchmark.text))), random.Random(0)
+    kinds = product(["change", "drop", "add", "any"], ["", "...x", "..x", ".x", "..xx"])
+    copies = [(kind, edited(item, *kind, draws)) for kind, item in product(kinds, items.values())]
+    pairs = list(product(range(len(copies)), items))
+    needles, haystacks = (
+        pa.array([[hash(word) % 2**31 for word in words] for words in side], pa.list_(pa.int32()))
+        for side in ([items[item] for _, item in pairs], [copies[doc][1] for doc, _ in pairs])
+    )
+    leaks = [
+        (doc, item)
+        for (doc, item), score in zip(pairs, align(needles, haystacks)[0])
+        if score / MATCH >= min(max(len(items[item]) / 2, 8), 13)
+    ]
+
+    docs = documents(spark, enumerate([*(" ".join(words) for _, words in copies), *background]))
+    found = find_leaks(docs, local_frame(spark, benchmark.itertuples(index=False), ITEMS)).collect()
+    found = {(int(row.row_key.split(":")[1]), row.item_id) for row in found}
+    recall = pd.Series([leak in found for leak in leaks])
+    recall = recall.groupby(pd.Series([copies[doc][0] for doc, _ in leaks]))
+    assert len(recall) >= 18 and recall.mean().min() >= 0.9
+    assert {leak for leak in found if leak[0] < len(copies)} <= set(leaks)
+
+
 def test_a_very_long_item_leaks_whole_or_by_any_excerpt(spark):
     book, question, chant = prose(1002, 60_000).split(), prose(1003, 20), "hey ho hum " * 10_000
     # The excerpts lie at both ends of the item, and across the borders of its parts.

@@ -20,11 +20,6 @@ def test_words_match_a_regular_expression(texts):
     assert words.counts.tolist() == list(map(len, expected))
     assert len(set(zip(flat, words.hashes))) == len(set(flat)) == len(set(words.hashes))
 
-    pairs = [pair for text in expected for pair in zip(text, text[1:])]
-    grams = words.ngrams(2)[1]
-    assert len(grams) == len(pairs)
-    assert len(set(zip(pairs, grams))) == len(set(pairs)) == len(set(grams))
-
 
 def test_broken_utf8_separates_words():
     # Deliberately corrupted for the test.
