@@ -2,10 +2,13 @@
 
 A word's script narrows its candidates to the languages written in that script. Its hashed letter
 n-grams score those, and a Viterbi pass with a penalty on switching turns the scores into spans.
+A background model takes part like one more language, and gets the text that fits no learned one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.llm.arrays import offsets, owners, scramble, to_lists
-from scorecellar.llm.chunks import CHUNK_BYTES, flat_map_texts, text_function
+from scorecellar.llm.chunks import CHUNK_BYTES, as_bytes, flat_map_texts, text_function
 from scorecellar.llm.rows import pack, unpack, with_fields
-from scorecellar.llm.viterbi import best_spans
-from scorecellar.llm.words import Words, character_kinds
-from scorecellar.runtime import local_frame
+from scorecellar.llm.viterbi import best_spans, forward
+from scorecellar.llm.words import Words, character_kinds, windows
+from scorecellar.runtime import collect_at_most, local_frame
 
 UNDETERMINED = "und"
 
@@ -34,42 +37,64 @@ MAX_WORD_EVIDENCE = 8.0
 
 SAMPLE_PER_LANGUAGE = 4_000
 MIN_SCORE = 0.6
+BUCKETS = 2**17
+
+# More values than this in ``lang`` are an error, since the model is broadcast.
+MAX_LANGUAGES = 1000
 
 _LETTER_CLASSES = (r"\p{L}", *(rf"[\p{{L}}&&\p{{{script}}}]" for script in SCRIPTS))
 _SCRIPT_CODES = len(_LETTER_CLASSES) + 1
 _MIN_SCRIPT_SHARE = 0.02
-_UNSEEN_SHARE = 0.01
 _IMPOSSIBLE = -1e4
 
-# The model is broadcast, so many languages get fewer buckets each.
-_MAX_BUCKETS = 2**17
-_MODEL_CELLS = 2**23
+# The share of n-grams expected to be new, in a learned language and in an unknown one.
+_UNSEEN_SHARE = 0.01
+_FOREIGN_SHARE = 0.2
 
 _SPAN = "struct<start:long, end:long, lang:string>"
 _IDENTIFIED = f"lang_pred string, score double, spans array<{_SPAN}>"
 
 
+class _Spans(NamedTuple):
+    """Runs of one ``label`` in each ``text``, with their ``letters`` and all labels' ``totals``."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    label: np.ndarray
+    letters: np.ndarray
+    totals: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, commonest first, their scripts and their log probabilities of n-gram buckets."""
+    """Languages, commonest first, and their scripts.
+
+    ``seen`` has each language's occupied n-gram buckets and their log probabilities. ``background``
+    has those of all buckets for a blurred average language, which stands for any unknown one.
+    """
 
     languages: tuple[str, ...]
     uses_script: np.ndarray
-    log_probabilities: np.ndarray
+    seen: tuple[tuple[np.ndarray, np.ndarray], ...]
+    background: np.ndarray
 
     def identify(self, docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
         """Add ``lang_pred``, its ``score`` from 0 to 1, and the ``spans`` of each language.
 
         Spans count code points from 0, and end before ``end``. The language with the most letters
-        wins; the score is its share of the letters, times its probability on them. A null text or
-        one without letters is ``und`` with score 0, as is any text if no language was learned. Text
-        in a script that no language uses counts towards no score.
+        wins, and on ties the one with more training documents; the score is its share of the
+        letters, times its probability on them. A span that the background explains best is ``und``
+        and adds to no score, so a text in an unknown language gets the nearest one with score 0.
+
+        A null text or one without letters is ``und`` with score 0, as is any text if no language
+        was learned. A very long text is read in windows, with the same result.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         chunk_bytes = CHUNK_BYTES // (1 + len(self.languages) // 16)
 
         def work(texts: pa.Array) -> list:
-            return shared.value.label(Words(texts), switch_penalty)
+            return shared.value.label(texts, switch_penalty, chunk_bytes)
 
         identify = text_function(docs.sparkSession, work, _IDENTIFIED, chunk_bytes)
         return with_fields(docs, identify("text"))
@@ -80,74 +105,125 @@ class LanguageModel:
         known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
         return unpack(identified.where(known))
 
-    def label(self, words: Words, switch_penalty: float) -> list:
-        """The columns that :meth:`identify` adds, for one chunk."""
-        n_texts, names = len(words.counts), pa.array([*self.languages, UNDETERMINED])
+    def label(self, texts: pa.Array, penalty: float, window: int) -> list:
+        """The columns that :meth:`identify` adds, for a chunk or for one text beyond ``window``."""
+        n_texts, names = len(texts), pa.array([*self.languages, UNDETERMINED])
         if not self.languages:
             return [[UNDETERMINED] * n_texts, np.zeros(n_texts), [[]] * n_texts]
-        features = _Features(words, self.log_probabilities.shape[1])
-        places = words.vocabulary[1]
-        lettered = np.flatnonzero(features.scripts[places])
-        places, owner = places[lettered], words.owner[lettered]
-
-        scores = self._word_scores(features).take(places, axis=1)
-        start, end, language = best_spans(scores, np.bincount(owner), switch_penalty)
-        text_of_span = owner[start]
-
-        letters = words.lengths[lettered]
-        shares = np.zeros((n_texts, len(self.languages)))
-        if len(start):
-            totals = np.add.reduceat(scores, start, axis=1, dtype=np.float64)
-            probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-            in_known_script = self.uses_script.any(axis=0)[features.scripts[places]]
-            known_letters = np.add.reduceat(letters * in_known_script, start)
-            np.add.at(shares, (text_of_span, language), known_letters * probability)
-        all_letters = np.bincount(owner, letters, n_texts)
-
-        origin = words.text_starts[text_of_span]
-        edges = words.starts[lettered[start]] - origin, words.ends[lettered[end - 1]] - origin
-        spans = pa.StructArray.from_arrays([*edges, names.take(language)], ["start", "end", "lang"])
+        if n_texts == 1 and len(text := as_bytes(texts)[0].decode(errors="replace")) > window:
+            spans = self._spans_by_window(text, penalty, window)
+        else:
+            spans = self._spans(Words(texts), penalty)
+
+        probability = 1 / np.exp(spans.totals.T - spans.totals.max(axis=1)).sum(axis=0)
+        shares, totals = np.zeros((2, n_texts, len(names)))
+        np.add.at(shares, (spans.text, spans.label), spans.letters * probability)
+        np.add.at(totals, spans.text, spans.totals)
+        letters = np.bincount(spans.text, spans.letters, n_texts)
+        best_share = shares[:, :-1].max(axis=1)
+        best = np.where(best_share[:, None] > 0, shares, totals)[:, :-1].argmax(axis=1)
+        listed = [spans.start, spans.end, names.take(spans.label)]
         return [
-            names.take(np.where(all_letters > 0, shares.argmax(axis=1), len(self.languages))),
-            shares.max(axis=1) / np.maximum(all_letters, 1),
-            to_lists(spans, np.bincount(text_of_span, minlength=n_texts)),
+            names.take(np.where(letters > 0, best, len(self.languages))),
+            best_share / np.maximum(letters, 1),
+            to_lists(
+                pa.StructArray.from_arrays(listed, ["start", "end", "lang"]),
+                np.bincount(spans.text, minlength=n_texts),
+            ),
         ]
 
-    def _word_scores(self, features: "_Features") -> np.ndarray:
-        """For each language and distinct word, the log odds against the word's best language."""
-        sums = [np.bincount(features.word, row[features.bucket]) for row in self.log_probabilities]
-        candidate = self.uses_script[:, features.scripts]
+    def _spans(
+        self, words: Words, penalty: float, carried: np.ndarray | float = 0, last: int | None = None
+    ) -> _Spans:
+        lettered, scores = self._word_scores(words)
+        owner = words.owner[lettered]
+        start, end, label = best_spans(scores, np.bincount(owner), penalty, carried, last)
+        origin = words.text_starts[owner[start]]
+        return _Spans(
+            owner[start],
+            words.starts[lettered[start]] - origin,
+            words.ends[lettered[end - 1]] - origin,
+            label,
+            np.add.reduceat(words.lengths[lettered], start),
+            np.add.reduceat(scores, start, axis=1, dtype=np.float64).T,
+        )
+
+    def _spans_by_window(self, text: str, penalty: float, size: int) -> _Spans:
+        """Carry the Viterbi state forward through the windows, and then trace the path back."""
+        pieces, states = list(windows(text, size)), [np.zeros((len(self.languages) + 1, 1))]
+        for piece in pieces[:-1]:
+            lettered, scores = self._word_scores(Words(pa.array([text[piece]])))
+            behind = forward(scores, np.array([len(lettered)]), penalty, states[-1])
+            states.append(behind[:, -1:].copy() if len(lettered) else states[-1])
+
+        found, last_label = [], None
+        for piece, state in zip(reversed(pieces), reversed(states)):
+            own = self._spans(Words(pa.array([text[piece]])), penalty, state, last_label)
+            found.append(own._replace(start=own.start + piece.start, end=own.end + piece.start))
+            if len(own.label):
+                last_label = own.label[0] if state[own.label[0], 0] >= -penalty else None
+
+        spans = _Spans(*map(np.concatenate, zip(*reversed(found))))
+        first = np.flatnonzero(np.diff(spans.label, prepend=-1))
+        last = np.flatnonzero(np.diff(spans.label, append=-1))
+        sums = (np.add.reduceat(field, first) for field in (spans.letters, spans.totals))
+        edges = spans.start[first], spans.end[last]
+        return _Spans(spans.text[first], *edges, spans.label[first], *sums)
+
+    def _word_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The words with letters, and each label's log odds against the word's best label."""
+        features, places = _Features(words), words.vocabulary[1]
+        sums = [np.bincount(features.word, row[features.bucket]) for row in self._rows()]
+        candidate = np.vstack([self.uses_script, np.ones(_SCRIPT_CODES, bool)])[:, features.scripts]
         # Every letter is in three n-grams, so their sum overstates the evidence threefold.
-        scores = np.where(candidate, np.array(sums, np.float32) / 3, np.finfo(np.float32).min)
+        scores = np.where(candidate, np.array(sums, np.float32) / 3, -np.inf)
         scores = np.maximum(scores - scores.max(axis=0), -MAX_WORD_EVIDENCE)
-        return np.where(candidate | ~candidate.any(axis=0), scores, _IMPOSSIBLE)
+        lettered = np.flatnonzero(features.scripts[places])
+        return lettered, np.where(candidate, scores, _IMPOSSIBLE).take(places[lettered], axis=1)
+
+    def _rows(self) -> Iterator[np.ndarray]:
+        """The log probabilities of all buckets, for one label at a time."""
+        for buckets, log_probabilities in self.seen:
+            row = np.full(BUCKETS, _smoothed(0.0, _UNSEEN_SHARE))
+            row[buckets] = log_probabilities
+            yield row
+        yield self.background
 
 
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``sample_per_language`` documents of each language.
 
-    Rows without a language are ignored. Counting is distributed; only the bounded model is
-    collected.
+    Rows without a language are ignored, and a repeated row counts each time. Counting is
+    distributed. Only the model is collected, at most a megabyte for each of ``MAX_LANGUAGES``.
     """
     labelled = docs.where(F.isnotnull("lang"))
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = by_size.collect()
-    buckets = max(1, min(_MAX_BUCKETS, _MODEL_CELLS // max(len(sizes), 1)))
+    sizes = collect_at_most(by_size, MAX_LANGUAGES, "languages")
     rates = [(name, number, sample_per_language / n) for number, (name, n) in enumerate(sizes)]
     plan = local_frame(docs.sparkSession, rates, "lang string, language int, rate double")
 
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     rows = labelled.select("doc_id", "text", "lang").join(F.broadcast(plan), "lang")
     sample = rows.where(draw < F.col("rate")).select("language", "text")
-    counted = flat_map_texts(sample, partial(_count, buckets=buckets), "cell long, count double")
-    cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    counted = flat_map_texts(sample, _count, "cell long, count double")
+    summed = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
+    language, place = np.divmod(summed["cell"].to_numpy(), BUCKETS + _SCRIPT_CODES)
+
+    seen, average, scripts = [], np.zeros(BUCKETS), np.zeros((len(sizes), _SCRIPT_CODES))
+    for number, (start, stop) in enumerate(pairwise(language.searchsorted(range(len(sizes) + 1)))):
+        counts = np.zeros(BUCKETS + _SCRIPT_CODES)
+        counts[place[start:stop]] = summed["count"][start:stop].to_numpy()
+        grams, scripts[number] = (own / max(own.sum(), 1) for own in np.split(counts, [BUCKETS]))
+        buckets = np.flatnonzero(grams).astype(np.int32)
+        seen.append((buckets, _smoothed(grams[buckets], _UNSEEN_SHARE)))
+        average += grams / len(sizes)
+    names, background = tuple(name for name, _ in sizes), _smoothed(average, _FOREIGN_SHARE)
+    return LanguageModel(names, scripts >= _MIN_SCRIPT_SHARE, tuple(seen), background)
+
 
-    counts = np.zeros((len(sizes), buckets + _SCRIPT_CODES))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    parts = np.hsplit(counts, [buckets])
-    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
-    smoothed = np.log((1 - _UNSEEN_SHARE) * grams + _UNSEEN_SHARE / buckets).astype(np.float32)
-    return LanguageModel(tuple(name for name, _ in sizes), scripts >= _MIN_SCRIPT_SHARE, smoothed)
+def _smoothed(shares: np.ndarray | float, unseen: float) -> np.ndarray:
+    """Log probabilities that leave the share ``unseen`` to all buckets alike."""
+    return np.log((1 - unseen) * shares + unseen / BUCKETS).astype(np.float32)
 
 
 class _Features:
@@ -156,7 +232,7 @@ class _Features:
     The features are the word itself, and its letters, pairs and triples, padded at both ends.
     """
 
-    def __init__(self, words: Words, buckets: int):
+    def __init__(self, words: Words):
         examples = words.vocabulary[0]
         lengths = words.lengths[examples]
         letters, bounds, word = words.letters(examples), offsets(lengths), owners(lengths)
@@ -168,19 +244,19 @@ class _Features:
         before[bounds[:-1]] = after[bounds[1:] - 1] = 1
         pairs = singles | before << 21
         features = np.concatenate([singles, pairs, pairs | after << 42, words.hashes[examples]])
-        self.bucket = ((scramble(features) >> 32) * buckets >> 32).view(np.int64)
+        self.bucket = ((scramble(features) >> 32) * BUCKETS >> 32).view(np.int64)
         self.word = np.concatenate([word, word, word, np.arange(len(examples))])
 
 
-def _count(chunk: pa.RecordBatch, buckets: int) -> list[np.ndarray]:
+def _count(chunk: pa.RecordBatch) -> list[np.ndarray]:
     """Counts of each language's n-grams and scripts. A word counts once in a text."""
     cells, counts = [], []
     language_of_text = chunk["language"].to_numpy()
     for language in np.unique(language_of_text).tolist():
         words = Words(chunk["text"].filter(language_of_text == language))
-        features = _Features(words, buckets)
+        features = _Features(words)
         uses = np.bincount(words.once_per_text()[1]) * (features.scripts > 0)
-        grams = np.bincount(features.bucket, uses[features.word], buckets)
+        grams = np.bincount(features.bucket, uses[features.word], BUCKETS)
         row = np.concatenate([grams, np.bincount(features.scripts, uses, _SCRIPT_CODES)])
         cells.append(language * len(row) + np.flatnonzero(row))
         counts.append(row[row > 0])

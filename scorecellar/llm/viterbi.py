@@ -6,14 +6,25 @@ import numpy as np
 
 from scorecellar.llm.arrays import offsets, ranges
 
+# Long sequences are swept in pieces of this many items, side by side.
+_PIECE = 256
 
-def best_spans(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+
+def best_spans(
+    scores: np.ndarray,
+    lengths: np.ndarray,
+    penalty: float,
+    carried: np.ndarray | float = 0,
+    last_label: int | None = None,
+) -> np.ndarray:
     """The rows start, end and label of the runs of each sequence's best labelling, in order.
 
     ``scores[label, item]`` covers sequences of the given lengths, end to end. A labelling earns the
-    scores of its labels, less ``penalty`` for each change.
+    scores of its labels, less ``penalty`` for each change. Ties go to no change, then to the lowest
+    label. For a window of a longer sequence, give the last column of :func:`forward` for the window
+    before it, and the ``last_label`` that the window after it needs.
     """
-    behind = _forward(scores, lengths, penalty)
+    behind = forward(scores, lengths, penalty, carried)
     bounds = offsets(lengths)
     first, end = bounds[:-1][lengths > 0], bounds[1:][lengths > 0]
 
@@ -25,6 +36,8 @@ def best_spans(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     spans = [np.empty((3, 0), np.int64)]
     while len(end):
         label = behind[:, end - 1].argmax(axis=0)
+        if last_label is not None and len(spans) == 1:
+            label[:] = last_label
         start = since[label, end - 1]
         spans.append(np.stack([start, end, label]))
         first, end = first[start > first], start[start > first]
@@ -32,19 +45,40 @@ def best_spans(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     return found[:, np.argsort(found[0])]
 
 
-def _forward(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+def forward(
+    scores: np.ndarray, lengths: np.ndarray, penalty: float, carried: np.ndarray | float = 0
+) -> np.ndarray:
     """How far the best path to each label and item is behind the best path to that item.
 
-    The items are laid out by position, longest sequence first, so that one step serves all
-    sequences.
+    Every piece is first swept from a guess, and again whenever the piece before it ends otherwise.
+    No label falls back by more than the penalty, so a guess is soon forgotten.
     """
+    counts = -(-lengths // _PIECE)
+    within = ranges(0, counts) * _PIECE
+    starts = offsets(lengths)[:-1].repeat(counts) + within
+    sizes = np.minimum(lengths.repeat(counts) - within, _PIECE)
+    entries = np.full((len(scores), len(starts)), carried, scores.dtype)
+    behind, stale = np.empty_like(scores), np.ones(len(starts), bool)
+    while stale.any():
+        items = ranges(starts[stale], sizes[stale])
+        behind[:, items] = _sweep(scores[:, items], sizes[stale], penalty, entries[:, stale])
+        reached = np.where(within > 0, np.maximum(behind[:, starts - 1], -penalty), entries)
+        entries, stale = reached, (reached != entries).any(axis=0)
+    return behind
+
+
+def _sweep(
+    scores: np.ndarray, lengths: np.ndarray, penalty: float, entries: np.ndarray
+) -> np.ndarray:
+    """The items are laid out by position, longest piece first, so that one step serves all."""
+    longest_first = np.argsort(-lengths)
     position = ranges(0, lengths)
     steps = offsets(np.bincount(position))
-    place = steps[position] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
+    place = steps[position] + np.repeat(np.argsort(longest_first), lengths)
     packed = np.empty(scores.shape, scores.dtype)
     packed[:, place] = scores
 
-    previous = np.zeros((len(scores), len(lengths)), scores.dtype)
+    previous = entries[:, longest_first]
     for start, end in pairwise(steps.tolist()):
         current = packed[:, start:end]
         current += np.maximum(previous[:, : end - start], -penalty)

@@ -1,13 +1,15 @@
 """Language identification, and the Viterbi pass that finds its spans."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorecellar.llm.arrays import offsets
-from scorecellar.llm.language_id import fit_languages
-from scorecellar.llm.viterbi import best_spans
+from scorecellar.llm.language_id import SWITCH_PENALTY, fit_languages
+from scorecellar.llm.viterbi import best_spans, forward
 from tests.llm.corpora import SYLLABLES, assert_carried, documents, prose
 
 
@@ -30,6 +32,49 @@ def test_viterbi_matches_trying_every_path():
         assert found[first : first + length].tolist() == paths[earned.argmax()].tolist()
 
 
+def test_sweeping_pieces_side_by_side_equals_one_sweep():
+    # Steps this small are remembered across many pieces.
+    scores, state, expected = np.random.default_rng(0).normal(0, 0.05, (3, 3000)), np.zeros(3), []
+    for column in scores.T:
+        state = np.maximum(state, -2) + column
+        expected.append(state := state - state.max())
+    assert np.array_equal(forward(scores, np.array([3000]), 2).T, expected)
+
+
+def test_windows_give_the_result_of_the_whole_text(model):
+    parts = [prose(n, 1 + n % 23, ["en", "de", "en", "ru", "de"][n % 5]) for n in range(60)]
+    texts = pa.array([" ".join([*parts[:30], "12 " * 200, *parts[30:]])])
+    name, score, spans = model.label(texts, SWITCH_PENALTY, window=10**6)
+    for window in (40, 300, 2000):
+        windowed = model.label(texts, SWITCH_PENALTY, window)
+        assert (windowed[0], windowed[2]) == (name, spans) and windowed[1] == pytest.approx(score)
+
+
+def test_a_long_text_needs_little_memory_beside_itself(model):
+    texts = pa.array([(prose(1, 10_000) + " ") * 100])
+    model.label(pa.array(["warm the tables up"]), SWITCH_PENALTY, 50_000)
+    tracemalloc.start()
+    name, _, _ = model.label(texts, SWITCH_PENALTY, window=50_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert name.to_pylist() == ["en"] and peak < 4 * texts.nbytes
+
+
+def test_an_unknown_language_in_a_known_script_scores_low(spark, model):
+    finnish = "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa kirkkaasti järven yllä"
+    mixed = f"{prose(1, 60, 'de')}. {finnish}"
+    alone, beside = model.identify(documents(spark, [(1, finnish), (2, mixed)])).collect()
+    assert alone.lang_pred in model.languages and alone.score < 0.1
+    assert [span.lang for span in beside.spans] == ["de", "und"] and 0.6 < beside.score < 0.9
+
+
+def test_a_language_is_modelled_alike_among_few_and_many_others(spark):
+    rows = [(n, prose(n, 30), f"lang{n:03}") for n in range(100)]
+    few, many = (fit_languages(documents(spark, own)) for own in (rows[:4], rows))
+    assert len(many.languages) == 100
+    assert all(map(np.array_equal, few.seen, many.seen))
+
+
 def test_mixed_text_is_cut_into_spans(spark, model):
     parts = [("de", prose(900, 60, "de")), ("en", prose(901, 20)), ("ru", "пора")]
     text = "😀 " + ", 12 ".join(part for _, part in parts)
