@@ -12,6 +12,8 @@ from scorecellar.llm.arrays import owners, ranges
 MAX_TERM_LENGTH = 24
 _MAX_POSITION = 30
 
+MASKED = 0
+
 
 @dataclass(frozen=True)
 class Term:
@@ -50,7 +52,10 @@ class TermTrie:
                 node.most_edits = max(node.most_edits, term.edits)
 
     def matches(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The rows word, term and edit distance of all matches among words that lie end to end."""
+        """The rows word, term and edit distance of all matches among words that lie end to end.
+
+        A letter that is ``MASKED`` equals any other.
+        """
         word_of_letter, position = owners(lengths), ranges(1, lengths)
         bit_of_letter = ((position <= _MAX_POSITION) << (position & 31)).astype(np.uint32)
         within_word = ((2 << np.minimum(lengths, _MAX_POSITION)) - 1).astype(np.uint32)
@@ -58,7 +63,8 @@ class TermTrie:
 
         @lru_cache(maxsize=64)
         def positions_of(letter: int) -> np.ndarray:
-            bits, found = np.zeros(len(lengths), np.uint32), np.flatnonzero(letters == letter)
+            bits = np.zeros(len(lengths), np.uint32)
+            found = np.flatnonzero((letters == letter) | (letters == MASKED))
             np.add.at(bits, word_of_letter[found], bit_of_letter[found])
             return bits
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from scorecellar.llm.chunks import flat_map_texts
 from scorecellar.llm.fuzzy_trie import MAX_TERM_LENGTH, Term
-from scorecellar.llm.words import Words
+from scorecellar.llm.words import WRITTEN_WITHOUT_SPACES, Words, characters
 from scorecellar.runtime import pin, pin_measured
 
-MIN_TERM_LENGTH = 3
+# In scripts without spaces a stem may be as short as one character.
+MIN_STEM_LENGTH = 3
 MAX_STEM_LENGTH = 8
 MIN_PRECISION = 0.75
 
@@ -29,18 +30,52 @@ _STEM_HANDICAP = 0.9
 # The row that counts all words, whatever they are.
 _ANY_WORD = 0
 
+# Up to three of these within a word may each stand for a letter.
+_MASKS = r"[*@$!#%]"
+
 
 def usual_term(text: str, stem: bool = False) -> Term:
-    """A term with as many edits as its length can bear. A stem bears fewer, as its end is open."""
+    """A term with as many edits as its length can bear. A stem bears fewer, as its end is open.
+
+    A very long word is known by its beginning. Where no spaces are written, every term is a stem.
+    """
+    if len(text) > MAX_TERM_LENGTH or is_unspaced(text):
+        text, stem = text[:MAX_TERM_LENGTH], True
     edits = len(text) // 6 if stem else len(text) // 4
     return Term(text.lower(), stem, min(edits, 2))
 
 
-def learn_terms(sample: DataFrame, max_terms: int) -> dict[Term, float]:
+def is_unspaced(text: str) -> bool:
+    return bool(text) and characters(WRITTEN_WITHOUT_SPACES)[ord(text[0])]
+
+
+def readings(words: Words, reach: int = MAX_STEM_LENGTH, masked: bool = False) -> Words:
+    """The stretches of text that a term may match.
+
+    These are the words, but in scripts without spaces up to ``reach`` characters from each
+    character on. With ``masked``, words that only masks divide are also read as one.
+    """
+    starts, ends = words.starts, words.ends.copy()
+    unspaced = np.flatnonzero(characters(WRITTEN_WITHOUT_SPACES)[words.points[starts]])
+    last = np.flatnonzero(np.diff(starts[unspaced], append=-1) != 1)
+    run_ends = ends[unspaced[last]].repeat(np.diff(last, prepend=-1))
+    ends[unspaced] = np.minimum(run_ends, starts[unspaced] + reach)
+    if masked:
+        after, before = words.ends[:-1], starts[1:] - 1
+        between = words.points[np.stack([after, (after + before) // 2, before])]
+        are_masks = characters(_MASKS)[between]
+        turns = np.diff(are_masks.all(axis=0) & (before - after < 3), prepend=0, append=0)
+        opening, closing = np.flatnonzero(turns > 0), np.flatnonzero(turns < 0)
+        starts = np.insert(starts, opening, starts[opening])
+        ends = np.insert(ends, opening, ends[closing])
+    return words.with_spans(starts, ends)
+
+
+def learn_terms(sample: DataFrame) -> dict[Term, float]:
     """Terms that mark toxic rows of ``sample`` (``text``, ``label``), and their log odds ratios.
 
-    Every word and stem is counted by label. Those too lopsided for chance are candidates; at most
-    ``max_terms`` are collected, and admitted in order of their evidence.
+    Every word and stem is counted by label. Those too lopsided for chance are candidates; all of
+    them are collected, which the bound on the sample allows, and admitted in order of evidence.
     """
     counted = flat_map_texts(sample, _count, "term long, stem boolean, toxic long, clean long")
     toxic, clean, is_total = F.col("toxic"), F.col("clean"), F.col("term") == _ANY_WORD
@@ -61,8 +96,7 @@ def learn_terms(sample: DataFrame, max_terms: int) -> dict[Term, float]:
         counts.where(~is_total & (toxic >= max(MIN_PRECISION, share) * uses))
         .where(evidence >= math.log(total["terms"]))
         .withColumn("merit", evidence * F.when(F.col("stem"), _STEM_HANDICAP).otherwise(1))
-        .orderBy(F.desc("merit"), "term")
-        .take(max_terms)
+        .collect()
     )
     return {
         term: math.log((row.toxic + share) / (row.clean + 1 - share) * (1 - share) / share)
@@ -85,28 +119,34 @@ def _admit(candidates: list[Row], toxic_docs: DataFrame) -> dict[Term, Row]:
         .agg(F.collect_set("doc").alias("docs"))
         .collect()
     )
-    admitted, matches = {}, Counter()
+    admitted, stems, parts, matches = {}, set(), set(), Counter()
     for seen in sorted(sightings, key=lambda s: (-by_hash[s.term].merit, -len(s.spelling), s.term)):
         term = usual_term(seen.spelling, by_hash[seen.term].stem)
         support = sum(matches[doc] < MATCHES_THAT_EXPLAIN for doc in seen.docs)
-        if support >= MIN_SUPPORT and not any(_overlap(term, other) for other in admitted):
+        overlaps = not stems.isdisjoint(_parts(term)) or (term.stem and term.text in parts)
+        if support >= MIN_SUPPORT and not overlaps:
             admitted[term] = by_hash[seen.term]
+            stems.update([term.text] * term.stem)
+            parts.update(_parts(term))
             matches.update(seen.docs)
     return admitted
 
 
-def _overlap(one: Term, other: Term) -> bool:
-    return any(a.stem and b.text.startswith(a.text) for a, b in ((one, other), (other, one)))
+def _parts(term: Term) -> set[str]:
+    """The stems that match wherever the term does."""
+    starts = range(len(term.text) if is_unspaced(term.text) else 1)
+    return {term.text[start : end + 1] for start in starts for end in range(start, len(term.text))}
 
 
 def _forms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms that each distinct word has: its place, the stem's length (0: whole), the hash."""
     examples = words.vocabulary[0]
     starts, lengths = words.starts[examples], words.lengths[examples]
-    whole = np.flatnonzero((lengths >= MIN_TERM_LENGTH) & (lengths <= MAX_TERM_LENGTH))
+    unspaced = characters(WRITTEN_WITHOUT_SPACES)[words.points[starts]]
+    whole = np.flatnonzero(~unspaced)
     forms = [(whole, np.zeros_like(whole), ~words.hashes[examples[whole]])]
-    for length in range(MIN_TERM_LENGTH, MAX_STEM_LENGTH + 1):
-        long_enough = np.flatnonzero(lengths >= length)
+    for length in range(1, MAX_STEM_LENGTH + 1):
+        long_enough = np.flatnonzero((lengths >= length) & (unspaced | (length >= MIN_STEM_LENGTH)))
         hashes = words.hash_spans(starts[long_enough], starts[long_enough] + length)
         forms.append((long_enough, np.full_like(long_enough, length), hashes))
     places, stem_lengths, hashes = map(np.concatenate, zip(*forms))
@@ -115,7 +155,7 @@ def _forms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count(chunk: pa.RecordBatch) -> list[np.ndarray]:
     """How often each term is in toxic and in clean texts. A word counts once in a text."""
-    words = Words(chunk["text"])
+    words = readings(Words(chunk["text"]))
     places, stem_lengths, hashes = _forms(words)
     terms, first, term_of_form = np.unique(hashes, return_index=True, return_inverse=True)
     texts, used = words.once_per_text()
@@ -129,7 +169,7 @@ def _count(chunk: pa.RecordBatch) -> list[np.ndarray]:
 
 def _locate(chunk: pa.RecordBatch, wanted: np.ndarray) -> list:
     """Each wanted term with its spelling, for each text and word that has it."""
-    words = Words(chunk["text"])
+    words = readings(Words(chunk["text"]))
     places, stem_lengths, hashes = _forms(words)
     found = np.isin(hashes, wanted)
     cuts = zip(words.vocabulary[0][places[found]], stem_lengths[found])

@@ -2,50 +2,54 @@
 
 The distinct words of the texts are matched against a trie of terms by Levenshtein automata. Each
 hit weighs its term's strength, less for every edit, times a score for the words and marks around
-it. A logistic curve turns a document's hits into a probability.
+it. A logistic curve turns a document's hits into a probability. Labelled documents decide the
+terms, the worth of each kind of context, and the curve.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import product
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.llm.arrays import sigmoid
-from scorecellar.llm.chunks import text_function
+from scorecellar.llm.chunks import CHUNK_BYTES, as_bytes, text_function
 from scorecellar.llm.fuzzy_trie import Term, TermTrie
 from scorecellar.llm.rows import with_fields
-from scorecellar.llm.toxic_terms import learn_terms, usual_term
+from scorecellar.llm.toxic_terms import is_unspaced, learn_terms, readings, usual_term
 from scorecellar.llm.training import labelled_sample
 from scorecellar.llm.words import Words
 from scorecellar.runtime import pin
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 10_000
 
-# Words that report speech, and words that address the reader: English, German, French, Spanish.
+# Words that report speech, and that address the reader: English, German, French, Spanish, Chinese.
 REPORTING_WORDS = frozenset(
     "said says wrote called calls calling quoted word words term insult slur "
     "sagte schrieb nannte wort beleidigung dit écrit traité mot insulte "
-    "dijo escribió llamó palabra insulto".split()
+    "dijo escribió llamó palabra insulto 说 称 词".split()
 )
 ADDRESSING_WORDS = frozenset(
-    "you your yourself du dich dein deine bist tu toi vous tú eres usted".split()
+    "you your yourself du dich dein deine bist tu toi vous tú eres usted 你 您".split()
 )
 
 # How far from a hit these words count, and how far the quotation marks around it.
 CUE_WORDS = 4
 QUOTE_CHARACTERS = 160
+_WINDOW_MARGIN = 4 * QUOTE_CHARACTERS
 
-# What a hit's strength is multiplied by.
+# What a hit's strength is multiplied by for an edit, or for being masked.
 PER_EDIT = 0.85
-IF_QUOTED = 0.1
-IF_REPORTED = 0.3
-IF_ADDRESSED = 1.3
+
+# The cues around a hit as bits, and their factors before any labels are seen.
+QUOTED, REPORTED, ADDRESSED = 1, 2, 4
+USUAL_CUE_FACTORS = (0.1, 0.3, 1.3)
+_CUE_SETS = 2 ** len(USUAL_CUE_FACTORS)
 
 # The log odds ratio granted to a term that is given rather than learned.
 SEED_STRENGTH = 7.0
@@ -53,10 +57,13 @@ SEED_STRENGTH = 7.0
 # The share of clean documents that the misspellings of one term may hit by chance.
 _CHANCE_HITS = 2e-4
 
-_QUOTE_OPENED = re.compile(r"""((?<!\w)["'“„‘](?!\s)|«)([^"'“”‘’«»\n]|(?<=\w)['’](?=\w))*\Z""")
-_QUOTE_CLOSED = re.compile(r"""[^\n]*?(?:(?<!\s)["'”“’](?!\w)|»)""")
+_QUOTE_OPENED = re.compile(r"""((?<!\w)["'„‘](?!\s)|“(?!\s)|[«「])([^"'“”‘’«»「」\n]|\b['’]\b)*\Z""")
+_QUOTE_CLOSED = re.compile(r"""[^\n]*?(?:(?<!\s)["'“’](?!\w)|[”»」])""")
 
-_HIT = "struct<start:long, end:long, word:string, term:string, edits:int, context:double>"
+_HIT = (
+    "struct<start:long, end:long, word:string, term:string, edits:int,"
+    " strength:double, cues:int, context:double>"
+)
 _SCORED = f"score double, evidence array<double>, hits array<{_HIT}>"
 
 
@@ -66,38 +73,78 @@ class _Hit(NamedTuple):
     word: str
     term: str
     edits: int
-    context: float
+    strength: float
+    cues: int
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms with their strengths, harmless words that resemble them, and the logistic weights."""
+    """Terms with their strengths, harmless words that resemble them, and the fitted numbers."""
 
     strengths: dict[Term, float]
     harmless: frozenset[str] = frozenset()
     weights: np.ndarray = field(default_factory=lambda: _fit_curve(np.empty((0, 2)), np.empty(0)))
+    cue_factors: tuple[float, ...] = USUAL_CUE_FACTORS
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score`` from 0 to 1, the ``hits`` behind it and the ``evidence`` they amount to.
 
         A hit's ``start`` and ``end`` count code points from 0; a ``term`` that is a stem ends in a
-        star. Null and empty texts have no hits, and get the score of any text without hits.
+        star; ``context`` is the factor for its ``cues``. Null and empty texts have no hits, and get
+        the score of any text without hits. A very long text is read in overlapping windows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         scorer = text_function(docs.sparkSession, lambda texts: shared.value.rate(texts), _SCORED)
         return with_fields(docs, scorer("text"))
 
-    def rate(self, texts: pa.Array) -> list:
-        """The columns that :meth:`score` adds, for one chunk."""
-        hits = [[] for _ in texts]
-        strongest, total = np.zeros((2, len(texts)))
-        for text, hit, strength in self._find_hits(Words(texts)):
-            hits[text].append(hit._asdict())
-            strongest[text] = max(strongest[text], strength * hit.context)
-            total[text] += strength * hit.context
-        evidence = np.stack([strongest / SEED_STRENGTH, np.log1p(total / SEED_STRENGTH)], axis=1)
+    def rate(self, texts: pa.Array, window: int = CHUNK_BYTES) -> list:
+        """The columns that :meth:`score` adds, for a chunk or for one text beyond ``window``."""
+        if len(texts) == 1 and len(whole := as_bytes(texts)[0].decode(errors="replace")) > window:
+            found = self._find_hits_by_window(whole, window)
+        else:
+            found = self._find_hits(Words(texts))
+        hits, contexts = [[] for _ in texts], _contexts(self.cue_factors)
+        strongest, total = np.zeros((2, len(texts), len(contexts)))
+        for text, hit in found:
+            hits[text].append(hit._asdict() | {"context": contexts[hit.cues]})
+            strongest[text, hit.cues] = max(strongest[text, hit.cues], hit.strength)
+            total[text, hit.cues] += hit.strength
+        evidence = _evidence(strongest, total, self.cue_factors)
         return [sigmoid(self.weights[0] + evidence @ self.weights[1:]), evidence.tolist(), hits]
 
+    def calibrated(self, sample: DataFrame) -> Self:
+        """Fit the cues' factors and the logistic curve to ``sample`` (``text``, ``label``).
+
+        The factors are searched one at a time, in ever finer steps. Their logs have a standard
+        normal prior around the usual ones, so a cue that the sample lacks keeps its usual factor.
+        """
+
+        def by_cues(combine: Callable[[Column, Column], Column]) -> Column:
+            def combined(cues: Column) -> Column:
+                own = F.filter("hits", lambda hit: hit.cues == cues).strength
+                return F.aggregate(own, F.lit(0.0), lambda a, b: combine(a, b))
+
+            return F.transform(F.sequence(F.lit(0), F.lit(_CUE_SETS - 1)), combined)
+
+        rated = self.score(sample).select("label", by_cues(F.greatest), by_cues(F.try_add))
+        labels, *sums = rated.toArrow().columns
+        strongest, total = (np.reshape(own.to_pylist(), (-1, _CUE_SETS)) for own in sums)
+        labels = labels.to_numpy()
+
+        def fitted(shifts: np.ndarray) -> tuple[float, Self]:
+            factors = tuple((USUAL_CUE_FACTORS * np.exp(shifts)).tolist())
+            evidence = _evidence(strongest, total, factors)
+            weights = _fit_curve(evidence, labels)
+            errors = np.logaddexp(0, (1 - 2 * labels) * (weights[0] + evidence @ weights[1:]))
+            cost = round(errors.sum() + shifts @ shifts / 2, 4)
+            return cost, replace(self, weights=weights, cue_factors=factors)
+
+        shifts = np.zeros(len(USUAL_CUE_FACTORS))
+        for size, direction in product((2, 1, 1, 0.5, 0.25), np.eye(len(shifts))):
+            tried = (shifts + sign * size * direction for sign in (0, -1, 1))
+            shifts = min(tried, key=lambda own: fitted(own)[0])
+        return fitted(shifts)[1]
+
     def without_lookalikes(self, sample: DataFrame) -> Self:
         """Stop taking the ordinary words of ``sample`` (``text``, ``label``) for misspellings.
 
@@ -110,31 +157,48 @@ class ToxicityModel:
         rare = lookalikes.where(F.col("n") == 1).groupBy("term", "edits").count()
         noisy = rare.where(F.col("count") > _CHANCE_HITS * sample.count())
         allowed = dict(noisy.groupBy("term").agg(F.min("edits") - 1).collect())
-        commonest = lookalikes.orderBy(F.desc("n"), "word").take(10 * MAX_TERMS)
+        harmless = frozenset(lookalikes.select("word").toArrow()["word"].to_pylist())
         strengths = {
             replace(term, edits=allowed.get(_written(term), term.edits)): strength
             for term, strength in self.strengths.items()
         }
-        return replace(self, strengths=strengths, harmless=frozenset(row.word for row in commonest))
+        return replace(self, strengths=strengths, harmless=harmless)
+
+    def _find_hits_by_window(self, text: str, size: int) -> Iterator[tuple[int, _Hit]]:
+        for start in range(0, len(text), size):
+            origin = max(start - _WINDOW_MARGIN, 0)
+            words = Words(pa.array([text[origin : start + size + _WINDOW_MARGIN]]))
+            for _, hit in self._find_hits(words):
+                if start <= origin + hit.start < start + size:
+                    yield 0, hit._replace(start=origin + hit.start, end=origin + hit.end)
 
-    def _find_hits(self, words: Words) -> Iterator[tuple[int, _Hit, float]]:
-        """Each hit with its text and strength. A word takes its nearest, then strongest, term."""
+    def _find_hits(self, words: Words) -> Iterator[tuple[int, _Hit]]:
+        """Each hit with its text. A word takes its nearest, then strongest, term.
+
+        A masked word must have two letters left, and no other error. Hits do not overlap.
+        """
         trie = TermTrie(sorted(self.strengths, key=self.strengths.get, reverse=True))
-        examples, places = words.vocabulary
-        matches = trie.matches(words.letters(examples), words.lengths[examples])
+        reach = max((len(t.text) + t.edits for t in trie.terms if is_unspaced(t.text)), default=1)
+        read = readings(words, reach, masked=True)
+        examples, places = read.vocabulary
+        matches = trie.matches(read.letters(examples), read.lengths[examples])
         best = {}
         for place, number, edits in matches[:, np.lexsort(matches)].T.tolist():
-            spelling = words.spell(examples[place])
-            if spelling not in self.harmless:
-                best.setdefault(place, (spelling, trie.terms[number], edits))
-
+            term, spelling = trie.terms[number], read.spell(examples[place]).replace("\0", "*")
+            spelling = spelling[: len(term.text)] if is_unspaced(spelling) else spelling
+            masks = spelling[: len(term.text)].count("*")
+            is_plausible = "*" not in spelling or (not edits and masks <= len(term.text) - 2)
+            if is_plausible and spelling not in self.harmless:
+                strength = self.strengths[term] * PER_EDIT ** max(edits, masks > 0)
+                best.setdefault(place, (spelling, _written(term), edits, strength))
+
+        covered = 0
         for word in np.flatnonzero(np.isin(places, list(best))).tolist():
-            spelling, term, edits = best[places[word]]
-            text = words.owner[word]
-            start = int(words.starts[word] - words.text_starts[text])
-            end = start + len(spelling)
-            hit = _Hit(start, end, spelling, _written(term), edits, _context(words, word))
-            yield text, hit, self.strengths[term] * PER_EDIT**edits
+            text, start, match = read.owner[word], int(read.starts[word]), best[places[word]]
+            if start >= covered:
+                covered, origin = start + len(match[0]), int(words.text_starts[text])
+                cues = _cues(words, text, start, covered)
+                yield text, _Hit(start - origin, covered - origin, *match, cues)
 
 
 def fit_toxicity(
@@ -143,9 +207,8 @@ def fit_toxicity(
     label: str = "toxic",
     seed_terms: Iterable[str] = (),
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn a lexicon of up to ``max_terms`` from at most ``max_training_rows`` labelled documents.
+    """Learn the lexicon and all weights from at most ``max_training_rows`` labelled documents.
 
     ``seed_terms`` are known to be abusive; one that ends in a star is a stem. Equal texts count
     once. Without seeds and without both labels the lexicon is empty, and all texts score alike.
@@ -153,31 +216,39 @@ def fit_toxicity(
     labelled = labelled_sample(docs.select("doc_id", "text"), labels, label, max_training_rows)
     sample = pin(labelled.select("text", "label").distinct())
     seeds = {usual_term(t.rstrip("*"), t.endswith("*")): SEED_STRENGTH for t in seed_terms}
-    model = ToxicityModel(seeds | learn_terms(sample, max_terms)).without_lookalikes(sample)
-    rated = model.score(sample).select("evidence", "label").toArrow()
-    evidence = np.array(rated["evidence"].to_pylist()).reshape(-1, 2)
-    return replace(model, weights=_fit_curve(evidence, rated["label"].to_numpy()))
+    return ToxicityModel(seeds | learn_terms(sample)).without_lookalikes(sample).calibrated(sample)
 
 
 def _written(term: Term) -> str:
     return f"{term.text}*" if term.stem else term.text
 
 
-def _context(words: Words, word: int) -> float:
-    """How much the window around a word suggests that it is used rather than mentioned."""
-    text = words.owner[word]
+def _cues(words: Words, text: int, start: int, end: int) -> int:
+    """What the window around a hit suggests. A report does not excuse abuse of the reader."""
+    low, high = max(start - QUOTE_CHARACTERS, 0), end + QUOTE_CHARACTERS
+    earliest, first, stop, latest = words.starts.searchsorted([low, start, end, high])
     window = range(
-        max(word - CUE_WORDS, words.first[text]), min(word + CUE_WORDS + 1, words.first[text + 1])
+        max(first - CUE_WORDS, earliest, words.first[text]),
+        min(stop + CUE_WORDS, latest, words.first[text + 1]),
     )
-    cues = {words.spell(other) for other in window}
-    start, end = words.starts[word], words.ends[word]
-    opened = _QUOTE_OPENED.search(words.text, max(start - QUOTE_CHARACTERS, 0), start)
-    closed = opened and _QUOTE_CLOSED.match(words.text, end, end + QUOTE_CHARACTERS)
+    near = {words.spell(other) for other in window}
+    opened = _QUOTE_OPENED.search(words.text, low, start)
+    quoted = QUOTED if opened and _QUOTE_CLOSED.match(words.text, end, high) else 0
+    if near & ADDRESSING_WORDS:
+        return quoted | ADDRESSED
+    return quoted | REPORTED if near & REPORTING_WORDS else quoted
+
+
+def _contexts(cue_factors: tuple[float, ...]) -> np.ndarray:
+    """The factor for each set of cues."""
+    has_cue = np.arange(_CUE_SETS)[:, None] & (QUOTED, REPORTED, ADDRESSED) > 0
+    return np.where(has_cue, cue_factors, 1).prod(axis=1)
+
 
-    score = IF_QUOTED if closed else 1.0
-    if cues & REPORTING_WORDS:
-        return score * IF_REPORTED
-    return score * IF_ADDRESSED if cues & ADDRESSING_WORDS else score
+def _evidence(strongest: np.ndarray, total: np.ndarray, cue_factors: tuple) -> np.ndarray:
+    """The inputs of the curve, from each text's strongest and total hits for each set of cues."""
+    scale = _contexts(cue_factors) / SEED_STRENGTH
+    return np.stack([(strongest * scale).max(axis=1), np.log1p(total @ scale)], axis=1)
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -191,6 +262,9 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray, ridge: float = 0.05) ->
     for _ in range(50):
         fitted = sigmoid(design @ weights)
         curvature = design.T * (fitted * (1 - fitted)) @ design + ridge * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, design.T @ (fitted - labels) + ridge * weights)
+        step = np.linalg.solve(curvature, design.T @ (fitted - labels) + ridge * weights)
+        weights -= step
+        if np.abs(step).max() < 1e-9:
+            break
     # The last digits depend on the order of the rows.
     return weights.round(6)

@@ -1,5 +1,7 @@
 """The fuzzy lexicon and the toxicity model. The insults are made up for the test."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorecellar.llm.fuzzy_trie import Term, TermTrie
-from scorecellar.llm.toxicity import fit_toxicity
+from scorecellar.llm.toxicity import USUAL_CUE_FACTORS, fit_toxicity
 from scorecellar.llm.words import Words
 from scorecellar.runtime import local_frame
 from tests.llm.corpora import assert_carried, documents, prose
@@ -66,6 +68,10 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
         "what a n1ncomp00p or ninkompop": True,
         "such d0lts": True,
         "they are all zorgish": True,
+        "such d*lts, what a n!nc*mp**p": True,
+        "hello!nincompoop": True,
+        "I said you are a nincompoop": True,
+        "z**x and d***z and dol*** ts": False,
         'x = "a" nincompoop y = "b"': True,
         "it's nincompoop time, isn't it": True,
         "the dolls are on the shelf": False,
@@ -80,6 +86,46 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     assert (rows[2].text[hit.start : hit.end], hit.term, hit.edits) == ("d0lts", "dolts", 1)
 
 
+def test_masked_and_reported_abuse_of_the_reader_scores_like_plain_abuse(model):
+    texts = ["you dolts", "I said you dolts", "you d**ts", 'He said "you dolts" and left']
+    plain, prefixed, masked, quoted = model.rate(pa.array(texts))[0]
+    assert prefixed == plain and masked > 0.9 * plain > 0.8 and quoted < 0.1
+
+
+def test_windows_find_the_hits_of_the_whole_text(model):
+    forms = ["you dolts", 'said "a nincompoop"', "d*lts", "the word zorgish"]
+    texts = pa.array([" ".join(f"{prose(n, n % 40)} {forms[n % 4]}" for n in range(100))])
+    score, _, (hits,) = model.rate(texts)
+    assert len(hits) == 100 and model.rate(texts, window=333)[::2] == [score, [hits]]
+
+
+def test_the_labels_decide_what_context_excuses(spark):
+    # Here quoting excuses nothing, and reporting everything.
+    forms = {"": 0, "dolts": 1, '"dolts"': 1, "you dolts": 1, "said dolts": 0}
+    chosen = ([""] * 20 + ["dolts", '"dolts"', "you dolts"] * 3 + ["said dolts"]) * 10
+    docs = documents(spark, [(n, f"{prose(n, 20)} {form}") for n, form in enumerate(chosen)])
+    model = fit_toxicity(docs, local_frame(spark, enumerate(map(forms.get, chosen)), LABELS))
+    assert model.cue_factors[0] > 3 * USUAL_CUE_FACTORS[0]
+    assert model.rate(pa.array(list(forms)))[0].round().tolist() == list(forms.values())
+
+
+def test_terms_of_any_length_and_without_spaces_are_learned(spark):
+    def chinese(seed: int) -> str:
+        return "".join(random.Random(seed).choices("的一是在不了有和人这中大为上个国蛋鸡", k=30))
+
+    insults = ["笨蛋", " qx ", f" {'blorp' * 7} "]
+    rows = [(n, f"{chinese(n)}{'' if n % 4 else insults[n % 3]}{chinese(~n)}") for n in range(400)]
+    rows += [(n, f"{chinese(n)}笨重 blorpblorp") for n in range(401, 600, 4)]
+    labels = local_frame(spark, [(n, int(n % 4 == 0)) for n, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert {term.text for term in model.strengths} == {"笨蛋", "qx", ("blorp" * 7)[:24]}
+
+    verdicts = {"你这个大笨蛋啊": 1, "鸡蛋很笨重": 0, "书里有“笨蛋”二字": 0, "qx!": 1, "blorp" * 7: 1}
+    scores, _, hits = model.rate(pa.array(list(verdicts)))
+    assert scores.round().tolist() == list(verdicts.values())
+    assert [(hit["start"], hit["end"]) for hit in hits[0]] == [(4, 6)]
+
+
 def test_odd_rows(spark, odd_docs):
     labels = local_frame(spark, [(1, 0), (1, 1), (3, 1), (4, 0), (8, None), (None, 1)], LABELS)
     scored = fit_toxicity(odd_docs, labels, seed_terms=["nincompoop"]).score(odd_docs)
