@@ -1,4 +1,4 @@
-"""Detecting personal data and credentials in text, with Spark SQL expressions."""
+"""The kinds of personal data and credentials, and the patterns of those that have a fixed form."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,25 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. A name is replaced by another of its own list.
-GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Barbara Camille Carmen Charlotte Chloé Claire Elizabeth Emily "
-    "Emma Hannah Isabel Jennifer Jessica Julia Katharina Laura Linda Lucía Maria Marie Mary Monika "
-    "Nathalie Olivia Patricia Sarah Sofía Sophie Susan Ursula",
-    ("Latin", "male"): "Andreas Antoine Antonio Carlos Charles Daniel David Diego François Hans "
-    "Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Michael Miguel Nicolas Pablo "
-    "Paul Peter Pierre Richard Robert Stefan Thomas William",
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
-}
-ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
-
-# Forms of address that announce a name: English, German, French, Spanish, Russian, Greek.
-FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Госпожа Κυρία".split()
-MALE_TITLES = "Mr Herr Herrn Monsieur Señor Sr Господин Κύριος".split()
-TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
+from scorecellar.llm.pii_names import END, START
 
 # Words that end an English street address.
 STREET_TYPES = "Street Avenue Road Lane Boulevard St Ave Rd Blvd".split()
@@ -81,6 +63,11 @@ class Kind:
 _HEX = r"\p{XDigit}{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _STREET_TYPE = f" (?:{'|'.join(STREET_TYPES)})"
+_KEY_ARMOUR = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
+_NATIONAL_PHONE = "|".join(
+    rf"(?=0[1-9](?:[{mark}]?\d){{8,9}}(?![{mark}]?\d))\d{{2,5}}(?:[{mark}]\d{{2,8}}){{1,4}}"
+    for mark in " .-"
+)
 _UNLISTED_NAME = Kind(tail=f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})")
 
 KINDS = {
@@ -106,13 +93,19 @@ KINDS = {
     ),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}", grouped=True),
     "phone": Kind(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){8,13}",
-        head=r"\+[17]|\+\d{2,3}(?!\d)|\+\d{2}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){8,13}"
+        rf"|(?=0)(?<!\d[ .-])(?:{_NATIONAL_PHONE})",
+        head=r"\+[17]|\+\d{2,3}(?!\d)|\+\d{2}|0",
         grouped=True,
     ),
     "access_key": Kind(
         r"A[KS]IA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36,}|sk-[\w-]{20,}+", head="A[KS]IA|gh._|sk-"
     ),
+    "private_key": Kind(
+        rf"{_KEY_ARMOUR.format('BEGIN')}[\sA-Za-z\d+/=]{{16,}}+{_KEY_ARMOUR.format('END')}",
+        head=_KEY_ARMOUR.format("BEGIN"),
+        tail=_KEY_ARMOUR.format("END"),
+    ),
     "secret": Kind(),
     "given_name": Kind(),
     "female_name": _UNLISTED_NAME,
@@ -120,79 +113,23 @@ KINDS = {
     "family_name": _UNLISTED_NAME,
 }
 
-_START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-
 # What is assigned to a password or token. The first lookbehind only saves time on the second.
 _SECRET = (
     r"""(?<=[=:"']|[=:] )"""
     r"""(?<=(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["']|: (?=\S*\d)))"""
     r"""[^\s"']{5,}[\p{L}\p{N}]"""
 )
-_STRUCTURED = "|".join([*(kind.pattern for kind in KINDS.values() if kind.pattern), _SECRET])
+_FORMS = "|".join([*(kind.pattern for kind in KINDS.values() if kind.pattern), _SECRET])
+STRUCTURED = f"{START}(?:{_FORMS}){END}"
 
 # Each of those has one of these, which are far quicker to look for.
-_IN_ALL_STRUCTURED = r"[0-9:=@_A-](?:(?<!A)|[KS]IA)"
-
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:(?:{_TITLE}){{1,3}}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME}))"
-    rf"({_NAME}(?: {_NAME}){{0,2}}){_END}"
-)
-
-
-def may_have_entities(text: Column) -> Column:
-    """Whether :func:`mention_pattern` matches anywhere; false for null."""
-    structured = text.rlike(_IN_ALL_STRUCTURED) & text.rlike(f"{_START}(?:{_STRUCTURED}){_END}")
-    return F.coalesce(structured | text.rlike(_PERSON), F.lit(False))
-
-
-def name_words(text: Column) -> Column:
-    """The words of all names in a text that follow a title, or begin with a known given name."""
-    return _captured_words(text, _PERSON)
-
+SIGN_OF_STRUCTURED = r"[0-9:=@_A-](?:(?<!A)|[KS]IA)"
 
-def gendered_names(text: Column, names: Column) -> Column:
-    """The ``female`` and ``male`` given names that a title shows; null if there are no ``names``."""
 
-    def after(titles: list[str]) -> Column:
-        address = rf"{_START}(?:{'|'.join(titles)})\.? (?:{_TITLE}){{0,2}}+"
-        return _in_capitals(_captured_words(text, f"{address}({_NAME})(?= {_NAME})"))
-
-    found = F.struct(after(FEMALE_TITLES).alias("female"), after(MALE_TITLES).alias("male"))
-    return F.when(F.size(names) > 0, found)
-
-
-def mention_pattern(names: Column) -> Column:
-    """A pattern for all mentions in one text. Its ``names`` also match alone, and in capitals.
-
-    In a text with names, so does every listed given name. Left in place, it could be mistaken for
-    the person who gets it as a surrogate.
-    """
-    listed = "|".join(f"{name}|{name.upper()}" for name in ALL_GIVEN_NAMES)
-    spellings = names, _in_capitals(names), F.when(F.size(names) > 0, listed)
-    alternatives = F.concat_ws("|", F.lit(_STRUCTURED), *spellings)
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
-
-
-def kind_of(mention: Column, names: Column, gendered: Column) -> Column:
-    """The key in ``KINDS`` of something that :func:`mention_pattern` matched."""
+def structured_kind(mention: Column) -> Column:
+    """The key in ``KINDS`` of something that ``STRUCTURED`` matched."""
     patterned = {name: kind.pattern for name, kind in KINDS.items() if kind.pattern}
-    is_name = F.exists(names, lambda name: F.upper(name) == F.upper(mention))
     return F.coalesce(
         *(F.when(mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in patterned.items()),
-        F.when(F.lower(mention).isin([name.lower() for name in ALL_GIVEN_NAMES]), "given_name"),
-        F.when(F.array_contains(gendered.female, F.upper(mention)), "female_name"),
-        F.when(F.array_contains(gendered.male, F.upper(mention)), "male_name"),
-        F.when(is_name, "family_name").otherwise("secret"),
+        F.lit("secret"),
     )
-
-
-def _captured_words(text: Column, pattern: str) -> Column:
-    captured = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), " ")
-    return F.array_distinct(F.regexp_extract_all(captured, F.lit(r"\p{L}{2,}"), 0))
-
-
-def _in_capitals(words: Column) -> Column:
-    return F.transform(words, lambda word: F.upper(word))

@@ -12,22 +12,15 @@ query plans, so protect event logs as you protect the key.
 import hashlib
 import hmac
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecellar.llm.pii_entities import (
-    ALL_GIVEN_NAMES,
-    GIVEN_NAMES,
-    KINDS,
-    Kind,
-    gendered_names,
-    kind_of,
-    may_have_entities,
-    mention_pattern,
-    name_words,
-)
+from scorecellar.llm.pii_entities import KINDS, Kind
+from scorecellar.llm.pii_mentions import find_mentions, may_have_mentions
+from scorecellar.llm.pii_names import ALL_GIVEN_NAMES, GIVEN_NAMES
 from scorecellar.llm.rows import pack, row_key, unpack
 from scorecellar.operators.lookup import Lookup
 from scorecellar.runtime import pin, pin_measured, union_all
@@ -40,8 +33,10 @@ PLACEHOLDERS = {
     "G": (r"\p{IsGreek}", "βγδζκλμνπρτ", "αειου"),
     "A": (r"\p{IsArabic}", "بتجدرسفكلمن", "اوي"),
     "B": (r"\p{IsHebrew}", "בגדזלסקרשת", "אוי"),
-    "Z": (r"\p{IsHan}", "王李张刘陈杨黄赵周吴", "伟芳敏静丽强磊军洋勇"),
+    "Z": (r"\p{IsHan}", "袁董潘蒋蔡魏苏吕丁沈姚卢姜崔钟谭陆汪范廖贾夏韦邹孟熊秦邱", "文明华平宁晨宇安"),
     "L": (r"\p{L}", "bcdfghjklmnprstvz", "aeiou"),
+    "F": (None, "婉淑雅慧秀玉美晓", "婷娟妍玲莉萍霞梅"),
+    "M": (None, "俊浩志建国永德振", "鹏刚峰斌辉军龙凯"),
     "N": (None, "123456789", "123456789"),
     "H": (None, "0123456789abcdef", "0123456789abcdef"),
 }
@@ -62,47 +57,40 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced`` and the ``kinds`` replaced.
 
     Finds e-mail, IP, MAC and street addresses, phone, card, bank account and social security
-    numbers, access keys, assigned passwords, and names. A given name's gender is known from a list
-    or from its title. Numbers with wrong check digits are left alone, as is all other text; null
-    stays null. Repeated rows and rows without an id are rewritten like any other. The same corpus
-    and ``key`` always give the same result.
-
-    Documents without a mention are not shuffled.
+    numbers, access and private keys, assigned passwords, and the names that :func:`find_mentions`
+    describes. A given name's gender is known from a list or from its title. Numbers with wrong
+    check digits are left alone, as is all other text; null stays null. Repeated rows, rows without
+    an id and very long texts are rewritten like any other. The same corpus and ``key`` always give
+    the same result.
+
+    Texts are shuffled only if the replacements are too many to broadcast, and then only those that
+    look as if they had a mention.
     """
-    packed = pack(docs, row_key=row_key(), text=F.col("text"))
-    suspect = may_have_entities(F.col("text"))
-    pattern = mention_pattern(F.col("names"))
-    found = F.regexp_extract_all("text", pattern, 0)
-    suspects = packed.where(suspect).withColumn("names", name_words(F.col("text")))
-
-    seen = suspects.withColumn("gendered", gendered_names(F.col("text"), F.col("names"))).select(
-        "row_key", "names", "gendered", F.posexplode_outer(found).alias("place", "mention")
-    )
-    mentions = pin(_describe(seen, key))
+    mentions = pin(_describe(find_mentions(docs, partial(keyed_digest, key=key)), key))
+    mentions = mentions.where("valid")
     # A name keeps the gender that any of its mentions shows.
     form = F.min(F.struct(F.col("kind") == "family_name", "kind", "shape")).alias("form")
-    forms = mentions.where("valid").groupBy("entity").agg(form)
-    entities = forms.select("entity", "form.kind", "form.shape")
+    entities = mentions.groupBy("entity").agg(form).select("entity", "form.kind", "form.shape")
     surrogates = Lookup.of(_assign_surrogates(entities, key), "entity")
 
-    text = F.when(F.col("valid"), _render(F.col("surrogate"))).alias("text")
-    replacements = (
-        surrogates.join(mentions)
-        .groupBy("row_key")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("place", text))).text.alias("in_order"),
-            F.sort_array(F.collect_set(F.when(F.col("valid"), F.col("kind")))).alias("kinds"),
-        )
-    )
-    fillers = F.zip_with(found, "in_order", lambda own, new: F.coalesce(new, own))
-    no_kinds = F.array().cast("array<string>")
-    rewritten = unpack(
-        suspects.join(replacements, "row_key"),
-        text=_weave(F.split("text", pattern), fillers),
-        n_replaced=F.size(F.array_compact("in_order")),
-        kinds=F.col("kinds"),
+    span = F.struct("start", "end", _render(F.col("surrogate")).alias("text"))
+    spans, kinds = F.sort_array(F.collect_list(span)), F.sort_array(F.collect_set("kind"))
+    by_row = surrogates.join(mentions).groupBy("row_key")
+    replacements = Lookup.of(by_row.agg(spans.alias("spans"), kinds.alias("kinds")), "row_key")
+    packed = pack(docs, row_key=row_key())
+    if replacements.is_small:
+        joined = replacements.join(packed)
+    else:
+        suspect = may_have_mentions(F.col("row.text"))
+        joined = replacements.join(packed.where(suspect), keys=packed)
+        joined = joined.unionByName(packed.where(~suspect), allowMissingColumns=True)
+    rewritten = F.when(F.isnotnull("spans"), _splice(F.col("row.text"), F.col("spans")))
+    return unpack(
+        joined,
+        text=rewritten.otherwise(F.col("row.text")),
+        n_replaced=F.coalesce(F.array_size("spans"), F.lit(0)),
+        kinds=F.coalesce("kinds", F.array().cast("array<string>")),
     )
-    return rewritten.union(unpack(packed.where(~suspect), n_replaced=F.lit(0), kinds=no_kinds))
 
 
 def keyed_digest(value: Column, key: bytes) -> Column:
@@ -128,20 +116,32 @@ def _weave(gaps: Column, fillers: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillers, lambda a, b: F.concat_ws("", a, b)), "")
 
 
+def _splice(text: Column, spans: Column) -> Column:
+    """The text with each of the ordered spans' bytes replaced by the span's own ``text``."""
+
+    def gaps(content: Column) -> Column:
+        starts = F.array_prepend(spans.end, 0)
+        ends = F.array_append(spans.start, F.length(content))
+        return F.zip_with(starts, ends, lambda a, b: F.substr(content, a + 1, b - a).cast("string"))
+
+    # As a function's argument the bytes are made once; as a column they are copied for each gap.
+    return _weave(F.transform(F.array(F.make_valid_utf8(text).cast("binary")), gaps)[0], spans.text)
+
+
 def _describe(seen: DataFrame, key: bytes) -> DataFrame:
     """Reduce each mention to its ``entity`` and ``shape``, and how a surrogate is to be written."""
-    parts = _by_kind(lambda kind: f"^((?:{kind.head})?)(.+?)((?:{kind.tail})?)$")
+    parts = _by_kind(lambda kind: f"(?s)^((?:{kind.head})?)(.+?)((?:{kind.tail})?)$")
     head, body, tail = (F.regexp_extract_all("mention", parts, group)[0] for group in (1, 2, 3))
     separators = _by_kind(lambda kind: r"[^\p{L}\p{N}]" if kind.grouped else "^")
     without_small = F.regexp_replace("body", r"[\p{L}\p{N}&&\P{Lu}]", "a")
     value = F.col("value")
     return (
-        seen.withColumn("kind", kind_of(F.col("mention"), F.col("names"), F.col("gendered")))
-        .withColumns({"head": head, "body": body, "tail": tail})
+        seen.withColumns({"head": head, "body": body, "tail": tail})
         .withColumn("value", F.lower(F.regexp_replace("body", separators, F.lit(""))))
         .select(
             "row_key",
-            "place",
+            "start",
+            "end",
             "kind",
             "head",
             "tail",
@@ -172,6 +172,8 @@ def _shape(value: Column, key: bytes) -> Column:
         .when(kind.isin("ipv6", "secret") & is_hex, F.regexp_replace(value, "[^:]", "H"))
         .when(kind == "mac_address", F.regexp_replace(value, "[^:]", "H"))
         .when(kind == "street", F.regexp_replace(plain, "^D", "N"))
+        .when((kind == "female_name") & plain.startswith("Z"), F.translate(plain, "Z", "F"))
+        .when((kind == "male_name") & plain.startswith("Z"), F.translate(plain, "Z", "M"))
         .when(kind.isin(*NAME_ENDINGS) & (F.col("tail") == ""), _with_name_ending(plain))
         .otherwise(plain)
     )

@@ -1,6 +1,7 @@
 """The corpus operators applied to all documents of a folder, most with one row per document."""
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,13 @@ _TRIAL_KEY = "not a secret"
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data and credentials replaced by surrogates."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
-    return replace_pii(read_documents(spark, data_dir).select("doc_id", "text"), key)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        warnings.warn(
+            f"{SURROGATE_KEY_SETTING} is not set, so anyone can test guesses at real values",
+            stacklevel=2,
+        )
+    return replace_pii(read_documents(spark, data_dir).select("doc_id", "text"), key.encode())
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
