@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from scorecellar.functions.draws import uniform
 from scorecellar.llm.cuts import KEY_BITS, find_cuts
 from scorecellar.llm.rows import pack, unpack
 from scorecellar.operators.lookup import Lookup
@@ -27,7 +28,6 @@ _TIE_BITS = KEY_BITS - _COORDINATE_BITS
 MEDIAN_TOLERANCE = 0.002
 
 # Slots are numbered in blocks, so that no task has to sort a whole shard.
-_MIN_BLOCKS = 32
 _BYTES_PER_BLOCK = 32 * 2**20
 
 
@@ -43,6 +43,7 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
     together: str | None = None,
+    size: Column | str = "size",
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, both from 0, to rows that have a ``doc_id`` and a ``size``.
 
@@ -53,9 +54,9 @@ def assign_shards(
 
     Numeric dimensions are measured on a log scale, where null and NaN lie at 0; others, null
     included, are categories. A value that many rows share is divided by a hash of the id. Rows
-    equal in id, size and dimensions get a slot each, and share a shard unless they are too large
-    for one; then their places in the input divide them. A null size is 0. With few rows, shards may
-    stay empty.
+    equal in id, size and dimensions are copies, such as mixing makes. They are numbered and spaced
+    evenly over their shard, or over 32 MB of a larger one; if they are too large for that, their
+    places in the input divide them. A null size is 0. With few rows, shards may stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -64,8 +65,8 @@ def assign_shards(
     placed = pack(
         rows,
         point=F.array(*(_coordinate(rows, name) for name in dimensions)),
-        tie=F.xxhash64("doc_id", "size", *dimensions),
-        weight=F.coalesce("size", F.lit(0)).cast("long"),
+        tie=F.xxhash64("doc_id", size, *dimensions),
+        weight=F.coalesce(size, F.lit(0)).cast("long"),
     )
     # All rows start at node 0. A literal would turn the first join on it into a nested loop.
     placed = placed.withColumn("node", F.col("tie").bitwiseAND(0).cast("int"))
@@ -74,7 +75,7 @@ def assign_shards(
     whole = placed.agg(total, *_extents(axes)).first()
     shards = shards or max(1, math.ceil(whole.bytes / target_bytes))
     shard_bytes = whole.bytes / shards
-    placed = _tell_repeats_apart(placed, shard_bytes)
+    placed = _tell_repeats_apart(placed, min(shard_bytes, _BYTES_PER_BLOCK))
     if together is not None:
         placed = _gather_groups(placed, together, shard_bytes)
     placed = placed.withColumn("point", _on_grid(whole.lows, whole.highs))
@@ -85,7 +86,7 @@ def assign_shards(
         points = pin(_descend(splits.join(points)))
         placed = _descend(splits.join(placed))
 
-    blocks = max(_MIN_BLOCKS, math.ceil(shard_bytes / _BYTES_PER_BLOCK))
+    blocks = max(1, math.ceil(shard_bytes / _BYTES_PER_BLOCK))
     return unpack(_with_slots(placed, points, blocks), shard=F.col("node"), slot=F.col("slot"))
 
 
@@ -117,7 +118,7 @@ def _on_grid(lows: list[float | None], highs: list[float | None]) -> Column:
 
 
 def _tell_repeats_apart(placed: DataFrame, max_bytes: float) -> DataFrame:
-    """Give a ``tie`` of its own to each of the equal rows that together would overfill a shard."""
+    """Give a ``tie`` of its own to each of the equal rows that together exceed ``max_bytes``."""
     overfull = ((F.count("*") > 1) & (F.sum("weight") > max_bytes)).alias("overfull")
     heavy = Lookup.of(placed.groupBy("tie").agg(overfull).where("overfull").select("tie"), "tie")
     if not heavy.size_bytes:
@@ -195,7 +196,15 @@ def _with_slots(placed: DataFrame, points: DataFrame, blocks: int) -> DataFrame:
     counts = points.groupBy("node", block.alias("block")).count()
     starts = Lookup.of(counts.select("block", (so_far - F.col("count")).alias("start")), "block")
 
-    in_block = F.row_number().over(Window.partitionBy("block").orderBy(F.xxhash64("tie"))) - 1
-    numbered = placed.withColumn("block", block).withColumn("slot", in_block)
+    # A block is a circle, on which a row's copies lie at equal distances from a random start.
+    copy = F.row_number().over(Window.partitionBy("block", "tie").orderBy("tie"))
+    copies = F.count("*").over(Window.partitionBy("block", "tie"))
+    in_block = F.row_number().over(Window.partitionBy("block").orderBy("turn", "tie")) - 1
+    numbered = (
+        placed.withColumn("block", block)
+        .repartition("block")
+        .withColumn("turn", (uniform("tie") + copy / copies) % 1)
+        .withColumn("slot", in_block)
+    )
     # Blocks are even and the window has dealt them out already, so this join needs no salt.
     return numbered.join(starts.table, "block").withColumn("slot", F.col("start") + F.col("slot"))

@@ -40,6 +40,18 @@ def test_one_row_repeated_over_a_third_of_the_table_is_divided(spark, doc_id):
     assert_gapless(shards)
 
 
+def test_the_copies_of_a_row_lie_far_apart_in_every_run(spark):
+    rows = [(n, n % 50, 10) for n in range(1000) for _ in range(1 + n % 3)]
+    frame = local_frame(spark, rows, "doc_id long, n long, size long")
+    found, again = (
+        assign_shards(own, ["n"], shards=2).toPandas().sort_values(["shard", "slot"])
+        for own in (frame, frame.repartition(5))
+    )
+    assert found["doc_id"].tolist() == again["doc_id"].tolist()
+    assert found.groupby(["shard", "doc_id"])["slot"].diff().min() > 250
+    assert_gapless(found.groupby("shard"))
+
+
 def test_leaves_are_boxes_of_the_target_size(spark, as_if_large, tmp_path):
     rows = [(20 * x + y, 1000 + x, 1000.0 + y, 10) for x in range(20) for y in range(20)]
     frame = local_frame(spark, rows, "doc_id long, x long, y double, size long")
