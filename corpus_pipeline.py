@@ -6,10 +6,12 @@ accepts them, and treats them as its operator describes. Extra columns are carri
 """
 
 import argparse
+import warnings
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorecellar.llm.decontamination import drop_contaminated
 from scorecellar.llm.language_id import fit_languages
@@ -18,13 +20,23 @@ from scorecellar.llm.queries import SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS
 from scorecellar.llm.sharding import assign_shards, stored_bytes, write_shards
 from scorecellar.llm.simhash import drop_near_copies
 from scorecellar.llm.tables import read_benchmark, read_documents
-from scorecellar.runtime import scratch
+from scorecellar.runtime import scratch, union_all
 from scorecellar.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that ``lang`` teaches."""
-    return fit_languages(docs).keep_identified(docs)
+    """Drop the documents that are not clearly in one of the languages that ``lang`` teaches.
+
+    If ``lang`` is null throughout, nothing can be judged: the stage warns, and drops only the texts
+    without a letter.
+    """
+    if "lang" not in docs.columns:
+        raise ValueError("the documents need a column lang, which may be null for most of them")
+    model = fit_languages(docs)
+    if not model.languages:
+        warnings.warn("no document has a lang, so none is dropped for its language", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return model.keep_identified(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size`` in bytes, its ``shard`` and its ``slot`` there."""
-    sized = docs.withColumn("size", stored_bytes("text"))
-    return assign_shards(sized, SHARD_DIMENSIONS, shards=SHARDS)
+    """Add or replace each row's ``shard`` and its ``slot`` there, far from those of its copies."""
+    return assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS, size=stored_bytes("text"))
 
 
 STAGES = [
@@ -61,15 +72,28 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents of ``sf_dir``, writing each result as Parquet.
 
     Run again with the same ``output_dir``, the pipeline continues after its last finished stage.
-    A stage's intermediate tables are removed as soon as its result is written.
+    That is an error if the input files have changed since. A stage's intermediate tables are
+    removed as soon as its result is written.
     """
     store, docs = Store.open(spark, output_dir), read_documents(spark, sf_dir)
+    if output_dir:
+        inputs = _fingerprint(docs, read_benchmark(spark, sf_dir))
+        if store.once("inputs", lambda: inputs).first() != inputs.first():
+            raise ValueError(f"{output_dir} holds results for other input; give a new folder")
     for name, stage in STAGES:
         with scratch(spark):
             docs = store.once(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _fingerprint(*tables: DataFrame) -> DataFrame:
+    """One row that changes with the names, sizes and times of the tables' files."""
+    details = (f"_metadata.file_{detail}" for detail in ("name", "size", "modification_time"))
+    file = F.xxhash64(*details).alias("file")
+    files = union_all(table.select(file) for table in tables).distinct()
+    return files.agg(F.bit_xor("file").alias("fingerprint"))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line, and print how many rows each stage gave."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
