@@ -14,7 +14,7 @@ from scorecellar.llm.tables import read_benchmark, read_documents, read_labels
 from scorecellar.llm.training import in_fold
 from scorecellar.runtime import shared_folder
 from scorecellar.sources.store import Store
-from tests.llm.corpora import assert_carried, with_clashing_columns
+from tests.llm.corpora import assert_carried, documents, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -80,6 +80,9 @@ def test_every_verbatim_benchmark_item_is_reported(spark, sample_dir):
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, odd_docs, tmp_path, capsys):
     docs = with_clashing_columns(read_documents(spark, sample_dir))
     docs = docs.unionByName(odd_docs.where("doc_id IS NULL OR doc_id < 7"))
+    finnish = "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa kirkkaasti järven yllä."
+    docs = docs.unionByName(with_clashing_columns(documents(spark, [(-1, finnish, None)])))
+    docs = docs.withColumn("size", F.lit("XL"))
     folder = write_tables(tmp_path, documents=docs, benchmark=read_benchmark(spark, sample_dir))
     shared = Path(shared_folder(spark).removeprefix("file:"))
     pinned_before = set(shared.glob("pinned-*"))
@@ -95,6 +98,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, odd_docs, tm
     assert set(mixed["text"]) < set(clean["text"]) and not mixed["text"].is_unique
     assert sorted(shards["text"]) == sorted(mixed["text"])
     assert sorted(set(shards["shard"])) == list(range(queries.SHARDS))
+    assert finnish not in set(known["text"]) and set(shards["size"]) == {"XL"}
+    gaps = shards.sort_values("slot").groupby(["shard", "doc_id"])["slot"].diff().dropna()
+    assert (gaps == 1).mean() < 0.1
 
     rerun = corpus_pipeline.run(spark, folder, f"{folder}/output")
     assert sorted(rerun.inputFiles()) == sorted(sharded.inputFiles())
@@ -105,6 +111,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, odd_docs, tm
     assert len(list(tmp_path.glob("shards/shard=*"))) == queries.SHARDS
 
 
-def test_pipeline_on_an_empty_table(spark, sample_dir, no_docs, tmp_path):
+def test_without_language_labels_no_text_is_dropped_for_its_language(spark, sample_dir):
+    docs = documents(spark, [(1, "some words", None), (2, "12", None), (3, None, None)])
+    with pytest.warns(UserWarning, match="no document has a lang"):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert [row.doc_id for row in kept.collect()] == [1]
+    with pytest.raises(ValueError, match="column lang"):
+        corpus_pipeline.keep_known_languages(spark, docs.drop("lang"), sample_dir)
+
+
+def test_pipeline_on_an_empty_table_and_then_on_another(spark, sample_dir, no_docs, tmp_path):
     folder = write_tables(tmp_path, documents=no_docs, benchmark=read_benchmark(spark, sample_dir))
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+    assert corpus_pipeline.run(spark, folder, f"{folder}/output").isEmpty()
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, sample_dir, f"{folder}/output")
