@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from scorecellar.llm.arrays import offsets, ranges
+from scorecellar.llm.arrays import offsets
 
 ID = np.dtype("<u4")
 
@@ -21,7 +21,7 @@ _LONGEST_REMEMBERED_BYTES = 64
 _WORDS_AT_ONCE = 2_000
 
 # A tokenizer is used word by word only if that changes nothing in this text.
-_TRIAL_TEXT = "It's one of the  best, in the U.S. - New York \n 1 000 km\t é \u0301 ΟΔΟΣ 数据 ... ! "
+_TRIAL_TEXT = "It's one of the  best,so far.\nIn the U.S.\n- New York\n\n1 000 km\t é 数据 ... ! "
 
 
 class Encoder:
@@ -45,13 +45,11 @@ class Encoder:
         return np.concatenate([np.zeros(0, ID), *each]), np.array(list(map(len, each)), np.int64)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        distinct = self._recall(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // ID.itemsize
-        places = coded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(distinct), ID)[ranges(offsets(sizes)[places], sizes[places])]
-        return ids, np.diff(offsets(sizes[places])[first_words])
+        distinct = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
+        bounds, content = _layout(distinct.take(coded.indices))
+        return content.view(ID), np.diff(bounds[first_words]) // ID.itemsize
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each word."""
@@ -82,18 +80,29 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' bytes, cut before each space that precedes a word, and each text's first piece."""
-    texts = texts.cast(pa.large_binary())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    content = texts.buffers()[2] or pa.py_buffer(b"")
-    own = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+def _layout(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value starts, followed by where the last one ends, and the bytes of all."""
+    _, starts, content = values.buffers()
+    bounds = np.frombuffer(starts, np.int64)[values.offset :][: len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' bytes in pieces, and each text's first piece.
+
+    A piece begins at the space before a word, at the stop after one, or after a lone line feed.
+    """
+    bounds, own = _layout(texts.cast(pa.large_binary()))
     # White space is a byte up to 0x20, or in UTF-8 begins with 0xC2 or with 0xE1 to 0xE3.
-    begins_word = (own > 0x20) & (own != 0xC2) & ((own < 0xE1) | (own > 0xE3))
+    is_visible = (own > 0x20) & (own != 0xC2) & ((own < 0xE1) | (own > 0xE3))
+    is_letter = (own | 0x20 >= ord("a")) & (own | 0x20 <= ord("z"))
+    is_stop = (own == ord(".")) | (own == ord(","))
     is_cut = np.zeros(len(own) + 1, bool)
-    is_cut[:-2] = (own[:-1] == 0x20) & begins_word[1:]
-    is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut) + bounds[0]
-    buffers = [None, pa.py_buffer(cuts), content]
+    is_cut[:-2] = (own[:-1] == ord(" ")) & is_visible[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
+    is_cut[2:-1] |= (is_letter | is_stop)[:-2] & (own[1:-1] == ord("\n")) & is_visible[2:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(own)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
     return pieces, np.searchsorted(cuts, bounds)

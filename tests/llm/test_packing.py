@@ -26,7 +26,7 @@ from tests.llm.corpora import ODD_ROWS, assert_carried, prose, with_clashing_col
 from tests.support import assert_rows
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-SCRAPS = [*"aÉß'sΣ1.  \n\t\0\u00a0\u0301\u2003\u3000数😀", " the", "<|endoftext|>"]
+SCRAPS = [*"aÉß'sΣ1.,  \n\t\0\u00a0\u0301\u2003\u3000数😀", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
