@@ -30,7 +30,7 @@ from scorecellar.llm.arrays import ranges, to_lists
 from scorecellar.llm.bloom import BloomFilter
 from scorecellar.llm.chunks import flat_map_texts, text_function
 from scorecellar.llm.rows import pack, row_key, unpack, with_fields
-from scorecellar.llm.words import Words
+from scorecellar.llm.words import WordHashes
 from scorecellar.operators.lookup import Lookup
 from scorecellar.runtime import pin, pin_measured, union_all
 
@@ -101,7 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     of its parts, those that do not leak counting 0, and spans all that do.
 
     Case and punctuation are ignored. Null and empty texts match nothing, and repeated rows of
-    either table count once.
+    either table count once. A very long text is read in windows, and kept as 8 bytes a word.
     """
     parts, measured = pin_measured(
         _item_parts(benchmark, rules),
@@ -314,21 +314,21 @@ def _by_item(leaking_parts: DataFrame) -> DataFrame:
 
 
 def _encode_items(texts: pa.Array) -> list[pa.Array]:
-    words = Words(texts)
+    words = WordHashes(texts)
     return [to_lists(words.hashes.view(np.int64), words.counts)]
 
 
 def _count_words(vocabulary: Broadcast, chunk: pa.RecordBatch) -> list[np.ndarray]:
     """The counts of the benchmark's words. All other words are counted together, as word 0."""
-    hashes = Words(chunk["text"]).hashes
+    hashes = WordHashes(chunk["text"]).hashes
     wanted = hashes[vocabulary.value.may_hold(hashes)].view(np.int64)
     words, counts = pa.array(wanted).value_counts().flatten()
     return [np.append(words, 0), np.append(counts, len(hashes) - len(wanted))]
 
 
-def _possible_seeds(words: Words, shape: tuple[int, ...], sieve: BloomFilter) -> tuple:
+def _possible_seeds(words: WordHashes, shape: tuple[int, ...], sieve: BloomFilter) -> tuple:
     """The first word and the hash, as in :func:`_grams`, of each n-gram that passes the sieve."""
-    count = max(len(words.starts) - shape[-1], 0)
+    count = max(len(words.hashes) - shape[-1], 0)
     own = (words.hashes[place : place + count] for place in shape)
     grams = reduce(lambda gram, word: (gram << _TURN | gram >> 64 - _TURN) ^ word, own)
     passed = sieve.may_hold(grams)
@@ -341,7 +341,7 @@ def _cut_passages(sieve: Broadcast, shapes: list, reach: int, chunk: pa.RecordBa
 
     The number of its stretch identifies a passage, since two may begin at a text's first word.
     """
-    words = Words(chunk["text"])
+    words = WordHashes(chunk["text"])
     found = (_possible_seeds(words, shape, sieve.value) for shape in shapes)
     positions, grams = map(np.concatenate, zip(*found))
     order = positions.argsort(kind="stable")

@@ -104,6 +104,19 @@ def windows(text: str, size: int) -> Iterator[slice]:
     yield slice(start, len(text))
 
 
+class WordHashes:
+    """Only the ``hashes`` of :class:`Words` and their texts, which a long text needs little for."""
+
+    def __init__(self, texts: pa.Array, window: int = CHUNK_BYTES):
+        pieces = [texts]
+        if len(texts) == 1:
+            text = as_bytes(texts)[0].decode(errors="replace")
+            pieces = (pa.array([text[piece]]) for piece in windows(text, window))
+        hashes, counts = zip(*((words.hashes, words.counts) for words in map(Words, pieces)))
+        self.hashes, self.counts = np.concatenate(hashes), sum(counts)
+        self.first, self.owner = offsets(self.counts), owners(self.counts)
+
+
 @cache
 def characters(character_class: str) -> np.ndarray:
     """For every code point, whether it is in a class such as ``\\p{Lu}``."""

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorecellar.llm.arrays import ranges, runs
-from scorecellar.llm.words import Words
+from scorecellar.llm.words import WordHashes, Words
 
 
 @settings(deadline=None)
@@ -21,6 +21,13 @@ def test_words_match_a_regular_expression(texts):
     assert len(set(zip(flat, words.hashes))) == len(set(flat)) == len(set(words.hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["ab ", "É1,", "数", "  ", "😀"]), max_size=30).map("".join))
+def test_windows_cut_no_word_that_fits_one(text):
+    whole, windowed = Words(pa.array([text])), WordHashes(pa.array([text]), window=4)
+    assert windowed.hashes.tolist() == whole.hashes.tolist() and windowed.counts == whole.counts
+
+
 def test_broken_utf8_separates_words():
     # Deliberately corrupted for the test.
     assert Words(pa.array([b"ab\xffcd"])).counts.tolist() == [2]
