@@ -16,8 +16,8 @@ from scorecellar.llm.rows import row_key
 
 MAX_NAME_WORDS = 4
 
-# Enough characters for three titles, three initials and a particle.
-_LONGEST_ADDRESS = 48
+# More bytes than three initials and a particle take.
+_LONGEST_LINK = 32
 
 
 def may_have_mentions(text: Column) -> Column:
@@ -47,14 +47,16 @@ def find_mentions(docs: DataFrame, conceal: Callable[[Column], Column]) -> DataF
     word, is_name, titled = F.col("word"), F.col("is_name"), F.col("titled")
     ordinary, given, family, listed = map(F.col, ("ordinary", "given", "family", "listed"))
     tokens = _tokens(docs).withColumn("word", F.when(~F.col("structured"), F.lower("mention")))
-    known = names.name_evidence(docs, conceal).join(tokens.withColumn("concealed", conceal(word)))
+    # Structured values have no evidence; keyed by their rows, they do not crowd one task.
+    tokens = tokens.withColumn("concealed", conceal(F.coalesce(word, "row_key")))
+    known = names.name_evidence(docs, conceal).join(tokens)
     # Arabic has no capitals, so its words are ordinary unless they are formed like family names.
     plain_arabic = word.rlike(r"^(?!ال.+ي$)\p{IsArabic}") & ~listed
-    usual = word.rlike(f"^{names.any_of(names.ALSO_WORDS + names.NEVER_NAMES)}$") | plain_arabic
+    usual = names.is_among(word, names.ALSO_WORDS + names.NEVER_NAMES) | plain_arabic
     end = F.sum(F.col("skipped") + F.octet_length("mention")).over(in_order)
     judged = (
         known.drop("concealed", "capitalised")
-        .withColumn("listed", names.is_listed(word))
+        .withColumn("listed", names.is_among(word, names.ALL_GIVEN_NAMES))
         .withColumns({"ordinary": ordinary | usual, "given": given | listed})
         .fillna(False)
         .withColumn("end", end)
@@ -96,42 +98,33 @@ def _tokens(docs: DataFrame) -> DataFrame:
     Those tell if it is ``linked`` to the token before or ``titled``, and the title's ``gender``.
     """
     text = F.replace(F.make_valid_utf8("text"), F.lit("\0"), F.lit("\1"))
-
-    def marked(word_pattern: str) -> Column:
-        return F.regexp_replace(text, f"({STRUCTURED})|({word_pattern})", "\0$1\0$2\0")
-
-    either = F.when(F.col("text").rlike(names.SIGN_OF_NAMES), marked(names.NAME_WORD))
-    either = either.when(F.col("text").rlike(SIGN_OF_STRUCTURED), marked("(?!)"))
+    name = f"{names.START}({names.ADDRESS})?({names.NAME_WORD})|({names.HAN_NAME_WORD})"
+    mark_all = f"({STRUCTURED})|{names.MAY_BEGIN}(?:{name})", "\0$1\0$2\0$3$4\0"
+    marked = F.when(F.col("text").rlike(names.SIGN_OF_NAMES), F.regexp_replace(text, *mark_all))
+    mark_values = F.regexp_replace(text, STRUCTURED, "\0$0\0\0\0")
+    marked = marked.when(F.col("text").rlike(SIGN_OF_STRUCTURED), mark_values)
 
     def token(_: Column, place: Column) -> Column:
-        fields = enumerate(("gap", "value", "word", "rest"))
-        return F.struct(place.alias("place"), *(pieces[3 * place + n].alias(f) for n, f in fields))
-
-    def shows(titles: list[str], later_titles: list[str]) -> Column:
-        pattern = rf"{names.START}{names.any_of(titles)}\.? (?:{names.TITLE})*{names.PREFIX}\z"
-        after_given_name = (gap == "") & F.col("rest").rlike(f"^{names.any_of(later_titles)}")
-        return titled & address.rlike(pattern) | after_given_name & (F.col("place") > 0)
-
-    pieces, gap, titled = F.col("pieces"), F.col("gap"), F.col("titled")
-    address = F.right(gap, F.lit(_LONGEST_ADDRESS))
-    can_name = ~F.col("word").rlike(f"^(?i){names.any_of(names.NEVER_NAMES)}?$")
-    has_title = address.rlike(rf"(?=[^ a-z]){names.START}{names.TITLE}{names.PREFIX}\z")
-    gender = F.when(shows(names.FEMALE_TITLES, names.HAN_FEMALE_TITLES), "female_name")
-    gender = gender.when(shows(names.MALE_TITLES, names.HAN_MALE_TITLES), "male_name")
-    each_token = F.transform(F.array_repeat(F.lit(0), (F.size(pieces) / 3).cast("int")), token)
-    return (
-        docs.select(row_key().alias("row_key"), F.split(either, "\0").alias("pieces"))
-        .select("row_key", F.inline(each_token))
-        .withColumn("titled", has_title & can_name)
-        .select(
-            "row_key",
-            "place",
-            F.octet_length(gap).alias("skipped"),
-            F.concat("value", "word").alias("mention"),
-            (F.col("value") != "").alias("structured"),
-            (gap.rlike(rf"^{names.LINK}\z") & can_name).alias("linked"),
-            titled,
+        gap, value, address, word, rest = (F.col("pieces")[4 * place + n] for n in range(5))
+        can_name = (word != "") & ~names.is_among(F.lower(word), names.NEVER_NAMES)
+        is_link = (F.octet_length(gap) < _LONGEST_LINK) & gap.rlike(rf"^{names.LINK}\z")
+
+        def shows(titles: list[str], later_titles: list[str]) -> Column:
+            before = (address != "") & address.rlike(rf"{names.START}{names.any_of(titles)}[. ]")
+            return before | (gap == "") & (place > 0) & F.left(rest, F.lit(2)).isin(later_titles)
+
+        gender = F.when(shows(names.FEMALE_TITLES, names.HAN_FEMALE_TITLES), "female_name")
+        gender = gender.when(shows(names.MALE_TITLES, names.HAN_MALE_TITLES), "male_name")
+        return F.struct(
+            place.alias("place"),
+            (F.octet_length(gap) + F.octet_length(address)).alias("skipped"),
+            F.concat(value, word).alias("mention"),
+            (value != "").alias("structured"),
+            ((address == "") & is_link & can_name).alias("linked"),
+            ((address != "") & can_name).alias("titled"),
             gender.alias("gender"),
         )
-        .distinct()
-    )
+
+    each_token = F.transform(F.array_repeat(F.lit(0), F.shiftright(F.size("pieces"), 2)), token)
+    pieces = docs.select(row_key().alias("row_key"), F.split(marked, "\0").alias("pieces"))
+    return pieces.select("row_key", F.inline(each_token)).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.operators.lookup import Lookup, table_bytes
-from scorecellar.runtime import pin_measured
+from scorecellar.runtime import pin, pin_measured
 
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
@@ -70,28 +70,37 @@ _HAN_FAMILY = (
 )
 
 # Any word that could be part of a name. A Chinese given name starts where its family name ended.
-NAME_WORD = (
-    rf"{START}(?=\p{{Lu}}|{_ARABIC})(?!{TITLE}|{_PARTICLE} )"
-    rf"(?:{_CAPITALISED}|{_ARABIC}{{2,}}+){END}"
-    rf"|(?=[一-鿿])(?:{_HAN_FAMILY}|\G(?<=[{HAN_FAMILY_NAMES}])"
-    rf"(?!{any_of(HAN_TITLES)})(?:\p{{IsHan}}{{1,2}}?(?={any_of(HAN_TITLES)})|{_HAN_GIVEN}))"
+ADDRESS = f"(?:{TITLE}){{1,3}}+{PREFIX}"
+NAME_WORD = f"(?!{TITLE}|{_PARTICLE} )(?:{_CAPITALISED}|{_ARABIC}{{2,}}+){END}"
+HAN_NAME_WORD = (
+    rf"{_HAN_FAMILY}|\G(?<=[{HAN_FAMILY_NAMES}])(?!{any_of(HAN_TITLES)})"
+    rf"(?:\p{{IsHan}}{{1,2}}?(?={any_of(HAN_TITLES)})|{_HAN_GIVEN})"
 )
 
+# Rules out most places quickly: within ASCII, only a capital can begin any of these.
+MAY_BEGIN = r"(?![\x00-@\[-~])"
+
 # Every text with a name has one of these, and most other texts have none.
 SIGN_OF_NAMES = (
-    rf"(?=[^\x00-@\[-~])(?:{START}(?:{_CAPITALISED}{LINK}|{TITLE}{PREFIX})\p{{Lu}}\p{{L}}"
+    rf"{MAY_BEGIN}(?:{START}(?:{_CAPITALISED}{LINK}|{ADDRESS})\p{{Lu}}\p{{L}}"
     rf"|{_ARABIC} {_ARABIC}|{_HAN_FAMILY})"
 )
 
 _RUN = (
-    rf"(?=\p{{Lu}}){START}(?:(?:{TITLE}){{1,3}}+{PREFIX}|{_CAPITALISED}{LINK}(?!{TITLE}))"
-    rf"{_CAPITALISED}(?:{LINK}(?!{TITLE}){_CAPITALISED})*+"
+    f"{MAY_BEGIN}{START}(?:{ADDRESS}|{_CAPITALISED}{LINK}(?!{TITLE}))"
+    f"{_CAPITALISED}(?:{LINK}(?!{TITLE}){_CAPITALISED}){{0,16}}+"
 )
 
+# Words within addresses and paths say nothing about case.
+_FREE_WORD = r"(?<!\S)\p{L}{2,}+(?![_@]|\.\p{L})"
+
+# Only words that hash to the bucket of a wanted word are counted. This bounds a broadcast.
+_BUCKETS = 2**20
+
 
-def is_listed(word: Column) -> Column:
-    """Whether a lower-case word is one of the ``GIVEN_NAMES``."""
-    return word.rlike(f"^{any_of(ALL_GIVEN_NAMES).lower()}$")
+def is_among(word: Column, listed: Iterable[str]) -> Column:
+    """Whether a lower-case word is one of the listed ones, in any case."""
+    return word.isin([other.lower() for other in listed])
 
 
 def name_evidence(docs: DataFrame, conceal: Callable[[Column], Column]) -> Lookup:
@@ -102,40 +111,41 @@ def name_evidence(docs: DataFrame, conceal: Callable[[Column], Column]) -> Looku
     stands alone after a title, or follows a listed given name. The table is keyed by ``concealed``,
     which ``conceal`` makes of the word in lower case, so no name is stored.
     """
-    word, at, titled = F.col("word"), F.col("at"), F.col("titled")
-    untitled = F.regexp_replace("run", f"^(?:{TITLE})+", "")
+    word, at, titled, capitalised = map(F.col, ("word", "at", "titled", "capitalised"))
+    bucket = F.pmod(F.xxhash64(conceal(F.lit("")), F.lower(word)), F.lit(_BUCKETS)).alias("bucket")
+    concealed = conceal(word).alias("concealed")
+
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("run"))
+    untitled = F.regexp_replace("run", f"^{ADDRESS}", "")
     in_runs = (
-        docs.select(F.explode(F.regexp_extract_all("text", F.lit(_RUN), 0)).alias("run"))
+        runs.groupBy("run")
+        .count()
         .withColumn("words", F.regexp_extract_all(untitled, F.lit(_CAPITALISED), 0))
-        .select(
-            F.col("run").rlike(f"^{TITLE}").alias("titled"),
-            is_listed(F.lower(F.get("words", 0))).alias("begins_listed"),
-            F.size("words").alias("length"),
-            F.posexplode("words").alias("at", "word"),
-        )
+        .withColumn("titled", untitled != F.col("run"))
+        .select("*", F.posexplode("words").alias("at", "word"))
     )
-    is_second = (at == 1) & (titled | F.col("begins_listed"))
-    role = F.when(is_second | titled & (F.col("length") == 1), "family")
-    role = role.when(titled & (at == 0), "given").otherwise("in_run")
-
-    # Words within addresses and paths say nothing about case.
-    free = F.regexp_extract_all("text", F.lit(r"(?<![\p{L}._@/])\p{L}{2,}+(?![_@]|\.\p{L})"), 0)
-    case = F.when(F.lower(word) == word, "lower").otherwise("capitalised")
-    uses = docs.select(F.explode(free).alias("word")).select(word, case.alias("role"))
-    roles = ("lower", "capitalised", "given", "family", "in_run")
-    counts = (
-        uses.union(in_runs.select(word, role))
+    is_second = (at == 1) & (titled | is_among(F.lower(F.get("words", 0)), ALL_GIVEN_NAMES))
+    is_alone = titled & (F.size("words") == 1)
+    roles = {"given": titled & (at == 0) & ~is_alone, "family": is_second | is_alone}
+    sums = (F.sum(F.when(role, F.col("count"))).alias(name) for name, role in roles.items())
+    by_word = in_runs.groupBy(F.lower(word).alias("word")).agg(*sums)
+    wanted = pin(by_word.select(concealed, bucket, *roles))
+
+    is_lower = F.lower(word) == word
+    usage = (
+        docs.select(F.explode(F.regexp_extract_all("text", F.lit(_FREE_WORD), 0)).alias("word"))
+        .select(word, bucket)
+        .join(F.broadcast(wanted.select("bucket").distinct()), "bucket", "left_semi")
         .groupBy(F.lower(word).alias("word"))
-        .agg(*(F.count_if(F.col("role") == name).alias(name) for name in roles))
+        .agg(F.count_if(is_lower).alias("lower"), F.count_if(~is_lower).alias("capitalised"))
+        .select(concealed, "lower", capitalised)
     )
-
-    lower, capitalised, given, family, in_run = map(F.col, roles)
-    evidence = counts.where(given + family + in_run > 0).select(
-        conceal(word).alias("concealed"),
-        (lower > capitalised).alias("ordinary"),
-        (given > MIN_NAME_SHARE * capitalised).alias("given"),
-        (family > MIN_NAME_SHARE * capitalised).alias("family"),
+    evidence = wanted.join(usage, "concealed", "left").fillna(0)
+    evidence = evidence.select(
+        "concealed",
         capitalised,
+        (F.col("lower") > capitalised).alias("ordinary"),
+        *((F.col(role) > MIN_NAME_SHARE * capitalised).alias(role) for role in roles),
     )
     stored, measured = pin_measured(evidence, size=table_bytes(evidence), uses=F.sum(capitalised))
     table = Lookup(stored, "concealed", measured["size"])
