@@ -82,7 +82,10 @@ class QualityModel:
     metadata: tuple[str, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of good quality. A null text is scored as an empty one."""
+        """Add ``score``, the probability of good quality. A null text is scored as an empty one.
+
+        A very long text is scored whole, which takes some tens of bytes for each of its own.
+        """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def work(texts: pa.Array, metadata: pa.Array) -> list[np.ndarray]:
@@ -106,6 +109,7 @@ def fit_quality(
 
     The inputs are the text and the ``metadata`` columns: numbers by their order of magnitude,
     others by value, and null as a value of its own. Without any label, every text scores 0.5.
+    A repeated row counts each time.
     """
     inputs = docs.select("doc_id", "text", _metadata_buckets(docs, metadata).alias("metadata"))
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in _DESCRIPTION.items())

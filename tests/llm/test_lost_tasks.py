@@ -1,16 +1,23 @@
 """Tasks that die halfway and run again change no result."""
 
+import os
+
 import pytest
 
 from scorecellar.llm.decontamination import leak_report
 from scorecellar.llm.exact_dedup import exact_copies
 from scorecellar.llm.language_id import fit_languages
 from scorecellar.llm.line_dedup import drop_repeated_lines
+from scorecellar.llm.manifest import build_manifest
 from scorecellar.llm.mixing import plan_mixture, repeating_weights, sizes_in_words
+from scorecellar.llm.packing import cut_examples, training_sequences
 from scorecellar.llm.pii_surrogates import replace_pii
+from scorecellar.llm.quality import fit_quality
 from scorecellar.llm.sharding import assign_shards, stored_bytes
 from scorecellar.llm.simhash import simhash_groups
-from scorecellar.llm.tables import read_benchmark, read_documents
+from scorecellar.llm.spelling import count_words, group_variants, word_occurrences
+from scorecellar.llm.tables import read_benchmark, read_documents, read_labels
+from scorecellar.llm.toxicity import fit_toxicity
 from tests.support import assert_rows, failing_once
 
 
@@ -31,18 +38,41 @@ def surrogates(docs):
     return replace_pii(docs, b"key made up for the test")
 
 
-@pytest.mark.parametrize("operator", [exact_copies, simhash_groups, drop_repeated_lines, languages])
+def variants(docs):
+    return group_variants(count_words(word_occurrences(docs)))
+
+
+def sequences(docs):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return training_sequences(cut_examples(docs, tokenizer, end_id=50256), pad_id=0)
+
+
+def manifest(docs):
+    return build_manifest(docs, ["doc_id", "text"], by="lang").drop("witness")
+
+
+@pytest.mark.parametrize(
+    "operator", [exact_copies, simhash_groups, drop_repeated_lines, languages, variants, manifest]
+)
 def test_retried_tasks_count_nothing_twice(spark, tiny_dir, operator):
     docs = read_documents(spark, tiny_dir)
     assert_rows(operator(failing_once(docs)), operator(docs).collect())
 
 
-@pytest.mark.parametrize("operator", [mixture, shards, surrogates])
+@pytest.mark.parametrize("operator", [mixture, shards, surrogates, sequences])
 def test_retried_tasks_make_the_same_draws(spark, tiny_dir, operator):
     docs = read_documents(spark, tiny_dir)
     assert_rows(operator(failing_once(docs)), operator(docs).collect())
 
 
+@pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
+def test_retried_tasks_train_and_score_alike(spark, tiny_dir, fit):
+    docs, labels = read_documents(spark, tiny_dir), read_labels(spark, tiny_dir)
+    expected = dict(fit(docs, labels).score(docs).select("doc_id", "score").collect())
+    scored = fit(failing_once(docs), failing_once(labels)).score(failing_once(docs))
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_retried_tasks_find_the_same_leaks(spark, tiny_dir):
     docs, benchmark = read_documents(spark, tiny_dir), read_benchmark(spark, tiny_dir)
     expected = leak_report(docs, benchmark).collect()
