@@ -22,7 +22,7 @@ from scorecellar.llm.arrays import from_lists, offsets, ranges, runs
 from scorecellar.llm.chunks import as_bytes, text_function
 from scorecellar.llm.components import connected_components, smallest_reachable
 from scorecellar.llm.rows import first_of_each, pack, row_key, unpack
-from scorecellar.operators.lookup import Lookup
+from scorecellar.operators.lookup import Lookup, table_bytes
 from scorecellar.runtime import pin, pin_measured, ship_package
 
 SHINGLE_WORDS = 4
@@ -56,11 +56,24 @@ def simhash_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each of the :func:`simhash_groups`: that with the smallest id."""
+    """Keep exactly one row of each of the :func:`simhash_groups`: that with the smallest id.
+
+    Only the rows that lose or are repeated are looked up. While those are few enough to broadcast,
+    no other text is shuffled.
+    """
+    own, leads = F.col("own.row_key").alias("row_key"), F.col("leads")
     grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("own.row_key") == F.col("leader.row_key")).select("own.row_key")
-    kept = pack(docs, row_key=row_key()).join(leaders, "row_key", "left_semi")
-    return unpack(first_of_each(kept, "row_key"))
+    counted = grouped.groupBy(own, (own == F.col("leader.row_key")).alias("leads")).count()
+    listed = counted.where(~leads | (F.col("count") > 1))
+    stored, measured = pin_measured(
+        listed, size=table_bytes(listed), rows=F.sum("count"), repeated=F.count_if(leads)
+    )
+    unusual = Lookup(stored, "row_key", measured["size"]).counted_by("count", measured["rows"] or 0)
+    marked = unusual.join(pack(docs, row_key=row_key()))
+    kept = marked.where(leads.isNull())
+    if measured["repeated"]:
+        kept = kept.union(first_of_each(marked.where(leads), "row_key"))
+    return unpack(kept)
 
 
 def link_fingerprints(
