@@ -28,7 +28,12 @@ _TIE_BITS = KEY_BITS - _COORDINATE_BITS
 MEDIAN_TOLERANCE = 0.002
 
 # Slots are numbered in blocks, so that no task has to sort a whole shard.
+_MIN_BLOCKS = 32
 _BYTES_PER_BLOCK = 32 * 2**20
+_SLOTS_PER_RUN = 2**14
+
+# The slots of one row's copies are listed together, so more copies than this count as unrelated.
+_MAX_COPIES = 1024
 
 
 def stored_bytes(text: Column | str) -> Column:
@@ -55,8 +60,8 @@ def assign_shards(
     Numeric dimensions are measured on a log scale, where null and NaN lie at 0; others, null
     included, are categories. A value that many rows share is divided by a hash of the id. Rows
     equal in id, size and dimensions are copies, such as mixing makes. They are numbered and spaced
-    evenly over their shard, or over 32 MB of a larger one; if they are too large for that, their
-    places in the input divide them. A null size is 0. With few rows, shards may stay empty.
+    evenly over their shard; if they are too large for one, or over a thousand, their places in the
+    input divide them. A null size is 0. With few rows, shards may stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -65,8 +70,9 @@ def assign_shards(
     placed = pack(
         rows,
         point=F.array(*(_coordinate(rows, name) for name in dimensions)),
-        tie=F.xxhash64("doc_id", size, *dimensions),
+        tie=F.xxhash64("doc_id", size, *dimensions, together or F.lit(None)),
         weight=F.coalesce(size, F.lit(0)).cast("long"),
+        group=F.xxhash64(together or F.lit(None)),
     )
     # All rows start at node 0. A literal would turn the first join on it into a nested loop.
     placed = placed.withColumn("node", F.col("tie").bitwiseAND(0).cast("int"))
@@ -75,24 +81,27 @@ def assign_shards(
     whole = placed.agg(total, *_extents(axes)).first()
     shards = shards or max(1, math.ceil(whole.bytes / target_bytes))
     shard_bytes = whole.bytes / shards
-    placed = _tell_repeats_apart(placed, min(shard_bytes, _BYTES_PER_BLOCK))
+    placed = _tell_repeats_apart(placed, shard_bytes)
+    points = placed.drop("row").withColumn("identity", F.col("tie"))
     if together is not None:
-        placed = _gather_groups(placed, together, shard_bytes)
-    placed = placed.withColumn("point", _on_grid(whole.lows, whole.highs))
+        points = _gather_groups(points, shard_bytes)
 
-    points = pin(placed.drop("row"))
+    points = pin(points.drop("group").withColumn("point", _on_grid(whole.lows, whole.highs)))
     for depth in range((shards - 1).bit_length()):
         splits = _split_nodes(points, axes, _leaves(shards, depth), MEDIAN_TOLERANCE * shard_bytes)
         points = pin(_descend(splits.join(points)))
-        placed = _descend(splits.join(placed))
 
-    blocks = max(1, math.ceil(shard_bytes / _BYTES_PER_BLOCK))
-    return unpack(_with_slots(placed, points, blocks), shard=F.col("node"), slot=F.col("slot"))
+    slots = _slots(points, blocks=max(_MIN_BLOCKS, math.ceil(shard_bytes / _BYTES_PER_BLOCK)))
+    # No tie has many rows, and the window deals them out for the join as well.
+    copy = F.row_number().over(Window.partitionBy("tie").orderBy("tie")) - 1
+    numbered = placed.drop("node").withColumn("copy", copy).join(slots, "tie")
+    return unpack(numbered, shard=F.col("node"), slot=F.get("slots", "copy"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of :func:`assign_shards` to a new folder, with a subfolder per shard."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    runs = sharded.repartition("shard", F.floor(F.col("slot") / _SLOTS_PER_RUN))
+    runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _coordinate(rows: DataFrame, name: str) -> Column:
@@ -118,8 +127,9 @@ def _on_grid(lows: list[float | None], highs: list[float | None]) -> Column:
 
 
 def _tell_repeats_apart(placed: DataFrame, max_bytes: float) -> DataFrame:
-    """Give a ``tie`` of its own to each of the equal rows that together exceed ``max_bytes``."""
-    overfull = ((F.count("*") > 1) & (F.sum("weight") > max_bytes)).alias("overfull")
+    """Give a ``tie`` of its own to each of the equal rows that are too many or overfill a shard."""
+    overfull = (F.count("*") > 1) & (F.sum("weight") > max_bytes) | (F.count("*") > _MAX_COPIES)
+    overfull = overfull.alias("overfull")
     heavy = Lookup.of(placed.groupBy("tie").agg(overfull).where("overfull").select("tie"), "tie")
     if not heavy.size_bytes:
         return placed
@@ -129,11 +139,10 @@ def _tell_repeats_apart(placed: DataFrame, max_bytes: float) -> DataFrame:
     return heavy.join(placed, "left_anti").unionByName(repeats)
 
 
-def _gather_groups(placed: DataFrame, together: str, max_bytes: float) -> DataFrame:
+def _gather_groups(points: DataFrame, max_bytes: float) -> DataFrame:
     """Move all rows of each light group onto one of them, so that no cut can part them."""
-    grouped = placed.withColumn("group", F.xxhash64(F.col("row")[together]))
     anchors = (
-        grouped.groupBy("group")
+        points.groupBy("group")
         .agg(
             F.min(F.struct("tie", "point")).alias("anchor"),
             ((F.count("*") > 1) & (F.sum("weight") <= max_bytes)).alias("gathered"),
@@ -141,7 +150,7 @@ def _gather_groups(placed: DataFrame, together: str, max_bytes: float) -> DataFr
         .where("gathered")
     )
     moved = {name: F.coalesce(f"anchor.{name}", name) for name in ("point", "tie")}
-    return Lookup.of(anchors, "group").join(grouped).withColumns(moved).select(*placed.columns)
+    return Lookup.of(anchors, "group").join(points).withColumns(moved).select(*points.columns)
 
 
 def _leaves(shards: int, depth: int) -> Column:
@@ -189,22 +198,24 @@ def _descend(with_splits: DataFrame) -> DataFrame:
     return with_splits.withColumn("node", child).drop("axis", "upper", "cut")
 
 
-def _with_slots(placed: DataFrame, points: DataFrame, blocks: int) -> DataFrame:
-    """Number each shard's rows. ``points`` are the same rows without their payload."""
-    block = F.col("node").cast("long") * blocks + F.pmod("tie", F.lit(blocks))
-    so_far = F.sum("count").over(Window.partitionBy("node").orderBy("block"))
-    counts = points.groupBy("node", block.alias("block")).count()
-    starts = Lookup.of(counts.select("block", (so_far - F.col("count")).alias("start")), "block")
-
-    # A block is a circle, on which a row's copies lie at equal distances from a random start.
-    copy = F.row_number().over(Window.partitionBy("block", "tie").orderBy("tie"))
-    copies = F.count("*").over(Window.partitionBy("block", "tie"))
-    in_block = F.row_number().over(Window.partitionBy("block").orderBy("turn", "tie")) - 1
-    numbered = (
-        placed.withColumn("block", block)
-        .repartition("block")
-        .withColumn("turn", (uniform("tie") + copy / copies) % 1)
-        .withColumn("slot", in_block)
+def _slots(points: DataFrame, blocks: int) -> DataFrame:
+    """For each ``tie`` of the input, its ``node`` and the ``slots`` of its copies.
+
+    A shard is a circle, on which a row's copies lie at equal distances from a random start.
+    """
+    turn = (uniform("identity") + F.col("copy") / F.col("count")) % 1
+    copies = pin(
+        points.groupBy("identity", "node")
+        .count()
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        .select("identity", "node", turn.alias("turn"), F.floor(turn * blocks).alias("block"))
+    )
+    before = F.sum("count").over(Window.partitionBy("node").orderBy("block")) - F.col("count")
+    starts = copies.groupBy("node", "block").count().withColumn("start", before)
+    in_block = F.row_number().over(Window.partitionBy("node", "block").orderBy("turn", "identity"))
+    return (
+        copies.withColumn("place", in_block - 1)
+        .join(starts, ["node", "block"])
+        .groupBy(F.col("identity").alias("tie"), "node")
+        .agg(F.sort_array(F.collect_list(F.col("start") + F.col("place"))).alias("slots"))
     )
-    # Blocks are even and the window has dealt them out already, so this join needs no salt.
-    return numbered.join(starts.table, "block").withColumn("slot", F.col("start") + F.col("slot"))
