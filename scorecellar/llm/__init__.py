@@ -2,6 +2,6 @@
 
 They read documents from the columns ``doc_id`` and ``text``. An operator that returns its input
 rows keeps all their columns; a column that it adds replaces an input column of the same name. An
-empty table gives an empty result with the usual columns. Texts are always read whole, so a task
-needs memory in proportion to its longest text.
+empty table gives an empty result with the usual columns. No text is ever truncated, so a task
+must be able to hold its longest one.
 """
