@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from scorecellar.llm.arrays import from_lists, owners, sigmoid, to_lists
-from scorecellar.llm.chunks import text_function
+from scorecellar.llm.chunks import CHUNK_BYTES, as_bytes, text_function
 from scorecellar.llm.factorization import (
     FactorizationMachine,
     SparseRows,
@@ -19,7 +20,7 @@ from scorecellar.llm.factorization import (
 )
 from scorecellar.llm.rows import with_fields
 from scorecellar.llm.training import labelled_sample
-from scorecellar.llm.words import Words, character_kinds
+from scorecellar.llm.words import Words, character_kinds, windows
 from scorecellar.runtime import pin_measured
 
 MAX_TRAINING_ROWS = 20_000
@@ -84,12 +85,13 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of good quality. A null text is scored as an empty one.
 
-        A very long text is scored whole, which takes some tens of bytes for each of its own.
+        A very long text is counted window by window. That does not change its score, except that a
+        word of over a million letters counts as several.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def work(texts: pa.Array, metadata: pa.Array) -> list[np.ndarray]:
-            columns = dict(zip(_DESCRIPTION, _describe(texts)), metadata=metadata)
+            columns = dict(zip(_DESCRIPTION, describe_texts(texts)), metadata=metadata)
             model = shared.value
             return [sigmoid(model.machine.logits(model.encoder(pa.record_batch(columns))))]
 
@@ -113,7 +115,7 @@ def fit_quality(
     """
     inputs = docs.select("doc_id", "text", _metadata_buckets(docs, metadata).alias("metadata"))
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in _DESCRIPTION.items())
-    describe = text_function(docs.sparkSession, _describe, schema)
+    describe = text_function(docs.sparkSession, describe_texts, schema)
     sample = labelled_sample(inputs, labels, label, max_training_rows)
     sample = sample.withColumn("draw", F.xxhash64("text", "doc_id"))
 
@@ -140,38 +142,73 @@ def _metadata_buckets(docs: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*(F.pmod(code, F.lit(METADATA_BUCKETS)) for code in hashes)).cast("array<int>")
 
 
-def _describe(texts: pa.Array) -> list[pa.Array]:
-    """For each text its word buckets, their values, which have length 1, and its ``STRUCTURE``."""
-    words, count = Words(texts), len(texts)
-    n_words = np.maximum(words.counts, 1)
-    cells = words.owner * WORD_BUCKETS + (words.hashes % WORD_BUCKETS).view(np.int64)
-    cells, uses = np.unique(cells, return_counts=True)
-    text_of_cell, buckets = np.divmod(cells, WORD_BUCKETS)
-    distinct, commonest = np.bincount(text_of_cell, minlength=count), np.zeros(count, np.int64)
-    np.maximum.at(commonest, text_of_cell, uses)
+class _Counts(NamedTuple):
+    """Sums over texts: the ``uses`` of each cell, a text's word bucket, and others by text."""
 
-    sizes, kinds = np.diff(words.text_starts), len(CHARACTER_KINDS) + 1
-    kind = character_kinds(tuple(CHARACTER_KINDS.values())).take(words.points)
-    by_kind = np.bincount(owners(sizes) * kinds + kind, minlength=count * kinds).reshape(count, -1)
+    cells: np.ndarray
+    uses: np.ndarray
+    by_kind: np.ndarray
+    words: np.ndarray
+    letters: np.ndarray
+    short: np.ndarray
+    doubled: np.ndarray
 
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owner, values, count) / n_words
 
+def _count(words: Words) -> _Counts:
+    count, kinds = len(words.counts), len(CHARACTER_KINDS) + 1
+    cells = words.owner * WORD_BUCKETS + (words.hashes % WORD_BUCKETS).view(np.int64)
+    kind = character_kinds(tuple(CHARACTER_KINDS.values())).take(words.points)
+    kind_of_text = owners(np.diff(words.text_starts)) * kinds + kind
     doubled = np.zeros(len(words.owner), bool)
     doubled[1:] = (np.diff(words.hashes) == 0) & (np.diff(words.owner) == 0)
+    of_words = words.lengths, words.lengths <= 3, doubled
+    return _Counts(
+        *np.unique(cells, return_counts=True),
+        np.bincount(kind_of_text, minlength=count * kinds).reshape(count, -1),
+        words.counts,
+        *(np.bincount(words.owner, values, count) for values in of_words),
+    )
+
+
+def _count_by_window(text: str, size: int) -> _Counts:
+    """What :func:`_count` gives for one text, with working arrays for only ``size`` code points."""
+    uses, sums, last_word = np.zeros(WORD_BUCKETS, np.int64), [], None
+    for piece in windows(text, size):
+        words = Words(pa.array([text[piece]]))
+        own = _count(words)
+        uses[own.cells] += own.uses
+        # Every window is closed by a line feed, the last kind, but the text only by one.
+        own.by_kind[0, -1] -= piece.start > 0
+        if len(words.hashes):
+            own.doubled[0] += words.hashes[0] == last_word
+            last_word = words.hashes[-1]
+        sums.append(own[2:])
+    return _Counts(np.flatnonzero(uses), uses[uses > 0], *map(sum, zip(*sums)))
+
+
+def describe_texts(texts: pa.Array, window: int = CHUNK_BYTES) -> list[pa.Array]:
+    """For each text its word buckets, their values, which have length 1, and its ``STRUCTURE``."""
+    if len(texts) == 1:
+        counts = _count_by_window(as_bytes(texts)[0].decode(errors="replace"), window)
+    else:
+        counts = _count(Words(texts))
+    count, n_words = len(texts), np.maximum(counts.words, 1)
+    text_of_cell, buckets = np.divmod(counts.cells, WORD_BUCKETS)
+    distinct, commonest = np.bincount(text_of_cell, minlength=count), np.zeros(count, np.int64)
+    np.maximum.at(commonest, text_of_cell, counts.uses)
     structure = np.column_stack(
         [
-            np.sqrt(by_kind / sizes[:, None]),
+            np.sqrt(counts.by_kind / counts.by_kind.sum(axis=1, keepdims=True)),
             np.log(n_words),
-            np.log1p(per_word(words.lengths)),
-            per_word(words.lengths <= 3),
+            np.log1p(counts.letters / n_words),
+            counts.short / n_words,
             distinct / n_words,
-            per_word(doubled),
+            counts.doubled / n_words,
             commonest / n_words,
         ]
     )
     return [
         to_lists(buckets.astype(np.int32), distinct),
-        to_lists(np.sqrt(uses / n_words[text_of_cell]).astype(np.float32), distinct),
+        to_lists(np.sqrt(counts.uses / n_words[text_of_cell]).astype(np.float32), distinct),
         to_lists(structure.astype(np.float32).ravel(), np.full(count, len(STRUCTURE))),
     ]

@@ -3,13 +3,14 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorecellar.llm.factorization import FactorizationMachine, SparseRows, Training
-from scorecellar.llm.quality import fit_quality
+from scorecellar.llm.quality import describe_texts, fit_quality
 from scorecellar.llm.training import labelled_sample
 from scorecellar.runtime import local_frame
-from tests.llm.corpora import assert_carried, documents
+from tests.llm.corpora import assert_carried, documents, prose
 
 LABELS = "doc_id long, quality int"
 
@@ -43,6 +44,13 @@ def test_learns_what_only_word_and_metadata_together_tell(spark):
     assert [row.score for row in scored] == pytest.approx([0, 1, 1, 0], abs=0.1)
 
 
+@pytest.mark.parametrize("window", [16, 61, 500])
+def test_windows_describe_a_text_as_a_whole_reading_does(window):
+    text = f"{prose(1, 300)}\n{'So so ' * 40}{'. ' * 50}SO 数据数数据 12,5%\n\n{prose(2, 90, 'de')}"
+    whole = [column[0].as_py() for column in describe_texts(pa.array([text, None]))]
+    assert [column[0].as_py() for column in describe_texts(pa.array([text]), window)] == whole
+
+
 def test_training_sample_is_bounded(spark):
     docs = documents(spark, [(n, "text") for n in range(50)])
     labels = local_frame(spark, [(n, n % 2) for n in range(500)], LABELS)
