@@ -38,12 +38,13 @@ _ROUTES_PER_WORD = 6
 _NEAR_WORDS = "word string, n long, n_near long, best string, best_n long"
 
 
-def word_occurrences(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
+def word_occurrences(docs: DataFrame, letters: str = LETTERS, min_length: int = 1) -> DataFrame:
     """``doc_id`` and ``word`` for every longest run of ``letters``, with A to Z lower-cased.
 
-    Null and empty texts have no words, and a repeated row gives its words again.
+    Runs of fewer than ``min_length`` code points are skipped. Null and empty texts have no words,
+    and a repeated row gives its words again.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"[{letters}]+"), 0)
+    runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{max(min_length, 1)},}}"), 0)
     found = docs.select("doc_id", F.explode(runs).alias("run"))
     return found.select("doc_id", _lower_ascii(F.col("run")).alias("word"))
 
@@ -52,8 +53,9 @@ def count_words(
     occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Each ``word`` of enough code points that occurs often enough, and its count ``n``."""
-    long_enough = occurrences.where(F.length("word") >= min_length)
-    return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    counted = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    # A condition on the word alone would be pushed down, and derive every occurrence twice.
+    return counted.where(F.when(F.col("n") >= min_count, F.length("word")) >= min_length)
 
 
 def group_variants(
