@@ -16,7 +16,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,7 +25,7 @@ from scorecellar.llm.chunks import as_bytes, flat_map_texts, text_function
 from scorecellar.llm.perfect_hash import CountTable
 from scorecellar.llm.rows import pack, row_key, unpack
 from scorecellar.operators.lookup import Lookup
-from scorecellar.runtime import pin_measured
+from scorecellar.runtime import measure, pin_measured
 
 LINES_PER_SHARD = 200_000
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -44,6 +44,15 @@ class LineIndex:
     size_bytes: int
     unindexed_probes: int
     min_documents: int
+    counts: DataFrame
+    lines_per_shard: int
+
+    def tier(self, min_documents: int) -> "LineIndex":
+        """A smaller index, of the lines in at least ``min_documents``. No text is read again."""
+        if min_documents <= self.min_documents:
+            return self
+        census = measure(self.counts, **_census(min_documents))
+        return _index_counts(self.counts, census, min_documents, self.lines_per_shard)
 
 
 def index_lines(
@@ -54,17 +63,8 @@ def index_lines(
     Most lines occur once. By default they take no room: their fingerprints match no slot.
     """
     keys = flat_map_texts(docs.select("text"), _keys_to_count, "high long, low long")
-    indexed = F.col("count") >= min_documents
-    counts, measured = pin_measured(
-        keys.groupBy("high", "low").count(),
-        indexed=F.count_if(indexed),
-        others=F.coalesce(F.sum(F.when(~indexed, F.col("count"))), F.lit(0)),
-    )
-    n_shards = max(1, math.ceil(measured["indexed"] / lines_per_shard))
-    dealt = counts.where(indexed).withColumn("shard", F.pmod("high", F.lit(n_shards)).cast("int"))
-    size = F.sum(sum(F.octet_length(name) for name in CountTable.DTYPES))
-    shards, built = pin_measured(dealt.groupBy("shard").applyInArrow(_build, _SHARD), size=size)
-    return LineIndex(shards, n_shards, built["size"] or 0, measured["others"], min_documents)
+    counts, census = pin_measured(keys.groupBy("high", "low").count(), **_census(min_documents))
+    return _index_counts(counts, census, min_documents, lines_per_shard)
 
 
 def drop_repeated_lines(
@@ -79,13 +79,16 @@ def drop_repeated_lines(
     that loses all lines. ``index`` may hold the counts of another corpus; by default they are of
     ``docs``.
 
-    An index of up to ``max_broadcast_bytes`` goes to every task, and no text moves. A larger one
-    stays distributed, and the documents send their hashes to its shards. The result is the same.
+    An index of up to ``max_broadcast_bytes`` goes to every task, and no text moves. Of a larger one
+    only the tier of the lines that must go is used. If that is too large as well, it stays
+    distributed, and the documents send their hashes to its shards. The result is the same.
     """
     index = index or index_lines(docs, min(2, min_documents))
     if min_documents < max(1, index.min_documents):
         raise ValueError(f"min_documents must be at least {max(1, index.min_documents)}")
     spark = docs.sparkSession
+    if index.size_bytes > max_broadcast_bytes:
+        index = index.tier(min_documents)
     if index.size_bytes <= max_broadcast_bytes:
         tables = {s["shard"]: CountTable.from_bytes(s) for s in index.shards.toArrow().to_pylist()}
         shared = spark.sparkContext.broadcast(tables)
@@ -102,6 +105,26 @@ def drop_repeated_lines(
     )
 
 
+def _census(min_documents: int) -> dict[str, Column]:
+    """Aggregates: how many lines are ``indexed``, and how often the ``others`` are asked for."""
+    indexed = F.col("count") >= min_documents
+    others = F.coalesce(F.sum(F.when(~indexed, F.col("count"))), F.lit(0))
+    return {"indexed": F.count_if(indexed), "others": others}
+
+
+def _index_counts(
+    counts: DataFrame, census: dict[str, int], min_documents: int, lines_per_shard: int
+) -> LineIndex:
+    n_shards = max(1, math.ceil(census["indexed"] / lines_per_shard))
+    shard = F.pmod("high", F.lit(n_shards)).cast("int")
+    dealt = counts.where(F.col("count") >= min_documents).withColumn("shard", shard)
+    size = F.coalesce(F.sum(sum(F.octet_length(name) for name in CountTable.DTYPES)), F.lit(0))
+    shards, built = pin_measured(dealt.groupBy("shard").applyInArrow(_build, _SHARD), size=size)
+    return LineIndex(
+        shards, n_shards, built["size"], census["others"], min_documents, counts, lines_per_shard
+    )
+
+
 class _Lines:
     """The lines of a chunk of texts, and the two halves of the hash of each line's key."""
 

@@ -10,7 +10,7 @@ from scorecellar.llm import line_dedup
 from scorecellar.llm.line_dedup import drop_repeated_lines, index_lines
 from scorecellar.llm.perfect_hash import CountTable
 from tests.llm.corpora import ODD_ROWS, assert_carried, documents
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 BROADCAST_OR_NOT = pytest.mark.parametrize("limit", [2**20, -1])
 
@@ -51,6 +51,16 @@ def test_result_matches_brute_force(spark, monkeypatch, limit):
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows, 7))
 
 
+def test_no_text_moves_while_the_lines_that_must_go_fit_a_broadcast(spark):
+    rows = [(n, f"menu {n % 3}\npair {n // 2}\nown {n}") for n in range(400)]
+    docs = documents(spark, rows)
+    index = index_lines(docs)
+    assert index.tier(10).size_bytes < 500 < index.size_bytes
+    cleaned = drop_repeated_lines(docs, 10, index, max_broadcast_bytes=500)
+    assert "Exchange" not in plan_of(cleaned)
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows, 10))
+
+
 @BROADCAST_OR_NOT
 def test_odd_rows_and_empty_table(odd_docs, no_docs, limit):
     cleaned = drop_repeated_lines(odd_docs, 4, max_broadcast_bytes=limit)
