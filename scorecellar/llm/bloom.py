@@ -4,9 +4,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorecellar.runtime import ship_package
+
 # At most 32 MiB. More keys than words only let more absent keys through.
 _MAX_WORDS_LOG = 22
 
@@ -37,3 +40,16 @@ class BloomFilter:
         for at in _FIELDS:
             passed = passed[words[passed] >> (keys[passed] >> at & 63).view(np.int64) & 1 == 1]
         return passed
+
+    def divide(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key``, never null, may be in the filter, and all others. None moves."""
+        ship_package(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("boolean")
+        def passes(keys: pa.Array) -> pa.Array:
+            passed = np.zeros(len(keys), bool)
+            passed[shared.value.may_hold(keys.to_numpy().view(np.uint64))] = True
+            return pa.array(passed)
+
+        return rows.where(passes(key)), rows.where(~passes(key))

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from scorecellar.llm.arrays import from_lists, offsets, ranges, runs
+from scorecellar.llm.bloom import BloomFilter
 from scorecellar.llm.chunks import as_bytes, text_function
 from scorecellar.llm.components import connected_components, smallest_reachable
 from scorecellar.llm.rows import first_of_each, pack, row_key, unpack
 from scorecellar.operators.lookup import Lookup, table_bytes
-from scorecellar.runtime import pin, pin_measured, ship_package
+from scorecellar.runtime import pin, pin_measured, ship_package, union_all
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -58,22 +59,33 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`simhash_groups`: that with the smallest id.
 
-    Only the rows that lose or are repeated are looked up. While those are few enough to broadcast,
-    no other text is shuffled.
+    Only the rows that lose or are repeated are looked up. If they are too many to broadcast, a
+    Bloom filter keeps nearly all other texts out of the join's shuffle. Its size is bounded, so it
+    keeps out fewer once tens of millions of rows lose.
     """
     own, leads = F.col("own.row_key").alias("row_key"), F.col("leads")
     grouped = _with_leaders(docs, shingle_words, max_distance)
     counted = grouped.groupBy(own, (own == F.col("leader.row_key")).alias("leads")).count()
     listed = counted.where(~leads | (F.col("count") > 1))
     stored, measured = pin_measured(
-        listed, size=table_bytes(listed), rows=F.sum("count"), repeated=F.count_if(leads)
+        listed,
+        size=table_bytes(listed),
+        keys=F.count("*"),
+        rows=F.sum("count"),
+        repeated=F.count_if(leads),
     )
     unusual = Lookup(stored, "row_key", measured["size"]).counted_by("count", measured["rows"] or 0)
-    marked = unusual.join(pack(docs, row_key=row_key()))
-    kept = marked.where(leads.isNull())
+    suspects, kept = pack(docs, row_key=row_key()), []
+    if not unusual.is_small:
+        key = F.xxhash64("row_key")
+        screen = BloomFilter.of(stored.select(key.alias("key")), "key", measured["keys"])
+        suspects, cleared = screen.divide(suspects, key)
+        kept.append(cleared)
+    marked = unusual.join(suspects)
+    kept.append(marked.where(leads.isNull()))
     if measured["repeated"]:
-        kept = kept.union(first_of_each(marked.where(leads), "row_key"))
-    return unpack(kept)
+        kept.append(first_of_each(marked.where(leads), "row_key"))
+    return unpack(union_all(rows.select("row") for rows in kept))
 
 
 def link_fingerprints(

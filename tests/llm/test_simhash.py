@@ -5,8 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from scorecellar.llm.bloom import BloomFilter
 from scorecellar.llm.components import connected_components
 from scorecellar.llm.simhash import drop_near_copies, link_fingerprints, simhash_groups
 from scorecellar.runtime import local_frame
@@ -95,5 +97,21 @@ def test_odd_rows(odd_docs):
     assert_carried(kept)
 
 
+def test_screening_keeps_the_same_rows_when_nothing_is_broadcast(odd_docs, no_docs, as_if_large):
+    leaders = {row[1:] for row in expected_groups(ODD_ROWS)}
+    kept = drop_near_copies(odd_docs)
+    assert_rows(kept.select("doc_id"), [(leader,) for _, leader in leaders])
+    assert_carried(kept)
+    assert drop_near_copies(no_docs).isEmpty()
+
+
+def test_the_screen_passes_every_listed_row_and_few_others(spark):
+    rows, key = spark.range(20_000), F.xxhash64("id")
+    screen = BloomFilter.of(rows.where("id < 2000").select(key.alias("key")), "key", 2000)
+    suspects, cleared = ({row.id for row in side.collect()} for side in screen.divide(rows, key))
+    assert suspects >= set(range(2000)) and len(suspects) < 2020
+    assert cleared == set(range(20_000)) - suspects
+
+
 def test_empty_table(no_docs):
     assert simhash_groups(no_docs).isEmpty()
