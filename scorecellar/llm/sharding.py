@@ -3,10 +3,15 @@
 Each node of the tree is cut along its widest dimension at the median by bytes, until every leaf has
 the bytes of one shard. Shards are thus of equal size, and each holds documents that are alike. A
 node is named by its first shard, so a leaf's name is its shard number.
+
+The tree is not grown on the rows. Their bytes are summed once into parcels, some hundreds to a
+shard, of rows that lie at the same point. However deep the tree, only the parcels are read again.
+Large nodes get their medians from histograms. Small ones are dealt to tasks once, and sorted there.
 """
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +21,25 @@ from scorecellar.functions.draws import uniform
 from scorecellar.llm.cuts import KEY_BITS, find_cuts
 from scorecellar.llm.rows import pack, unpack
 from scorecellar.operators.lookup import Lookup
-from scorecellar.runtime import pin
+from scorecellar.runtime import measure, pin, pin_measured
 
 RECORD_HEADER_BYTES = 16
 
-# A row's key along a dimension is its coordinate, followed by bits of a hash that break ties.
+# A parcel's key along a dimension is its coordinate, followed by bits of a hash that break ties.
 _COORDINATE_BITS = 22
 _TIE_BITS = KEY_BITS - _COORDINATE_BITS
 
-# How exactly a median is located, as a share of one shard.
+# Numbers are rounded to at least this many steps, and to several for each shard.
+_MIN_STEPS = 256
+_STEPS_PER_SHARD = 4
+_GRID_WIDTH = 2 ** (_COORDINATE_BITS - 1)
+
+# How exactly a median is located, and so the size of a parcel, as a share of one shard.
 MEDIAN_TOLERANCE = 0.002
 
+# The most parcels that a node may have for one task to finish its subtree.
+MAX_SORTED_PARCELS = 2**14
+
 # Slots are numbered in blocks, so that no task has to sort a whole shard.
 _MIN_BLOCKS = 32
 _BYTES_PER_BLOCK = 32 * 2**20
@@ -55,10 +68,10 @@ def assign_shards(
     Give either the number of ``shards`` or the ``target_bytes`` of one. Slots have no gaps, and put
     a shard's rows in a random but repeatable order. Rows that are equal in the column ``together``
     share a shard, unless they are too large for one. A cut misses its median by at most half a row
-    or such a group.
+    or such a group, or else by about ``MEDIAN_TOLERANCE`` of a shard.
 
-    Numeric dimensions are measured on a log scale, where null and NaN lie at 0; others, null
-    included, are categories. A value that many rows share is divided by a hash of the id. Rows
+    Numeric dimensions are measured in steps on a log scale, where null and NaN lie at 0; others,
+    null included, are categories. A value that many rows share is divided by a hash of the id. Rows
     equal in id, size and dimensions are copies, such as mixing makes. They are numbered and spaced
     evenly over their shard; if they are too large for one, or over a thousand, their places in the
     input divide them. A null size is 0. With few rows, shards may stay empty.
@@ -74,27 +87,29 @@ def assign_shards(
         weight=F.coalesce(size, F.lit(0)).cast("long"),
         group=F.xxhash64(together or F.lit(None)),
     )
-    # All rows start at node 0. A literal would turn the first join on it into a nested loop.
-    placed = placed.withColumn("node", F.col("tie").bitwiseAND(0).cast("int"))
     axes = range(len(dimensions))
-    total = F.coalesce(F.sum("weight"), F.lit(0)).alias("bytes")
-    whole = placed.agg(total, *_extents(axes)).first()
-    shards = shards or max(1, math.ceil(whole.bytes / target_bytes))
-    shard_bytes = whole.bytes / shards
-    placed = _tell_repeats_apart(placed, shard_bytes)
-    points = placed.drop("row").withColumn("identity", F.col("tie"))
+    points, whole = _distinct_points(placed, axes)
+    shards = shards or max(1, math.ceil(whole["bytes"] / target_bytes))
+    shard_bytes = whole["bytes"] / shards
+    if whole["most_copies"] > _MAX_COPIES or whole["most_copied_bytes"] > shard_bytes:
+        placed = _tell_repeats_apart(placed, points, shard_bytes)
+        points, _ = _distinct_points(placed, axes)
+
+    steps = [_steps(shards) if _is_numeric(rows, name) else _GRID_WIDTH for name in dimensions]
+    on_grid = _on_grid(whole["lows"], whole["highs"], steps)
+    points = points.withColumns(
+        {"point": on_grid, "identity": F.col("tie"), "tied_bytes": F.col("weight")}
+    )
     if together is not None:
-        points = _gather_groups(points, shard_bytes)
-
-    points = pin(points.drop("group").withColumn("point", _on_grid(whole.lows, whole.highs)))
-    for depth in range((shards - 1).bit_length()):
-        splits = _split_nodes(points, axes, _leaves(shards, depth), MEDIAN_TOLERANCE * shard_bytes)
-        points = pin(_descend(splits.join(points)))
+        points = pin(_gather_groups(points, shard_bytes))
+    tolerance = MEDIAN_TOLERANCE * shard_bytes
+    points = _with_parcels(points, max(1.0, tolerance))
+    in_leaves = _grow_tree(points, axes, shards, tolerance).join(points)
 
-    slots = _slots(points, blocks=max(_MIN_BLOCKS, math.ceil(shard_bytes / _BYTES_PER_BLOCK)))
+    slots = _slots(in_leaves, blocks=max(_MIN_BLOCKS, math.ceil(shard_bytes / _BYTES_PER_BLOCK)))
     # No tie has many rows, and the window deals them out for the join as well.
     copy = F.row_number().over(Window.partitionBy("tie").orderBy("tie")) - 1
-    numbered = placed.drop("node").withColumn("copy", copy).join(slots, "tie")
+    numbered = placed.withColumn("copy", copy).join(slots, "tie")
     return unpack(numbered, shard=F.col("node"), slot=F.get("slots", "copy"))
 
 
@@ -104,8 +119,12 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _is_numeric(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, NumericType)
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
-    if not isinstance(rows.schema[name].dataType, NumericType):
+    if not _is_numeric(rows, name):
         return F.xxhash64(name).cast("double")
     value = F.col(name).cast("double")
     return F.when(F.abs(value) < math.inf, F.signum(value) * F.log1p(F.abs(value))).otherwise(0.0)
@@ -117,22 +136,48 @@ def _extents(axes: range) -> tuple[Column, Column]:
     return F.array(*map(F.min, along)).alias("lows"), F.array(*map(F.max, along)).alias("highs")
 
 
-def _on_grid(lows: list[float | None], highs: list[float | None]) -> Column:
+def _distinct_points(placed: DataFrame, axes: range) -> tuple[DataFrame, dict[str, Any]]:
+    """One narrow row for each ``tie``, with its ``count`` of copies, and measures of them all."""
+    lows, highs = _extents(axes)
+    points = placed.groupBy("tie").agg(
+        lows.alias("point"),
+        F.min("group").alias("group"),
+        F.count("*").alias("count"),
+        F.sum("weight").alias("weight"),
+    )
+    return pin_measured(
+        points,
+        lows=lows,
+        highs=highs,
+        bytes=F.coalesce(F.sum("weight"), F.lit(0)),
+        most_copies=F.coalesce(F.max("count"), F.lit(0)),
+        most_copied_bytes=F.coalesce(F.max(_copied_bytes()), F.lit(0)),
+    )
+
+
+def _copied_bytes() -> Column:
+    return F.when(F.col("count") > 1, F.col("weight"))
+
+
+def _steps(shards: int) -> int:
+    """How many steps a numeric dimension has: a power of two, so that it divides the grid."""
+    wanted = max(_MIN_STEPS, _STEPS_PER_SHARD * shards)
+    return min(_GRID_WIDTH, 2 ** (wanted - 1).bit_length())
+
+
+def _on_grid(lows: list[float | None], highs: list[float | None], steps: list[int]) -> Column:
     """The point in whole numbers, scaled so that the table is equally wide in all dimensions."""
     cells = []
-    for axis, (low, high) in enumerate(zip(lows, highs)):
+    for axis, (low, high, own) in enumerate(zip(lows, highs, steps)):
         share = F.lit(0) if low == high else (F.col("point")[axis] - low) / (high - low)
-        cells.append((share * (2**_COORDINATE_BITS - 1)).cast("long"))
+        cells.append(F.floor(share * own + 0.5).cast("long") * (_GRID_WIDTH // own))
     return F.array(*cells)
 
 
-def _tell_repeats_apart(placed: DataFrame, max_bytes: float) -> DataFrame:
+def _tell_repeats_apart(placed: DataFrame, points: DataFrame, max_bytes: float) -> DataFrame:
     """Give a ``tie`` of its own to each of the equal rows that are too many or overfill a shard."""
-    overfull = (F.count("*") > 1) & (F.sum("weight") > max_bytes) | (F.count("*") > _MAX_COPIES)
-    overfull = overfull.alias("overfull")
-    heavy = Lookup.of(placed.groupBy("tie").agg(overfull).where("overfull").select("tie"), "tie")
-    if not heavy.size_bytes:
-        return placed
+    overfull = points.where((F.col("count") > _MAX_COPIES) | (_copied_bytes() > max_bytes))
+    heavy = Lookup.of(overfull.select("tie"), "tie")
     # Stored, so that every later pass sees the same serial numbers.
     own_tie = F.xxhash64("tie", F.monotonically_increasing_id())
     repeats = pin(heavy.join(placed, "left_semi").withColumn("tie", own_tie))
@@ -141,18 +186,50 @@ def _tell_repeats_apart(placed: DataFrame, max_bytes: float) -> DataFrame:
 
 def _gather_groups(points: DataFrame, max_bytes: float) -> DataFrame:
     """Move all rows of each light group onto one of them, so that no cut can part them."""
+    weight = F.sum("weight")
     anchors = (
         points.groupBy("group")
         .agg(
-            F.min(F.struct("tie", "point")).alias("anchor"),
-            ((F.count("*") > 1) & (F.sum("weight") <= max_bytes)).alias("gathered"),
+            F.min(F.struct("tie", "point")).withField("tied_bytes", weight).alias("anchor"),
+            ((F.count("*") > 1) & (weight <= max_bytes)).alias("gathered"),
         )
         .where("gathered")
     )
-    moved = {name: F.coalesce(f"anchor.{name}", name) for name in ("point", "tie")}
+    moved = {name: F.coalesce(f"anchor.{name}", name) for name in ("point", "tie", "tied_bytes")}
     return Lookup.of(anchors, "group").join(points).withColumns(moved).select(*points.columns)
 
 
+def _with_parcels(points: DataFrame, parcel_bytes: float) -> DataFrame:
+    """Deal the ties of each point into parcels of about this size. A larger tie is one itself."""
+    in_cells = points.withColumn("cell", F.xxhash64("point"))
+    parts = F.ceil(F.sum("weight") / parcel_bytes).alias("parts")
+    crowded = Lookup.of(in_cells.groupBy("cell").agg(parts).where(F.col("parts") > 1), "cell")
+    shared = F.xxhash64("cell", F.pmod("tie", F.coalesce("parts", F.lit(1))))
+    parcel = F.when(F.col("tied_bytes") > parcel_bytes, F.col("tie")).otherwise(shared)
+    kept = "identity", "count", "point", "weight"
+    return crowded.join(in_cells).select(*kept, parcel.alias("parcel"))
+
+
+def _grow_tree(points: DataFrame, axes: range, shards: int, tolerance: float) -> Lookup:
+    """For each ``parcel``, the leaf ``node`` that it ends in."""
+    point, _ = _extents(axes)
+    parcels = pin(
+        points.groupBy(F.col("parcel").alias("tie"))
+        .agg(point.alias("point"), F.sum("weight").alias("weight"))
+        .withColumn("node", F.lit(0))
+    )
+    levels = [_leaves(shards, depth) for depth in range((shards - 1).bit_length())]
+    largest = math.inf
+    while levels and largest > MAX_SORTED_PARCELS:
+        splits = _split_nodes(parcels, axes, levels.pop(0), tolerance)
+        parcels = pin(_descend(splits.join(parcels)))
+        largest = measure(parcels.groupBy("node").count(), n=F.max("count"))["n"] or 0
+    parcels = parcels.withColumn("stem", F.col("node")).repartition("stem")
+    for leaves in levels:
+        parcels = _descend_by_sorting(parcels, axes, leaves)
+    return Lookup.of(parcels.select(F.col("tie").alias("parcel"), "node"), "parcel")
+
+
 def _leaves(shards: int, depth: int) -> Column:
     """How many shards a ``node`` at this depth becomes; its lower half gets ``leaves // 2``."""
 
@@ -170,16 +247,21 @@ def _key() -> Column:
     return coordinate + F.shiftrightunsigned("tie", 64 - _TIE_BITS)
 
 
+def _widest(lows: Column, highs: Column) -> Column:
+    """The axis along which a node is widest, the first on ties."""
+    widths = F.zip_with(highs, lows, lambda high, low: high - low)
+    return (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
+
+
 def _split_nodes(points: DataFrame, axes: range, leaves: Column, tolerance: float) -> Lookup:
     """For each inner node: its widest ``axis``, the ``cut`` and its ``upper`` child."""
-    widths = F.zip_with("highs", "lows", lambda high, low: high - low)
     lower_leaves, axis = F.shiftright("leaves", 1), F.col("axis")
     searches = Lookup.of(
         points.groupBy("node")
         .agg(F.sum("weight").alias("bytes"), *_extents(axes))
         .withColumn("leaves", leaves)
         .where(F.col("leaves") > 1)
-        .withColumn("axis", (F.array_position(widths, F.array_max(widths)) - 1).cast("int"))
+        .withColumn("axis", _widest(F.col("lows"), F.col("highs")))
         .select(
             "node",
             axis,
@@ -198,6 +280,20 @@ def _descend(with_splits: DataFrame) -> DataFrame:
     return with_splits.withColumn("node", child).drop("axis", "upper", "cut")
 
 
+def _descend_by_sorting(parcels: DataFrame, axes: range, leaves: Column) -> DataFrame:
+    """Split each node within the task that holds its ``stem``, so that no level shuffles."""
+    node, lower_leaves = Window.partitionBy("stem", "node"), F.shiftright("leaves", 1)
+    along = [F.col("point")[axis] for axis in axes]
+    lows, highs = (F.array(*(end(own).over(node) for own in along)) for end in (F.min, F.max))
+    measured = parcels.withColumns(
+        {"axis": _widest(lows, highs), "bytes": F.sum("weight").over(node), "leaves": leaves}
+    )
+    middle = F.sum("weight").over(node.orderBy(_key(), "tie")) - F.col("weight") / 2
+    is_upper = middle >= F.col("bytes") * (lower_leaves / F.col("leaves"))
+    child = F.col("node") + F.when(is_upper, lower_leaves).otherwise(0)
+    return measured.withColumn("node", child).select(*parcels.columns)
+
+
 def _slots(points: DataFrame, blocks: int) -> DataFrame:
     """For each ``tie`` of the input, its ``node`` and the ``slots`` of its copies.
 
@@ -205,8 +301,7 @@ def _slots(points: DataFrame, blocks: int) -> DataFrame:
     """
     turn = (uniform("identity") + F.col("copy") / F.col("count")) % 1
     copies = pin(
-        points.groupBy("identity", "node")
-        .count()
+        points.select("identity", "node", "count")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         .select("identity", "node", turn.alias("turn"), F.floor(turn * blocks).alias("block"))
     )

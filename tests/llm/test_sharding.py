@@ -1,9 +1,12 @@
 """Shards from a k-d tree over metadata."""
 
+import math
 import random
+from itertools import accumulate
 
 import pytest
 
+from scorecellar.llm import sharding
 from scorecellar.llm.sharding import assign_shards, stored_bytes, write_shards
 from scorecellar.runtime import local_frame, pin
 from tests.llm.corpora import assert_carried
@@ -13,6 +16,38 @@ def assert_gapless(shards):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in shards["slot"])
 
 
+def sorted_tree(boxes, first, shards):
+    """Each id's shard in a k-d tree over ``(id, point, size)``, by sorting every node."""
+    if shards == 1:
+        return {doc_id: first for doc_id, _, _ in boxes}
+    widths = [max(along) - min(along) for along in zip(*(point for _, point, _ in boxes))]
+    boxes = sorted(boxes, key=lambda box: box[1][widths.index(max(widths))])
+    below, lower = [0, *accumulate(size for _, _, size in boxes)], shards // 2
+    cut = min(range(len(below)), key=lambda at: abs(below[at] - below[-1] * lower / shards))
+    upper = sorted_tree(boxes[cut:], first + lower, shards - lower)
+    return sorted_tree(boxes[:cut], first, lower) | upper
+
+
+@pytest.mark.parametrize("sorted_parcels", [0, sharding.MAX_SORTED_PARCELS])
+def test_shards_equal_those_of_a_tree_built_by_sorting(spark, monkeypatch, sorted_parcels):
+    monkeypatch.setattr(sharding, "MAX_SORTED_PARCELS", sorted_parcels)
+    draws = random.Random(1)
+    points = zip(*(draws.sample(range(257), 257) for _ in "xyz"))
+    boxes = [(n, point, draws.randint(50, 999)) for n, point in enumerate(points)]
+    rows = [(n, *(math.expm1(step / 20) for step in point), size) for n, point, size in boxes]
+    frame = local_frame(spark, rows, "doc_id long, x double, y double, z double, size long")
+    found = assign_shards(frame, ["x", "y", "z"], shards=7).select("doc_id", "shard")
+    assert dict(found.collect()) == sorted_tree(boxes, 0, 7)
+
+
+def test_rows_that_differ_only_in_which_dimension_is_null_get_a_slot_each(spark):
+    rows = [(n, *pair, 10) for n in range(50) for pair in (("a", None), (None, "a"))]
+    frame = local_frame(spark, rows, "doc_id long, lang string, source string, size long")
+    found = assign_shards(frame, ["lang", "source"], shards=2).toPandas()
+    assert found.groupby("shard").size().tolist() == [50, 50]
+    assert_gapless(found.groupby("shard"))
+
+
 def test_hot_values_and_heavy_groups_are_divided_but_light_groups_are_not(spark):
     draws = random.Random(0)
     rows = [(n, "hot", 500, 50, "same") for n in range(3000)]
