@@ -1,6 +1,6 @@
 """Running vectorised Python over texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,6 +45,13 @@ def flat_map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str | StructType
 ) -> DataFrame:
     """Turn each chunk of ``rows``, cut by the size of ``text``, into any number of new rows."""
+    return stream_texts(rows, lambda chunk: [work(chunk)], schema)
+
+
+def stream_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str | StructType
+) -> DataFrame:
+    """Like :func:`flat_map_texts`, for ``work`` that yields a chunk's new rows in portions."""
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
@@ -52,7 +59,8 @@ def flat_map_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in _chunks(batch["text"], CHUNK_BYTES):
-                yield pa.record_batch(list(work(batch[run])), schema=fields)
+                for columns in work(batch[run]):
+                    yield pa.record_batch(list(columns), schema=fields)
 
     return rows.mapInArrow(apply, struct)
 

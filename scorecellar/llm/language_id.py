@@ -19,7 +19,7 @@ from scorecellar.llm.arrays import offsets, owners, scramble, to_lists
 from scorecellar.llm.chunks import CHUNK_BYTES, as_bytes, flat_map_texts, text_function
 from scorecellar.llm.rows import pack, unpack, with_fields
 from scorecellar.llm.viterbi import best_spans, forward
-from scorecellar.llm.words import Words, character_kinds, windows
+from scorecellar.llm.words import Words, character_kinds, first_uses, windows
 from scorecellar.runtime import collect_at_most, local_frame
 
 UNDETERMINED = "und"
@@ -194,7 +194,8 @@ def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAG
     """Learn from ``text`` and ``lang`` of about ``sample_per_language`` documents of each language.
 
     Rows without a language are ignored, and a repeated row counts each time. Counting is
-    distributed. Only the model is collected, at most a megabyte for each of ``MAX_LANGUAGES``.
+    distributed, and reads a very long text in windows. Only the model is collected, at most a
+    megabyte for each of ``MAX_LANGUAGES``.
     """
     labelled = docs.where(F.isnotnull("lang"))
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -248,16 +249,17 @@ class _Features:
         self.word = np.concatenate([word, word, word, np.arange(len(examples))])
 
 
-def _count(chunk: pa.RecordBatch) -> list[np.ndarray]:
+def _count(chunk: pa.RecordBatch, window: int = CHUNK_BYTES) -> list[np.ndarray]:
     """Counts of each language's n-grams and scripts. A word counts once in a text."""
     cells, counts = [], []
     language_of_text = chunk["language"].to_numpy()
     for language in np.unique(language_of_text).tolist():
-        words = Words(chunk["text"].filter(language_of_text == language))
-        features = _Features(words)
-        uses = np.bincount(words.once_per_text()[1]) * (features.scripts > 0)
-        grams = np.bincount(features.bucket, uses[features.word], BUCKETS)
-        row = np.concatenate([grams, np.bincount(features.scripts, uses, _SCRIPT_CODES)])
+        row = np.zeros(BUCKETS + _SCRIPT_CODES)
+        for words in first_uses(chunk["text"].filter(language_of_text == language), window=window):
+            features = _Features(words)
+            uses = np.bincount(words.once_per_text()[1]) * (features.scripts > 0)
+            row[:BUCKETS] += np.bincount(features.bucket, uses[features.word], BUCKETS)
+            row[BUCKETS:] += np.bincount(features.scripts, uses, _SCRIPT_CODES)
         cells.append(language * len(row) + np.flatnonzero(row))
         counts.append(row[row > 0])
-    return [np.concatenate(cells), np.concatenate(counts).astype(np.float64)]
+    return [np.concatenate(cells), np.concatenate(counts)]

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -9,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from scorecellar.llm.chunks import flat_map_texts
+from scorecellar.llm.chunks import CHUNK_BYTES, stream_texts
 from scorecellar.llm.fuzzy_trie import MAX_TERM_LENGTH, Term
-from scorecellar.llm.words import WRITTEN_WITHOUT_SPACES, Words, characters
+from scorecellar.llm.words import WRITTEN_WITHOUT_SPACES, Words, characters, first_uses
 from scorecellar.runtime import pin, pin_measured
 
 # In scripts without spaces a stem may be as short as one character.
@@ -76,8 +77,10 @@ def learn_terms(sample: DataFrame) -> dict[Term, float]:
 
     Every word and stem is counted by label. Those too lopsided for chance are candidates; all of
     them are collected, which the bound on the sample allows, and admitted in order of evidence.
+    A very long text is read in windows, with the same counts.
     """
-    counted = flat_map_texts(sample, _count, "term long, stem boolean, toxic long, clean long")
+    count = partial(_in_portions, _count)
+    counted = stream_texts(sample, count, "term long, stem boolean, toxic long, clean long")
     toxic, clean, is_total = F.col("toxic"), F.col("clean"), F.col("term") == _ANY_WORD
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     counts, total = pin_measured(
@@ -114,7 +117,7 @@ def _admit(candidates: list[Row], toxic_docs: DataFrame) -> dict[Term, Row]:
     locate = partial(_locate, wanted=np.array(list(by_hash), np.int64))
     keyed = toxic_docs.select(F.xxhash64("text").alias("doc"), "text")
     sightings = (
-        flat_map_texts(keyed, locate, "term long, spelling string, doc long")
+        stream_texts(keyed, partial(_in_portions, locate), "term long, spelling string, doc long")
         .groupBy("term", "spelling")
         .agg(F.collect_set("doc").alias("docs"))
         .collect()
@@ -153,9 +156,14 @@ def _forms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, stem_lengths, hashes.view(np.int64)
 
 
-def _count(chunk: pa.RecordBatch) -> list[np.ndarray]:
+def _in_portions(work: Callable, chunk: pa.RecordBatch, window: int = CHUNK_BYTES) -> Iterator:
+    """Apply ``work`` to the chunk and each portion of its readings."""
+    portions = first_uses(chunk["text"], lambda own: readings(Words(own)), MAX_STEM_LENGTH, window)
+    return (work(chunk, words) for words in portions)
+
+
+def _count(chunk: pa.RecordBatch, words: Words) -> list[np.ndarray]:
     """How often each term is in toxic and in clean texts. A word counts once in a text."""
-    words = readings(Words(chunk["text"]))
     places, stem_lengths, hashes = _forms(words)
     terms, first, term_of_form = np.unique(hashes, return_index=True, return_inverse=True)
     texts, used = words.once_per_text()
@@ -167,9 +175,8 @@ def _count(chunk: pa.RecordBatch) -> list[np.ndarray]:
     return columns
 
 
-def _locate(chunk: pa.RecordBatch, wanted: np.ndarray) -> list:
+def _locate(chunk: pa.RecordBatch, words: Words, wanted: np.ndarray) -> list:
     """Each wanted term with its spelling, for each text and word that has it."""
-    words = readings(Words(chunk["text"]))
     places, stem_lengths, hashes = _forms(words)
     found = np.isin(hashes, wanted)
     cuts = zip(words.vocabulary[0][places[found]], stem_lengths[found])

@@ -1,7 +1,7 @@
 """The words of a chunk of texts, as arrays of positions and hashes."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from copy import copy
 from functools import cache, cached_property, lru_cache
 from typing import Self
@@ -104,6 +104,31 @@ def windows(text: str, size: int) -> Iterator[slice]:
     yield slice(start, len(text))
 
 
+def first_uses(
+    texts: pa.Array,
+    read: Callable[[pa.Array], Words] = Words,
+    margin: int = 0,
+    window: int = CHUNK_BYTES,
+) -> Iterator[Words]:
+    """A chunk's words, for counts in which a word counts once in a text.
+
+    One text beyond ``window`` comes in portions that share no word, and needs only 8 bytes for each
+    distinct word beside itself. ``read`` may look ``margin`` characters beyond a window.
+    """
+    if len(texts) != 1 or len(text := as_bytes(texts)[0].decode(errors="replace")) <= window:
+        yield read(texts)
+        return
+    seen = np.empty(0, np.uint64)
+    for piece in windows(text, window):
+        words = read(pa.array([text[piece.start : piece.stop + margin]]))
+        inside = words.starts.searchsorted(piece.stop - piece.start)
+        hashes, uses = np.unique(words.hashes[:inside], return_index=True)
+        places = seen.searchsorted(hashes)
+        is_new = places == seen.searchsorted(hashes, "right")
+        seen, new = np.insert(seen, places[is_new], hashes[is_new]), np.sort(uses[is_new])
+        yield words.with_spans(words.starts[new], words.ends[new])
+
+
 class WordHashes:
     """Only the ``hashes`` of :class:`Words` and their texts, which a long text needs little for."""
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from scorecellar.llm import language_id
 from scorecellar.llm.arrays import offsets
 from scorecellar.llm.language_id import SWITCH_PENALTY, fit_languages
 from scorecellar.llm.viterbi import best_spans, forward
@@ -60,6 +61,22 @@ def test_a_long_text_needs_little_memory_beside_itself(model):
     assert name.to_pylist() == ["en"] and peak < 4 * texts.nbytes
 
 
+def test_learning_from_a_long_text_needs_little_memory_and_counts_the_same():
+    text = f"{prose(1, 5_000)} {'- ' * 20_000}数据 {prose(2, 5_000, 'ru')} " * 12
+    chunk = pa.record_batch({"language": [2], "text": [text]})
+
+    def counted(window: int) -> tuple[list, int]:
+        language_id._count(pa.record_batch({"language": [0], "text": ["warm the tables up"]}))
+        tracemalloc.start()
+        counts = language_id._count(chunk, window)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return [own.tolist() for own in counts], peak
+
+    (whole, most), (windowed, peak) = counted(len(text)), counted(15_000)
+    assert windowed == whole and peak < most / 4
+
+
 def test_an_unknown_language_in_a_known_script_scores_low(spark, model):
     finnish = "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa kirkkaasti järven yllä"
     mixed = f"{prose(1, 60, 'de')}. {finnish}"

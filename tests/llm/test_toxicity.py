@@ -1,6 +1,8 @@
 """The fuzzy lexicon and the toxicity model. The insults are made up for the test."""
 
 import random
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scorecellar.llm import toxic_terms
 from scorecellar.llm.fuzzy_trie import Term, TermTrie
 from scorecellar.llm.toxicity import USUAL_CUE_FACTORS, fit_toxicity
 from scorecellar.llm.words import Words
@@ -99,6 +102,23 @@ def test_windows_find_the_hits_of_the_whole_text(model):
     assert len(hits) == 100 and model.rate(texts, window=333)[::2] == [score, [hits]]
 
 
+def test_windows_teach_the_terms_of_the_whole_text():
+    chinese = "".join(random.Random(0).choices("的一是笨蛋", k=400))
+    text = f"{prose(1, 300)} {chinese} {'- ' * 100}{prose(2, 300)}"
+    chunk = pa.record_batch({"doc": [7], "label": [1], "text": [text]})
+
+    def taught(window: int) -> tuple[Counter, set]:
+        counts = Counter()
+        for terms, _, toxic, _ in toxic_terms._in_portions(toxic_terms._count, chunk, window):
+            counts.update(dict(zip(terms.tolist(), toxic.tolist())))
+        locate = partial(toxic_terms._locate, wanted=np.array(list(counts)))
+        located = toxic_terms._in_portions(locate, chunk, window)
+        return counts, {word for _, spellings, _ in located for word in spellings.to_pylist()}
+
+    counts, spellings = taught(70)
+    assert (counts, spellings) == taught(len(text)) and len(spellings) > 1000
+
+
 def test_the_labels_decide_what_context_excuses(spark):
     # Here quoting excuses nothing, and reporting everything.
     forms = {"": 0, "dolts": 1, '"dolts"': 1, "you dolts": 1, "said dolts": 0}

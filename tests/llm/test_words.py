@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorecellar.llm.arrays import ranges, runs
-from scorecellar.llm.words import WordHashes, Words
+from scorecellar.llm.words import WordHashes, Words, first_uses
 
 
 @settings(deadline=None)
@@ -28,6 +28,13 @@ def test_windows_cut_no_word_that_fits_one(text):
     assert windowed.hashes.tolist() == whole.hashes.tolist() and windowed.counts == whole.counts
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["ab ", "AB,", "É1,", "数", "  ", "😀"]), min_size=5).map("".join))
+def test_a_long_text_gives_each_of_its_words_once(text):
+    found = [own for words in first_uses(pa.array([text]), window=4) for own in words.hashes]
+    assert found == list(dict.fromkeys(Words(pa.array([text])).hashes))
+
+
 def test_broken_utf8_separates_words():
     # Deliberately corrupted for the test.
     assert Words(pa.array([b"ab\xffcd"])).counts.tolist() == [2]
