@@ -10,7 +10,7 @@ size that are packed independently, so the ids are shuffled once, and no pool gr
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from pathlib import Path
@@ -58,6 +58,7 @@ def cut_examples(
     end_id: int,
     limits: Limits = Limits(),
     prompt: str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenise each row, and cut it only where it would not fit a sequence of its own.
 
@@ -67,11 +68,15 @@ def cut_examples(
 
     A piece has ``doc_id``, the ``start`` and ``length`` of its share of the row's ``doc_tokens``,
     and its ``ids`` as unsigned little-endian 32-bit numbers. The last ``loss_tokens`` bear loss.
+    Any columns named in ``carry`` come with it, as the struct ``carried``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut_chunk, docs.sparkSession.sparkContext.broadcast(definition), end_id, limits)
     prompts = (F.col(prompt) if prompt else F.lit("")).alias("prompt")
-    return flat_map_texts(docs.select(F.col("doc_id").cast("long"), "text", prompts), cut, _PIECES)
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    examples = docs.select(F.col("doc_id").cast("long"), "text", prompts, *carried)
+    schema = StructType([*StructType.fromDDL(_PIECES), *examples.schema[3:]])
+    return flat_map_texts(examples, cut, schema)
 
 
 def place_pieces(
@@ -100,6 +105,7 @@ def training_sequences(
 
     ``input_ids`` and ``loss_mask`` are padded to the limit on tokens. ``segment_lengths`` and
     ``doc_ids`` have an entry for each piece, from which a trainer derives positions and attention.
+    Pieces whose loss is not all at their end give it as ``loss_marks``, a 0 or 1 for each token.
     """
 
     def assemble(pool: pa.Table) -> pa.Table:
@@ -136,9 +142,10 @@ def _cut_chunk(definition: Broadcast, end_id: int, limits: Limits, chunk: pa.Rec
     encoder = encoder_for(definition.value)
     (prompts, unpaid), (texts, paid) = map(encoder.encode, (chunk["prompt"], chunk["text"]))
     totals = unpaid + paid + 1
-    firsts = offsets(totals)
-    ids = np.full(firsts[-1], end_id, ID)
-    ids[ranges(firsts[:-1], unpaid)], ids[ranges(firsts[:-1] + unpaid, paid)] = prompts, texts
+    sizes = np.stack([unpaid, paid, np.ones_like(paid)], axis=1)
+    part = np.tile(np.uint8([0, 1, 2]), len(sizes)).repeat(sizes.ravel())
+    ids = np.full(len(part), end_id, ID)
+    ids[part == 0], ids[part == 1] = prompts, texts
 
     pieces = []
     for row, (prompt_tokens, total) in enumerate(zip(unpaid.tolist(), totals.tolist())):
@@ -150,7 +157,8 @@ def _cut_chunk(definition: Broadcast, end_id: int, limits: Limits, chunk: pa.Rec
             start = end
     rows, starts, lengths, losses = np.array(pieces).T.copy()
     packed = [piece.tobytes() for piece in np.split(ids, offsets(lengths)[1:-1])]
-    return [chunk["doc_id"].take(rows), starts, lengths, losses, totals[rows], packed]
+    doc_ids, *carried = chunk.drop_columns(["text", "prompt"]).take(rows).columns
+    return [doc_ids, starts, lengths, losses, totals[rows], packed, *carried]
 
 
 def _pools(pieces: DataFrame, pool_pieces: int) -> GroupedData:
@@ -200,7 +208,11 @@ def _assembled(placed: pa.Table, pad_id: int, tokens: int) -> pa.Table:
     starts, widths = sequence * tokens + offset, np.full(len(numbers), tokens)
     ids, mask = np.full(widths.sum(), pad_id, np.int32), np.zeros(widths.sum(), bool)
     ids[ranges(starts, lengths)] = np.frombuffer(b"".join(pieces.field("ids").to_pylist()), ID)
-    mask[ranges(starts + lengths - losses, losses)] = True
+    if pieces.type.get_field_index("loss_marks") < 0:
+        mask[ranges(starts + lengths - losses, losses)] = True
+    else:
+        marks = "".join(pieces.field("loss_marks").to_pylist()).encode()
+        mask[ranges(starts, lengths)] = np.frombuffer(marks, np.uint8) == ord("1")
     return pa.table(
         {
             "sequence_id": numbers,

@@ -4,6 +4,7 @@ Most tokenizers never join text across a space. A text's ids are then the ids of
 and a word has to be encoded only when a worker first meets it, which is several times quicker.
 """
 
+import re
 from functools import lru_cache
 from itertools import pairwise
 
@@ -11,16 +12,23 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from scorecellar.llm.arrays import offsets
+from scorecellar.llm.arrays import offsets, runs
 
 ID = np.dtype("<u4")
 
 # About 120 MB in each worker.
 MAX_REMEMBERED_WORDS = 750_000
 _LONGEST_REMEMBERED_BYTES = 64
-_WORDS_AT_ONCE = 2_000
 
-# A tokenizer is used word by word only if that changes nothing in this text.
+# A tokenizer holds some hundred bytes for each one that it is given.
+_BYTES_AT_ONCE = 20_000
+
+# A longer run without spaces is also cut before each wide stop after a common ideograph or kana.
+_LONG_RUN_BYTES = 4096
+_WIDE_STOP = re.compile(rb"(?<=[\xe5-\xe8]..|\xe3\x81[\x81-\xbf])" + "(?:。|、|，)".encode())
+
+# A tokenizer is used word by word only if that changes nothing in these, or in its added tokens.
+_TRIAL_RUN = "数据，数据、です。" * (_LONG_RUN_BYTES // 20)
 _TRIAL_TEXT = "It's one of the  best,so far.\nIn the U.S.\n- New York\n\n1 000 km\t é 数据 ... ! "
 
 
@@ -32,7 +40,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        trial = pa.array([_TRIAL_TEXT])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        trial = pa.array([_TRIAL_TEXT, _TRIAL_RUN, *(f"a {token} a" for token in added)])
         self.is_by_word = np.array_equal(self._by_word(trial)[0], self._whole(trial)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +68,8 @@ class Encoder:
                 self._known.popitem()
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            batch = missing[first : first + _WORDS_AT_ONCE]
+        for run in runs(np.array([len(words[at]) for at in missing], np.int64), _BYTES_AT_ONCE):
+            batch = missing[run]
             for at, ids in zip(batch, self._encode_words([words[at].decode() for at in batch])):
                 found[at] = ids
                 if len(words[at]) <= _LONGEST_REMEMBERED_BYTES:
@@ -103,6 +112,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[2:-1] |= (is_letter | is_stop)[:-2] & (own[1:-1] == ord("\n")) & is_visible[2:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
+    long_runs = (cuts[at : at + 2] for at in np.flatnonzero(np.diff(cuts) > _LONG_RUN_BYTES))
+    if stops := [stop.start() for run in long_runs for stop in _WIDE_STOP.finditer(own, *run)]:
+        cuts = np.insert(cuts, cuts.searchsorted(stops), stops)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(own)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
     return pieces, np.searchsorted(cuts, bounds)

@@ -72,6 +72,27 @@ def test_a_tokenizer_that_joins_words_gets_whole_texts():
     assert encoder.encode(pa.array(["e e", None]))[0].tolist() == [2, 0]
 
 
+def test_an_added_token_of_two_words_stays_one_token():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.add_tokens(["ice cream"])
+    ids, _ = token_ids.Encoder(tokenizer.to_str()).encode(pa.array(["ice cream"]))
+    assert ids.tolist() == [tokenizer.token_to_id("ice cream")]
+
+
+def test_a_long_text_without_spaces_reaches_the_tokenizer_in_portions(both_ways, monkeypatch):
+    encoder, tokenizer = both_ways
+    text, given = "".join(random.Random(0).choices("数据一鸡か\u3099ン・。，、1a", k=60_000)), []
+
+    def recorded(words: list[str]) -> list[bytes]:
+        given.append(len("".join(words).encode()))
+        return token_ids.Encoder._encode_words(encoder, words)
+
+    monkeypatch.setattr(encoder, "_encode_words", recorded)
+    ids, _ = encoder.encode(pa.array(["cut off", text])[1:])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(given) <= 20_000
+
+
 @given(st.lists(st.tuples(st.integers(1, 16), st.just(1), st.integers(0, 8)), min_size=1))
 def test_bins_follow_the_dot_product_rule(items):
     capacity, waiting, expected = (16, 4, 8), list(range(len(items))), []
