@@ -5,6 +5,7 @@ go back as offsets. Being sorted, the rows make fewer totals than there are rang
 together. The groups named in ``by`` must therefore be few, but each may be of any size.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -16,6 +17,9 @@ from scorecellar.functions.numbers import literal_array
 from scorecellar.operators.lookup import join_groups
 from scorecellar.runtime import local_frame, pin
 
+# A group known to have no more rows than this may be sorted by one task.
+WINDOW_ROWS = 250_000
+
 
 def with_position(
     frame: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
@@ -37,12 +41,26 @@ def with_position(
 
 
 def with_running_totals(
-    frame: DataFrame, counts: Sequence[str], order: str, by: Sequence[str] = ()
+    frame: DataFrame,
+    counts: Sequence[str],
+    order: str,
+    by: Sequence[str] = (),
+    max_group_rows: float = math.inf,
 ) -> DataFrame:
     """Add ``<count>_before``, the sum of each count over the group's earlier rows.
 
-    ``order`` must not have ties within a group.
+    ``order`` must not have ties within a group. A small ``max_group_rows`` saves cutting ranges.
     """
+
+    def earlier(count: str, *keys: str) -> Column:
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(count).over(so_far) - F.col(count)
+
+    names = [f"{count}_before" for count in counts]
+    if max_group_rows <= WINDOW_ROWS:
+        return frame.withColumns({name: earlier(count, *by) for name, count in zip(names, counts)})
+
     ranged = pin(frame.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
     seen = defaultdict(lambda: [0] * len(counts))
     offsets = []
@@ -51,16 +69,7 @@ def with_running_totals(
         offsets.append((*group, row["_range"], *seen[group]))
         seen[group] = [before + added for before, added in zip(seen[group], sums)]
 
-    names = [f"{count}_before" for count in counts]
-    so_far = (
-        Window.partitionBy("_range", *by)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {
-        name: F.col(name) + F.sum(count).over(so_far) - F.col(count)
-        for name, count in zip(names, counts)
-    }
+    totals = {name: F.col(name) + earlier(own, "_range", *by) for name, own in zip(names, counts)}
     in_ranges = _join_ranges(ranged, by, offsets, names)
     last_range = max((offset[len(by)] for offset in offsets), default=0)
     if last_range > 0:

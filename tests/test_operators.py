@@ -71,6 +71,8 @@ def test_positions_and_totals_run_on_across_ranges(spark, capsys):
     totals.explain()
     assert capsys.readouterr().out.count("- Exchange") == 1
     assert_rows(totals, [(g, v, w, before[v]) for g, v, w in rows])
+    by_window = with_running_totals(frame, ["w"], "v", by=["g"], max_group_rows=500)
+    assert_rows(by_window, [(g, v, w, before[v]) for g, v, w in rows])
 
 
 def test_quantiles_are_exact_for_any_shape(spark):
