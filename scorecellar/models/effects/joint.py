@@ -6,13 +6,17 @@ diagonal preconditioner. A step costs as much as refitting each key once, but un
 alternation the number of steps hardly grows as the levels get more rows.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecellar.functions.numbers import is_finite
+from scorecellar.models.effects.links import LinkBlocks
 from scorecellar.models.effects.model import EffectsModel, Stage, fit_effects
 from scorecellar.operators.lookup import Lookup, join_groups
 from scorecellar.runtime import pin, pin_measured
@@ -20,6 +24,9 @@ from scorecellar.runtime import pin, pin_measured
 # The rounding error per row that a level's residual may keep.
 _ROUNDING = 1e-12
 
+# From levels and their value, what comes back ``pushed`` once the other key has been fitted to it.
+_RoundTrip = Callable[[DataFrame, Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Incidence:
@@ -27,11 +34,12 @@ class _Incidence:
 
     links: DataFrame
     sides: dict[str, Lookup]
+    n: int
 
     @classmethod
     def of(cls, rows: DataFrame, model: EffectsModel) -> Self:
         sides = {stage.key: stage.levels.counted_by("n", model.n) for stage in model.stages}
-        return cls(rows.select(*sides), sides)
+        return cls(rows.select(*sides), sides, model.n)
 
     def push(self, levels: DataFrame, source: str, value: Column) -> DataFrame:
         """Per level of the other key: its ``n`` rows, and their source levels' ``pushed`` sum."""
@@ -40,6 +48,20 @@ class _Incidence:
         sums = values.join(self.links).groupBy(target)
         return sums.agg(F.count("*").alias("n"), F.sum("value").alias("pushed"))
 
+    @contextmanager
+    def round_trips(self, first: str, second: str, penalty: float) -> Iterator[_RoundTrip]:
+        """Push forth and back by broadcast joins, or else over links that are shuffled once."""
+
+        def by_joins(levels: DataFrame, value: Column) -> DataFrame:
+            forth = self.push(levels, first, value)
+            return self.push(forth, second, F.col("pushed") / (F.col("n") + penalty)).drop("n")
+
+        if all(side.is_small for side in self.sides.values()):
+            yield by_joins
+        else:
+            with LinkBlocks.hold(self.links, first, second, self.n) as blocks:
+                yield partial(blocks.round_trip, penalty=penalty)
+
 
 def fit_jointly(
     rows: DataFrame,
@@ -59,7 +81,6 @@ def fit_jointly(
     rated = rows.where(is_finite(label))
     start = fit_effects(rated, label, [second, first], penalty)
     incidence = _Incidence.of(rated, start)
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = F.col("n") + penalty
 
     state = start.stage(first).levels.table.select(
@@ -69,11 +90,37 @@ def fit_jointly(
         F.col("residual_sum").alias("residual"),
         F.col("effect").alias("direction"),
     )
+    with incidence.round_trips(first, second, penalty) as round_trip:
+        state = _settle(state, first, round_trip, penalty, tolerance, max_steps)
+
+    explained = incidence.push(state, first, F.col("effect")).drop("n")
+    solved = join_groups(explained, start.stage(second).levels.table, [second]).withColumn(
+        "effect", (F.col("residual_sum") - F.col("pushed")) / diagonal
+    )
+
+    def stage(key: str, levels: DataFrame) -> Stage:
+        residual_sum = (F.col("effect") * diagonal).alias("residual_sum")
+        table = pin(levels.select(key, "n", residual_sum, "effect"))
+        return Stage(replace(start.stage(key).levels, table=table), penalty)
+
+    return replace(start, stages=(stage(first, state), stage(second, solved)))
+
+
+def _settle(
+    state: DataFrame,
+    first: str,
+    round_trip: _RoundTrip,
+    penalty: float,
+    tolerance: float,
+    max_steps: int,
+) -> DataFrame:
+    """Take conjugate gradient steps until no level's ``residual`` matters."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    diagonal = F.col("n") + penalty
     for _ in range(max_steps):
         if state.where(F.abs(residual) > penalty * tolerance + _ROUNDING * F.col("n")).isEmpty():
             break
-        forth = incidence.push(state, first, direction)
-        back = incidence.push(forth, second, F.col("pushed") / diagonal).drop("n")
+        back = round_trip(state, direction)
         state, sums = pin_measured(
             join_groups(back, state, [first]).withColumn(
                 "image", diagonal * direction - F.col("pushed")
@@ -94,15 +141,4 @@ def fit_jointly(
         )
     else:
         raise ArithmeticError(f"the joint fit did not settle in {max_steps} steps")
-
-    explained = incidence.push(state, first, F.col("effect")).drop("n")
-    solved = join_groups(explained, start.stage(second).levels.table, [second]).withColumn(
-        "effect", (F.col("residual_sum") - F.col("pushed")) / diagonal
-    )
-
-    def stage(key: str, levels: DataFrame) -> Stage:
-        residual_sum = (F.col("effect") * diagonal).alias("residual_sum")
-        table = pin(levels.select(key, "n", residual_sum, "effect"))
-        return Stage(replace(start.stage(key).levels, table=table), penalty)
-
-    return replace(start, stages=(stage(first, state), stage(second, solved)))
+    return state

@@ -106,6 +106,25 @@ def test_joint_fit_settles_where_alternating_would_crawl(spark):
     assert found == pytest.approx(exact.to_dict(), abs=4e-4)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_steps_of_a_large_joint_fit_leave_the_ratings_alone(spark):
+    rng, scans = np.random.default_rng(4), spark.sparkContext.accumulator(0)
+    draws = rng.integers([30, 4, 5], size=(300, 3)).tolist()
+    rows = [(user or None, movie or None, float(stars + movie)) for user, movie, stars in draws]
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    ratings = local_frame(spark, rows, RATINGS).coalesce(1).mapInArrow(counted, RATINGS)
+    model = fit_jointly(ratings, "rating", study.IDS, penalty=5)
+    found = {f"{row.stage}={row.level}": row.effect for row in model.to_frame().collect()}
+    del found["mu=None"]
+    listed = pd.DataFrame(rows, columns=["user_id", "movie_id", "rating"], dtype=object)
+    exact = ridge_effects(listed.map(str).astype({"rating": float}))
+    assert found == pytest.approx(exact.to_dict(), abs=4e-4) and scans.value <= 4
+
+
 def test_overlapping_deliveries_and_a_stop_give_the_fit_from_scratch(
     spark, awkward_dir, store, monkeypatch
 ):
