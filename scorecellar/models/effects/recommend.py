@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecellar.operators.lookup import Lookup
-from scorecellar.operators.ordering import top_rows, with_position
+from scorecellar.operators.ordering import with_position
+from scorecellar.runtime import pin
 
 _BLOCK = 32
+_FIRST_DEPTH = 1024
 
 
 def best_unseen(
@@ -20,13 +22,8 @@ def best_unseen(
     merged into bit masks of 32 ranks each. The first free ranks lie in the first blocks, in a block
     that has a mask, or just after one, so only those are looked at, however much a user has seen.
     """
-    ranked = Lookup.of(with_position(items, "_rank", order), item)
-    offset = F.col("_rank") - 1
-    masks = ranked.select("_rank").join(seen.select(user, item)).select(
-        user,
-        F.coalesce(F.floor(offset / _BLOCK), F.lit(0)).alias("block"),
-        F.coalesce(F.pow(2, offset % _BLOCK).cast("bigint"), F.lit(0)).alias("mask"),
-    )
+    head, masks = _seen_in_head(seen, with_position(items, "_rank", order), user, item, limit)
+    everyone = seen.select(user).distinct().withColumns({"block": F.lit(0), "mask": F.lit(0)})
 
     def empty(block: Column) -> Column:
         return F.struct(block.cast("bigint").alias("block"), F.lit(0).cast("bigint").alias("mask"))
@@ -38,18 +35,17 @@ def best_unseen(
         *(empty(F.col("block") + 1 + step) for step in span),
     )
     blocks = (
-        masks.select(user, F.inline(candidates))
+        masks.unionByName(everyone)
+        .repartition(user)
+        .select(user, F.inline(candidates))
         .groupBy(user, "block")
         .agg(F.bit_or("mask").alias("mask"))
         .withColumn("free", _BLOCK - F.bit_count("mask"))
         .where(F.col("free") > 0)
     )
     free_so_far = F.sum("free").over(Window.partitionBy(user).orderBy("block"))
-    needed = (
-        top_rows(blocks, limit, ["block"], [user])
-        .withColumn("free_before", free_so_far - F.col("free"))
-        .where(F.col("free_before") < limit)
-    )
+    counted = blocks.withColumn("free_before", free_so_far - F.col("free"))
+    needed = counted.where(F.col("free_before") < limit)
 
     bits = F.sequence(F.lit(0), F.lit(_BLOCK - 1))
     free_bits = F.filter(bits, lambda bit: F.getbit("mask", bit) == 0)
@@ -59,4 +55,27 @@ def best_unseen(
         (F.col("free_before") + F.col("pos") + 1).cast("int").alias("position"),
         (F.col("block") * _BLOCK + F.col("col") + 1).alias("_rank"),
     )
-    return Lookup(ranked.table, "_rank", ranked.size_bytes).join(picks, "inner").drop("_rank")
+    return Lookup(head.table, "_rank", head.size_bytes).join(picks, "inner").drop("_rank")
+
+
+def _seen_in_head(
+    seen: DataFrame, ranked: DataFrame, user: str, item: str, limit: int
+) -> tuple[Lookup, DataFrame]:
+    """Enough of the first items to leave every user ``limit`` free ranks, and the masks of those.
+
+    What was seen further down changes no pick, so most of the history is dropped where it is read.
+    """
+    depth, offset = max(_FIRST_DEPTH, 2 * limit), F.col("_rank") - 1
+    while True:
+        head = Lookup.of(ranked.where(offset < depth), item)
+        masks = pin(
+            head.select("_rank")
+            .join(seen.select(user, item), "inner")
+            .groupBy(user, F.floor(offset / _BLOCK).alias("block"))
+            .agg(F.bit_or(F.pow(2, offset % _BLOCK).cast("bigint")).alias("mask"))
+        )
+        counts = masks.groupBy(user).agg(F.sum(F.bit_count("mask")).alias("n_seen"))
+        needed = (counts.agg(F.max("n_seen")).first()[0] or 0) + limit
+        if needed <= depth:
+            return head, masks
+        depth = 8 * needed

@@ -17,7 +17,7 @@ from scorecellar.runtime import local_frame
 from scorecellar.sources.store import Store
 from scorecellar.sources.tables import read_table
 from tests.brute_force import rated, rmse
-from tests.support import assert_matches_sql, assert_rows, plan_of, rows_scanned, table
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_scanned, settings, table
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 TRAIN = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 2, 2.0), (3, 1, 3.5)]
@@ -192,6 +192,20 @@ def test_best_unseen_items_skip_any_number_of_seen_ones(spark, limit):
     assert_rows(picks, expected)
 
 
+def test_only_the_best_items_meet_the_history(spark):
+    seen = {1: range(1500), 2: range(19_000, 20_000), 3: range(1022)}
+    pairs = [(user, item) for user, items in seen.items() for item in items]
+    history = local_frame(spark, pairs, "user bigint, id bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"}):
+        few, all_ = (
+            best_unseen(rows, spark.range(20_000), "user", "id", [F.asc("id")], 3)
+            for rows in (history.where("id > 1"), history)
+        )
+        assert "ShuffledHashJoin" not in plan_of(few) and "SortMergeJoin" not in plan_of(few)
+        firsts = {1: 1500, 2: 0, 3: 1022}
+        assert_rows(all_, [(user, n + 1, firsts[user] + n) for user in seen for n in range(3)])
+
+
 def test_a_training_row_is_encoded_without_its_own_label(spark):
     rows = spark.range(40).withColumns({"key": F.col("id"), "label": F.col("id").cast("double")})
     encoder = EffectEncoder.fit(rows, "label", "id", ["key"], penalty=1, seed=1)
