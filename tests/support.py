@@ -1,7 +1,8 @@
 """Comparing Spark results with DuckDB's and with literal rows."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -40,6 +41,16 @@ def failing_once(frame: DataFrame) -> DataFrame:
     return frame.mapInArrow(deliver, frame.schema)
 
 
+def peak_megabytes(work: Callable[[], object]) -> float:
+    """The most that Python and NumPy hold at once during a call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of DuckDB SQL over a folder of input tables."""
     connection = duckdb.connect()

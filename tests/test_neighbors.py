@@ -16,7 +16,7 @@ from scorecellar.plans.wine.study import ALL_PREDICTORS, SEED
 from scorecellar.runtime import local_frame
 from scorecellar.sources.tables import read_table
 from tests.brute_force import TWELVE, distances, nearest_vote, prepared
-from tests.support import assert_rows, plan_of, table
+from tests.support import assert_rows, peak_megabytes, plan_of, table
 
 
 @settings(deadline=None, max_examples=60)
@@ -44,6 +44,13 @@ def test_a_task_finds_every_neighbour(seed, n, dimensions, digits, offset, k):
         assert found <= set(allowed[away <= reach * 1.00001])
 
 
+def test_a_search_that_prunes_little_holds_no_list_of_all_its_visits():
+    points = np.random.default_rng(1).normal(size=(30_000, 12))
+    ones, n = np.ones(len(points), int), kdtree.QUERY_CHUNK
+    search = kdtree.search(points, ones, ones, points[:n], 0 * ones[:n], np.full(n, np.inf), 25)
+    assert peak_megabytes(lambda: list(search)) < 70
+
+
 @pytest.mark.parametrize(("max_cells", "session"), [(64, "spark"), (3, "as_if_large")])
 def test_cells_shards_and_tiles_lose_no_neighbour(spark, request, monkeypatch, max_cells, session):
     request.getfixturevalue(session)
