@@ -1,6 +1,7 @@
 """The neighbour search and the classifiers on top of it, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,17 @@ def test_a_search_that_prunes_little_holds_no_list_of_all_its_visits():
     assert peak_megabytes(lambda: list(search)) < 70
 
 
+def test_a_tile_does_not_hold_all_its_neighbours_several_times():
+    n, found = 50_000, []
+    coordinates = pa.array(np.random.default_rng(1).normal(size=(n, 2)).tolist())
+    numbers = {name: np.arange(n) for name in ("place", "query_id", "fold", "tag")}
+    constants = {"radius": np.full(n, np.inf), "value": np.zeros(n), "weight": np.ones(n, int)}
+    rows = pa.table(numbers | constants | {"point": coordinates})
+    assert peak_megabytes(lambda: found.append(neighbors._search_tile(25, rows, rows))) < 50
+    assert sorted(found[0]["query_id"].to_pylist()) == list(range(n))
+    assert found[0]["neighbors"].combine_chunks().value_lengths().to_numpy().min() == 25
+
+
 @pytest.mark.parametrize(("max_cells", "session"), [(64, "spark"), (3, "as_if_large")])
 def test_cells_shards_and_tiles_lose_no_neighbour(spark, request, monkeypatch, max_cells, session):
     request.getfixturevalue(session)
