@@ -87,6 +87,24 @@ def test_cells_shards_and_tiles_lose_no_neighbour(spark, request, monkeypatch, m
     assert_rows(listed.select("query_id", "pos", "col.tag", "col.distance"), expected)
 
 
+def test_a_query_that_its_own_cell_settles_needs_no_shuffle_of_neighbours(spark):
+    rng = np.random.default_rng(6)
+    points, queries = rng.normal(size=(3000, 2)), rng.normal(size=(200, 2))
+    points[:50] = queries[0]
+    rows = local_frame(spark, enumerate(points.tolist()), "tag bigint, point array<double>")
+    asked = local_frame(spark, enumerate(queries.tolist()), "query_id bigint, point array<double>")
+    asked = asked.withColumn("payload", -F.col("query_id"))
+    found = neighbors.nearest_rows(rows, asked, 5, fields=["tag"])
+    nearest = np.linalg.norm(queries[:, None] - points, axis=2).argsort(kind="stable")[:, :5]
+    expected = [(number, -number, tags) for number, tags in enumerate(nearest.tolist())]
+    assert_rows(found.select("query_id", "payload", "neighbors.tag"), expected)
+    stored = spark.read.option("mergeSchema", True).parquet(*found.inputFiles())
+    assert 0 < stored.where("travels").count() < 50
+
+    alone = neighbors.nearest_rows(rows.limit(0), asked, 5)
+    assert_rows(alone, [(number, -number, None) for number in range(200)])
+
+
 def test_ties_all_vote_and_the_lowest_label_wins(spark):
     schema = "id bigint, x double, label int"
     rows = [(1, 0.1, 6), (2, 0.1 + 0.2, 5), (3, -0.3, 5), (4, 0.3, 6), (5, 0.3000001, 6)]
