@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from scorecellar.models import mllib
 from scorecellar.models.effects.encoding import EffectEncoder
 from scorecellar.models.effects.incremental import IncrementalEffects
 from scorecellar.models.effects.joint import fit_jointly
@@ -230,6 +231,22 @@ def test_the_rating_forest_beats_the_mean(spark, sample_dir, store):
     assert error_ratio(found, train) < 0.9
 
 
+def test_a_forest_learns_from_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    fit, sizes = mllib.RandomForestRegressor.fit, []
+
+    def recorded(learner, examples):
+        sizes.extend(n for _, n in examples.groupBy(F.spark_partition_id()).count().collect())
+        assert "Exchange" not in plan_of(examples)
+        return fit(learner, examples)
+
+    monkeypatch.setattr(mllib, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(mllib.RandomForestRegressor, "fit", recorded)
+    rows, before = spark.range(0, 2000, 1, 1).withColumn("y", F.col("id") / 2), spark.conf.getAll
+    predicted = mllib.forest_regression(rows, rows, ["id"], "y", seed=1, trees=2, depth=3)
+    assert sizes == [100] * 20 and spark.conf.getAll == before
+    assert predicted.corr("prediction", "y") > 0.95
+
+
 def test_similar_ratings_beat_the_mean(spark, sample_dir):
     train = rated(table(sample_dir, "ratings"))
     found = comparisons.rating_knn_predict(spark, sample_dir).toPandas()
