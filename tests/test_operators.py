@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorecellar.operators import ranks
 from scorecellar.operators.charts import box_stats, class_densities, count_histogram
 from scorecellar.operators.correlation import pearson, spearman
 from scorecellar.operators.lookup import Lookup, broadcast_limit
 from scorecellar.operators.ordering import with_position, with_running_totals
 from scorecellar.operators.quantiles import order_statistics, quantiles
 from scorecellar.runtime import collect_at_most, local_frame
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -109,6 +110,20 @@ def test_spearman_ranks_within_the_rows_of_each_pair(spark):
     assert (found.n, found.r) == (5, pytest.approx(0.763158, abs=1e-6))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_column_of_rare_values_is_ranked_without_a_table_of_them(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "WINDOW_ROWS", 100)
+    rng = random.Random(5)
+    xs = [rng.choice([None, 700, *rng.sample(range(4000), 3)]) for _ in range(3000)]
+    rows = [(x, rng.choice([None, 1, 2, 3])) for x in xs]
+    ranked = ranks.with_mid_ranks(local_frame(spark, rows, "x bigint, y int"), ["x", "y"], True)
+    assert plan_of(ranked).count("ShuffledHashJoin") == 1
+    found = ranked.toPandas()
+    assert len(found) == 3000 and (found.x.isna() == found.x_rank_y.isna()).all()
+    both = found.dropna(subset=["x", "y"])
+    assert (both.x_rank_y == both.x.rank()).all() and (both.y_rank_x == both.y.rank()).all()
+
+
 def test_a_constant_column_has_no_correlation(spark):
     frame = spark.range(0, 1000, 1, 7).select(F.col("id").alias("x"), F.lit(0.1).alias("y"))
     assert pearson(frame, [("x", "y")]).first().r is None
