@@ -2,13 +2,20 @@
 
 import math
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from scorecellar import cli
-from scorecellar.jobs import rating_prediction, report_bundle, wine_comparison, wine_preparation
+from scorecellar.jobs import (
+    rating_comparison,
+    rating_prediction,
+    report_bundle,
+    wine_comparison,
+    wine_preparation,
+)
 from scorecellar.jobs.loading import lines_from_tables, load_rating_inputs, load_wine_inputs
 from scorecellar.jobs.rating_comparison import rating_model_comparison_job
 from scorecellar.jobs.wine_exploration_sql import WINE_EXPLORATION_JOB
@@ -16,8 +23,9 @@ from scorecellar.jobs.wine_scoring import CLASSIFIERS, wine_scoring_job
 from scorecellar.jobs.working_set import rating_working_set_job
 from scorecellar.plans.ratings import study_sql as rating_sql
 from scorecellar.plans.ratings.effects_sql import EFFECTS_PREDICT
-from scorecellar.plans.ratings.study import DIMENSIONS
+from scorecellar.plans.ratings.study import DIMENSIONS, rated
 from scorecellar.plans.wine import study_sql as wine_sql
+from scorecellar.runtime import pin
 from scorecellar.sources.tables import MEASUREMENTS
 from tests import brute_force
 from tests.brute_force import rmse
@@ -206,6 +214,22 @@ def test_the_rating_model_comparison(spark, tiny_dir, store):
     assert list(tested.index[tested.best]) == [tested.rmse.idxmin()] != ["mean"]
 
 
+def test_a_large_fold_frees_its_disk_before_the_next_begins(spark, tiny_dir, store, monkeypatch):
+    files, events = [], []
+
+    def fold_errors(dealt, movies, fold):
+        files.extend(Path(file.removeprefix("file://")) for file in pin(dealt.limit(1)).inputFiles())
+        events.append((fold, sum(map(Path.exists, files))))
+        grids = rating_comparison.GRIDS
+        return [(setting, value, fold, 1.0) for setting in grids for value in grids[setting]]
+
+    monkeypatch.setattr(rating_comparison, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(rating_comparison, "_fold_errors", fold_errors)
+    monkeypatch.setattr(rating_comparison, "release_shuffles", lambda _: events.append("released"))
+    assert rating_comparison._tune(rated(spark, tiny_dir), None, store) == {"k": 25, "mtry": 2}
+    assert events == [event for fold in range(1, 6) for event in ((fold, 1), "released")]
+
+
 def test_the_command_line_reads_text_files(spark, sample_dir, tmp_path, store, capsys):
     raw = tmp_path / "raw"
     raw.mkdir()
