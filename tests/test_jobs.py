@@ -32,6 +32,11 @@ from tests.brute_force import rmse
 from tests.support import assert_matches_sql, assert_rows, sql_frame, table
 
 
+def stored_share(trees) -> float:
+    """The bytes that a task reads for stored trees, as a share of their size in memory."""
+    return trees.selectExpr("sum(octet_length(nodes)) / sum(size)").first()[0]
+
+
 def unavailable(name: str):
     pytest.fail(f"{name} was read again after it had been loaded")
 
@@ -192,6 +197,7 @@ def test_stored_models_score_raw_files(spark, sample_dir, store):
         assert accuracy[name] == (labelled[f"{name}_prediction"] == labelled.quality).mean()
     guessing = (labelled.quality == train.quality.mode()[0]).mean()
     assert min(accuracy["tree"], accuracy["forest"]) >= guessing + 0.07
+    assert stored_share(store.read("models/forest_model/trees")) < 1 / 8
 
 
 def test_the_rating_model_comparison(spark, tiny_dir, store):
