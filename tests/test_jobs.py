@@ -159,6 +159,7 @@ def test_the_bundle_resumes_from_loaded_inputs(spark, awkward_dir, store, tmp_pa
     assert {"title", "genres", "rated_at"} <= set(preview.columns)
     n_train = store.read("wine/train").count()
     assert store.read("wine/color_counts").toPandas().n.sum() == n_train > 0
+    assert stored_share(store.read("wine/forest_model/trees")) < 1 / 2
 
 
 def test_the_working_set(spark, awkward_dir, store):
