@@ -59,7 +59,7 @@ class LinkBlocks:
                 yield cls(key, kind, TiledIndex(blocks.rows.drop("routes"), "block", width), routes)
 
     def round_trip(self, levels: DataFrame, value: Column, penalty: float) -> DataFrame:
-        """Per level, the ``pushed`` sum over its rows of their other level's shrunken mean value."""
+        """Per level, the ``pushed`` sum over its rows of their other level's shrunken mean."""
         home = _dealt(self.key, self.routes.width)
         values = levels.select(self.key, value, home).toDF("level", "value", "home")
         sent = _meet(values, self.routes, _scatter, _MESSAGES)

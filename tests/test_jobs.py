@@ -130,6 +130,7 @@ def test_the_wine_study(spark, sample_dir, store):
     assert (overall.n_scored + overall.n_dropped == len(test)).all()
     assert list(overall.accuracy[overall.most_accurate]) == [overall.accuracy.max()]
     assert store.read("confusion").count() == 3 * test.quality.nunique() ** 2
+    assert stored_share(store.read("forest_model/trees")) < 1 / 8
 
 
 def test_the_bundle_resumes_from_loaded_inputs(spark, awkward_dir, store, tmp_path):
@@ -225,7 +226,7 @@ def test_a_large_fold_frees_its_disk_before_the_next_begins(spark, tiny_dir, sto
     files, events = [], []
 
     def fold_errors(dealt, movies, fold):
-        files.extend(Path(file.removeprefix("file://")) for file in pin(dealt.limit(1)).inputFiles())
+        files.extend(Path(uri.removeprefix("file://")) for uri in pin(dealt.limit(1)).inputFiles())
         events.append((fold, sum(map(Path.exists, files))))
         grids = rating_comparison.GRIDS
         return [(setting, value, fold, 1.0) for setting in grids for value in grids[setting]]
