@@ -19,17 +19,18 @@ from scorecellar.jobs import (
 from scorecellar.jobs.loading import lines_from_tables, load_rating_inputs, load_wine_inputs
 from scorecellar.jobs.rating_comparison import rating_model_comparison_job
 from scorecellar.jobs.wine_exploration_sql import WINE_EXPLORATION_JOB
-from scorecellar.jobs.wine_scoring import CLASSIFIERS, wine_scoring_job
+from scorecellar.jobs.wine_scoring import CLASSIFIERS, apply_models, store_models, wine_scoring_job
 from scorecellar.jobs.working_set import rating_working_set_job
+from scorecellar.models.trees.classifier import TreeClassifier
 from scorecellar.plans.ratings import study_sql as rating_sql
 from scorecellar.plans.ratings.effects_sql import EFFECTS_PREDICT
 from scorecellar.plans.ratings.study import DIMENSIONS, rated
 from scorecellar.plans.wine import study_sql as wine_sql
 from scorecellar.runtime import pin
-from scorecellar.sources.tables import MEASUREMENTS
+from scorecellar.sources.tables import MEASUREMENTS, read_table
 from tests import brute_force
 from tests.brute_force import rmse
-from tests.support import assert_matches_sql, assert_rows, sql_frame, table
+from tests.support import assert_matches_sql, assert_rows, plan_of, sql_frame, table
 
 
 def stored_share(trees) -> float:
@@ -202,6 +203,19 @@ def test_stored_models_score_raw_files(spark, sample_dir, store):
     assert stored_share(store.read("models/forest_model/trees")) < 1 / 8
 
 
+def test_a_model_does_not_repeat_the_votes_of_earlier_ones(spark, tiny_dir, store, monkeypatch):
+    wines, predict, plans = read_table(spark, tiny_dir, "wines"), TreeClassifier.predict, []
+
+    def recorded(model, rows, row_id):
+        plans.append(plan_of(rows))
+        return predict(model, rows, row_id)
+
+    store_models(wines, store)
+    monkeypatch.setattr(TreeClassifier, "predict", recorded)
+    assert apply_models(wines, "sample_id", store).count() == wines.count()
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_the_rating_model_comparison(spark, tiny_dir, store):
     found = rating_model_comparison_job(spark, tiny_dir, store.root).toPandas()
     train = brute_force.rated(table(tiny_dir, "ratings")).set_index("rating_id").rating

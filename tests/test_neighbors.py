@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from scorecellar.models import knn
 from scorecellar.models.knn import knn_votes
 from scorecellar.operators import kdtree, neighbors
 from scorecellar.operators.splits import stratified_folds
@@ -159,3 +160,13 @@ def test_a_held_index_is_not_shuffled_again_and_unreached_keys_are_skipped(spark
         met = index.cogroup(probes, lambda _, held: held, schema, spread_by="id", tile_rows=5)
         assert plan_of(met).partition("InMemoryRelation")[0].count("Exchange hash") == 1
         assert_rows(met, [(number, 3) for number in range(3, 100, 10)])
+
+
+def test_more_neighbors_are_counted_by_more_tasks(spark, monkeypatch):
+    rows = spark.range(600).withColumn("y", (F.col("id") % 3).cast("int"))
+    task = rows, rows, F.array(F.sqrt("id")), "y", "id", [3, 25]
+    at_once = knn.knn_votes(*task).collect()
+    monkeypatch.setattr(knn, "NEIGHBORS_PER_TASK", 500)
+    dealt = knn.knn_votes(*task)
+    assert dealt.rdd.getNumPartitions() >= 30
+    assert_rows(dealt, at_once)

@@ -1,9 +1,11 @@
 """Where intermediate tables go, and that retried tasks change no result."""
 
+from contextlib import ExitStack
 from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,16 @@ from pyspark.sql import functions as F
 from scorecellar.models.effects.model import fit_effects
 from scorecellar.operators.splits import stratified_folds, warm_holdout
 from scorecellar.plans.ratings.study import IDS, rated
-from scorecellar.runtime import concurrently, measure, pin, pin_measured, scratch, shared_folder
+from scorecellar.runtime import (
+    SMALL_BATCH_BYTES,
+    concurrently,
+    measure,
+    pin,
+    pin_measured,
+    scratch,
+    shared_folder,
+    small_batches,
+)
 from tests.support import assert_rows, failing_once
 
 
@@ -60,3 +71,26 @@ def test_retried_tasks_change_neither_splits_nor_effects(spark, awkward_dir):
 
     ratings = rated(spark, awkward_dir)
     assert_rows(study(failing_once(ratings)), study(ratings).collect())
+
+
+def test_small_batches_bound_what_a_task_receives_at_once(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    blobs = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 2**18 + F.col("id").cast("int")))
+    with small_batches(spark):
+        received = [row.size for row in blobs.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(received) > 25 * 2**20 and max(received) < 3 * 2**20
+
+
+def test_overlapping_blocks_of_small_batches_restore_the_session(spark):
+    session, key = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    for own in (None, "32m"):
+        if own:
+            session.conf.set(key, own)
+        with ExitStack() as first:
+            first.enter_context(small_batches(session))
+            with small_batches(session):
+                first.close()
+                assert session.conf.get(key) == str(SMALL_BATCH_BYTES)
+        assert session.conf.get(key, None) == own
